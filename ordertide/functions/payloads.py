@@ -1,26 +1,23 @@
 """Strict reading of JSON payloads with Spark's own parser.
 
 `from_json` stops at the end of the first value, so it accepts `{"a": 1} junk` and two messages run
-together. Payloads are therefore parsed as the first element of an array whose second element is
-an end marker: only text that is exactly one JSON value leaves the marker in its place.
+together. Each payload is therefore parsed inside an envelope that ends with a marker: only text
+that is exactly one JSON value leaves the marker in its place.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
 
 from ordertide.functions.numbers import parse_decimal
-from ordertide.schemas import field_types, record
+from ordertide.schemas import record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "__end_of_payload__"
-_END_MARKER = f'{{"{_END}":1}}'
-
-_STRING_MARK = "'"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")({_STRING_BODY}")'
+_END_MARKER = "__end_of_payload__"
 
 
 def utf8_text(value: Column) -> Column:
@@ -30,8 +27,7 @@ def utf8_text(value: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind. Never null."""
-    complete = _parse_once(text, StringType(), lambda _, end: end == _END_MARKER)
-    return F.coalesce(complete, F.lit(False))
+    return _parse_whole(text, StringType(), lambda _: F.lit(True)).isNotNull()
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -41,32 +37,22 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """
     scalars = [field.name for field in schema if not isinstance(field.dataType, StructType)]
 
-    def checked(fields: Column, end: Column) -> Column:
+    def checked(fields: Column) -> Column:
         # Spark forgives a broken string escape as it forgives a wrong type, by a null field, so
         # the few objects with a null field have their syntax checked apart.
-        any_null = F.greatest(F.lit(False), *(fields[name].isNull() for name in scalars))
-        return F.when(end[_END].isNotNull() & (~any_null | is_json(text)), fields.dropFields(_END))
-
-    return _parse_once(text, record(**field_types(schema), **{_END: StringType()}), checked)
-
+        all_filled = reduce(and_, (fields[name].isNotNull() for name in scalars))
+        return F.when(all_filled | is_json(text), fields)
 
-def object_entries(text: Column) -> Column:
-    """The top-level (key, value) pairs of a JSON object, values as text; the last of a repeated name."""
-
-    def last_of_each(fields: Column, end: Column) -> Column:
-        names, entries = F.map_keys(fields), F.map_entries(fields)
-        count = F.size(names)
-        last = F.filter(entries, lambda entry, at: F.array_position(F.reverse(names), entry["key"]) == count - at)
-        unrepeated = F.size(F.array_distinct(names)) == count
-        return F.when(F.map_contains_key(end, _END), F.when(unrepeated, entries).otherwise(last))
-
-    return _parse_once(text, MapType(StringType(), StringType()), last_of_each)
+    return _parse_whole(text, schema, checked)
 
 
 def string_field(text: Column, name: str) -> Column:
     """A top-level field of a JSON object if it is a JSON string, otherwise null."""
-    value = parse_object(text, record(**{name: VariantType()}))[name]
-    return _let(value, lambda found: F.when(F.schema_of_variant(found) == "STRING", found.cast("string")))
+
+    def if_string(fields: Column) -> Column:
+        return F.when(F.schema_of_variant(fields[name]) == "STRING", fields[name].cast("string"))
+
+    return _parse_whole(text, record(**{name: VariantType()}), if_string)
 
 
 def lenient_number(value: Column) -> Column:
@@ -76,20 +62,29 @@ def lenient_number(value: Column) -> Column:
     return F.when(kind == "STRING", quoted).when(kind != "BOOLEAN", value.try_cast("double"))
 
 
-def mark_strings(text: Column) -> Column:
-    """Put a mark at the start of each string value, so that "5" and 5 differ when read as text.
+def marked_fields(text: Column, names: tuple[str, ...]) -> Column:
+    """A struct of the named fields of a JSON object, as values for `json_type` and `unmark`."""
+    parsed = parse_object(_mark(text), record(**{f" {name}": StringType() for name in names}))
+    return parsed.cast(record(**dict.fromkeys(names, StringType())))
 
-    Fields parsed from the result go to `json_type` and `unmark`. Variants would carry types too,
-    but they refuse a whole payload over one name repeated in a nested object.
-    """
-    return F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
+
+def marked_entries(text: Column) -> Column:
+    """A JSON object's top-level (key, value) pairs, both marked. A repeated name counts by its last value."""
+
+    def last_of_each(fields: Column) -> Column:
+        names, entries = F.map_keys(fields), F.map_entries(fields)
+        count = F.size(names)
+        last = F.filter(entries, lambda entry, at: F.array_position(F.reverse(names), entry["key"]) == count - at)
+        return F.when(F.size(F.array_distinct(names)) == count, entries).otherwise(last)
+
+    return _parse_whole(_mark(text), MapType(StringType(), StringType()), last_of_each)
 
 
 def json_type(marked: Column) -> Column:
-    """The JSON type of a field read from marked text."""
+    """The JSON type of a marked value."""
     return (
         F.when(marked.isNull(), "null")
-        .when(marked.startswith(_STRING_MARK), "string")
+        .when(marked.startswith(" "), "string")
         .when(marked.startswith("{"), "object")
         .when(marked.startswith("["), "array")
         .when(marked.isin("true", "false"), "boolean")
@@ -98,17 +93,27 @@ def json_type(marked: Column) -> Column:
 
 
 def unmark(marked: Column) -> Column:
-    """The original string of a field read from marked text; null for other types."""
-    return F.when(marked.startswith(_STRING_MARK), F.substr(marked, F.lit(2)))
+    """The original text of a marked string; null for other types."""
+    return F.when(marked.startswith(" "), F.replace(F.substr(marked, F.lit(2)), F.lit('" '), F.lit('"')))
+
+
+def _mark(text: Column) -> Column:
+    """Put a space after every quote, so that "5" and 5 still differ when both are read as text.
+
+    Strings then start with a space, which no other JSON text does, and the syntax is unaffected.
+    Variants carry types too, but refuse a whole payload over a name repeated in a nested object.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def _parse_once(text: Column, element: DataType, use: Callable[[Column, Column], Column]) -> Column:
-    """Apply `use` to the parsed payload and to what was parsed in the end marker's place."""
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))
-    parsed = F.from_json(wrapped, ArrayType(element), _STANDARD_JSON)
-    return _let(parsed, lambda pair: F.when(F.size(pair) == 2, use(F.get(pair, 0), F.get(pair, 1))))
+def _parse_whole(text: Column, kind: DataType, use: Callable[[Column], Column]) -> Column:
+    """`use` applied to the parsed text, or null unless the text is exactly one JSON value."""
+    envelope = F.concat(F.lit('{"payload":'), text, F.lit(f',"{_END_MARKER}":null}}'))
+    parsed = F.from_json(envelope, MapType(StringType(), kind), _STANDARD_JSON)
 
+    def opened(entries: Column) -> Column:
+        is_whole = (F.size(entries) == 2) & (F.get(F.map_keys(entries), 1) == _END_MARKER)
+        return F.when(is_whole, use(F.get(F.map_values(entries), 0)))
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly value once, however often `use` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    # As a lambda's argument the text is parsed once, however often `use` mentions the result.
+    return F.get(F.transform(F.array(parsed), opened), 0)
