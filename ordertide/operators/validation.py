@@ -4,19 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField
 
-from ordertide.functions.payloads import is_json, json_type, mark_strings, parse_object, unmark, utf8_text
+from ordertide.functions.payloads import is_json, json_type, marked_fields, unmark, utf8_text
 from ordertide.functions.text import names_where
 from ordertide.functions.times import parse_iso_time
 from ordertide.operators.silver import all_present
-from ordertide.schemas import ORDER, ORDER_FIELDS, PROVINCE, record
-
-_ORDER_AS_TEXT = record(**dict.fromkeys(ORDER_FIELDS, StringType()))
+from ordertide.schemas import ORDER, ORDER_FIELDS, PROVINCE
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Add `reason`, the first fault of each message or null, and for wrong types the `bad_fields`."""
     text = utf8_text(F.col("msg_value"))
-    fields = F.explode(F.array(parse_object(mark_strings(text), _ORDER_AS_TEXT)))
+    fields = F.explode(F.array(marked_fields(text, ORDER_FIELDS)))
     parsed = messages.withColumn("_order", fields)
     checked = parsed.withColumn("bad_fields", F.nullif(names_where({f.name: _mistyped(f) for f in ORDER}), F.lit("")))
     reason = (
@@ -32,6 +30,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
 def _mistyped(field: StructField) -> Column:
     value = F.col(f"_order.{field.name}")
+    fits = json_type(value) == ("string" if isinstance(field.dataType, StringType) else "number")
     if isinstance(field.dataType, IntegerType):
-        return value.isNotNull() & value.try_cast("int").isNull()
-    return ~json_type(value).isin("null", "string" if isinstance(field.dataType, StringType) else "number")
+        fits &= value.try_cast("int").isNotNull()
+    return value.isNotNull() & ~fits

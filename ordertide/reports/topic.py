@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.payloads import json_type, mark_strings, object_entries, string_field, utf8_text
+from ordertide.functions.payloads import json_type, marked_entries, string_field, unmark, utf8_text
 from ordertide.functions.times import MINUTE, floor_time, parse_iso_time
 from ordertide.operators.joins import lookup
 from ordertide.operators.ordered import running
@@ -78,9 +78,9 @@ def throughput_and_lag(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level field and JSON type that producers send: how often, since and until when."""
-    entries = object_entries(mark_strings(utf8_text(F.col("msg_value"))))
+    entries = marked_entries(utf8_text(F.col("msg_value")))
     fields = messages.select("broker_time", F.inline(entries))
-    seen = fields.groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type")).agg(
+    seen = fields.groupBy(unmark(F.col("key")).alias("field_name"), json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("message_count"),
         F.min("broker_time").alias("first_seen"),
         F.max("broker_time").alias("last_seen"),

@@ -15,7 +15,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_table(found: DataFrame, expected: pa.Table) -> None:
