@@ -39,6 +39,11 @@ def total_items() -> Column:
     return F.sum("quantity").alias("total_items")
 
 
+def summed(*names: str) -> list[Column]:
+    """Aggregates: each measure added up under its own name, to roll finer groups into coarser ones."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def mean_order_value() -> Column:
     """Revenue per order, from the `total_sales` and `order_count` columns."""
     return F.try_divide("total_sales", "order_count").alias("average_order_value")

@@ -80,11 +80,21 @@ def marked_entries(text: Column) -> Column:
     return _parse_whole(_mark(text), MapType(StringType(), StringType()), last_of_each)
 
 
+def is_string(marked: Column) -> Column:
+    """Whether a marked value is a JSON string."""
+    return marked.startswith(" ")
+
+
+def is_number(marked: Column) -> Column:
+    """Whether a marked value is a JSON number: no other starts with a digit or a minus."""
+    return F.ascii(marked).between(ord("-"), ord("9"))
+
+
 def json_type(marked: Column) -> Column:
     """The JSON type of a marked value."""
     return (
         F.when(marked.isNull(), "null")
-        .when(marked.startswith(" "), "string")
+        .when(is_string(marked), "string")
         .when(marked.startswith("{"), "object")
         .when(marked.startswith("["), "array")
         .when(marked.isin("true", "false"), "boolean")
@@ -94,7 +104,7 @@ def json_type(marked: Column) -> Column:
 
 def unmark(marked: Column) -> Column:
     """The original text of a marked string; null for other types."""
-    return F.when(marked.startswith(" "), F.replace(F.substr(marked, F.lit(2)), F.lit('" '), F.lit('"')))
+    return F.when(is_string(marked), F.replace(F.substr(marked, F.lit(2)), F.lit('" '), F.lit('"')))
 
 
 def _mark(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from ordertide.functions.times import HOUR, floor_time, utc_text
 from ordertide.jobs.rebuild import rebuild_gold
 from ordertide.operators.bronze import order_fields
-from ordertide.operators.keyed import first_per_key, without_keys
+from ordertide.operators.keyed import first_unseen
 from ordertide.operators.silver import clean_orders, require_fields
 from ordertide.operators.totals import overall
 from ordertide.schemas import ORDER_FIELDS
@@ -28,7 +28,7 @@ def backfill_bronze(lines: DataFrame, bronze: Table) -> DataFrame:
     """Append the first archived copy of each order that bronze lacks; return them with their place."""
     stored = bronze.read()
     archived = require_fields(lines.select(order_fields(F.col("line")), *_PLACE), ["order_id"])
-    missing = materialize(without_keys(first_per_key(archived, ["order_id"], _PLACE), stored, ["order_id"]))
+    missing = materialize(first_unseen(archived, stored, ["order_id"], _PLACE))
     arrival = _positions_after(stored).alias("ingest_seq"), F.current_timestamp().alias("ingested_at")
     bronze.append(missing.select(*arrival, *ORDER_FIELDS))
     return missing
@@ -53,12 +53,12 @@ def compact_archive(lines: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     manifest = materialize(_manifest(dated))
     total_bytes = manifest.agg(F.sum(F.col("byte_count") + F.col("line_count"))).first()[0] or 1
 
-    staged = files.staging_folder(folder)
     labelled = dated.select(_hour_label().alias("hour"), *_PLACE, "line")
     in_files = labelled.repartitionByRange(math.ceil(total_bytes / file_bytes), "hour", *_PLACE)
-    in_files.sortWithinPartitions("hour", *_PLACE).select("line", "hour").write.partitionBy("hour").text(staged)
-    _check_written(spark, staged, manifest)
-    files.publish_next(spark, staged, folder, "version=")
+    with files.staging(spark, folder) as staged:
+        in_files.sortWithinPartitions("hour", *_PLACE).select("line", "hour").write.partitionBy("hour").text(staged)
+        _check_written(spark, staged, manifest)
+        files.publish_next(spark, staged, folder, "version=")
     return manifest.drop("line_ends")
 
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import total_items, total_sales
+from ordertide.functions.numbers import summed, total_items, total_sales
 from ordertide.operators.gold import WINDOW, windowed, windowed_sales
-from ordertide.operators.keyed import first_per_key, without_keys
-from ordertide.operators.silver import clean_orders, require_fields
+from ordertide.operators.keyed import first_per_key
+from ordertide.operators.silver import new_orders, require_fields
 from ordertide.operators.status import latest_statuses
 from ordertide.schemas import GOLD_KEY, PROVINCE
 from ordertide.sources.scratch import materialize
@@ -45,7 +45,7 @@ def merge_into_silver(bronze: DataFrame, silver: Table) -> DataFrame:
     merge again, after a success or a failure, adds no order twice.
     """
     before = silver.read()
-    added = silver.append(without_keys(clean_orders(bronze), before, ["order_id"]).select(*before.columns))
+    added = silver.append(new_orders(bronze, before).select(*before.columns))
     return before.withColumn("inserted", F.lit(False)).unionByName(added.withColumn("inserted", F.lit(True)))
 
 
@@ -66,12 +66,13 @@ def repair_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> DataFrame:
     """Correct the gold windows that hold bronze orders which silver lacks; return gold with `added_orders`.
 
     Those windows are summed afresh from silver and the new orders, not incremented, so repeating
-    the repair counts no order twice.
+    the repair counts no order twice. Follow it with `merge_into_silver`, or the next repair of the
+    same windows will not know these orders.
     """
     needed = bronze.select("ingest_seq", "order_id", "timestamp", "price", "quantity", *PROVINCE)
-    new_orders = without_keys(clean_orders(needed), silver, ["order_id"])
-    additions = windowed(new_orders, WINDOW, PROVINCE, [total_sales(), total_items(), F.count("*").alias("added_orders")])
-    sums = (F.sum(name).alias(name) for name in ("total_sales", "total_items", "added_orders"))
+    measures = [total_sales(), total_items(), F.count("*").alias("added_orders")]
+    additions = windowed(new_orders(needed, silver), WINDOW, PROVINCE, measures)
+    sums = summed("total_sales", "total_items", "added_orders")
     together = additions.unionByName(windowed_sales(silver), allowMissingColumns=True)
     corrected = materialize(
         together.groupBy("window_start", "window_end", *PROVINCE).agg(*sums).where(F.col("added_orders") > 0)

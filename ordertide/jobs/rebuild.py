@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.numbers import is_finite
 from ordertide.functions.times import utc_date
 from ordertide.operators.gold import windowed_sales
-from ordertide.operators.silver import clean_orders, rejected_orders, timed
+from ordertide.operators.silver import split_orders, timed
 from ordertide.sources.tables import CheckFailed, Table
 
 # Sums of doubles depend on their order; this is the slack allowed, relative to the money moved.
@@ -18,8 +18,9 @@ _SALES_TOLERANCE = 1e-9
 
 def rebuild_silver(bronze: DataFrame, silver: Table, quarantine: Table) -> None:
     """Replace silver from all of bronze, laid out by `order_date`, and quarantine what it drops."""
-    quarantine_rejects(bronze, quarantine)
-    orders = clean_orders(bronze).withColumn("order_date", utc_date("timestamp"))
+    kept, dropped = split_orders(bronze)
+    quarantine.replace(dropped)
+    orders = kept.withColumn("order_date", utc_date("timestamp"))
     # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
     by_date = dataclasses.replace(silver, partition_by=["order_date"])
     by_date.replace(orders.hint("rebalance", "order_date"), check=check_unique_orders)
@@ -27,7 +28,8 @@ def rebuild_silver(bronze: DataFrame, silver: Table, quarantine: Table) -> None:
 
 def quarantine_rejects(bronze: DataFrame, quarantine: Table) -> None:
     """Replace the quarantine with every bronze row that does not reach silver, and why."""
-    quarantine.replace(rejected_orders(bronze))
+    _, dropped = split_orders(bronze)
+    quarantine.replace(dropped)
 
 
 def rebuild_gold(silver: DataFrame, gold: Table) -> None:

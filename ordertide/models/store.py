@@ -8,9 +8,9 @@ from ordertide.sources import files
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     """Save a model as the folder's newest version."""
-    staged = files.staging_folder(folder)
-    model.save(staged)
-    files.publish_next(spark, staged, folder, "version=")
+    with files.staging(spark, folder) as staged:
+        model.save(staged)
+        files.publish_next(spark, staged, folder, "version=")
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:

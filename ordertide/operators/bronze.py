@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from ordertide.functions.payloads import lenient_number, parse_object, utf8_text
-from ordertide.schemas import LOCATION, ORDER, ORDER_FIELDS, field_types, record
+from ordertide.schemas import ARRIVAL_ORDER, LOCATION, ORDER, ORDER_FIELDS, field_types, record
 
 _LOOSE_ORDER = record(
     **field_types(ORDER) | {"price": VariantType(), "quantity": VariantType()},
@@ -57,7 +57,4 @@ def parse_raw_orders(raw: DataFrame) -> DataFrame:
 
 
 def _arrival() -> Sequence[Column]:
-    return [
-        F.struct("broker_time", "msg_partition", "msg_offset").alias("ingest_seq"),
-        F.current_timestamp().alias("ingested_at"),
-    ]
+    return [F.struct(*ARRIVAL_ORDER).alias("ingest_seq"), F.current_timestamp().alias("ingested_at")]

@@ -9,7 +9,7 @@ Todor, "In-database connected component analysis", 2020).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.joins import lookup
+from ordertide.operators.joins import fits_broadcast, lookup
 from ordertide.sources.scratch import materialize
 
 
@@ -19,17 +19,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes, the same one at every run.
     """
     links = materialize(_distinct_links(links))
-    steps = []
+    steps, small = [], False
     while not links.isEmpty():
         leaders = materialize(_leaders(links, seed=len(steps)))
-        links = materialize(_distinct_links(_follow(links, ["node", "other"], leaders)))
-        steps.append(leaders)
+        # Each step's nodes are among those of the step before.
+        small = small or fits_broadcast(leaders)
+        links = materialize(_distinct_links(_follow(links, ["node", "other"], leaders, small)))
+        steps.append((leaders, small))
     if not steps:
         return links.withColumnRenamed("other", "component")
 
-    final = steps.pop()
-    while steps:
-        final = materialize(_follow(steps.pop(), ["leader"], final))
+    final, final_is_small = steps.pop()
+    for leaders, small in reversed(steps):
+        final, final_is_small = _follow(leaders, ["leader"], final, final_is_small), small
     return final.withColumnRenamed("leader", "component")
 
 
@@ -44,10 +46,10 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy(F.col("member").alias("node")).agg(F.min("offer")["id"].alias("leader"))
 
 
-def _follow(rows: DataFrame, columns: list[str], leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, columns: list[str], leaders: DataFrame, small: bool) -> DataFrame:
     """Replace the nodes in `columns` by their leaders, where they have one."""
     followed = rows
     for name in columns:
-        joined = lookup(followed, leaders.toDF(name, "_leader"), [name], typical_rows=rows)
+        joined = lookup(followed, leaders.toDF(name, "_leader"), [name], typical_rows=rows, small=small)
         followed = joined.withColumn(name, F.coalesce("_leader", name)).select(*rows.columns)
     return followed

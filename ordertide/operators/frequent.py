@@ -1,13 +1,14 @@
 """Finding very common values in one pass and bounded memory."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Task sketches are merged in this many groups first, so that no task reads them all.
 _MERGE_GROUPS = 256
+_LEAST_HOT_SHARE = 0.0002
 
 
 def frequent_values(rows: DataFrame, values: Mapping[str, Column], share: float) -> DataFrame:
@@ -38,3 +39,15 @@ def frequent_values(rows: DataFrame, values: Mapping[str, Column], share: float)
         .select("name", "value", "approx_count", (F.col("approx_count") / F.col("rows")).alias("approx_share"))
         .where(F.col("approx_share") >= share)
     )
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 1) -> dict[int, int]:
+    """The keys with half a task's fair share of the rows or more, by `xxhash64`, and the tasks each needs.
+
+    The commonest key comes first. No more than 1.5 / share keys can be this common, whatever the data.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(0.5 / partitions, _LEAST_HOT_SHARE)
+    common = frequent_values(rows, {"key": F.xxhash64(*keys)}, share).where(F.col("approx_count") >= min_rows)
+    hot = sorted(common.collect(), key=lambda key: -key.approx_share)
+    return {key.value: math.ceil(2 * key.approx_share / share) for key in hot}

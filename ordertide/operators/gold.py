@@ -28,8 +28,13 @@ def windowed(
     orders that reach it after that are dropped.
     """
     groups = orders.withWatermark("timestamp", delay).groupBy(F.window("timestamp", size, slide), *keys)
+    return with_window_bounds(groups.agg(*measures))
+
+
+def with_window_bounds(groups: DataFrame) -> DataFrame:
+    """Replace Spark's `window` struct by leading `window_start` and `window_end` columns."""
     bounds = (F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
-    return groups.agg(*measures).select(*bounds, "*").drop("window")
+    return groups.select(*bounds, "*").drop("window")
 
 
 def windowed_sales(

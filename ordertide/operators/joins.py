@@ -4,7 +4,6 @@ Adaptive execution splits skewed joins only in batch, and not when a side comes
 aggregation, which is how nearly every lookup table here is made.
 """
 
-import math
 import re
 from collections.abc import Sequence
 
@@ -12,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from ordertide.operators.frequent import frequent_values
+from ordertide.operators.frequent import hot_keys
 from ordertide.operators.keyed import first_per_key
 
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
-_LEAST_HOT_SHARE = 0.0002
 _SALT = "_salt"
 
 
@@ -29,13 +27,16 @@ def lookup(
     *,
     first_by: str | None = None,
     typical_rows: DataFrame | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Add the table's other columns to the rows with the same keys. Null keys match nothing.
 
-    The table is measured, and broadcast if it is small; otherwise this is a `salted_join`.
-    It must hold each key once, unless `first_by` names a column whose least value wins.
+    The table is measured, and broadcast if it is small; otherwise this is a `salted_join`. A loop
+    whose tables cannot grow may ask `fits_broadcast` once and pass the answer as `small`.
+    The table must hold each key once, unless `first_by` names a column whose least value wins.
     """
-    small = fits_broadcast(table)
+    if small is None:
+        small = fits_broadcast(table)
     if first_by:
         table = first_per_key(table, keys, [first_by]).drop(first_by)
     if small:
@@ -60,7 +61,7 @@ def salted_join(
     """
     if typical_rows is None and not rows.isStreaming:
         typical_rows = rows
-    spread = {} if typical_rows is None else _tasks_per_hot_key(typical_rows, keys)
+    spread = {} if typical_rows is None else hot_keys(typical_rows, keys)
     if not spread:
         return rows.join(table, list(keys), how)
 
@@ -74,6 +75,14 @@ def salted_join(
     return salted_rows.join(table.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how).drop(_SALT)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that equal no row of `wanted` in its columns, if that needs no shuffle; else keep all."""
+    if not fits_broadcast(wanted):
+        return rows
+    keys = F.broadcast(wanted.toDF(*(f"_wanted_{name}" for name in wanted.columns)))
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns], "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured, uncompressed size is within the broadcast limit."""
     limit = _broadcast_limit(table.sparkSession)
@@ -95,13 +104,3 @@ def _broadcast_limit(spark: SparkSession) -> int:
         return DEFAULT_BROADCAST_BYTES
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
-def _tasks_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key with half a task's fair share or more, by hash and commonest first: how many tasks it needs."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(0.5 / partitions, _LEAST_HOT_SHARE)
-    # At most 1.5 / share keys can be this common.
-    hot = frequent_values(rows, {"key": F.xxhash64(*keys)}, share).collect()
-    hot.sort(key=lambda key: -key.approx_share)
-    return {key.value: math.ceil(2 * key.approx_share / share) for key in hot}

@@ -20,6 +20,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, keys, order_by, F.max_by)
 
 
+def first_unseen(rows: DataFrame, known: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """`first_per_key` for the keys that do not occur in `known`, in one shuffle where a join would add two."""
+    is_new = "_is_new"
+    marks = known.select(*keys, F.lit(False).alias(is_new))
+    both = rows.withColumn(is_new, F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    return first_per_key(both, keys, [is_new, *order_by]).where(is_new).drop(is_new)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], size: int) -> DataFrame:
     """Each key's first `size` rows, numbered from 1 in `rank_no`."""
     rank_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))

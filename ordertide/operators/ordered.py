@@ -10,8 +10,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ordertide.operators.frequent import hot_keys
 from ordertide.sources.scratch import materialize
 
+# A key with fewer rows burdens no task, however large its share of a small input.
+MIN_HOT_ROWS = 10_000
 _SLICE, _KEY, _POSITION = "_slice", "_key", "_position"
 
 
@@ -42,13 +45,19 @@ def number_changes(
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     value: str,
+    *,
     head_start: Column | int = 0,
+    typical_rows: DataFrame | None = None,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Follow a never-null column through each key's rows. `order_by` must leave no ties.
 
     Adds `previous`, the value in the row before (null in a key's first row), and `change_no`,
     the number of times the value has changed up to and including this row. A row's `head_start`
     is added to the count, so that one row can stand in for a history that is already numbered.
+
+    Only the `hot_keys` of the rows, or of `typical_rows` if those are cheaper to read, are sliced.
+    The other keys take one shuffle and a plain window.
     """
 
     def within_slice(sliced: DataFrame, window: WindowSpec) -> DataFrame:
@@ -56,17 +65,24 @@ def number_changes(
         changes = F.sum(changed + head_start).over(_so_far(window))
         return sliced.withColumn("previous", F.lag(value).over(window)).withColumn("change_no", changes)
 
-    local = _window_slices(rows, keys, order_by, within_slice)
+    whole_key = Window.partitionBy(*keys).orderBy(*order_by)
+    hot = hot_keys(rows if typical_rows is None else typical_rows, keys, min_hot_rows)
+    if not hot:
+        return within_slice(rows, whole_key)
+
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    local = _window_slices(rows.where(is_hot), keys, order_by, within_slice)
     changes_at_cut = (F.col(f"before.{value}") != F.col(f"after.{value}")).cast("long")
     carried = {
         "previous": F.col(f"before.{value}"),
         "change_no": F.sum(F.col("before.change_no") + changes_at_cut).over(_cuts_so_far()),
     }
-    return _carry_over_cuts(local, [value, "change_no"], carried).select(
+    stitched = _carry_over_cuts(local, [value, "change_no"], carried).select(
         *rows.columns,
         F.coalesce("previous", "_carried.previous").alias("previous"),
         _plus(F.col("change_no"), F.col("_carried.change_no")).alias("change_no"),
     )
+    return within_slice(rows.where(~is_hot), whole_key).unionByName(stitched)
 
 
 def _window_slices(

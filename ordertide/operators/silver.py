@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import is_finite
 from ordertide.functions.times import parse_iso_time
-from ordertide.operators.joins import lookup
-from ordertide.operators.keyed import first_per_key
+from ordertide.operators.joins import lookup, prefilter
+from ordertide.operators.keyed import first_per_key, first_unseen
 from ordertide.schemas import PROVINCE
 from ordertide.sources.scratch import materialize
 
@@ -66,6 +66,12 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
     return admit(first_per_key(bronze, ["order_id"], ["ingest_seq"]))
 
 
+def new_orders(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """`clean_orders` for the orders that silver lacks. A small load costs one scan of silver's ids and no more."""
+    known = prefilter(silver.select("order_id"), bronze.select("order_id"))
+    return admit(first_unseen(bronze, known, ["order_id"], ["ingest_seq"]))
+
+
 def repeated_ids(bronze: DataFrame) -> DataFrame:
     """The order ids that occur more than once, with their `copies`, `first_seq` and `last_seq`."""
     ids = bronze.groupBy("order_id").agg(
@@ -85,14 +91,16 @@ def with_first_seq(bronze: DataFrame) -> DataFrame:
     return marked.select(*bronze.columns, F.coalesce("first_seq", "ingest_seq").alias("first_seq"))
 
 
-def rejected_orders(bronze: DataFrame) -> DataFrame:
-    """The bronze rows that `clean_orders` drops, unchanged, with `first_seq` and a `reason`."""
+def split_orders(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What `clean_orders` keeps, and the rows that it drops, unchanged, with `first_seq` and a `reason`."""
     reason = (
         F.when(F.col("ingest_seq") != F.col("first_seq"), "duplicate")
         .when(F.col("region").isNull(), "no_region")
         .when(F.col("city_province").isNull(), "no_province")
     )
-    return with_first_seq(bronze).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    judged = with_first_seq(bronze).withColumn("reason", reason)
+    is_kept = F.col("reason").isNull()
+    return conform(judged.where(is_kept).select(*bronze.columns)), judged.where(~is_kept)
 
 
 def timed(silver: DataFrame, *required: str, finite: bool = False) -> DataFrame:

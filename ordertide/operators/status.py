@@ -38,7 +38,8 @@ def status_log(reports: DataFrame, earlier_log: DataFrame | None = None) -> Data
         affected = lookup(logged, reports.select("order_id").distinct(), ["order_id"], "left_semi")
         last_known = last_per_key(affected, ["order_id"], ["logged_changes"]).withColumn("is_new", F.lit(False))
         entries = entries.unionByName(last_known, allowMissingColumns=True)
-    numbered = number_changes(entries, ["order_id"], ["is_new", "ingest_seq"], "to_status", F.col("logged_changes"))
+    in_order, head_start = ["is_new", "ingest_seq"], F.col("logged_changes")
+    numbered = number_changes(entries, ["order_id"], in_order, "to_status", head_start=head_start, typical_rows=reports)
     return numbered.where(F.col("is_new") & ~F.col("previous").eqNullSafe(F.col("to_status"))).select(
         "ingest_seq", "order_id", "change_no", F.col("previous").alias("from_status"), "to_status", "changed_at"
     )

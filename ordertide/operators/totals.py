@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.numbers import summed
+
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all the rows, usable in any other DataFrame's expressions."""
@@ -14,4 +16,4 @@ def grand_totals(groups: DataFrame, *measures: str) -> Column:
 
     Name every measure of `groups`: Spark then reuses their shuffle instead of scanning again.
     """
-    return overall(groups, F.struct(*(F.sum(name).alias(name) for name in measures)))
+    return overall(groups, F.struct(*summed(*measures)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField
 
-from ordertide.functions.payloads import is_json, json_type, marked_fields, unmark, utf8_text
+from ordertide.functions.payloads import is_json, is_number, is_string, marked_fields, unmark, utf8_text
 from ordertide.functions.text import names_where
 from ordertide.functions.times import parse_iso_time
 from ordertide.operators.silver import all_present
@@ -29,8 +29,10 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
 
 def _mistyped(field: StructField) -> Column:
+    """Whether the field has the wrong JSON type; null if it is null or missing."""
     value = F.col(f"_order.{field.name}")
-    fits = json_type(value) == ("string" if isinstance(field.dataType, StringType) else "number")
+    if isinstance(field.dataType, StringType):
+        return ~is_string(value)
     if isinstance(field.dataType, IntegerType):
-        fits &= value.try_cast("int").isNotNull()
-    return value.isNotNull() & ~fits
+        return ~is_number(value) | (value.isNotNull() & value.try_cast("int").isNull())
+    return ~is_number(value)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import mean_order_value, order_count, total_sales
+from ordertide.functions.numbers import mean_order_value, order_count, summed, total_sales
 from ordertide.functions.times import utc_text
 from ordertide.operators.silver import all_present, timed
 from ordertide.operators.totals import grand_totals, overall
@@ -49,18 +49,18 @@ def province_revenue(silver: DataFrame) -> DataFrame:
     # Summing per point first leaves only a few rows for the slower comparison of pairs.
     points = timed(silver).groupBy(*LOCATION).agg(total_sales())
     point = F.when(all_present(["latitude", "longitude"]), F.struct("latitude", "longitude"))
-    provinces = points.groupBy(*PROVINCE).agg(F.min(point).alias("point"), _summed("total_sales"))
+    provinces = points.groupBy(*PROVINCE).agg(F.min(point).alias("point"), *summed("total_sales"))
     return provinces.select(*PROVINCE, "point.*", "total_sales")
 
 
 def sales_trend(gold: DataFrame) -> DataFrame:
     """Total sales per window, over all provinces."""
-    return gold.groupBy("window_start", "window_end").agg(_summed("total_sales"))
+    return gold.groupBy("window_start", "window_end").agg(*summed("total_sales"))
 
 
 def region_share(gold: DataFrame) -> DataFrame:
     """Each region's sales and items, and its fraction of each; null where the whole is 0."""
-    regions = gold.groupBy("region").agg(_summed("total_sales"), _summed("total_items"))
+    regions = gold.groupBy("region").agg(*summed("total_sales", "total_items"))
     whole = grand_totals(regions, "total_sales", "total_items")
     return regions.select(
         "*",
@@ -72,15 +72,16 @@ def region_share(gold: DataFrame) -> DataFrame:
 def all_figures(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """Every figure as a `metric`, `label` and `value`, all covering the windows that gold holds."""
     closed_orders = silver.where(F.col("timestamp") < overall(gold, F.max("window_end")))
-    provinces = gold.groupBy("city_province").agg(_summed("total_sales"))
+    provinces = gold.groupBy("city_province").agg(*summed("total_sales"))
     everything, minute = F.lit("all"), F.substring_index(utc_text("window_start"), ":", 2)
     headline = {name: name for name in ("total_sales", "total_items", "active_provinces")}
+    shares = {f"region_{name}": name for name in ("sales_share", "items_share")}
     figures = [
         _figures(kpis(gold), everything, **headline),
         _figures(average_order_value(closed_orders), everything, average_order_value="average_order_value"),
         _figures(provinces, F.col("city_province"), province_sales="total_sales"),
         _figures(sales_trend(gold), minute, minute_sales="total_sales"),
-        _figures(region_share(gold), F.col("region"), region_sales_share="sales_share", region_items_share="items_share"),
+        _figures(region_share(gold), F.col("region"), **shares),
     ]
     return reduce(lambda above, below: above.unionByName(below), figures)
 
@@ -91,7 +92,3 @@ def _figures(rows: DataFrame, label: Column, **metrics: str) -> DataFrame:
         for metric, column in metrics.items()
     )
     return rows.select(F.inline(F.array(*entries)))
-
-
-def _summed(name: str) -> Column:
-    return F.sum(name).alias(name)

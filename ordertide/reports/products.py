@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import is_finite, order_count, total_items, total_sales
+from ordertide.functions.numbers import is_finite, total_items, total_sales
 from ordertide.operators.dimensions import accepted, first_records, parse_products
 from ordertide.operators.keyed import top_per_key
 from ordertide.operators.ordered import number_changes, running
@@ -48,15 +48,20 @@ def price_history(silver: DataFrame) -> DataFrame:
     priced = timed(silver, "product_id").where(is_finite("price") & (F.col("price") > 0))
     orders = priced.select("product_id", "timestamp", "ingest_seq", "price")
     numbered = number_changes(orders, ["product_id"], ["timestamp", "ingest_seq"], "price")
-    periods = numbered.groupBy("product_id", (F.col("change_no") + 1).alias("period_no")).agg(
-        F.min("price").alias("price"), F.min("timestamp").alias("valid_from"), order_count()
+    # Each order belongs to a period, and one that changes the price also ends the period before.
+    roles = F.when(F.col("previous") != F.col("price"), F.lit([True, False])).otherwise(F.lit([True]))
+    belongs = F.col("belongs")
+    period_no = (F.col("change_no") + belongs.cast("int")).alias("period_no")
+    return (
+        numbered.withColumn("belongs", F.explode(roles))
+        .groupBy("product_id", period_no)
+        .agg(
+            F.min(F.when(belongs, F.col("price"))).alias("price"),
+            F.min(F.when(belongs, F.col("timestamp"))).alias("valid_from"),
+            F.min(F.when(~belongs, F.col("timestamp"))).alias("valid_to"),
+            F.count_if(belongs).alias("order_count"),
+        )
     )
-    # The order that makes a product's nth change of price ends its nth period.
-    ends = numbered.where(F.col("previous") != F.col("price")).select(
-        "product_id", F.col("change_no").alias("period_no"), F.col("timestamp").alias("valid_to")
-    )
-    ended = periods.join(ends, ["product_id", "period_no"], "left")
-    return ended.select("product_id", "period_no", "price", "valid_from", "valid_to", "order_count")
 
 
 def catalog_changes(products: DataFrame, export: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import mean_order_value, order_count, total_items, total_sales
+from ordertide.functions.numbers import mean_order_value, order_count, summed, total_items, total_sales
 from ordertide.functions.text import fold
 from ordertide.functions.times import DAY, HOUR, MINUTE, add_seconds, floor_time, period_of_day, utc_date, utc_midnight
 from ordertide.operators.joins import salted_join
@@ -35,7 +35,7 @@ def category_payment_mix(silver: DataFrame) -> DataFrame:
     key, measures = ["category", "payment_method"], ["order_count", "total_items", "total_sales"]
     cells = timed(silver).groupBy(*key).agg(order_count(), total_items(), total_sales())
     level = _level({0b00: "both", 0b01: "category", 0b10: "payment", 0b11: "all"})
-    margins = cells.cube(*key).agg(level, *(F.sum(name).alias(name) for name in measures))
+    margins = cells.cube(*key).agg(level, *summed(*measures))
     share = F.try_divide("total_sales", grand_totals(cells, *measures)["total_sales"])
     return margins.select("level", *key, *measures, share.alias("sales_share"))
 

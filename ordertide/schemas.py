@@ -62,6 +62,7 @@ MESSAGE = record(
     msg_key=BinaryType(),
     msg_value=BinaryType(),
 )
+ARRIVAL_ORDER = ("broker_time", "msg_partition", "msg_offset")
 
 # An order as the shop takes it, before the customer and product lookups.
 ORDER_REQUEST = record(

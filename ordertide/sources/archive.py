@@ -13,17 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.payloads import is_json, utf8_text
+from ordertide.schemas import ARRIVAL_ORDER
 from ordertide.sources import files
 from ordertide.sources.lines import read_lines
 from ordertide.sources.tables import Load
 
+# Lines per file. This suits a quiet shop; a busy topic needs hundreds of thousands.
+MAX_RECORDS = 100
+
 # Other archivers end their names in .jsonl; Spark's text writer appends its own task, job and .txt.
 _SPARK_ENDING = r"-\d{5,}-[0-9a-f-]{36}[.-]c\d{3,}\.txt"
 _FILE_NAME = rf"\Aorders_(\d{{4}})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)_.+(?:\.jsonl|{_SPARK_ENDING})\z"
 
 # Spark numbers a task's files with three digits, and names must sort in the order of their lines.
 _MOST_FILES_PER_TASK = 500
-_FEWEST_FILES_PER_TASK = 10
 
 
 def written_at(file_name: Column) -> Column:
@@ -33,47 +36,47 @@ def written_at(file_name: Column) -> Column:
 
 
 def archive_entries(messages: DataFrame) -> DataFrame:
-    """Each message's `arrival`, whether it is `valid` JSON, and its `line` in the archive."""
+    """Add whether each message is `valid` JSON, and its `line` in the archive."""
     text = utf8_text(F.col("msg_value"))
     # Valid JSON has raw line breaks only between tokens, where a space means the same.
     on_one_line = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     wrapped = F.to_json(F.struct("msg_partition", "msg_offset", F.hex("msg_value").alias("hex")))
-    return messages.withColumn("valid", is_json(text)).select(
-        F.struct("broker_time", "msg_partition", "msg_offset").alias("arrival"),
-        "valid",
-        F.when(F.col("valid"), on_one_line).otherwise(wrapped).alias("line"),
-    )
+    judged = messages.withColumn("valid", is_json(text))
+    return judged.withColumn("line", F.when(F.col("valid"), on_one_line).otherwise(wrapped))
 
 
 @dataclass(frozen=True)
 class Archive:
-    """An archive's folder, and where the stream that feeds it saves its progress."""
+    """An archive's folder and layout, and where the stream that feeds it saves its progress.
+
+    Each task writes the messages that it read, without a shuffle. With `in_arrival_order` a batch
+    is sorted across tasks first, so that a replay picks the very copy of an order that silver picked.
+    """
 
     spark: SparkSession
     folder: str
     checkpoint: str | None = None
+    max_records: int = MAX_RECORDS
+    in_arrival_order: bool = False
 
     @property
     def checkpoint_location(self) -> str:
         """The given checkpoint, or one inside the archive's folder."""
         return self.checkpoint or f"{self.folder}/_checkpoint"
 
-    def append(self, entries: DataFrame, load: Load, max_records: int) -> None:
-        """Write `archive_entries` in arrival order, all or none. An empty or repeated load writes nothing."""
+    def append(self, messages: DataFrame, load: Load) -> None:
+        """Write all the messages or none. An empty or repeated load writes nothing."""
         target = f"{self.folder}/batch={load.writer}-{load.number:08d}"
-        file_count = 0 if files.exists(self.spark, target) else math.ceil(entries.count() / max_records)
-        if file_count == 0:
+        if files.exists(self.spark, target):
             return
-        tasks = max(
-            min(file_count // _FEWEST_FILES_PER_TASK, self.spark.sparkContext.defaultParallelism),
-            math.ceil(file_count / _MOST_FILES_PER_TASK),
-        )
+        entries = archive_entries(self._in_ranges(messages) if self.in_arrival_order else messages)
+        lines = entries.sortWithinPartitions("valid", *ARRIVAL_ORDER).select("line", "valid")
         label = f"orders_{datetime.now(UTC):%Y%m%d_%H%M%S}_{load.number:08d}{uuid.uuid4().hex[:8]}"
-        staged = files.staging_folder(self.folder)
-        in_order = entries.repartitionByRange(tasks, "arrival").sortWithinPartitions("valid", "arrival")
-        writer = in_order.select("line", "valid").write.partitionBy("valid").option("maxRecordsPerFile", max_records)
-        writer.option("mapreduce.output.basename", label).text(staged)
-        files.publish(self.spark, staged, target)
+        options = {"maxRecordsPerFile": self.max_records, "mapreduce.output.basename": label}
+        with files.staging(self.spark, self.folder) as staged:
+            lines.write.partitionBy("valid").options(**options).text(staged)
+            if files.children(self.spark, staged, "valid="):
+                files.publish(self.spark, staged, target)
 
     def read(self) -> DataFrame:
         """Every stored `line`, and whether it is `valid`."""
@@ -83,3 +86,10 @@ class Archive:
     def lines(self) -> DataFrame:
         """The valid lines with their `file_name` and `line_no`, as the archive jobs take them."""
         return read_lines(self.spark, f"{self.folder}/batch=*/valid=true")
+
+    def _in_ranges(self, messages: DataFrame) -> DataFrame:
+        """Give each task one stretch of the arrivals, so that the names of their files sort in that order."""
+        file_count = math.ceil(messages.count() / self.max_records)
+        busy_cores = min(file_count, self.spark.sparkContext.defaultParallelism)
+        tasks = max(1, busy_cores, math.ceil(file_count / _MOST_FILES_PER_TASK))
+        return messages.repartitionByRange(tasks, *ARRIVAL_ORDER)

@@ -1,6 +1,8 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies on this machine's own file system."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with `prefix`; none if the folder is missing."""
     system, location = _locate(spark, folder)
@@ -62,9 +70,15 @@ def newest(spark: SparkSession, parent: str, prefix: str) -> str:
     return f"{parent}/{taken[-1]}"
 
 
-def staging_folder(parent: str) -> str:
-    """An unused path for a write in progress, which readers of `parent` do not see."""
-    return f"{parent}/_staging/{uuid.uuid4().hex}"
+@contextmanager
+def staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder for work in progress, hidden from readers of `parent`. Unless published, it ends with the block."""
+    folder = f"{parent}/_staging/{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -2,21 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.session import runs_on_one_machine
+from ordertide.sources import files
+
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that no other run uses, under the folder named by `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not runs_on_one_machine(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ordertide-"))
-    return f"{context.getCheckpointDir()}/{label}-{uuid.uuid4().hex}"
+    return f"{_short_lived_folder.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,3 +25,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block working space that ends with it. Its results must be stored elsewhere by then."""
+    with files.staging(spark, _shared_folder(spark)) as folder:
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared
+    if not runs_on_one_machine(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordertide-"))
+    return spark.sparkContext.getCheckpointDir()

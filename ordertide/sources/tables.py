@@ -10,7 +10,8 @@ import json
 import posixpath
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -107,10 +108,10 @@ class ParquetTable(Table):
         version=00000001/_table.json          columns and partitioning
         version=00000001/rows/load=.../       one folder per append
         version=00000001/changes/load=.../    one folder per upsert, holding only the changed rows
-        _staging/                             writes in progress, and those that failed
+        _staging/                             writes in progress
 
-    `replace` starts a new version and the highest one is current. Nothing is ever deleted, so
-    expire old versions with the storage's own rules. Only appends may run side by side.
+    `replace` starts a new version and the highest one is current. Published folders are never
+    deleted, so expire old versions with the storage's own rules. Only appends may run side by side.
     """
 
     MAX_CHANGE_SETS = 32
@@ -120,9 +121,8 @@ class ParquetTable(Table):
 
     def create(self, schema: StructType) -> None:
         if not self.exists():
-            staged = self._stage_version(schema, self.partition_by)
-            files.make_folder(self.spark, f"{staged}/rows")
-            files.publish_next(self.spark, staged, self.path, "version=")
+            with self._next_version(schema, self.partition_by) as version:
+                files.make_folder(self.spark, f"{version}/rows")
 
     def read(self) -> DataFrame:
         version = self._current()
@@ -144,7 +144,9 @@ class ParquetTable(Table):
         writer, number = load or Load(uuid.uuid4().hex, 0)
         part = f"rows/load={writer}-{number:08d}"
         # A repeated load is computed all the same: a stream only saves its state if the batch runs.
-        files.publish(self.spark, self._write(rows, version, files.staging_folder(self.path)), f"{version}/{part}")
+        with files.staging(self.spark, self.path) as staged:
+            self._write(rows, version, staged)
+            files.publish(self.spark, staged, f"{version}/{part}")
         return self._scan(self.spark.read, version, part).drop("load")
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> None:
@@ -153,39 +155,42 @@ class ParquetTable(Table):
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         self.create(rows.schema)
         version = self._current()
-        staged = self._write(rows, version, files.staging_folder(self.path))
-        files.write_text(self.spark, f"{staged}/_key.json", json.dumps(list(key)))
-        if files.publish_next(self.spark, staged, f"{version}/changes", "load=") >= self.MAX_CHANGE_SETS:
+        with files.staging(self.spark, self.path) as staged:
+            self._write(rows, version, staged)
+            files.write_text(self.spark, f"{staged}/_key.json", json.dumps(list(key)))
+            change_sets = files.publish_next(self.spark, staged, f"{version}/changes", "load=")
+        if change_sets >= self.MAX_CHANGE_SETS:
             _, partition_by = self._layout(version)
             self._replace(self.read(), partition_by)
 
     def _replace(self, rows: DataFrame, partition_by: Sequence[str], check: Check | None = None) -> None:
-        staged = self._stage_version(rows.schema, partition_by)
-        self._write(rows, staged, f"{staged}/rows/load=first")
-        if check:
-            check(self._scan(self.spark.read, staged, "rows").drop("load"))
-        files.publish_next(self.spark, staged, self.path, "version=")
+        with self._next_version(rows.schema, partition_by) as version:
+            self._write(rows, version, f"{version}/rows/load=first")
+            if check:
+                check(self._scan(self.spark.read, version, "rows").drop("load"))
 
     def _current(self) -> str:
         return files.newest(self.spark, self.path, "version=")
 
-    def _stage_version(self, schema: StructType, partition_by: Sequence[str]) -> str:
-        staged = files.staging_folder(self.path)
+    @contextmanager
+    def _next_version(self, schema: StructType, partition_by: Sequence[str]) -> Iterator[str]:
+        """A folder to fill, which becomes the current version if the block succeeds."""
         # Only names and types: a stream's watermark marks must not pass on to the table's readers.
         layout = {"schema": record(**field_types(schema)).jsonValue(), "partition_by": list(partition_by)}
-        files.write_text(self.spark, f"{staged}/_table.json", json.dumps(layout))
-        return staged
+        with files.staging(self.spark, self.path) as staged:
+            files.write_text(self.spark, f"{staged}/_table.json", json.dumps(layout))
+            yield staged
+            files.publish_next(self.spark, staged, self.path, "version=")
 
     def _layout(self, version: str) -> tuple[StructType, list[str]]:
         layout = json.loads(files.read_text(self.spark, f"{version}/_table.json"))
         return StructType.fromJson(layout["schema"]), layout["partition_by"]
 
-    def _write(self, rows: DataFrame, version: str, folder: str) -> str:
+    def _write(self, rows: DataFrame, version: str, folder: str) -> None:
         schema, partition_by = self._layout(version)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         rows.select(*schema.names).write.parquet(folder, partitionBy=partition_by)
-        return folder
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, version: str, part: str) -> DataFrame:
         schema, partition_by = self._layout(version)

@@ -8,44 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.sources import files
-from ordertide.sources.archive import Archive, archive_entries
-from ordertide.sources.tables import Load
+from ordertide.sources.archive import Archive
 from ordertide.sources.topic import KafkaTopic, Topic
-from ordertide.streaming.runner import DRAIN, computed_once, start_batches
+from ordertide.streaming.runner import DRAIN, start_batches
 
-# A file is flushed at this many records or after this many seconds. That suits a quiet shop;
-# a busy topic needs files of hundreds of thousands of records.
-MAX_RECORDS = 100
 FLUSH_SECONDS = 60
 
 
-def archive_jsonl(
-    messages: DataFrame, archive: Archive, max_records: int = MAX_RECORDS, trigger: str = DRAIN
-) -> StreamingQuery:
-    """Write every message to the archive exactly once, in files of at most `max_records` lines."""
-
-    def write(batch: DataFrame, load: Load) -> None:
-        with computed_once(batch) as entries:
-            archive.append(entries, load, max_records)
-
+def archive_jsonl(messages: DataFrame, archive: Archive, trigger: str = DRAIN) -> StreamingQuery:
+    """Write every message to the archive exactly once."""
     files.make_folder(archive.spark, archive.folder)
-    return start_batches(archive_entries(messages), write, archive.checkpoint_location, trigger)
+    return start_batches(messages, archive.append, archive.checkpoint_location, trigger)
 
 
 @contextmanager
-def archiving(
-    topic: Topic, archive: Archive, max_records: int = MAX_RECORDS, flush_seconds: int = FLUSH_SECONDS
-) -> Iterator[StreamingQuery]:
+def archiving(topic: Topic, archive: Archive, flush_seconds: int = FLUSH_SECONDS) -> Iterator[StreamingQuery]:
     """Archive a topic while the block runs, and flush whatever is waiting when it ends."""
-    paced, trigger = flush_pace(topic, max_records, flush_seconds)
-    query = archive_jsonl(paced.read_stream(), archive, max_records, trigger)
+    paced, trigger = flush_pace(topic, archive.max_records, flush_seconds)
+    query = archive_jsonl(paced.read_stream(), archive, trigger)
     try:
         yield query
     finally:
         failed = query.exception() is not None
         query.stop()
         if not failed:
-            archive_jsonl(topic.read_stream(), archive, max_records).awaitTermination()
+            archive_jsonl(topic.read_stream(), archive).awaitTermination()
 
 
 def flush_pace(topic: Topic, max_records: int, flush_seconds: int) -> tuple[Topic, str]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.session import runs_on_one_machine
+from ordertide.sources import files
 from ordertide.sources.tables import Load, Table
 
 # A trigger is DRAIN (take what is waiting, then stop) or the interval between batches.
@@ -25,6 +26,14 @@ _STATE_DEFAULTS = {
     # A busy customer's orders are merged into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_LOCAL_DISK_DEFAULTS = {
+    # Hadoop's newer file API starts a process for every rename on a local disk, and both of its
+    # APIs keep checksums there already.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def start_batches(
@@ -46,7 +55,7 @@ def start_batches(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger == DRAIN else writer.trigger(processingTime=trigger)
-    with _state_defaults(stream.sparkSession):
+    with _state_defaults(stream.sparkSession, checkpoint):
         query = writer.foreachBatch(on_batch).start()
     stream_id.set_result(query.id)
     return query
@@ -114,12 +123,14 @@ class StreamGroup:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as it takes a stream to copy them."""
     defaults = dict(_STATE_DEFAULTS)
     if runs_on_one_machine(spark):
         # Each partition is a state store with its own files, and Spark never merges them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if files.is_local(spark, checkpoint):
+            defaults |= _LOCAL_DISK_DEFAULTS
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     try:
         for name, value in unset.items():

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.functions.numbers import mean_order_value, order_count, total_items, total_sales
+from ordertide.functions.numbers import mean_order_value, order_count, summed, total_items, total_sales
 from ordertide.functions.times import utc_date
 from ordertide.operators.enrich import with_customer, with_product
-from ordertide.operators.gold import ALLOWED_DELAY, WINDOW, windowed, windowed_sales
+from ordertide.operators.gold import ALLOWED_DELAY, WINDOW, windowed_sales, with_window_bounds
 from ordertide.operators.keyed import top_per_key
 from ordertide.operators.silver import apply_defaults, recompute_total, require_fields, timed
 from ordertide.schemas import PROVINCE
@@ -38,16 +38,26 @@ def category_sales(
         .count()
     )
     sales = once.groupBy("window", "region", "category").agg(order_count(), total_items(), total_sales())
-    return append_stream(sales.select(F.col("window.start").alias("window_start"), "*").drop("window"), table, trigger)
+    return append_stream(with_window_bounds(sales).drop("window_end"), table, trigger)
 
 
 def sliding_sales(
     silver: DataFrame, table: Table, trigger: str = DRAIN, size: str = "5 minutes", slide: str = "1 minute"
 ) -> StreamingQuery:
-    """Append each region's sales over the last `size`, every `slide`, as the windows close."""
-    orders = silver.select("timestamp", "region", "total_amount", "quantity")
-    sales = windowed(orders, size, ["region"], [order_count(), total_sales(), total_items()], slide=slide)
-    return append_stream(sales.select("*", mean_order_value()), table, trigger)
+    """Append each region's sales over the last `size`, every `slide`, as the windows close.
+
+    Orders are summed per `slide` first, so it is these sums and not the orders that are copied into
+    the overlapping windows. `size` must be a multiple of `slide`.
+    """
+    steps = (
+        silver.select("timestamp", "region", "total_amount", "quantity")
+        .withWatermark("timestamp", ALLOWED_DELAY)
+        .groupBy(F.window("timestamp", slide), "region")
+        .agg(order_count(), total_sales(), total_items())
+    )
+    sums = summed("order_count", "total_sales", "total_items")
+    sales = steps.groupBy(F.window("window", size, slide), "region").agg(*sums)
+    return append_stream(with_window_bounds(sales).select("*", mean_order_value()), table, trigger)
 
 
 def daily_totals(silver: DataFrame, table: Table, trigger: str = DRAIN) -> StreamingQuery:

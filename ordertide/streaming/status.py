@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from ordertide.operators.status import status_log, status_reports
 from ordertide.schemas import record
+from ordertide.sources.scratch import short_lived_scratch
 from ordertide.sources.tables import Load, Table
 from ordertide.streaming.runner import DRAIN, start_batches
 
@@ -20,7 +21,8 @@ def log_statuses(bronze: DataFrame, log: Table, trigger: str = DRAIN) -> Streami
 
     def write(reports: DataFrame, load: Load) -> None:
         earlier = log.read()
-        log.append(status_log(reports, earlier if earlier.inputFiles() else None), load)
+        with short_lived_scratch(log.spark):
+            log.append(status_log(reports, earlier if earlier.inputFiles() else None), load)
 
     log.create(
         record(
