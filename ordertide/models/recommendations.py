@@ -1,20 +1,21 @@
-"""What each customer is likely to buy next, from what others bought around the same products.
+"""What each customer is likely to buy next, from what customers of the same taste have bought.
 
-Two products are companions when customers first bought them within a few purchases of each other.
-Looking only that far along a history, as word embeddings do along a sentence, keeps the work linear
-in the purchases. A product's score for a customer is its share of all buyers, plus its strength as
-a companion of each product that the customer has. The best sellers that a customer has not bought
-are always among the candidates, so every list is full unless the catalogue runs out.
-"""
+Tastes are found by label propagation between products and their buyers (Raghavan, Albert and
+Kumara, 2007). Every product starts as a taste of its own. Each customer then adopts the taste that
+weighs most among their products, each product the commonest among its buyers, and so on. Every
+purchase takes part, and no step pairs products or customers, so the work is linear in the purchases.
 
-from collections.abc import Sequence
+A product's score for a customer is the number of its buyers who share their taste, plus a little
+for selling well overall. The top places are exact over the whole catalogue: for a customer with
+n products they lie among the first n + places of their taste's list and of the best sellers.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import order_count
+from ordertide.functions.numbers import order_count, summed
 from ordertide.models.holdout import hold_out_last_week
-from ordertide.operators.joins import lookup
+from ordertide.operators.joins import fits_broadcast, lookup
 from ordertide.operators.keyed import top_per_key
 from ordertide.operators.ordered import running
 from ordertide.operators.silver import timed
@@ -23,71 +24,83 @@ from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import Table
 
 PLACES = 5
-CONTEXT_PURCHASES = 4
-NEAREST_COMPANIONS = 10
-MIN_SHARED_BUYERS = 2
-# A longer history, such as a reseller's, is handled as several of about this length.
-_HISTORY_PIECE = 1000
+# Tastes keep merging with every pass, until in the end one is left.
+PASSES = 3
+# Every taste is credited with this many purchases more, spread like the whole shop's orders.
+PRIOR_PURCHASES = 100
+
+_EVERYONE = 0
+_LIST_PIECE = 1000
 
 
 class Recommender:
-    """A model of the orders it is given, which must have a time, a customer and a product."""
+    """A model of the orders it is given, which must have a customer and a product."""
 
     def __init__(self, orders: DataFrame):
-        pairs = orders.groupBy("customer_id", "product_id")
-        self._purchases = materialize(pairs.agg(F.min("timestamp").alias("first_at"), order_count()))
-        self._customers = materialize(self._purchases.groupBy("customer_id").agg(F.count("*").alias("owned")))
-        sales = self._purchases.groupBy("product_id").agg(
-            F.count("*").alias("buyers"), F.sum("order_count").alias("orders")
-        )
-        ranked = running(sales, [], [F.desc("orders"), "product_id"], sums={"sales_rank": F.lit(1)})
-        self._products = materialize(ranked.drop("orders"))
+        self._purchases = materialize(orders.groupBy("customer_id", "product_id").agg(order_count()))
+        sales = self._purchases.groupBy("product_id").agg(*summed("order_count"))
+        ranked = running(sales, [], [F.desc("order_count"), "product_id"], sums={"position": F.lit(1)})
+        prior = PRIOR_PURCHASES * F.col("order_count") / overall(self._purchases, F.sum("order_count"))
+        self._best_sellers = materialize(ranked.select(_everyone(), "position", "product_id", prior.alias("score")))
+
+    def tastes(self, passes: int = PASSES) -> DataFrame:
+        """Each customer's `taste`, and the number of different products they have bought as `purchases`."""
+        # By lot, so that customers who share products tend to agree, and with the odds against best
+        # sellers, which everybody buys and which would otherwise draw everybody into one taste.
+        lot = F.pmod(F.xxhash64("product_id"), 2**20) / F.sqrt("score")
+        products = self._best_sellers.select("product_id", F.col("position").alias("taste"), lot.alias("weight"))
+        few_products = fits_broadcast(products)
+        customers = self._adopt("customer_id", products, "product_id", few_products)
+        few_customers = fits_broadcast(customers)
+        for _ in range(passes - 1):
+            products = self._adopt("product_id", customers.withColumn("weight", F.lit(1)), "customer_id", few_customers)
+            customers = self._adopt("customer_id", products, "product_id", few_products)
+        return customers.drop("weight")
 
     def recommend(self, places: int = PLACES) -> DataFrame:
         """Each customer's best products that are new to them, numbered in `rank_no`."""
-        owned = self._purchases.select("customer_id", "product_id")
-        suggested = lookup(owned, materialize(self._companions()), ["product_id"], "inner")
-        companions = suggested.select("customer_id", F.inline("companions"))
-        share_of_buyers = F.col("buyers") / overall(self._customers, F.count("*"))
-        return self._best([companions, self._best_sellers(places, share_of_buyers)], places)
+        members = self.tastes()
+        buyers = lookup(self._purchases, members, ["customer_id"]).groupBy("taste", "product_id").count()
+        priors = self._best_sellers.select("product_id", "score")
+        scored = lookup(buyers, priors, ["product_id"], typical_rows=self._purchases)
+        scored = scored.select("taste", "product_id", (F.col("count") + F.col("score")).alias("score"))
+        lists = running(scored, ["taste"], [F.desc("score"), "product_id"], sums={"position": F.lit(1)})
+        readers = members.withColumn("taste", F.explode(F.array("taste", _everyone())))
+        return self._best_unowned(readers, materialize(lists.unionByName(self._best_sellers)), places)
 
     def recommend_best_sellers(self, places: int = PLACES) -> DataFrame:
         """The baseline: the most ordered products that are new to each customer."""
-        return self._best([self._best_sellers(places, -F.col("sales_rank").cast("double"))], places)
-
-    def _companions(self) -> DataFrame:
-        """Each product's nearest `companions`, scored by the share of its buyers who bought them nearby."""
-        purchases = lookup(self._purchases.drop("order_count"), self._customers, ["customer_id"])
-        piece = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _HISTORY_PIECE))
-        history = Window.partitionBy("customer_id", piece).orderBy("first_at", "product_id")
-        following = F.collect_list("product_id").over(history.rowsBetween(1, CONTEXT_PURCHASES))
-        nearby = purchases.select("product_id", following.alias("next")).withColumn("next", F.explode("next"))
-        ends = F.least("product_id", "next").alias("one"), F.greatest("product_id", "next").alias("other")
-        pairs = nearby.groupBy(*ends).count().where(F.col("count") >= MIN_SHARED_BUYERS)
-
-        both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("product_id", "companion")
-        by_strength = [F.desc("count"), "companion"]
-        nearest = top_per_key(pairs.select(both_ways, "count"), ["product_id"], by_strength, NEAREST_COMPANIONS)
-        companion = F.struct(F.col("companion").alias("product_id"), (F.col("count") / F.col("buyers")).alias("score"))
-        scored = nearest.join(self._products, "product_id")
-        return scored.groupBy("product_id").agg(F.collect_list(companion).alias("companions"))
-
-    def _best_sellers(self, places: int, score: Column) -> DataFrame:
-        """For a customer with n products, the n + `places` best sellers: enough, whichever they have."""
-        needed = F.col("owned") + places
-        pieces = self._customers.withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_HISTORY_PIECE))))
-        ranks = F.sequence("first", F.least(needed, F.col("first") + _HISTORY_PIECE - 1))
-        wanted = pieces.repartition("customer_id", "first").select("customer_id", F.explode(ranks).alias("sales_rank"))
-        found = lookup(wanted, self._products, ["sales_rank"], "inner")
-        return found.select("customer_id", "product_id", score.alias("score"))
-
-    def _best(self, candidates: Sequence[DataFrame], places: int) -> DataFrame:
-        votes = self._purchases.select("customer_id", "product_id", F.lit(float("-inf")).alias("score"))
-        for more in candidates:
-            votes = votes.unionByName(more)
-        # Cut to nine places, so that ties do not depend on the order in which scores were added.
-        totals = votes.groupBy("customer_id", "product_id").agg(F.rint(F.sum("score") * 1e9).alias("score"))
-        unowned = totals.where(F.col("score") > float("-inf"))
+        readers = self._purchases.groupBy("customer_id").agg(F.count("*").alias("purchases"), _everyone())
+        return self._best_unowned(readers, self._best_sellers, places)
+
+    def _adopt(self, adopter: str, voters: DataFrame, voter: str, small: bool) -> DataFrame:
+        """Each adopter's weightiest `taste` among its voters. Its own `weight` tells how clear the vote was."""
+        votes = lookup(self._purchases, voters.select(voter, "taste", "weight"), [voter], small=small)
+        # Whole numbers add up to the same in any order, so every run finds the same tastes.
+        tallies = votes.groupBy(adopter, "taste").agg(
+            F.sum(F.ceil(F.col("weight") * 1000)).alias("votes"), F.count("*").alias("purchases")
+        )
+        return materialize(
+            tallies.groupBy(adopter).agg(
+                F.max_by("taste", F.struct("votes", F.xxhash64("taste"))).alias("taste"),
+                (F.max("purchases") / (F.sum("purchases") + 1)).alias("weight"),
+                *summed("purchases"),
+            )
+        )
+
+    def _best_unowned(self, readers: DataFrame, lists: DataFrame, places: int) -> DataFrame:
+        """The top places for each customer from the lists that they read, without the products they have."""
+        needed = F.col("purchases") + places
+        # In pieces, so that the long list of a reseller is shared out among tasks.
+        pieces = readers.withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_LIST_PIECE))))
+        positions = F.sequence("first", F.least(needed, F.col("first") + _LIST_PIECE - 1))
+        wanted = pieces.repartition("customer_id", "first").withColumn("position", F.explode(positions))
+        listed = lookup(wanted.select("customer_id", "taste", "position"), lists, ["taste", "position"], "inner")
+
+        key = ["customer_id", "product_id"]
+        owned = self._purchases.select(*key, F.lit(float("inf")).alias("score"))
+        scores = listed.select(*key, "score").unionByName(owned).groupBy(*key).agg(F.max("score").alias("score"))
+        unowned = scores.where(F.col("score") < float("inf"))
         best = top_per_key(unowned, ["customer_id"], [F.desc("score"), "product_id"], places)
         return best.select("customer_id", "rank_no", "product_id")
 
@@ -104,3 +117,7 @@ def recommend_for_last_week(silver: DataFrame, recommendations: Table, scores: T
         return taken.agg(F.lit(method).alias("method"), F.count_distinct("customer_id").alias("hits"))
 
     scores.replace(hits("model", recommendations.read()).union(hits("best_sellers", model.recommend_best_sellers())))
+
+
+def _everyone() -> Column:
+    return F.lit(_EVERYONE).cast("long").alias("taste")
