@@ -24,10 +24,12 @@ def running(
     order_by: Sequence[Column | str],
     *,
     sums: Mapping[str, Column] | None = None,
+    minima: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running sums and maxima up to and including each row. `order_by` must leave no ties."""
+    """Add running sums, minima and maxima up to and including each row. `order_by` must leave no ties."""
     steps = {name: (F.zeroifnull(value), F.sum, _plus) for name, value in (sums or {}).items()}
+    steps |= {name: (value, F.min, F.least) for name, value in (minima or {}).items()}
     steps |= {name: (value, F.max, F.greatest) for name, value in (maxima or {}).items()}
 
     def within_slice(sliced: DataFrame, window: WindowSpec) -> DataFrame:

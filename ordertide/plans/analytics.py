@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.reports import customers, products, sales
+from ordertide.reports import customers, delivery, products, sales
 from ordertide.sources.lake import Lake
 from ordertide.sources.shop import Shop
 
@@ -33,6 +33,11 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.net_revenue(shop.silver.read(), shop.bronze.read())
 
 
+def delivery_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivery status follows which, how often and after how long."""
+    return delivery.status_funnel(Shop(spark, data_dir).bronze.read())
+
+
 def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a region's orders spike or collapse against that hour on other days."""
     return sales.anomalies(Shop(spark, data_dir).silver.read())

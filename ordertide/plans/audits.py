@@ -69,6 +69,11 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_tradeoff(Shop(spark, data_dir).silver.read())
 
 
+def gold_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each hour's minutes of sales waited before gold could publish them."""
+    return lateness.gold_freshness(Shop(spark, data_dir).silver.read())
+
+
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that dominate the feed, found in bounded memory."""
     return quality.heavy_hitters(Shop(spark, data_dir).silver.read())

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.payloads import string_field
 from ordertide.jobs import publish
+from ordertide.jobs.archive import replay_archive
 from ordertide.operators.bronze import parse_raw_orders
 from ordertide.operators.enrich import decode_orders
 from ordertide.schemas import ORDER_FIELDS
-from ordertide.sources.archive import Archive
+from ordertide.sources.archive import BUSY_TOPIC_RECORDS, Archive
 from ordertide.sources.lake import Lake
 from ordertide.sources.shop import Shop
 from ordertide.sources.topic import FolderTopic
@@ -53,6 +54,18 @@ def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read()
 
 
+def requests_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole feed: stream the bare orders through the producer onto a topic, and from there into gold."""
+    shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
+    topic, dimensions = FolderTopic(spark, lake.folder("orders")), (shop.customers.read(), shop.products.read())
+    producer = publish.publish_order_stream(
+        shop.requests.read_stream(), *dimensions, topic, lake.folder("producer"), typical_requests=shop.requests.read()
+    )
+    producer.awaitTermination()
+    layers.drain_layers(topic.read_stream(), lake)
+    return lake.gold.read()
+
+
 def layers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each layer's size after three runs, with a full stop in the middle of the traffic and after it."""
     return rehearse_restart(Shop(spark, data_dir).topic.read(), Lake.scratch(spark))
@@ -92,6 +105,15 @@ def topic_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read().select("valid", order_id.alias("order_id"), "line")
 
 
+def topic_archive_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: archive the topic as JSON Lines files, then rebuild gold from those files alone."""
+    lake = Lake.scratch(spark)
+    archive = Archive(spark, lake.folder("archive"), max_records=BUSY_TOPIC_RECORDS, in_arrival_order=True)
+    archive_jsonl(Shop(spark, data_dir).topic.read_stream(), archive).awaitTermination()
+    replay_archive(archive.lines(), lake)
+    return lake.gold.read()
+
+
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an accepted and a quarantine table, and list the faulty messages."""
     lake = Lake.scratch(spark)

@@ -1,4 +1,4 @@
-"""Which orders streaming gold loses as late, worked out in batch from when they reached silver.
+"""Which orders streaming gold loses and how far it lags, worked out in batch from when they reached silver.
 
 Gold is taken to run one batch per minute of `ingested_at`. Spark judges lateness one batch behind,
 so a row is measured against the newest order that arrived two or more minutes before it.
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.times import MINUTE, add_seconds, floor_time
+from ordertide.functions.times import HOUR, MINUTE, add_seconds, floor_time
 from ordertide.operators.joins import lookup
 from ordertide.operators.ordered import running
 from ordertide.operators.silver import timed
@@ -20,9 +20,8 @@ DELAYS_MINUTES = (0, 1, 5, 15, 60, 1440)
 def late_orders(silver: DataFrame, delay_minutes: int = 1) -> DataFrame:
     """The orders whose window had closed when they arrived, with the `watermark` that closed it."""
     orders = _with_horizon(silver, "ingest_seq", "order_id", "total_amount")
-    return orders.where(_is_lost(delay_minutes)).select(
-        "ingest_seq", "order_id", "batch_minute", "window_end", _watermark(delay_minutes).alias("watermark"), "total_amount"
-    )
+    lost = orders.where(_is_lost(delay_minutes)).withColumn("watermark", _watermark(delay_minutes))
+    return lost.select("ingest_seq", "order_id", "batch_minute", "window_end", "watermark", "total_amount")
 
 
 def delay_tradeoff(silver: DataFrame, delays_minutes: Sequence[int] = DELAYS_MINUTES) -> DataFrame:
@@ -41,6 +40,33 @@ def delay_tradeoff(silver: DataFrame, delays_minutes: Sequence[int] = DELAYS_MIN
     return all_losses.select(F.inline("losses"))
 
 
+def gold_freshness(silver: DataFrame, delay_minutes: int = 1) -> DataFrame:
+    """Per hour: its minutes with orders, how many are still open, and how long after their end the others closed.
+
+    A minute closes when the first order placed `delay_minutes` or more after its end reaches silver,
+    so gold falls behind whenever the shop is quiet, however fast the stream runs.
+    """
+    placed = F.unix_seconds(floor_time("timestamp", MINUTE)).alias("minute")
+    minutes = timed(silver).groupBy(placed).agg(F.min(F.unix_micros("ingested_at")).alias("first_arrival"))
+    # Each minute waits to be closed, and its own first arrival closes all minutes far enough before it.
+    roles = F.stack(
+        F.lit(2),
+        *("minute", F.lit(True), F.lit(None)),
+        *(F.col("minute") - (delay_minutes + 1) * MINUTE, F.lit(False), "first_arrival"),
+    )
+    timeline = minutes.select(roles.alias("minute", "has_orders", "closer")).groupBy("minute")
+    timeline = timeline.agg(F.bool_or("has_orders").alias("has_orders"), F.min("closer").alias("closer"))
+    closings = running(timeline, [], [F.desc("minute")], minima={"closed_at": F.col("closer")}).where("has_orders")
+
+    wait = (F.col("closed_at") - (F.col("minute") + MINUTE) * 1_000_000) / 1e6
+    return closings.groupBy(floor_time(F.timestamp_seconds("minute"), HOUR).alias("hour_start")).agg(
+        F.count("*").alias("windows"),
+        F.count_if(wait.isNull()).alias("open_windows"),
+        F.avg(wait).alias("mean_wait_seconds"),
+        F.max(wait).alias("max_wait_seconds"),
+    )
+
+
 def _with_horizon(silver: DataFrame, *columns: str) -> DataFrame:
     """Timed orders with their `batch_minute`, `window_end`, and the `horizon` they are measured against."""
     orders = timed(silver).withColumn("batch_minute", floor_time("ingested_at", MINUTE))

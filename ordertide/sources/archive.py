@@ -18,8 +18,9 @@ from ordertide.sources import files
 from ordertide.sources.lines import read_lines
 from ordertide.sources.tables import Load
 
-# Lines per file. This suits a quiet shop; a busy topic needs hundreds of thousands.
+# Lines per file: the default, which suits a quiet shop, and a size that gives files of some 100 MB.
 MAX_RECORDS = 100
+BUSY_TOPIC_RECORDS = 250_000
 
 # Other archivers end their names in .jsonl; Spark's text writer appends its own task, job and .txt.
 _SPARK_ENDING = r"-\d{5,}-[0-9a-f-]{36}[.-]c\d{3,}\.txt"
@@ -80,12 +81,14 @@ class Archive:
 
     def read(self) -> DataFrame:
         """Every stored `line`, and whether it is `valid`."""
-        stored = self.spark.read.schema("value string, batch string, valid boolean").text(self.folder)
-        return stored.select("valid", F.col("value").alias("line"))
+        stored = self.spark.read.option("recursiveFileLookup", True).text(self.folder)
+        valid = F.col("_metadata.file_path").rlike(r"/valid=true/[^/]+\z")
+        return stored.select(valid.alias("valid"), F.col("value").alias("line"))
 
     def lines(self) -> DataFrame:
-        """The valid lines with their `file_name` and `line_no`, as the archive jobs take them."""
-        return read_lines(self.spark, f"{self.folder}/batch=*/valid=true")
+        """The valid lines with their `file_name` and `line_no`. Another archiver's folder is read whole."""
+        is_own = bool(files.children(self.spark, self.folder, "batch="))
+        return read_lines(self.spark, f"{self.folder}/batch=*/valid=true" if is_own else self.folder)
 
     def _in_ranges(self, messages: DataFrame) -> DataFrame:
         """Give each task one stretch of the arrivals, so that the names of their files sort in that order."""

@@ -100,7 +100,8 @@ class FolderTopic:
         return ParquetFiles(self.spark, self.path, MESSAGE).read()
 
     def read_stream(self) -> DataFrame:
-        """The recorded messages, then those added later."""
+        """The recorded messages, then those added later. The stream may start before the first one."""
+        files.make_folder(self.spark, self.path)
         return ParquetFiles(self.spark, self.path, MESSAGE).read_stream()
 
     def publish(self, values: DataFrame) -> None:

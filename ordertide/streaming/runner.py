@@ -87,8 +87,8 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
 class StreamGroup:
     """Streams that feed one another, upstream first, and that live and die together."""
 
-    def __init__(self) -> None:
-        self.queries: list[StreamingQuery] = []
+    def __init__(self, *queries: StreamingQuery) -> None:
+        self.queries = list(queries)
 
     def __enter__(self) -> "StreamGroup":
         return self
@@ -105,7 +105,7 @@ class StreamGroup:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self, poll_seconds: float = 1.0) -> None:
+    def wait(self, poll_seconds: float = 0.2) -> None:
         """Wait until any stream ends, then stop the others. A failure is raised."""
         try:
             while all(query.isActive for query in self.queries):

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -13,24 +12,25 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+            if path.stem in statement:
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_table(found: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must be equal; doubles to nine digits."""
-    actual, expected = _plain(found.toArrow()), _plain(expected)
-    assert actual.schema == expected.schema
-    assert actual.num_rows == expected.num_rows
-    for mine, theirs in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert all(_same(mine[name], theirs[name]) for name in mine), f"{mine} != {theirs}"
+    found, expected = _plain(found), _plain(expected)
+    assert found.schema == expected.schema, f"{found.schema}\n!=\n{expected.schema}"
+    assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, not {expected.num_rows}"
+    for mine, theirs in zip(_sorted_rows(found), _sorted_rows(expected), strict=True):
+        assert mine == theirs or all(_same(mine[name], theirs[name]) for name in mine), f"{mine} != {theirs}"
 
 
 def _plain(table: pa.Table) -> pa.Table:
     """Without nullability, and with instants as UTC clock readings."""
-    kinds = ((field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema)
-    return table.cast(pa.schema(kinds))
+    kinds = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    return table.cast(pa.schema(zip(table.schema.names, kinds, strict=True)))
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
