@@ -8,9 +8,10 @@ from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
-from ordertide.cli import answers, feeds, upkeep
+from ordertide.cli import answers, feeds, learning, upkeep
 from ordertide.session import build_session
 from ordertide.sources.scratch import short_lived_scratch
+from ordertide.streaming.progress import ProgressLog
 
 
 def main() -> None:
@@ -19,6 +20,7 @@ def main() -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ordertide").setLevel(logging.INFO)
     spark = build_session(arguments.master)
+    spark.streams.addListener(ProgressLog())
     # Spark's own handler would also cancel the batch that is being written.
     for interruption in (signal.SIGINT, signal.SIGTERM):
         signal.signal(interruption, signal.default_int_handler)
@@ -36,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordertide", description="Order-stream analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
     subcommands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for command in (*feeds.COMMANDS, *upkeep.COMMANDS, *answers.COMMANDS):
+    for command in (*feeds.COMMANDS, *upkeep.COMMANDS, *learning.COMMANDS, *answers.COMMANDS):
         summary = command.job.__doc__
         subcommand = subcommands.add_parser(command.job.__name__.replace("_", "-"), help=summary, description=summary)
         for option in command.options:

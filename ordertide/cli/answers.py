@@ -1,13 +1,53 @@
 """Subcommands that answer questions and change nothing."""
 
 from argparse import Namespace
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.cli import options
-from ordertide.cli.options import LAKE, Command, Option
+from ordertide.cli.options import LAKE, TOPIC, Command, Option
 from ordertide.jobs.serving import ask, register_lake
+from ordertide.models import demand, sales_forecast
 from ordertide.plans.catalog import named_queries
+from ordertide.reports import customers, dashboard, delivery, lateness, products, quality, recovery, sales, topic
+
+# Each report, and the tables of a lake that it takes.
+REPORTS = {
+    "kpis": (dashboard.kpis, "gold"),
+    "sales_trend": (dashboard.sales_trend, "gold"),
+    "region_share": (dashboard.region_share, "gold"),
+    "average_order_value": (dashboard.average_order_value, "silver"),
+    "province_revenue": (dashboard.province_revenue, "silver"),
+    "rollup": (sales.rollup, "silver"),
+    "category_payment_mix": (sales.category_payment_mix, "silver"),
+    "gapless_trend": (sales.gapless_trend, "silver"),
+    "daily_growth": (sales.daily_growth, "silver"),
+    "net_revenue": (sales.net_revenue, "silver", "bronze"),
+    "anomalies": (sales.anomalies, "silver"),
+    "order_value_quantiles": (sales.order_value_quantiles, "silver"),
+    "customer_ranking": (customers.value_ranking, "silver", "customers"),
+    "cohort_retention": (customers.cohort_retention, "silver"),
+    "identity_clusters": (customers.identity_clusters, "customers", "silver"),
+    "top_products": (products.top_by_province, "silver", "products"),
+    "revenue_concentration": (products.revenue_concentration, "silver"),
+    "price_history": (products.price_history, "silver"),
+    "product_demand": (demand.forecast_demand, "silver"),
+    "forecast_baselines": (sales_forecast.backtest_baselines, "silver"),
+    "status_funnel": (delivery.status_funnel, "bronze"),
+    "bronze_quality": (quality.bronze_quality, "bronze"),
+    "layer_reconciliation": (quality.reconcile_layers, "bronze"),
+    "duplicate_conflicts": (quality.duplicate_conflicts, "bronze"),
+    "dimension_mismatches": (quality.dimension_mismatches, "silver", "customers", "products"),
+    "province_spellings": (quality.province_spellings, "silver"),
+    "heavy_hitters": (quality.heavy_hitters, "silver"),
+    "hidden_orders": (recovery.hidden_orders, "bronze"),
+    "repairable_orders": (recovery.repair_from_dimensions, "bronze", "customers", "products"),
+    "late_orders": (lateness.late_orders, "silver"),
+    "delay_tradeoff": (lateness.delay_tradeoff, "silver"),
+    "gold_freshness": (lateness.gold_freshness, "silver"),
+}
+TOPIC_REPORTS = {"offset_gaps": topic.offset_gaps, "lag": topic.throughput_and_lag, "schema_drift": topic.schema_drift}
 
 
 def sql(spark: SparkSession, arguments: Namespace) -> None:
@@ -16,6 +56,17 @@ def sql(spark: SparkSession, arguments: Namespace) -> None:
     _deliver(ask(spark, arguments.question), arguments)
 
 
+def report(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a report over a lake's tables."""
+    lake, (compute, *tables) = options.lake(spark, arguments), REPORTS[arguments.name]
+    _deliver(compute(*(lake.table(name).read() for name in tables)), arguments)
+
+
+def inspect_topic(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a report over the messages that a topic holds."""
+    _deliver(TOPIC_REPORTS[arguments.name](options.topic(spark, arguments).read()), arguments)
+
+
 def query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a named query over a shop's data folder."""
     _deliver(named_queries()[arguments.name](spark, arguments.data), arguments)
@@ -28,10 +79,15 @@ def _deliver(rows: DataFrame, arguments: Namespace) -> None:
         rows.show(truncate=False)
 
 
+def _one_of(names: Iterable[str]) -> Option:
+    return Option("name", "one of: %(choices)s", choices=list(names), metavar="NAME")
+
+
 _OUTPUT = Option("--output", "a new folder for the whole result as Parquet (default: print a preview)")
-_NAME = Option("name", "one of: %(choices)s", choices=list(named_queries()), metavar="NAME")
 
 COMMANDS = (
     Command(sql, [Option("question", "a SELECT statement"), *LAKE, _OUTPUT]),
-    Command(query, [_NAME, Option("--data", "the folder of the shop's tables", required=True), _OUTPUT]),
+    Command(report, [_one_of(REPORTS), *LAKE, _OUTPUT]),
+    Command(inspect_topic, [_one_of(TOPIC_REPORTS), *TOPIC, _OUTPUT]),
+    Command(query, [_one_of(named_queries()), Option("--data", "the shop's data folder", required=True), _OUTPUT]),
 )

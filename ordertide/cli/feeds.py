@@ -1,8 +1,9 @@
 """Subcommands that move orders: publishing, the layers, the archive and the live tables."""
 
 from argparse import Namespace
+from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordertide import schemas
 from ordertide.cli import options
@@ -14,7 +15,7 @@ from ordertide.operators.gold import ALLOWED_DELAY, WINDOW
 from ordertide.sources.archive import MAX_RECORDS, Archive
 from ordertide.streaming import customers, sales
 from ordertide.streaming.archive import FLUSH_SECONDS, archive_jsonl, archiving
-from ordertide.streaming.dead_letters import route_messages
+from ordertide.streaming.dead_letters import rescue_orders, route_messages
 from ordertide.streaming.dedup import drop_retries
 from ordertide.streaming.forecast import forecast_live
 from ordertide.streaming.layers import (
@@ -26,9 +27,9 @@ from ordertide.streaming.layers import (
     serve_layers,
 )
 from ordertide.streaming.runner import EVERY_MINUTE, StreamGroup
-from ordertide.streaming.status import log_statuses
+from ordertide.streaming.status import log_statuses, stalled_orders
 
-# Each live table's job, and the layer that it follows.
+# Each live table's job, and the table that it follows.
 LIVE_TABLES = {
     "sliding_sales": (sales.sliding_sales, "silver"),
     "daily_totals": (sales.daily_totals, "silver"),
@@ -37,15 +38,15 @@ LIVE_TABLES = {
     "customer_sessions": (customers.customer_sessions, "silver"),
     "order_bursts": (customers.order_bursts, "silver"),
     "status_log": (log_statuses, "bronze"),
+    "stalled_orders": (stalled_orders, "bronze"),
+    "rescued_orders": (rescue_orders, "dead_letters"),
 }
 
 
 def publish(spark: SparkSession, arguments: Namespace) -> None:
     """Enrich bare orders and publish them as JSON messages."""
     orders = options.source(spark, arguments.orders, schemas.ORDER_REQUEST)
-    known_customers = options.dimension(spark, arguments.customers, schemas.CUSTOMER_DIMENSION)
-    products = options.dimension(spark, arguments.products, schemas.PRODUCT_DIMENSION)
-    route = known_customers, products, options.topic(spark, arguments)
+    route = *_dimensions(spark, arguments), options.topic(spark, arguments)
     if arguments.checkpoint:
         progress = arguments.checkpoint, arguments.trigger
         StreamGroup(publish_order_stream(orders.read_stream(), *route, *progress, orders.read())).wait()
@@ -112,7 +113,15 @@ def validate(spark: SparkSession, arguments: Namespace) -> None:
 def dedup(spark: SparkSession, arguments: Namespace) -> None:
     """Stream bare orders into a table without their retries, in bounded state."""
     orders = options.source(spark, arguments.orders, schemas.ORDER_REQUEST).read_stream()
-    StreamGroup(drop_retries(orders, options.table(spark, arguments), trigger=arguments.trigger)).wait()
+    horizon = timedelta(minutes=arguments.horizon_minutes)
+    StreamGroup(drop_retries(orders, options.table(spark, arguments), horizon, arguments.trigger)).wait()
+
+
+def category_sales(spark: SparkSession, arguments: Namespace) -> None:
+    """Stream bare orders into a table of sales per minute, region and category."""
+    orders, table = options.source(spark, arguments.orders, schemas.ORDER_REQUEST), options.table(spark, arguments)
+    dimensions = _dimensions(spark, arguments)
+    StreamGroup(sales.category_sales(orders.read_stream(), *dimensions, table, arguments.trigger, orders.read())).wait()
 
 
 def live(spark: SparkSession, arguments: Namespace) -> None:
@@ -127,13 +136,21 @@ def forecast(spark: SparkSession, arguments: Namespace) -> None:
     StreamGroup(forecast_live(lake.gold, lake.table("forecasts"), arguments.trigger)).wait()
 
 
+def _dimensions(spark: SparkSession, arguments: Namespace) -> tuple[DataFrame, DataFrame]:
+    return (
+        options.dimension(spark, arguments.customers, schemas.CUSTOMER_DIMENSION),
+        options.dimension(spark, arguments.products, schemas.PRODUCT_DIMENSION),
+    )
+
+
 _LATEST_TOPIC = (*TOPIC, options.starting_offsets("latest"))
 _ORDERS = Option("--orders", "the bare orders, as a table or Parquet files", required=True)
-_PUBLISHING = (
+_DIMENSIONS = (
     Option("--customers", "the customer dimension, as a table or CSV files", required=True),
     Option("--products", "the product dimension, as a table or CSV files", required=True),
-    Option("--checkpoint", "save progress here, and publish only orders that have not been published"),
 )
+_PUBLISHED = Option("--checkpoint", "save progress here, and publish only orders that have not been published")
+_HORIZON = Option("--horizon-minutes", "how long an order is remembered", type=float, default=10)
 _WINDOWING = (
     Option("--window", "the length of a window", default=WINDOW),
     Option("--delay", "how long after its end a window takes late orders", default=ALLOWED_DELAY),
@@ -147,7 +164,7 @@ _ARCHIVING = (
 )
 
 COMMANDS = (
-    Command(publish, [_ORDERS, *_PUBLISHING, *TOPIC, TRIGGER]),
+    Command(publish, [_ORDERS, *_DIMENSIONS, _PUBLISHED, *TOPIC, TRIGGER]),
     Command(bronze, [*_LATEST_TOPIC, *TABLE, TRIGGER, Option("--raw", "keep payloads unparsed", action="store_true")]),
     Command(silver, [Option("--bronze", "the table to read", required=True), *TABLE, TRIGGER]),
     Command(gold, [Option("--silver", "the table to read", required=True), *TABLE, TRIGGER, *_WINDOWING]),
@@ -156,7 +173,8 @@ COMMANDS = (
     Command(dashboard, [*LAKE, Option("--topic", "a topic to drain first"), *_LATEST_TOPIC[1:]]),
     Command(archive, [*TOPIC, options.starting_offsets("earliest"), *_ARCHIVING, CHECKPOINT]),
     Command(validate, [*_LATEST_TOPIC, *LAKE, TRIGGER]),
-    Command(dedup, [_ORDERS, *TABLE, TRIGGER]),
+    Command(dedup, [_ORDERS, *TABLE, TRIGGER, _HORIZON]),
+    Command(category_sales, [_ORDERS, *_DIMENSIONS, *TABLE, TRIGGER]),
     Command(live, [Option("name", "the table to keep", choices=list(LIVE_TABLES)), *LAKE, TRIGGER]),
     Command(forecast, [*LAKE, TRIGGER]),
 )

@@ -1,14 +1,19 @@
 """Subcommands that load, merge, rebuild and recover a lake's tables."""
 
+import dataclasses
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.cli import options
 from ordertide.cli.options import LAKE, Command, Option
+from ordertide.functions.times import utc_midnight
 from ordertide.jobs import archive, dimensions, merge, rebuild
 from ordertide.sources.archive import Archive
+from ordertide.sources.lake import Lake
 from ordertide.sources.lines import read_lines
 
 
@@ -40,6 +45,15 @@ def merge_orders(spark: SparkSession, arguments: Namespace) -> None:
     merge.merge_into_silver(load, lake.silver)
 
 
+def reconcile_gold(spark: SparkSession, arguments: Namespace) -> None:
+    """Correct the gold windows that closed before all their orders reached silver."""
+    lake = options.lake(spark, arguments)
+    silver = lake.silver.read()
+    if arguments.since:
+        silver = silver.where(F.col("timestamp") >= utc_midnight(F.lit(arguments.since)))
+    merge.reconcile_gold(silver, lake.gold)
+
+
 def merge_statuses(spark: SparkSession, arguments: Namespace) -> None:
     """Bring the lake's table of current delivery statuses up to date from bronze."""
     lake = options.lake(spark, arguments)
@@ -51,14 +65,14 @@ def merge_statuses(spark: SparkSession, arguments: Namespace) -> None:
 
 def rebuild_silver(spark: SparkSession, arguments: Namespace) -> None:
     """Replace silver from all of bronze, and quarantine the rows that it drops."""
-    lake = options.lake(spark, arguments)
-    rebuild.rebuild_silver(lake.bronze.read(), lake.silver, lake.table("quarantine"))
+    lake, target = _source_and_target(spark, arguments)
+    rebuild.rebuild_silver(lake.bronze.read(), target.silver, target.table("quarantine"))
 
 
 def rebuild_gold(spark: SparkSession, arguments: Namespace) -> None:
     """Replace gold from all of silver, late orders included."""
-    lake = options.lake(spark, arguments)
-    rebuild.rebuild_gold(lake.silver.read(), lake.gold)
+    lake, target = _source_and_target(spark, arguments)
+    rebuild.rebuild_gold(lake.silver.read(), target.gold)
 
 
 def backfill(spark: SparkSession, arguments: Namespace) -> None:
@@ -80,6 +94,13 @@ def _export(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return read_lines(spark, arguments.export, across_files=True)
 
 
+def _source_and_target(spark: SparkSession, arguments: Namespace) -> tuple[Lake, Lake]:
+    lake = options.lake(spark, arguments)
+    return lake, dataclasses.replace(lake, root=arguments.into, checkpoints=None) if arguments.into else lake
+
+
+_INTO = Option("--into", "another lake to write to; needed where a stream feeds the table")
+_SINCE = Option("--since", "check only from this UTC date on, like 2025-01-31", type=date.fromisoformat)
 _EXPORT = Option("--export", "a CSV file with a header, or a folder of them", required=True)
 _ARCHIVE = Option("--archive", "a folder of JSON Lines files", required=True)
 _COMPACTING = (
@@ -92,9 +113,10 @@ COMMANDS = (
     Command(load_products, [_EXPORT, *LAKE]),
     Command(merge_customers, [_EXPORT, *LAKE]),
     Command(merge_orders, [Option("--load", "the bronze rows, as a table or Parquet files", required=True), *LAKE]),
+    Command(reconcile_gold, [*LAKE, _SINCE]),
     Command(merge_statuses, LAKE),
-    Command(rebuild_silver, LAKE),
-    Command(rebuild_gold, LAKE),
+    Command(rebuild_silver, [*LAKE, _INTO]),
+    Command(rebuild_gold, [*LAKE, _INTO]),
     Command(backfill, [_ARCHIVE, *LAKE]),
     Command(replay, [_ARCHIVE, *LAKE]),
     Command(compact, [_ARCHIVE, *_COMPACTING]),

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sums of doubles depend on their order; this is the slack allowed, relative to the money moved.
+SALES_TOLERANCE = 1e-9
+
 _PLAIN_DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)"
 
 

@@ -22,7 +22,8 @@ _END_MARKER = "__end_of_payload__"
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text, or null if they are not UTF-8."""
-    return F.try_validate_utf8(value.cast("string"))
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 def is_json(text: Column) -> Column:

@@ -1,6 +1,5 @@
 """Text normalization and labelling."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,14 +10,9 @@ def fold(text: Column | str) -> Column:
 
 
 def compose_unicode(text: Column | str) -> Column:
-    """Unicode NFC. Spark has no such function, so apply it to distinct values, not to every row."""
-
-    # Defined here so that it is shipped by value and executors need not import this package.
-    @F.pandas_udf("string")
-    def nfc(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFC")
-
-    return nfc(text)
+    """Unicode NFC. Spark has no such function, so this calls the ICU library that it ships with."""
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(F.isnotnull(text), composed)
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

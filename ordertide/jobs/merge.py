@@ -1,15 +1,16 @@
-"""Bringing stored tables up to date from bronze, writing only what changes."""
+"""Bringing stored tables up to date, writing only what changes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import summed, total_items, total_sales
+from ordertide.functions.numbers import SALES_TOLERANCE, summed, total_items, total_sales
 from ordertide.operators.gold import WINDOW, windowed, windowed_sales
-from ordertide.operators.keyed import first_per_key
-from ordertide.operators.silver import new_orders, require_fields
+from ordertide.operators.keyed import first_per_key, without_keys
+from ordertide.operators.silver import new_orders, require_fields, with_order_date
 from ordertide.operators.status import latest_statuses
+from ordertide.operators.totals import overall
 from ordertide.schemas import GOLD_KEY, PROVINCE
 from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import Table
@@ -22,20 +23,12 @@ def merge_changes(table: Table, updates: DataFrame, key: str, compared: Sequence
     of the compared columns as they were stored, null for an inserted row.
     """
     values = F.struct(*compared)
-    stored = table.read().select(key, values.alias("before"))
-    differing = updates.join(stored, key, "left").where(~F.col("before").eqNullSafe(values))
+    stored = table.read().withColumn("before", values)
+    differing = updates.join(stored.select(key, "before"), key, "left").where(~F.col("before").eqNullSafe(values))
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     changes = materialize(differing.withColumn("action", action))
     table.upsert(changes.select(*updates.columns), [key])
-
-    merged = table.read().join(changes.select(key, "before", "action"), key, "left")
-    untouched = F.col("action").isNull()
-    return merged.withColumns(
-        {
-            "before": F.when(untouched, values).otherwise(F.col("before")),
-            "action": F.when(untouched, "unchanged").otherwise(F.col("action")),
-        }
-    )
+    return stored.join(changes, key, "left_anti").withColumn("action", F.lit("unchanged")).unionByName(changes)
 
 
 def merge_into_silver(bronze: DataFrame, silver: Table) -> DataFrame:
@@ -45,7 +38,7 @@ def merge_into_silver(bronze: DataFrame, silver: Table) -> DataFrame:
     merge again, after a success or a failure, adds no order twice.
     """
     before = silver.read()
-    added = silver.append(new_orders(bronze, before).select(*before.columns))
+    added = silver.append(with_order_date(new_orders(bronze, before)).select(*before.columns))
     return before.withColumn("inserted", F.lit(False)).unionByName(added.withColumn("inserted", F.lit(True)))
 
 
@@ -82,3 +75,22 @@ def repair_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> DataFrame:
     repaired = gold.read()
     counted = repaired.join(corrected.select(*GOLD_KEY, "added_orders"), list(GOLD_KEY), "left")
     return counted.select(*repaired.columns, F.zeroifnull("added_orders").alias("added_orders"))
+
+
+def reconcile_gold(silver: DataFrame, gold: Table) -> DataFrame:
+    """Correct the windows that closed before all their orders reached silver; return gold with `corrected`.
+
+    Windows newer than gold's newest are left to the stream, so this may run while the stream does.
+    To check recent days only, pass silver from a whole minute onwards.
+    """
+    published = gold.read()
+    actual = windowed_sales(silver.where(F.col("timestamp") < overall(published, F.max("window_end"))))
+    shown = published.select(*GOLD_KEY, F.struct("total_sales", "total_items").alias("shown"))
+    sales, shown_sales = F.col("total_sales"), F.col("shown.total_sales")
+    sales_agree = (sales == shown_sales) | (F.abs(sales - shown_sales) < SALES_TOLERANCE * F.abs(sales))
+    agrees = F.col("shown").isNotNull() & sales_agree & (F.col("total_items") == F.col("shown.total_items"))
+    corrections = materialize(actual.join(shown, list(GOLD_KEY), "left").where(~agrees).select(*published.columns))
+    gold.upsert(corrections, GOLD_KEY)
+
+    untouched = without_keys(published, corrections, GOLD_KEY).withColumn("corrected", F.lit(False))
+    return untouched.unionByName(corrections.withColumn("corrected", F.lit(True)))

@@ -6,24 +6,19 @@ import math
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import is_finite
-from ordertide.functions.times import utc_date
+from ordertide.functions.numbers import SALES_TOLERANCE, is_finite
 from ordertide.operators.gold import windowed_sales
-from ordertide.operators.silver import split_orders, timed
+from ordertide.operators.silver import split_orders, timed, with_order_date
 from ordertide.sources.tables import CheckFailed, Table
 
-# Sums of doubles depend on their order; this is the slack allowed, relative to the money moved.
-_SALES_TOLERANCE = 1e-9
-
 
 def rebuild_silver(bronze: DataFrame, silver: Table, quarantine: Table) -> None:
     """Replace silver from all of bronze, laid out by `order_date`, and quarantine what it drops."""
     kept, dropped = split_orders(bronze)
     quarantine.replace(dropped)
-    orders = kept.withColumn("order_date", utc_date("timestamp"))
     # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
     by_date = dataclasses.replace(silver, partition_by=["order_date"])
-    by_date.replace(orders.hint("rebalance", "order_date"), check=check_unique_orders)
+    by_date.replace(with_order_date(kept).hint("rebalance", "order_date"), check=check_unique_orders)
 
 
 def quarantine_rejects(bronze: DataFrame, quarantine: Table) -> None:
@@ -49,7 +44,7 @@ def check_gold_totals(gold: DataFrame, silver: DataFrame) -> None:
     found = _totals(gold, "total_sales", "total_items")
     expected = _totals(timed(silver), "total_amount", "quantity")
     if math.isfinite(expected.sales):
-        sales_agree = abs(found.sales - expected.sales) <= _SALES_TOLERANCE * expected.turnover
+        sales_agree = abs(found.sales - expected.sales) <= SALES_TOLERANCE * expected.turnover
     else:
         sales_agree = not math.isfinite(found.sales)
     if not sales_agree or found.quantity != expected.quantity:

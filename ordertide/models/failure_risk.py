@@ -14,11 +14,10 @@ from ordertide.models.store import load_model, save_model
 from ordertide.operators.joins import lookup
 from ordertide.operators.silver import timed
 from ordertide.operators.totals import overall
+from ordertide.schemas import FAILED_STATUSES, SETTLED_STATUSES
 from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import Table
 
-FAILED_STATUSES = ("cancelled", "returned")
-SETTLED_STATUSES = ("delivered", *FAILED_STATUSES)
 # The baseline trusts a payment method's own failure rate from this many training orders on.
 BASELINE_MIN_ORDERS = 100
 
@@ -54,6 +53,14 @@ def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
     return scored.select(*orders.columns, risk.alias("risk"))
 
 
+def assess_open_orders(silver: DataFrame, model_folder: str) -> DataFrame:
+    """Train on all settled orders and save the model; return the `risk` of each order that is not yet settled."""
+    model = train(settled_orders(silver))
+    save_model(silver.sparkSession, model, model_folder)
+    is_settled = F.coalesce(fold("delivery_status").isin(*SETTLED_STATUSES), F.lit(False))
+    return score(model, silver.where(~is_settled)).select("ingest_seq", "order_id", "risk")
+
+
 def assess_last_week(silver: DataFrame, model_folder: str, risks: Table, scores: Table) -> None:
     """Train on earlier weeks and save the model; store the newest week's risks and their log loss."""
     split = hold_out_last_week(settled_orders(silver))
@@ -74,7 +81,8 @@ def _with_features(orders: DataFrame) -> DataFrame:
 def _log_losses(scored: DataFrame, training: DataFrame) -> DataFrame:
     """One row: the log loss of the model, and of predicting each payment method's earlier failure rate."""
     failed = F.col("failed").cast("double")
-    methods = materialize(training.groupBy("payment_method").agg(F.count("*").alias("orders"), F.avg(failed).alias("rate")))
+    by_method = training.groupBy("payment_method")
+    methods = materialize(by_method.agg(F.count("*").alias("orders"), F.avg(failed).alias("rate")))
     overall_rate = overall(methods, F.sum(F.col("orders") * F.col("rate")) / F.sum("orders"))
     common = methods.where(F.col("orders") >= BASELINE_MIN_ORDERS)
     compared = lookup(scored.select("payment_method", "failed", "risk"), common, ["payment_method"])

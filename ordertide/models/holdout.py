@@ -24,10 +24,14 @@ class Holdout:
         return _midnight(self.first_day)
 
 
+def newest_day(rows: DataFrame, time: str = "timestamp") -> int:
+    """The UTC date of the newest row, in days after the epoch; 0 without rows."""
+    return rows.agg(F.unix_date(utc_date(F.max(time)))).first()[0] or 0
+
+
 def hold_out_last_week(rows: DataFrame, time: str = "timestamp") -> Holdout:
     """Split off the seven UTC dates that end with the newest row's."""
-    last_day = rows.agg(F.unix_date(utc_date(F.max(time)))).first()[0] or 0
-    first_day = last_day - HELD_OUT_DAYS + 1
+    first_day = newest_day(rows, time) - HELD_OUT_DAYS + 1
     is_held_out = F.col(time) >= _midnight(first_day)
     return Holdout(rows.where(~is_held_out), rows.where(is_held_out), first_day)
 

@@ -105,6 +105,11 @@ class Recommender:
         return best.select("customer_id", "rank_no", "product_id")
 
 
+def recommend_next(silver: DataFrame, places: int = PLACES) -> DataFrame:
+    """Recommendations learned from all orders so far."""
+    return Recommender(timed(silver, "customer_id", "product_id")).recommend(places)
+
+
 def recommend_for_last_week(silver: DataFrame, recommendations: Table, scores: Table) -> None:
     """Store recommendations learned from earlier weeks, and how many customers took one in the newest."""
     split = hold_out_last_week(timed(silver, "customer_id", "product_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import total_sales
 from ordertide.functions.times import DAY, HOUR, add_seconds, floor_time
-from ordertide.models.holdout import HELD_OUT_DAYS, Holdout, hold_out_last_week
+from ordertide.models.holdout import HELD_OUT_DAYS, Holdout, hold_out_last_week, newest_day
 from ordertide.operators.silver import timed
 from ordertide.operators.totals import overall
 from ordertide.reports.sales import daily_sales
@@ -56,10 +56,15 @@ class DayFactors:
         return F.lit(self.weekday)[F.pmod(day, WEEK).cast("int")] * F.pow(F.lit(self.daily_growth), day)
 
 
+def forecast_next_week(silver: DataFrame) -> DataFrame:
+    """Forecast the seven dates that begin with the newest order's. That date is unfinished, so it does not train."""
+    hourly = _hourly_sales(silver)
+    return forecast_week(hourly, newest_day(hourly, "hour_start"))
+
+
 def forecast_last_week(silver: DataFrame, forecasts: Table, scores: Table) -> None:
     """Forecast the newest week from the weeks before, and store it with its errors and two baselines'."""
-    by_hour = timed(silver, finite=True).groupBy(*PROVINCE, floor_time("timestamp", HOUR).alias("hour_start"))
-    split = hold_out_last_week(materialize(by_hour.agg(total_sales())), "hour_start")
+    split = hold_out_last_week(_hourly_sales(silver), "hour_start")
     key = [*PROVINCE, "hour_start"]
     compared = forecast_week(split.training, split.first_day).join(split.held_out, key, "left")
     forecasts.replace(compared.select(*key, F.zeroifnull("total_sales").alias("actual_sales"), "forecast_sales"))
@@ -123,6 +128,11 @@ def backtest_baselines(silver: DataFrame, test_days: int = 14) -> DataFrame:
     )
 
 
+def _hourly_sales(silver: DataFrame) -> DataFrame:
+    by_hour = timed(silver, finite=True).groupBy(*PROVINCE, floor_time("timestamp", HOUR).alias("hour_start"))
+    return materialize(by_hour.agg(total_sales()))
+
+
 def _absolute_errors(forecasts: DataFrame, split: Holdout) -> DataFrame:
     """One row: the summed error of the model, of last week's same hour, and of last week's mean hour."""
     shifted = split.training.withColumn("hour_start", add_seconds("hour_start", WEEK * DAY))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from ordertide.functions.payloads import lenient_number, parse_object, utf8_text
 from ordertide.schemas import ARRIVAL_ORDER, LOCATION, ORDER, ORDER_FIELDS, field_types, record
@@ -56,5 +56,15 @@ def parse_raw_orders(raw: DataFrame) -> DataFrame:
     return numeric.withColumns({"quantity": quantity, **geography}).select("ingest_seq", "ingested_at", *ORDER_FIELDS)
 
 
+def arrival_block(rows: DataFrame, bits: int = 10) -> Column:
+    """A label shared by at most 2^`bits` rows of a layer that arrived one after another."""
+    kind = rows.schema["ingest_seq"].dataType
+    if not isinstance(kind, StructType):
+        return F.shiftright("ingest_seq", bits)
+    # Such a position ends in a partition or file, and a counter that is unique within it.
+    source, counter = (F.col("ingest_seq")[name] for name in kind.names[-2:])
+    return F.xxhash64(source, F.shiftright(counter, bits))
+
+
 def _arrival() -> Sequence[Column]:
     return [F.struct(*ARRIVAL_ORDER).alias("ingest_seq"), F.current_timestamp().alias("ingested_at")]

@@ -35,8 +35,8 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `known`. `rows` should hold each key about once."""
-    known_keys = known.select(*(F.col(key).alias(f"_known_{key}") for key in keys)).distinct()
+    """The rows whose key does not occur in `known`. Neither side should hold a key more than a few times."""
+    known_keys = known.select(*(F.col(key).alias(f"_known_{key}") for key in keys))
     return rows.join(known_keys, [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys], "left_anti")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import is_finite
-from ordertide.functions.times import parse_iso_time
+from ordertide.functions.times import parse_iso_time, utc_date
 from ordertide.operators.joins import lookup, prefilter
 from ordertide.operators.keyed import first_per_key, first_unseen
 from ordertide.schemas import PROVINCE
@@ -42,6 +42,11 @@ def conform(orders: DataFrame) -> DataFrame:
     return recompute_total(apply_defaults(parse_event_time(orders)))
 
 
+def with_order_date(orders: DataFrame) -> DataFrame:
+    """Add `order_date`, the UTC date on which each order was placed."""
+    return orders.withColumn("order_date", utc_date("timestamp"))
+
+
 def all_present(names: Sequence[str] = PROVINCE) -> Column:
     """Whether none of the columns is null. Empty text and NaN are present."""
     return reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in names))

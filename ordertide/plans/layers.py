@@ -15,7 +15,7 @@ from ordertide.sources.shop import Shop
 from ordertide.sources.topic import FolderTopic
 from ordertide.streaming import layers
 from ordertide.streaming.archive import archive_jsonl
-from ordertide.streaming.dead_letters import route_messages
+from ordertide.streaming.dead_letters import rescue_orders, route_messages
 from ordertide.streaming.replay import Deliveries, rehearse_restart
 
 
@@ -120,3 +120,12 @@ def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = lake.table("dead_letters")
     route_messages(Shop(spark, data_dir).topic.read_stream(), lake.table("accepted"), quarantine).awaitTermination()
     return quarantine.read().select("msg_partition", "msg_offset", "reason", "bad_fields")
+
+
+def dead_letter_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the faulty messages, then stream back those that more forgiving rules can read in full."""
+    lake = Lake.scratch(spark)
+    quarantine, rescued = lake.table("dead_letters"), lake.table("rescued_orders")
+    route_messages(Shop(spark, data_dir).topic.read_stream(), lake.table("accepted"), quarantine).awaitTermination()
+    rescue_orders(quarantine.read_stream(), rescued).awaitTermination()
+    return rescued.read().select("ingest_seq.msg_partition", "ingest_seq.msg_offset", *ORDER_FIELDS)

@@ -17,7 +17,7 @@ from ordertide.streaming.forecast import forecast_live
 from ordertide.streaming.layers import aggregate_gold
 from ordertide.streaming.replay import Deliveries, replay_gold
 from ordertide.streaming.runner import BACK_TO_BACK, StreamGroup
-from ordertide.streaming.status import log_statuses
+from ordertide.streaming.status import log_statuses, stalled_orders
 
 
 def stream_gold_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,14 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_changes(_drain(log_statuses, Shop(spark, data_dir).bronze))
 
 
+def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each unsettled order that has gone two hours without a message."""
+    return _drain(stalled_orders, Shop(spark, data_dir).bronze)
+
+
 def stream_live_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next 15 minutes per province, forecast anew after each weekly delivery, beside gold's figures."""
-    lake, deliveries = Lake.scratch(spark), Deliveries.weekly(Shop(spark, data_dir).silver.read())
+    """The next 15 minutes per province, forecast anew as the last day is delivered, beside gold's figures."""
+    lake, deliveries = Lake.scratch(spark), Deliveries.last_day(Shop(spark, data_dir).silver.read())
     forecasts = lake.table("forecasts")
     with StreamGroup() as streams:
         streams.add(aggregate_gold(deliveries.stream, lake.gold, BACK_TO_BACK))

@@ -8,6 +8,7 @@ from ordertide.reports import recovery
 from ordertide.schemas import ORDER_FIELDS
 from ordertide.sources.lake import Lake
 from ordertide.sources.shop import Shop
+from ordertide.streaming.replay import Deliveries, replay_gold
 
 
 def customer_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,13 @@ def gold_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.repair_gold(shop.bronze.read(), shop.silver.read(), gold)
 
 
+def gold_late_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream gold from two deliveries of silver, then correct the windows whose late orders the stream dropped."""
+    silver, gold = Shop(spark, data_dir).silver.read(), Lake.scratch(spark).gold
+    replay_gold(Deliveries.halves(silver), gold)
+    return merge.reconcile_gold(silver, gold)
+
+
 def archive_backfill_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze and append the archived orders that it missed; the result is the appended rows."""
     shop, bronze = Shop(spark, data_dir), Lake.scratch(spark).bronze

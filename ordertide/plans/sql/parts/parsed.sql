@@ -7,14 +7,16 @@ parsed AS (
            doc ->> 'customer_id' AS customer_id,
            doc ->> 'product_id' AS product_id,
            doc ->> 'category' AS category,
-           CASE WHEN json_type(doc, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '$.price')::DOUBLE END AS price,
-           CASE WHEN json_type(doc, '$.quantity') IN ('BIGINT', 'UBIGINT') THEN try_cast(doc ->> '$.quantity' AS INTEGER) END AS quantity,
-           CASE WHEN json_type(doc, '$.total_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '$.total_amount')::DOUBLE END AS total_amount,
+           if(json_type(doc, '$.price') IN ${number_types}, doc ->> 'price', NULL)::DOUBLE AS price,
+           CASE WHEN json_type(doc, '$.quantity') IN ('BIGINT', 'UBIGINT')
+                THEN try_cast(doc ->> 'quantity' AS INTEGER) END AS quantity,
+           if(json_type(doc, '$.total_amount') IN ${number_types}, doc ->> 'total_amount', NULL)::DOUBLE
+               AS total_amount,
            doc ->> 'payment_method' AS payment_method,
            doc ->> 'region' AS region,
            doc ->> 'city_province' AS city_province,
-           CASE WHEN json_type(doc, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '$.latitude')::DOUBLE END AS latitude,
-           CASE WHEN json_type(doc, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '$.longitude')::DOUBLE END AS longitude,
+           if(json_type(doc, '$.latitude') IN ${number_types}, doc ->> 'latitude', NULL)::DOUBLE AS latitude,
+           if(json_type(doc, '$.longitude') IN ${number_types}, doc ->> 'longitude', NULL)::DOUBLE AS longitude,
            doc ->> 'delivery_status' AS delivery_status
     FROM objects
 )

@@ -38,7 +38,8 @@ def bronze_quality(bronze: DataFrame) -> DataFrame:
 
 def reconcile_layers(bronze: DataFrame) -> DataFrame:
     """Bronze's rows, items and finite sales by what becomes of them on the way to gold: one row per fate."""
-    orders = conform(with_first_seq(bronze.select("ingest_seq", "order_id", "timestamp", "price", "quantity", *PROVINCE)))
+    needed = bronze.select("ingest_seq", "order_id", "timestamp", "price", "quantity", *PROVINCE)
+    orders = conform(with_first_seq(needed))
     dropped_as = (
         F.when(F.col("ingest_seq") != F.col("first_seq"), "duplicate")
         .when(~all_present(PROVINCE), "no_geography")

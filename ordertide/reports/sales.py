@@ -7,7 +7,7 @@ from ordertide.functions.numbers import mean_order_value, order_count, summed, t
 from ordertide.functions.text import fold
 from ordertide.functions.times import DAY, HOUR, MINUTE, add_seconds, floor_time, period_of_day, utc_date, utc_midnight
 from ordertide.operators.joins import salted_join
-from ordertide.operators.silver import timed
+from ordertide.operators.silver import timed, with_order_date
 from ordertide.operators.status import latest_statuses
 from ordertide.operators.totals import grand_totals, overall
 from ordertide.schemas import PROVINCE
@@ -16,18 +16,20 @@ from ordertide.sources.scratch import materialize
 
 def daily_sales(silver: DataFrame) -> DataFrame:
     """Each province's `total_sales` per UTC `order_date`, over orders with a finite amount."""
-    return timed(silver, finite=True).groupBy(utc_date("timestamp").alias("order_date"), *PROVINCE).agg(total_sales())
+    return with_order_date(timed(silver, finite=True)).groupBy("order_date", *PROVINCE).agg(total_sales())
 
 
 def rollup(silver: DataFrame) -> DataFrame:
     """Sales per day and province, with region, day and grand totals and exact customer counts."""
     key = ["order_date", *PROVINCE]
     level = _level({0b000: "province", 0b001: "region", 0b011: "day", 0b111: "all"})
-    groups = timed(silver).withColumn("order_date", utc_date("timestamp")).rollup(*key)
+    groups = with_order_date(timed(silver)).rollup(*key)
     totals = groups.agg(
         level, order_count(), total_sales(), total_items(), F.count_distinct("customer_id").alias("customer_count")
     )
-    return totals.select("level", *key, "order_count", "total_sales", "total_items", mean_order_value(), "customer_count")
+    return totals.select(
+        "level", *key, "order_count", "total_sales", "total_items", mean_order_value(), "customer_count"
+    )
 
 
 def category_payment_mix(silver: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def offset_gaps(messages: DataFrame, block_bits: int = 16) -> DataFrame:
     in_block = Window.partitionBy("msg_partition", "block").orderBy("message.msg_offset")
     inner = offsets.select("msg_partition", "message", F.lead("message").over(in_block).alias("next"))
 
-    blocks = offsets.groupBy("msg_partition", "block").agg(F.min("message").alias("first"), F.max("message").alias("last"))
+    ends = F.min("message").alias("first"), F.max("message").alias("last")
+    blocks = offsets.groupBy("msg_partition", "block").agg(*ends)
     next_block = F.lead("first").over(Window.partitionBy("msg_partition").orderBy("block"))
     between = blocks.select("msg_partition", F.col("last").alias("message"), next_block.alias("next"))
 

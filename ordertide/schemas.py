@@ -42,12 +42,16 @@ ORDER = record(
 )
 ORDER_FIELDS = tuple(ORDER.names)
 
+# The delivery statuses after which nothing more happens to an order.
+FAILED_STATUSES = ("cancelled", "returned")
+SETTLED_STATUSES = ("delivered", *FAILED_STATUSES)
+
 # A province is only identified together with its region.
 PROVINCE = ("region", "city_province")
 LOCATION = (*PROVINCE, "latitude", "longitude")
 
 # Stored layers record when each row arrived. `ingest_seq` is unique and sorts in arrival order;
-# operators only ever compare it, so a layer may use a number or a struct.
+# it is a number, or a struct that ends in the partition and offset or the file and line.
 ARRIVAL = record(ingest_seq=LongType(), ingested_at=TimestampType())
 BRONZE = record(**field_types(ARRIVAL), **field_types(ORDER))
 SILVER = record(**field_types(BRONZE) | {"timestamp": TimestampType()})

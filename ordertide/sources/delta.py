@@ -41,12 +41,6 @@ class DeltaTable(Table):
             rows.unpersist()
         return rows
 
-    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
-        if check:
-            rows = materialize(rows)
-            check(rows)
-        self._writer(rows, "overwrite").option("overwriteSchema", True).save(self.path)
-
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         self.create(rows.schema)
         rows.sparkSession.sql(self.merge_statement(key), changes=rows)
@@ -59,6 +53,12 @@ class DeltaTable(Table):
             "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
         )
 
+    def _replace(self, rows: DataFrame, partition_by: Sequence[str], check: Check | None = None) -> None:
+        if check:
+            rows = materialize(rows)
+            check(rows)
+        rows.write.save(self.path, "delta", "overwrite", list(partition_by) or None, overwriteSchema=True)
+
     @property
     def _sql_name(self) -> str:
         return "delta.`" + self.path.replace("`", "``") + "`"

@@ -1,5 +1,6 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,10 +14,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path names a single file."""
+def is_file(spark: SparkSession, path: str, max_bytes: float = math.inf) -> bool:
+    """Whether the path names a single file, of at most this size."""
     system, location = _locate(spark, path)
-    return system.exists(location) and system.getFileStatus(location).isFile()
+    if not system.exists(location):
+        return False
+    status = system.getFileStatus(location)
+    return status.isFile() and status.getLen() <= max_bytes
 
 
 def is_local(spark: SparkSession, path: str) -> bool:

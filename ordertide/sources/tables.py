@@ -25,6 +25,8 @@ from ordertide.sources import files
 
 Check = Callable[[DataFrame], None]
 
+_FIRST_LOAD = "load=first"
+
 
 class CheckFailed(RuntimeError):
     """Newly written rows failed their check and were not published."""
@@ -73,6 +75,19 @@ class Table(ABC):
         """The given checkpoint, or one inside the table's folder so that the two move together."""
         return self.checkpoint or f"{self.path}/_checkpoint"
 
+    def is_fed_by_stream(self) -> bool:
+        """Whether a stream has saved progress for this table."""
+        return files.exists(self.spark, self.checkpoint_location)
+
+    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
+        """Swap in new content. `check` sees the written rows first and raises to keep the old.
+
+        A table that a stream feeds is refused: the stream would go on to append rows that it now holds.
+        """
+        if self.is_fed_by_stream():
+            raise ValueError(f"a stream feeds {self.path}: rebuild it in another place")
+        self._replace(rows, self.partition_by, check)
+
     @abstractmethod
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -93,14 +108,14 @@ class Table(ABC):
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Add all the rows or none, and return them. A load that is already stored is ignored."""
 
-    @abstractmethod
-    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
-        """Swap in new content. `check` sees the written rows first and raises to keep the old."""
-
     @abstractmethod
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, replacing those with the same key. `rows` holds each key at most once."""
 
+    @abstractmethod
+    def _replace(self, rows: DataFrame, partition_by: Sequence[str], check: Check | None = None) -> None:
+        """Write the rows in this layout, check them, and only then show them to readers."""
+
 
 class ParquetTable(Table):
     """A table of Parquet folders, for file systems that rename a folder atomically.
@@ -111,7 +126,9 @@ class ParquetTable(Table):
         _staging/                             writes in progress
 
     `replace` starts a new version and the highest one is current. Published folders are never
-    deleted, so expire old versions with the storage's own rules. Only appends may run side by side.
+    deleted, so expire old versions with the storage's own rules. Appends may run side by side with
+    each other and with one upsert. `MAX_CHANGE_SETS` upserts are folded into a new version, unless the
+    table is also appended to: its writers and the streams that read it stay with the version they know.
     """
 
     MAX_CHANGE_SETS = 32
@@ -149,9 +166,6 @@ class ParquetTable(Table):
             files.publish(self.spark, staged, f"{version}/{part}")
         return self._scan(self.spark.read, version, part).drop("load")
 
-    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
-        self._replace(rows, self.partition_by, check)
-
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         self.create(rows.schema)
         version = self._current()
@@ -159,19 +173,22 @@ class ParquetTable(Table):
             self._write(rows, version, staged)
             files.write_text(self.spark, f"{staged}/_key.json", json.dumps(list(key)))
             change_sets = files.publish_next(self.spark, staged, f"{version}/changes", "load=")
-        if change_sets >= self.MAX_CHANGE_SETS:
+        if change_sets >= self.MAX_CHANGE_SETS and not self._is_appended_to(version):
             _, partition_by = self._layout(version)
             self._replace(self.read(), partition_by)
 
     def _replace(self, rows: DataFrame, partition_by: Sequence[str], check: Check | None = None) -> None:
         with self._next_version(rows.schema, partition_by) as version:
-            self._write(rows, version, f"{version}/rows/load=first")
+            self._write(rows, version, f"{version}/rows/{_FIRST_LOAD}")
             if check:
                 check(self._scan(self.spark.read, version, "rows").drop("load"))
 
     def _current(self) -> str:
         return files.newest(self.spark, self.path, "version=")
 
+    def _is_appended_to(self, version: str) -> bool:
+        return any(load != _FIRST_LOAD for load in files.children(self.spark, f"{version}/rows", "load="))
+
     @contextmanager
     def _next_version(self, schema: StructType, partition_by: Sequence[str]) -> Iterator[str]:
         """A folder to fill, which becomes the current version if the block succeeds."""

@@ -16,6 +16,8 @@ from ordertide.sources.tables import ParquetFiles
 
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 _LOG_APPEND_TIME = 1
+_ROW_GROUP_BYTES = 128 * 2**20
+_OFFSET_RUN_BITS = 10
 
 # The connector's column names, and ours, which cannot be mistaken for an order's own fields.
 _KAFKA_COLUMNS = {
@@ -51,6 +53,7 @@ class KafkaTopic:
 
     `starting_offsets` only applies to a stream's first run; after that its checkpoint decides.
     Offsets that the broker has already expired are skipped, so an outage does not block ingestion.
+    A busy partition's backlog is read by many tasks, each taking at most `records_per_task`.
     `extra_options` go to the connector as they are and override the rest.
     """
 
@@ -60,11 +63,17 @@ class KafkaTopic:
     credentials: Credentials | None = None
     starting_offsets: str = "latest"
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    records_per_task: int = 1_000_000
     connector: str = "kafka"
 
     def read_options(self) -> dict[str, str]:
         """The connector's options for subscribing."""
-        return self._options(subscribe=self.name, startingOffsets=self.starting_offsets, failOnDataLoss="false")
+        return self._options(
+            subscribe=self.name,
+            startingOffsets=self.starting_offsets,
+            failOnDataLoss="false",
+            maxRecordsPerPartition=str(self.records_per_task),
+        )
 
     def write_options(self) -> dict[str, str]:
         """The connector's options for publishing."""
@@ -102,7 +111,12 @@ class FolderTopic:
     def read_stream(self) -> DataFrame:
         """The recorded messages, then those added later. The stream may start before the first one."""
         files.make_folder(self.spark, self.path)
-        return ParquetFiles(self.spark, self.path, MESSAGE).read_stream()
+        messages = ParquetFiles(self.spark, self.path, MESSAGE).read_stream()
+        if not files.is_file(self.spark, self.path, max_bytes=_ROW_GROUP_BYTES):
+            return messages
+        # So small a recording may be one row group, which would leave all the parsing to one task.
+        offset_run = F.shiftright("msg_offset", _OFFSET_RUN_BITS)
+        return messages.repartition(self.spark.sparkContext.defaultParallelism, "msg_partition", offset_run)
 
     def publish(self, values: DataFrame) -> None:
         """Add each value without a key. Every writing task fills one partition, after all earlier offsets."""

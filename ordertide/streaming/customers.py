@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertide.functions.numbers import order_count, total_items, total_sales
 from ordertide.functions.sketches import distinct_estimate, distinct_sketch
 from ordertide.functions.times import MINUTE, add_seconds
+from ordertide.operators.bronze import arrival_block
 from ordertide.operators.gold import ALLOWED_DELAY, windowed
 from ordertide.operators.joins import lookup
 from ordertide.operators.silver import timed
@@ -53,20 +54,20 @@ def order_bursts(
 ) -> StreamingQuery:
     """Append an alert for each order that is at least the `min_orders`th of its customer within the span.
 
-    The state store holds every order under its own key, so a busy customer is spread over all
-    partitions, in windows of two spans. When a window closes it leaves the state, with the orders of
-    its second half, which are judged, and those of its first half, which may count towards them.
+    Orders wait in the state store in windows of two spans. They are packed by arrival and not by
+    customer, so every pack is bounded and a busy customer is spread over all partitions. When a window
+    closes it leaves the state, with the orders of its second half, which are judged, and those of its
+    first half, which may count towards them.
     """
     order = ["ingest_seq", "customer_id", "timestamp"]
     orders = timed(silver, "customer_id").select(*order, "quantity")
-    # The window must be the state's only event time, so the order's own is keyed as a number.
-    held = windowed(
-        orders.withColumn("micros", F.unix_micros("timestamp")),
+    packs = windowed(
+        orders.withColumn("block", arrival_block(orders)),
         f"{2 * span_seconds} seconds",
-        ["ingest_seq", "customer_id", "micros"],
-        [total_items()],
+        ["block"],
+        [F.collect_list(F.struct(*orders.columns)).alias("pack")],
         slide=f"{span_seconds} seconds",
-    ).withColumn("timestamp", F.timestamp_micros("micros"))
+    )
     judged = F.col("timestamp") >= add_seconds("window_start", span_seconds)
 
     def write(batch: DataFrame, load: Load) -> None:
@@ -77,7 +78,7 @@ def order_bursts(
                 table.append(alerts.select(*order, "recent_orders", "recent_items"), load)
 
     table.create(orders.select(*order).schema.add("recent_orders", "long").add("recent_items", "long"))
-    released = held.select("window_start", *order, "total_items", judged.alias("judged"))
+    released = packs.select("window_start", F.inline("pack")).withColumn("judged", judged)
     return start_batches(released, write, table.checkpoint_location, trigger)
 
 
@@ -89,7 +90,7 @@ def _span_totals(closed: DataFrame, span_seconds: int) -> DataFrame:
     a sliding frame would add a busy customer's orders up again for each of them.
     """
     instants = closed.groupBy("window_start", "customer_id", "timestamp", "judged").agg(
-        F.count("*").alias("orders"), F.sum("total_items").alias("items")
+        F.count("*").alias("orders"), F.sum("quantity").alias("items")
     )
     judged = F.col("judged")
     whole_window = Window.partitionBy("window_start", "customer_id")

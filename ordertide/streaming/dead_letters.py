@@ -1,12 +1,16 @@
-"""Setting faulty messages aside before they turn into defaults and nulls downstream."""
+"""Setting faulty messages aside before they turn into defaults and nulls downstream, and rescuing some."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordertide.functions.times import parse_iso_time
+from ordertide.operators.bronze import parse_raw_orders, raw_bronze
+from ordertide.operators.silver import require_fields
 from ordertide.operators.validation import judge_messages
+from ordertide.schemas import PROVINCE
 from ordertide.sources.tables import Load, Table
-from ordertide.streaming.runner import DRAIN, computed_once, start_batches
+from ordertide.streaming.runner import DRAIN, append_stream, computed_once, start_batches
 
 
 def route_messages(messages: DataFrame, accepted: Table, quarantine: Table, trigger: str = DRAIN) -> StreamingQuery:
@@ -25,3 +29,12 @@ def route_messages(messages: DataFrame, accepted: Table, quarantine: Table, trig
     accepted.create(messages.schema)
     quarantine.create(judged.schema)
     return start_batches(judged, write, accepted.checkpoint_location, trigger)
+
+
+def rescue_orders(dead_letters: DataFrame, table: Table, trigger: str = DRAIN) -> StreamingQuery:
+    """Append the quarantined messages that hold a whole order once quoted numbers and nesting are forgiven.
+
+    The table has the shape of bronze, so it can be merged into silver and gold like any other load.
+    """
+    forgiven = require_fields(parse_raw_orders(raw_bronze(dead_letters)), ["order_id", "price", "quantity", *PROVINCE])
+    return append_stream(forgiven.where(parse_iso_time(F.col("timestamp")).isNotNull()), table, trigger)

@@ -26,6 +26,7 @@ def ingest_raw_bronze(messages: DataFrame, table: Table, trigger: str = DRAIN) -
 
 def refine_silver(bronze: DataFrame, table: Table, trigger: str = DRAIN) -> StreamingQuery:
     """Append to silver what `clean_orders` would keep, however far apart an order's copies arrive."""
+    _require_progress(table)
     return deduplicate(bronze, table, ["order_id"], "ingest_seq", trigger, finish=admit)
 
 
@@ -33,6 +34,7 @@ def aggregate_gold(
     silver: DataFrame, table: Table, trigger: str = DRAIN, size: str = WINDOW, delay: str = ALLOWED_DELAY
 ) -> StreamingQuery:
     """Append each window of sales to gold once, when it closes."""
+    _require_progress(table)
     return append_stream(windowed_sales(silver, size, delay=delay), table, trigger)
 
 
@@ -61,3 +63,9 @@ def _start_each(messages: DataFrame, lake: Lake, trigger: str) -> Iterator[Strea
     yield ingest_bronze(messages, lake.bronze, trigger)
     yield refine_silver(lake.bronze.read_stream(), lake.silver, trigger)
     yield aggregate_gold(lake.silver.read_stream(), lake.gold, trigger)
+
+
+def _require_progress(table: Table) -> None:
+    """Without its checkpoint a layer would start over, and add every order that it holds a second time."""
+    if table.exists() and not table.is_fed_by_stream() and not table.read().isEmpty():
+        raise ValueError(f"{table.path} has rows but no progress in {table.checkpoint_location}: use a new table")

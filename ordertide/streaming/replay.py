@@ -6,13 +6,14 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.times import monday_of, utc_date
+from ordertide.functions.times import DAY, HOUR, monday_of, utc_date
 from ordertide.operators.totals import overall
 from ordertide.sources import files
 from ordertide.sources.lake import Lake
 from ordertide.sources.scratch import scratch_folder
 from ordertide.sources.tables import ParquetFiles, Table
 from ordertide.streaming.layers import aggregate_gold, drain_layers
+from ordertide.streaming.progress import dropped_late_data
 from ordertide.streaming.runner import BACK_TO_BACK
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,19 @@ class Deliveries:
         """One delivery per UTC week of `ingested_at`, labelled with its Monday."""
         return cls(rows, monday_of(utc_date("ingested_at")))
 
+    @classmethod
+    def halves(cls, rows: DataFrame, arrived_at: str = "ingested_at") -> "Deliveries":
+        """Delivery 1 with the rows up to the middle of their time span, and delivery 2 with the rest."""
+        arrival = F.unix_micros(arrived_at)
+        return cls(rows, F.when(arrival * 2 <= overall(rows, F.min(arrival) + F.max(arrival)), 1).otherwise(2))
+
+    @classmethod
+    def last_day(cls, rows: DataFrame, step_seconds: int = 8 * HOUR) -> "Deliveries":
+        """The backlog of everything but the last 24 hours of `ingested_at`, and then those in steps."""
+        arrival = F.unix_seconds("ingested_at")
+        step = F.greatest(F.ceil((arrival - overall(rows, F.max(arrival) - DAY)) / step_seconds), F.lit(0))
+        return cls(rows, F.lpad(step.cast("string"), len(str(DAY)), "0"))
+
     def __iter__(self) -> Iterator[str]:
         for name in files.children(self._spark, f"{self._folder}/waiting", "delivery="):
             label = name.removeprefix("delivery=")
@@ -54,10 +68,7 @@ def rehearse_restart(messages: DataFrame, lake: Lake) -> DataFrame:
 
     Run 1 gets the messages up to the middle of their time span, run 2 the rest and run 3 nothing.
     """
-    arrival = F.unix_micros("broker_time")
-    in_first_half = arrival * 2 <= overall(messages, F.min(arrival) + F.max(arrival))
-    deliveries = Deliveries(messages, F.when(in_first_half, 1).otherwise(2))
-
+    deliveries = Deliveries.halves(messages, "broker_time")
     layers = {"bronze": "quantity", "silver": "quantity", "gold": "total_items"}
     sizes = None
     for run_no in (1, 2, 3):
@@ -83,7 +94,7 @@ def replay_gold(deliveries: Deliveries, gold: Table) -> dict[str, bool]:
             query.processAllAvailable()
             batches = [batch for batch in query.recentProgress if batch.numInputRows and batch.batchId > reported_batch]
             reported_batch = max((batch.batchId for batch in batches), default=reported_batch)
-            dropped = any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+            dropped = any(map(dropped_late_data, batches))
             lost_late_orders[label] = dropped
             log.info("delivery %s: %s", label, "late orders were dropped" if dropped else "nothing was late")
     finally:

@@ -1,5 +1,6 @@
 """Starting streams, writing their batches exactly once, and supervising them."""
 
+import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
@@ -23,9 +24,15 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy customer's orders are merged into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_ONE_MACHINE_DEFAULTS = {
+    # Short streams share their generated code instead of compiling it again at every start.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 _LOCAL_DISK_DEFAULTS = {
     # Hadoop's newer file API starts a process for every rename on a local disk, and both of its
     # APIs keep checksums there already.
@@ -34,6 +41,7 @@ _LOCAL_DISK_DEFAULTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+_starting = threading.Lock()
 
 
 def start_batches(
@@ -53,9 +61,9 @@ def start_batches(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch, Load(stream_id.result(), batch_id))
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.queryName(checkpoint).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger == DRAIN else writer.trigger(processingTime=trigger)
-    with _state_defaults(stream.sparkSession, checkpoint):
+    with _starting, _state_defaults(stream.sparkSession, checkpoint):
         query = writer.foreachBatch(on_batch).start()
     stream_id.set_result(query.id)
     return query
@@ -127,6 +135,7 @@ def _state_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as it takes a stream to copy them."""
     defaults = dict(_STATE_DEFAULTS)
     if runs_on_one_machine(spark):
+        defaults |= _ONE_MACHINE_DEFAULTS
         # Each partition is a state store with its own files, and Spark never merges them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if files.is_local(spark, checkpoint):

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.functions.numbers import mean_order_value, order_count, summed, total_items, total_sales
-from ordertide.functions.times import utc_date
 from ordertide.operators.enrich import with_customer, with_product
 from ordertide.operators.gold import ALLOWED_DELAY, WINDOW, windowed_sales, with_window_bounds
 from ordertide.operators.keyed import top_per_key
-from ordertide.operators.silver import apply_defaults, recompute_total, require_fields, timed
+from ordertide.operators.silver import apply_defaults, recompute_total, require_fields, timed, with_order_date
 from ordertide.schemas import PROVINCE
 from ordertide.sources.tables import Table
 from ordertide.streaming.runner import DRAIN, append_stream, start_batches
@@ -68,8 +67,7 @@ def daily_totals(silver: DataFrame, table: Table, trigger: str = DRAIN) -> Strea
     """
     key = ["order_date", *PROVINCE]
     totals = (
-        timed(silver)
-        .withColumn("order_date", utc_date("timestamp"))
+        with_order_date(timed(silver))
         .groupBy(*key)
         .agg(order_count(), total_sales(), total_items(), F.max("timestamp").alias("last_order_at"))
         .select(*key, "order_count", "total_sales", "total_items", mean_order_value(), "last_order_at")

@@ -1,14 +1,17 @@
-"""A live feed of delivery status changes."""
+"""Following deliveries live: status changes, and orders on which nothing happens."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampType
 
+from ordertide.functions.text import fold
+from ordertide.operators.gold import ALLOWED_DELAY
 from ordertide.operators.status import status_log, status_reports
-from ordertide.schemas import record
+from ordertide.schemas import SETTLED_STATUSES, record
 from ordertide.sources.scratch import short_lived_scratch
 from ordertide.sources.tables import Load, Table
-from ordertide.streaming.runner import DRAIN, start_batches
+from ordertide.streaming.runner import DRAIN, append_stream, start_batches
 
 
 def log_statuses(bronze: DataFrame, log: Table, trigger: str = DRAIN) -> StreamingQuery:
@@ -35,3 +38,23 @@ def log_statuses(bronze: DataFrame, log: Table, trigger: str = DRAIN) -> Streami
         )
     )
     return start_batches(status_reports(bronze), write, log.checkpoint_location, trigger)
+
+
+def stalled_orders(bronze: DataFrame, table: Table, trigger: str = DRAIN, patience: str = "2 hours") -> StreamingQuery:
+    """Append an alert whenever an order that is not yet settled has gone `patience` without a message.
+
+    Silence is measured by the arrival of other messages, so an outage of the whole feed raises no
+    alerts while it lasts. Only the orders heard of within `patience` are remembered.
+    """
+    gone_quiet = (
+        status_reports(bronze)
+        .withWatermark("ingested_at", ALLOWED_DELAY)
+        .groupBy("order_id", F.session_window("ingested_at", patience))
+        .agg(
+            F.max_by("delivery_status", "ingest_seq").alias("delivery_status"),
+            F.max("ingested_at").alias("last_heard_at"),
+            F.count("*").alias("message_count"),
+        )
+    )
+    unsettled = gone_quiet.where(~fold("delivery_status").isin(*SETTLED_STATUSES))
+    return append_stream(unsettled.drop("session_window"), table, trigger)

@@ -174,7 +174,9 @@ class _OddRows(random.Random):
         return {
             "customer_id": self._id("c", 45),
             "name": self.choice(["An", ' Bình "Bé", Jr ', None]),
-            "email": self.choice([f"u{self.randrange(30)}@example.com", f" U{self.randrange(30)}@Example.com", " ", None]),
+            "email": self.choice(
+                [f"u{self.randrange(30)}@example.com", f" U{self.randrange(30)}@Example.com", " ", None]
+            ),
             "phone": self.choice([f"09{self.randrange(30)}", f"(09) {self.randrange(30)}", "n/a", None]),
             "region": self.choice([*REGIONS, None]),
             "city_province": self.choice([*PROVINCES, None]),

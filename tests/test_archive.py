@@ -52,13 +52,14 @@ def test_a_backfill_appends_each_missing_order_once(spark, lake):
 
 
 def test_compaction_keeps_every_line_in_order_and_a_rerun_does_not_double_it(spark, tmp_path):
-    names = ["orders_20240101_000500_aa.jsonl", "orders_20240101_005900_bb.jsonl", "orders_20240101_010000_cc.jsonl", "x"]
+    names = [*(f"orders_20240101_{label}.jsonl" for label in ("000500_aa", "005900_bb", "010000_cc")), "x"]
     texts = ['{"đ": 1}', '{"đ": 1}', "", " not json ", *map(str, range(96))]
     lines = frame(spark, TEXT_LINE, [(name, number, text) for name in names for number, text in enumerate(texts)][::-1])
     for file_bytes in (10**6, 300):
         compact_archive(lines, str(tmp_path), file_bytes)
 
     assert [line for _, line in values(read_compacted(spark, str(tmp_path)), "line_no", "line")] == texts * 4
-    few, many = (sorted(path.parent.name for path in run.glob("*/part-*")) for run in sorted(tmp_path.glob("version=*")))
+    runs = sorted(tmp_path.glob("version=*"))
+    few, many = (sorted(path.parent.name for path in run.glob("*/part-*")) for run in runs)
     assert few == ["hour=20240101_00", "hour=20240101_01", "hour=unknown"]
     assert len(many) > len(few)

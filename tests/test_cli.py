@@ -1,10 +1,13 @@
 """The command line, from CSV files and bare orders to the dashboard and back from the archive."""
 
 import shlex
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ordertide.cli import build_parser, options, run
+from ordertide.cli.answers import REPORTS, TOPIC_REPORTS
+from ordertide.cli.feeds import LIVE_TABLES
 from ordertide.schemas import CUSTOMER, ORDER_REQUEST, PRODUCT
 from ordertide.sources.lake import Lake
 from tests.builders import at, values, write_parquet
@@ -36,6 +39,59 @@ def ordertide(spark, home):
     return run_lines
 
 
+@pytest.fixture(scope="module")
+def shop_lake(spark, home, ordertide):
+    """The lake `~/shop`, with its dimensions, layers and dead letters."""
+    ordertide(
+        "load-customers --export ~/customers.csv --lake ~/shop",
+        "drain --topic ~/topic --lake ~/shop",
+        "validate --topic ~/topic --lake ~/shop",
+    )
+    return Lake(spark, str(home / "shop"))
+
+
+def run_together(ordertide, *lines):
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(ordertide, lines))
+
+
+def test_every_report_runs_on_a_streamed_lake(spark, home, ordertide, shop_lake):
+    run_together(
+        ordertide,
+        *(f"report {name} --lake ~/shop --output ~/reports/{name}" for name in REPORTS),
+        *(f"inspect-topic {name} --topic ~/topic --output ~/reports/{name}" for name in TOPIC_REPORTS),
+    )
+    assert values(spark.read.parquet(f"{home}/reports/top_products"), "product_name", "total_sales") == [("Phone", 600)]
+    assert values(spark.read.parquet(f"{home}/reports/schema_drift"), "message_count") == [3] * 14
+
+
+def test_every_live_table_follows_a_streamed_lake(ordertide, shop_lake):
+    dimensions = "--customers ~/shop/customers --products ~/products.csv"
+    run_together(
+        ordertide,
+        *(f"live {name} --lake ~/shop" for name in LIVE_TABLES),
+        "forecast --lake ~/shop",
+        "dedup --orders ~/orders.parquet --table ~/shop/orders --horizon-minutes 5",
+        f"category-sales --orders ~/orders.parquet {dimensions} --table ~/shop/category_sales",
+    )
+    assert values(shop_lake.table("sliding_sales").read(), "total_sales") == [400, 400]
+    assert values(shop_lake.table("category_sales").read(), "category", "total_sales") == [("phones", 400)]
+    assert [shop_lake.table(name).read().count() for name in ("status_log", "orders", "forecasts")] == [3, 3, 15]
+
+
+def test_models_learn_from_a_lake_and_store_their_results(ordertide, shop_lake):
+    jobs = ("forecast-week", "assess-risks", "recommend", "segment")
+    run_together(ordertide, *(f"{job} --lake ~/shop" for job in jobs))
+    sizes = {"week_forecast": 168, "risks": 3, "recommendations": 0, "segments": 1}
+    assert {name: shop_lake.table(name).read().count() for name in sizes} == sizes
+
+
+def test_a_streamed_gold_is_reconciled_in_place_and_rebuilt_elsewhere(spark, home, ordertide, shop_lake):
+    ordertide("reconcile-gold --lake ~/shop --since 2024-01-01", "rebuild-gold --lake ~/shop --into ~/rebuilt")
+    assert values(shop_lake.gold.read(), "total_sales") == [400]
+    assert values(Lake(spark, str(home / "rebuilt")).gold.read(), "total_sales") == [200, 400]
+
+
 def test_layer_by_layer_to_the_dashboard(spark, home, ordertide, capsys):
     ordertide(
         "bronze --topic ~/topic --table ~/lake/bronze --checkpoint ~/progress --raw",

@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from ordertide.jobs.merge import reconcile_gold
+from ordertide.jobs.rebuild import rebuild_gold
 from ordertide.jobs.serving import ask, register_views
 from ordertide.operators.bronze import parse_orders
 from ordertide.operators.gold import windowed_sales
@@ -13,7 +15,8 @@ from ordertide.operators.silver import clean_orders, parse_event_time
 from ordertide.reports import dashboard
 from ordertide.schemas import BRONZE, MESSAGE, SILVER
 from ordertide.sources.tables import ParquetTable
-from ordertide.streaming.layers import drain_layers, refine_silver, serve_layers
+from ordertide.streaming.layers import aggregate_gold, drain_layers, refine_silver, serve_layers
+from ordertide.streaming.progress import describe
 from ordertide.streaming.replay import Deliveries, replay_gold
 from tests.builders import Inbox, at, bronze_row, frame, message, order, silver_row, values
 
@@ -114,6 +117,35 @@ def test_gold_drops_an_order_only_once_its_window_has_closed(spark, lake):
     assert values(lake.gold.read(), "window_start", "total_sales") == [(at(0), 1), (at(60), 8), (at(120), 18)]
 
 
+def test_reconciling_restores_dropped_orders_and_the_stream_carries_on(spark, lake, tmp_path):
+    inbox = Inbox(spark, tmp_path, SILVER)
+
+    def stream(*orders):
+        query = aggregate_gold(inbox.add(*orders), lake.gold)
+        query.awaitTermination()
+        return describe(query.recentProgress[0])
+
+    def reconcile():
+        return values(reconcile_gold(inbox.files.read(), lake.gold).where("corrected"), "region", "total_sales")
+
+    assert "2 rows read" in stream(silver_row(1, 10), silver_row(2, 130))
+    assert "late orders were dropped" in stream(silver_row(3, 20), silver_row(4, 30, **SOUTH))
+    assert reconcile() == [("north", 200), ("south", 100)]
+    assert "late orders" not in stream(silver_row(5, 140), silver_row(6, 240))
+    assert reconcile() == []
+    assert values(lake.gold.read(), "window_start", "total_sales") == [(at(0), 100), (at(0), 200), (at(120), 200)]
+
+
+def test_streams_and_rebuilds_do_not_write_over_each_other(spark, lake, tmp_path):
+    inbox, streamed, rebuilt = Inbox(spark, tmp_path, SILVER), lake.table("streamed"), lake.table("rebuilt")
+    aggregate_gold(inbox.add(silver_row(1, 10)), streamed).awaitTermination()
+    with pytest.raises(ValueError, match="a stream feeds"):
+        rebuild_gold(inbox.files.read(), streamed)
+    rebuild_gold(inbox.files.read(), rebuilt)
+    with pytest.raises(ValueError, match="has rows but no progress"):
+        aggregate_gold(inbox.add(), rebuilt)
+
+
 def test_a_failing_layer_fails_the_run(spark, lake, tmp_path):
     lake.silver.create(SILVER)
     with pytest.raises(StreamingQueryException, match="holds"):

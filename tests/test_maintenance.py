@@ -22,8 +22,9 @@ def test_lines_are_numbered_in_order_however_files_are_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "400")
     expected = [f"{name}{number}" for name in "ab" for number in range(1, 201)]
-    assert values(read_lines(session, str(tmp_path), across_files=True), "line_no", "line") == list(enumerate(expected, 1))
-    assert all(line[1:] == str(number) for number, line in values(read_lines(session, str(tmp_path)), "line_no", "line"))
+    overall, per_file = (read_lines(session, str(tmp_path), across_files) for across_files in (True, False))
+    assert values(overall, "line_no", "line") == list(enumerate(expected, 1))
+    assert all(line[1:] == str(number) for number, line in values(per_file, "line_no", "line"))
 
 
 def test_csv_files_keep_quotes_spaces_and_leading_zeros(spark, tmp_path):
@@ -49,13 +50,14 @@ def test_merging_the_same_export_again_changes_no_customer(spark, lake):
     lines = export(spark, "moved,,,,,,,", "new,,,,,,,")
     first = values(dimensions.merge_customers(lines, table), "customer_id", "region", "action")
     assert first == [("kept", None, "unchanged"), ("moved", None, "updated"), ("new", None, "inserted")]
+    assert values(table.read(), "customer_id", "region") == [row[:2] for row in first]
     assert values(dimensions.merge_customers(lines, table), "action") == ["unchanged"] * 3
 
 
 def test_late_orders_count_once_however_often_the_repair_runs(spark, lake):
     lake.silver.replace(frame(spark, SILVER, [silver_row(1, 10), silver_row(2, 70, order_id=None)]))
     rebuild.rebuild_gold(lake.silver.read(), lake.gold)
-    load = frame(spark, BRONZE, [bronze_row(seq, *sent) for seq, sent in enumerate([("o1",), (None,), ("a",), ("b", 130)])])
+    load = frame(spark, BRONZE, [bronze_row(0, "o1"), bronze_row(1, None), bronze_row(2, "a"), bronze_row(3, "b", 130)])
 
     for added in ([1, 0, 1], [1, 0, 1]):
         repaired = values(merge.repair_gold(load, lake.silver.read(), lake.gold), "window_start", "added_orders")

@@ -76,8 +76,9 @@ def test_failure_risks_beat_the_rate_of_each_payment_method(history, lake):
 
 def test_without_both_outcomes_the_risk_is_the_rate_seen(spark, lake):
     orders = [silver_row(1, 0, delivery_status=" Returned"), silver_row(2, 30 * DAY, delivery_status="delivered")]
-    failure_risk.assess_last_week(frame(spark, SILVER, orders), lake.folder("model"), lake.table("risks"), lake.table("loss"))
-    assert values(lake.table("risks").read(), "ingest_seq", "failed", "risk") == [(2, False, 1.0)]
+    risks = lake.table("risks")
+    failure_risk.assess_last_week(frame(spark, SILVER, orders), lake.folder("model"), risks, lake.table("loss"))
+    assert values(risks.read(), "ingest_seq", "failed", "risk") == [(2, False, 1.0)]
 
 
 def test_segments_are_tight_and_the_saved_model_assigns_them_again(spark, history, lake):

@@ -21,7 +21,8 @@ SKEWED = "key string, position long, value long"
 def skewed():
     chance = random.Random(3)
     keys = ["hot"] * 12 + ["warm"] * 4 + [None] * 3 + [f"k{number}" for number in range(17)]
-    return [(chance.choice(keys), position, chance.choice([1, 1, 1, 2, -3])) for position in chance.sample(range(999), 600)]
+    positions = chance.sample(range(999), 600)
+    return [(chance.choice(keys), position, chance.choice([1, 1, 1, 2, -3])) for position in positions]
 
 
 def in_key_order(rows):

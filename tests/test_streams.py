@@ -9,14 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from ordertide.operators.status import status_changes
 from ordertide.plans.catalog import expected_sql
-from ordertide.schemas import MESSAGE, ORDER_REQUEST, SILVER
+from ordertide.schemas import BRONZE, MESSAGE, ORDER_REQUEST, SILVER
 from ordertide.sources.lake import Lake
 from ordertide.sources.shop import Shop
 from ordertide.streaming import customers, sales
 from ordertide.streaming.dead_letters import route_messages
 from ordertide.streaming.dedup import drop_retries
-from ordertide.streaming.status import log_statuses
-from tests.builders import Inbox, at, message, order, silver_row, values
+from ordertide.streaming.status import log_statuses, stalled_orders
+from tests.builders import Inbox, at, bronze_row, message, order, silver_row, values
 from tests.compare import assert_same_table, run_sql
 from tests.odd_shop import SCHEMAS
 from tests.test_layers import FailsAfterWriting
@@ -29,10 +29,15 @@ RESTARTED = {
     "stream_order_bursts": ("order_history", "timestamp"),
     "stream_daily_totals_upsert": ("order_history", "ingest_seq"),
     "stream_status_changes": ("bronze_orders", "ingest_seq"),
+    "stream_stalled_orders": ("bronze_orders", "ingest_seq"),
     "stream_enriched_category_sales": ("order_requests", "timestamp"),
 }
 
 
+def saved_state(table):
+    return table.spark.read.format("statestore").load(table.checkpoint_location)
+
+
 @pytest.fixture(scope="module")
 def after_restarts(spark, odd_shop, tmp_path_factory):
     shop = Shop(spark, odd_shop)
@@ -43,6 +48,7 @@ def after_restarts(spark, odd_shop, tmp_path_factory):
         "stream_order_bursts": customers.order_bursts,
         "stream_daily_totals_upsert": sales.daily_totals,
         "stream_status_changes": log_statuses,
+        "stream_stalled_orders": stalled_orders,
         "stream_enriched_category_sales": lambda orders, table: sales.category_sales(
             orders, shop.customers.read(), shop.products.read(), table
         ),
@@ -70,12 +76,11 @@ def test_retries_are_dropped_up_to_the_horizon_and_then_forgotten(spark, lake, t
 
     def run(**minutes):
         rows = [{"order_id": order_id, "timestamp": at(minutes=minute)} for order_id, minute in minutes.items()]
-        query = drop_retries(inbox.add(*rows, *rows[:1]), table, timedelta(minutes=10))
-        query.awaitTermination()
-        return query.lastProgress.stateOperators[0].numRowsTotal
+        drop_retries(inbox.add(*rows, *rows[:1]), table, timedelta(minutes=10)).awaitTermination()
+        return values(saved_state(table), "key.order_id")
 
-    assert run(a=0, b=10) == 2
-    assert run(a=0, at_the_horizon=0, b=10, c=60) == 1
+    assert run(a=0, b=10) == ["a", "b"]
+    assert run(a=0, at_the_horizon=0, b=10, c=60) == ["c"]
     assert values(table.read(), "order_id") == ["a", "at_the_horizon", "b", "c"]
 
 
@@ -92,10 +97,19 @@ def test_a_burst_reaches_back_into_a_minute_that_closed_earlier(spark, lake, tmp
     inbox, table = Inbox(spark, tmp_path, SILVER), lake.table("bursts")
     burst = [silver_row(seq, seconds) for seq, seconds in enumerate([10, 20, 30, 59, 69, 70, 80, 80, 119])]
     for delivery in ([*burst, silver_row(20, 120, customer_id="other")], [silver_row(21, 180, customer_id="other")]):
-        query = customers.order_bursts(inbox.add(*delivery), table)
-        query.awaitTermination()
+        customers.order_bursts(inbox.add(*delivery), table).awaitTermination()
     assert values(table.read(), "ingest_seq", "recent_orders") == [(4, 5), (5, 5), (6, 6), (7, 6), (8, 5)]
-    assert query.lastProgress.stateOperators[0].numRowsRemoved >= len(burst)
+    assert values(saved_state(table), "key.window.start") == [at(60), at(120), at(180)]
+
+
+def test_only_an_unsettled_order_that_stays_silent_is_stalled(spark, lake, tmp_path):
+    inbox, table = Inbox(spark, tmp_path, BRONZE), lake.table("stalled")
+    first = [(0, "silent", "pending"), (1, "settled", "pending"), (2, "moving", "pending"), (3, "silent", "shipping")]
+    second = [(50, "settled", " Delivered"), (62, "moving", "shipping"), (123, "new", "pending")]
+    for delivery in (first, second):
+        rows = (bronze_row(arrival, order_id, delivery_status=status) for arrival, order_id, status in delivery)
+        stalled_orders(inbox.add(*rows), table, patience="1 minute").awaitTermination()
+    assert values(table.read()) == [("silent", "shipping", at(3), 2)]
 
 
 def test_each_message_ends_in_one_table_after_a_failure_between_the_two_writes(spark, lake, tmp_path):

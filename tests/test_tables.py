@@ -67,6 +67,15 @@ def test_the_newest_upsert_wins_before_and_after_a_rewrite(spark, lake, monkeypa
         assert (len(found), dict(found)) == (len(expected), expected)
 
 
+def test_upserts_never_move_a_table_that_is_appended_to(spark, lake, monkeypatch):
+    monkeypatch.setattr(ParquetTable, "MAX_CHANGE_SETS", 1)
+    table = lake.table("pairs")
+    table.append(frame(spark, PAIRS, [("a", 1), ("b", 1)]))
+    table.upsert(frame(spark, PAIRS, [("a", 2)]), ["key"])
+    assert values(table.read()) == [("a", 2), ("b", 1)]
+    assert len(list(Path(table.path).glob("version=*"))) == 1
+
+
 def test_rows_of_another_shape_are_refused(spark, lake):
     table = lake.table("pairs")
     table.create(frame(spark, PAIRS, []).schema)

@@ -5,7 +5,9 @@ import json
 from ordertide.jobs.publish import publish_orders
 from ordertide.schemas import CUSTOMER_DIMENSION, ORDER_FIELDS, ORDER_REQUEST, PRODUCT_DIMENSION
 from ordertide.sources.topic import Credentials, FolderTopic, KafkaTopic
-from tests.builders import at, frame, records
+from ordertide.streaming.layers import ingest_bronze
+from tests.builders import at, frame, order, records, values
+from tests.file_broker import FileBroker
 
 
 def test_a_live_topic_starts_at_the_latest_offsets_and_tolerates_lost_ones(spark):
@@ -14,6 +16,7 @@ def test_a_live_topic_starts_at_the_latest_offsets_and_tolerates_lost_ones(spark
         "subscribe": "orders",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "1000000",
     }
 
 
@@ -43,3 +46,14 @@ def test_published_messages_hold_the_14_fields_in_order_and_nothing_personal(spa
     assert '"timestamp":"2024-01-01T00:00:00.120000+00:00"' in enriched
     assert '"price":30000000,"quantity":2,"total_amount":60000000,' in enriched
     assert '"region":null,"city_province":"Huế"' in enriched
+
+
+def test_bronze_takes_only_what_is_published_after_its_first_run(spark, lake, tmp_path):
+    spark.dataSource.register(FileBroker)
+    topic = KafkaTopic(spark, str(tmp_path), "orders", connector=FileBroker.name())
+    for order_ids in (["before"], ["a", "b"]):
+        sent = frame(spark, "value binary", [(json.dumps(order(order_id)).encode(),) for order_id in order_ids])
+        topic.publish(sent.coalesce(1))
+        ingest_bronze(topic.read_stream(), lake.bronze).awaitTermination()
+    assert values(lake.bronze.read(), "ingest_seq.msg_offset", "order_id") == [(1, "a"), (2, "b")]
+    assert values(topic.read(), "topic", "msg_offset", "msg_key") == [("orders", offset, None) for offset in range(3)]
