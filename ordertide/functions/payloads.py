@@ -18,6 +18,8 @@ from ordertide.schemas import record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARKER = "__end_of_payload__"
+# A quote may also be written by its code. Escaped backslashes go first, so that none passes for the start of one.
+_MARKING = ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', '" '))
 
 
 def utf8_text(value: Column) -> Column:
@@ -114,7 +116,9 @@ def _mark(text: Column) -> Column:
     Strings then start with a space, which no other JSON text does, and the syntax is unaffected.
     Variants carry types too, but refuse a whole payload over a name repeated in a nested object.
     """
-    return F.replace(text, F.lit('"'), F.lit('" '))
+    for old, new in _MARKING:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def _parse_whole(text: Column, kind: DataType, use: Callable[[Column], Column]) -> Column:

@@ -17,7 +17,8 @@ def train(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> Pipel
     """Learn the scaling and the segment centres from at least one customer's profile."""
     scaling = StandardScaler(inputCol="_point", outputCol="_scaled", withMean=True)
     clustering = KMeans(featuresCol="_scaled", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.01)
-    return Pipeline(stages=[scaling, clustering]).fit(_with_point(profiles))
+    # The default solver fails when there are fewer distinct points than segments.
+    return Pipeline(stages=[scaling, clustering.setSolver("row")]).fit(_with_point(profiles))
 
 
 def assign(model: PipelineModel, profiles: DataFrame) -> DataFrame:

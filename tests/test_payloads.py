@@ -45,6 +45,7 @@ TRICKY = [
     '{"order_id": "a", "quantity": 2147483648, "price": 123456789012345678901234567890, "region": "north"}',
     '{"order_id": "a", "quantity": -2147483648, "Region": "north"}',
     '{"order\\u005fid": " \\" \\u0022 \\\\", "a\\u0022 b": 1}',
+    r'{"a\\u0022 b": 1, "a\\" b": 2}',
 ]
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
@@ -88,7 +89,7 @@ def as_messages(spark, payloads):
 def test_only_exactly_one_standard_value_is_json(spark):
     payloads = generated_payloads()
     texts = frame(spark, "text string", [(text,) for text in payloads])
-    found = texts.select("text", is_json(F.col("text")).alias("valid"), string_field(F.col("text"), "order_id").alias("id"))
+    found = texts.withColumns({"valid": is_json(F.col("text")), "id": string_field(F.col("text"), "order_id")})
     for row in records(found):
         order_id = object_in(row["text"]).get("order_id")
         assert row["valid"] == bool(strictly_parsed(row["text"])), row
@@ -158,4 +159,5 @@ def test_a_message_is_judged_by_its_first_fault(spark):
         (order("a", city_province=None), ("no_geography", None)),
     ]
     judged = judge_messages(as_messages(spark, [payload for payload, _ in cases]))
-    assert [row[1:] for row in values(judged, "msg_offset", "reason", "bad_fields")] == [verdict for _, verdict in cases]
+    found = values(judged, "msg_offset", "reason", "bad_fields")
+    assert [row[1:] for row in found] == [verdict for _, verdict in cases]
