@@ -8,7 +8,7 @@ from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
-from ordertide.cli import answers, feeds, learning, upkeep
+from ordertide.cli import answers, feeds, learning, options, upkeep
 from ordertide.session import build_session
 from ordertide.sources.scratch import short_lived_scratch
 from ordertide.streaming.progress import ProgressLog
@@ -19,7 +19,7 @@ def main() -> None:
     arguments = build_parser().parse_args()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ordertide").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
+    spark = build_session(arguments.master, dict(arguments.conf))
     spark.streams.addListener(ProgressLog())
     # Spark's own handler would also cancel the batch that is being written.
     for interruption in (signal.SIGINT, signal.SIGTERM):
@@ -37,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of every subcommand."""
     parser = argparse.ArgumentParser(prog="ordertide", description="Order-stream analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
+    parser.add_argument("--conf", help="a Spark setting, NAME=VALUE", type=options.setting, action="append", default=[])
     subcommands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for command in (*feeds.COMMANDS, *upkeep.COMMANDS, *learning.COMMANDS, *answers.COMMANDS):
         summary = command.job.__doc__

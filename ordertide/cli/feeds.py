@@ -1,7 +1,7 @@
 """Subcommands that move orders: publishing, the layers, the archive and the live tables."""
 
+import dataclasses
 from argparse import Namespace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +29,7 @@ from ordertide.streaming.layers import (
 from ordertide.streaming.runner import EVERY_MINUTE, StreamGroup
 from ordertide.streaming.status import log_statuses, stalled_orders
 
-# Each live table's job, and the table that it follows.
+# Each live table's job, and the layer that it follows.
 LIVE_TABLES = {
     "sliding_sales": (sales.sliding_sales, "silver"),
     "daily_totals": (sales.daily_totals, "silver"),
@@ -39,7 +39,6 @@ LIVE_TABLES = {
     "order_bursts": (customers.order_bursts, "silver"),
     "status_log": (log_statuses, "bronze"),
     "stalled_orders": (stalled_orders, "bronze"),
-    "rescued_orders": (rescue_orders, "dead_letters"),
 }
 
 
@@ -57,7 +56,7 @@ def publish(spark: SparkSession, arguments: Namespace) -> None:
 def bronze(spark: SparkSession, arguments: Namespace) -> None:
     """Stream the topic into a bronze table."""
     ingest = ingest_raw_bronze if arguments.raw else ingest_bronze
-    messages = options.topic(spark, arguments).read_stream()
+    messages = options.messages(spark, arguments)
     StreamGroup(ingest(messages, options.table(spark, arguments), arguments.trigger)).wait()
 
 
@@ -71,25 +70,25 @@ def silver(spark: SparkSession, arguments: Namespace) -> None:
 def gold(spark: SparkSession, arguments: Namespace) -> None:
     """Stream a silver table into a gold table."""
     orders = options.source(spark, arguments.silver, schemas.SILVER).read_stream()
-    table = options.table(spark, arguments)
-    StreamGroup(aggregate_gold(orders, table, arguments.trigger, arguments.window, arguments.delay)).wait()
+    windowing = arguments.window, arguments.delay, arguments.max_lead
+    StreamGroup(aggregate_gold(orders, options.table(spark, arguments), arguments.trigger, *windowing)).wait()
 
 
 def drain(spark: SparkSession, arguments: Namespace) -> None:
     """Carry the waiting messages through bronze, silver and gold, then stop."""
-    drain_layers(options.topic(spark, arguments).read_stream(), options.lake(spark, arguments))
+    drain_layers(options.messages(spark, arguments), options.lake(spark, arguments), arguments.max_lead)
 
 
 def serve(spark: SparkSession, arguments: Namespace) -> None:
     """Keep bronze, silver and gold running side by side until stopped."""
-    messages = options.topic(spark, arguments).read_stream()
-    serve_layers(messages, options.lake(spark, arguments), arguments.interval).wait()
+    messages = options.messages(spark, arguments)
+    serve_layers(messages, options.lake(spark, arguments), arguments.interval, arguments.max_lead).wait()
 
 
 def dashboard(spark: SparkSession, arguments: Namespace) -> None:
     """Replace the lake's dashboard table, after draining the topic if one is given."""
     lake = options.lake(spark, arguments)
-    messages = options.topic(spark, arguments).read_stream() if arguments.topic else None
+    messages = options.messages(spark, arguments) if arguments.topic else None
     refresh_dashboard(lake, lake.table("dashboard"), messages)
 
 
@@ -106,15 +105,21 @@ def archive(spark: SparkSession, arguments: Namespace) -> None:
 
 def validate(spark: SparkSession, arguments: Namespace) -> None:
     """Stream the topic into the lake's accepted and dead_letters tables."""
-    lake, messages = options.lake(spark, arguments), options.topic(spark, arguments).read_stream()
+    lake, messages = options.lake(spark, arguments), options.messages(spark, arguments)
     StreamGroup(route_messages(messages, lake.table("accepted"), lake.table("dead_letters"), arguments.trigger)).wait()
 
 
+def rescue(spark: SparkSession, arguments: Namespace) -> None:
+    """Stream the dead letters that more forgiving rules can read into bronze."""
+    lake = options.lake(spark, arguments)
+    target = dataclasses.replace(lake.bronze, checkpoint=f"{lake.bronze.checkpoint_location}_of_rescue")
+    StreamGroup(rescue_orders(lake.table("dead_letters").read_stream(), target, arguments.trigger)).wait()
+
+
 def dedup(spark: SparkSession, arguments: Namespace) -> None:
     """Stream bare orders into a table without their retries, in bounded state."""
     orders = options.source(spark, arguments.orders, schemas.ORDER_REQUEST).read_stream()
-    horizon = timedelta(minutes=arguments.horizon_minutes)
-    StreamGroup(drop_retries(orders, options.table(spark, arguments), horizon, arguments.trigger)).wait()
+    StreamGroup(drop_retries(orders, options.table(spark, arguments), arguments.horizon, arguments.trigger)).wait()
 
 
 def category_sales(spark: SparkSession, arguments: Namespace) -> None:
@@ -150,10 +155,13 @@ _DIMENSIONS = (
     Option("--products", "the product dimension, as a table or CSV files", required=True),
 )
 _PUBLISHED = Option("--checkpoint", "save progress here, and publish only orders that have not been published")
-_HORIZON = Option("--horizon-minutes", "how long an order is remembered", type=float, default=10)
+_HORIZON = Option("--horizon", "for how many minutes an order is remembered", type=options.minutes, default="10")
+_MAX_LEAD = Option("--max-lead", "keep orders dated over so many minutes ahead out of gold", type=options.minutes)
+_INTERVAL = Option("--interval", "the time between batches", default=EVERY_MINUTE)
 _WINDOWING = (
     Option("--window", "the length of a window", default=WINDOW),
     Option("--delay", "how long after its end a window takes late orders", default=ALLOWED_DELAY),
+    _MAX_LEAD,
 )
 _ARCHIVING = (
     Option("--folder", "the archive's folder", required=True),
@@ -168,11 +176,12 @@ COMMANDS = (
     Command(bronze, [*_LATEST_TOPIC, *TABLE, TRIGGER, Option("--raw", "keep payloads unparsed", action="store_true")]),
     Command(silver, [Option("--bronze", "the table to read", required=True), *TABLE, TRIGGER]),
     Command(gold, [Option("--silver", "the table to read", required=True), *TABLE, TRIGGER, *_WINDOWING]),
-    Command(drain, [*_LATEST_TOPIC, *LAKE]),
-    Command(serve, [*_LATEST_TOPIC, *LAKE, Option("--interval", "the time between batches", default=EVERY_MINUTE)]),
+    Command(drain, [*_LATEST_TOPIC, *LAKE, _MAX_LEAD]),
+    Command(serve, [*_LATEST_TOPIC, *LAKE, _INTERVAL, _MAX_LEAD]),
     Command(dashboard, [*LAKE, Option("--topic", "a topic to drain first"), *_LATEST_TOPIC[1:]]),
     Command(archive, [*TOPIC, options.starting_offsets("earliest"), *_ARCHIVING, CHECKPOINT]),
     Command(validate, [*_LATEST_TOPIC, *LAKE, TRIGGER]),
+    Command(rescue, [*LAKE, TRIGGER]),
     Command(dedup, [_ORDERS, *TABLE, TRIGGER, _HORIZON]),
     Command(category_sales, [_ORDERS, *_DIMENSIONS, *TABLE, TRIGGER]),
     Command(live, [Option("name", "the table to keep", choices=list(LIVE_TABLES)), *LAKE, TRIGGER]),

@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 from typing import NamedTuple
 
@@ -32,6 +33,17 @@ class Command(NamedTuple):
     options: Sequence[Option]
 
 
+def minutes(text: str) -> timedelta:
+    """An option's value as a number of minutes."""
+    return timedelta(minutes=float(text))
+
+
+def setting(text: str) -> tuple[str, str]:
+    """An option's value as `NAME=VALUE`."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 FORMAT = Option("--format", "how tables are stored", choices=list(TABLE_FORMATS), default="parquet")
 CHECKPOINT = Option("--checkpoint", "where the stream saves its progress (default: inside its output)")
 TRIGGER = Option("--trigger", f"'{DRAIN}' to stop when nothing waits, or an interval like '60 seconds'", default=DRAIN)
@@ -45,6 +57,7 @@ TOPIC = (
     Option("--topic", "a Kafka topic or, without --brokers, a folder of recorded messages", required=True),
     Option("--brokers", "Kafka brokers as host:port,..."),
     Option("--login-file", "a file with the SASL user name on its first line and the password on its second"),
+    Option("--kafka-option", "NAME=VALUE for Spark's Kafka connector", type=setting, action="append", default=[]),
 )
 
 
@@ -59,7 +72,13 @@ def topic(spark: SparkSession, arguments: Namespace) -> Topic:
         return FolderTopic(spark, arguments.topic)
     login = Credentials(*Path(arguments.login_file).read_text().splitlines()) if arguments.login_file else None
     offsets = getattr(arguments, "starting_offsets", KafkaTopic.starting_offsets)
-    return KafkaTopic(spark, arguments.brokers, arguments.topic, login, offsets)
+    return KafkaTopic(spark, arguments.brokers, arguments.topic, login, offsets, dict(arguments.kafka_option))
+
+
+def messages(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """The stream of that topic's messages. A table of messages, such as `accepted`, may stand in for it."""
+    stored = None if arguments.brokers else _stored_table(spark, arguments.topic)
+    return (stored or topic(spark, arguments)).read_stream()
 
 
 def table(spark: SparkSession, arguments: Namespace) -> Table:
@@ -74,8 +93,7 @@ def lake(spark: SparkSession, arguments: Namespace) -> Lake:
 
 def source(spark: SparkSession, path: str, schema: StructType) -> Table | ParquetFiles:
     """The table at a path, in whichever format it was written, or else plain Parquet of the given schema."""
-    tables = (table_format(spark, path) for table_format in TABLE_FORMATS.values())
-    return next((found for found in tables if found.exists()), ParquetFiles(spark, path, schema))
+    return _stored_table(spark, path) or ParquetFiles(spark, path, schema)
 
 
 def dimension(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -84,3 +102,8 @@ def dimension(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         fields = {name: kind for name, kind in field_types(schema).items() if name != "line_no"}
         return read_dimension(spark, path, record(**fields))
     return source(spark, path, schema).read()
+
+
+def _stored_table(spark: SparkSession, path: str) -> Table | None:
+    tables = (table_format(spark, path) for table_format in TABLE_FORMATS.values())
+    return next((found for found in tables if found.exists()), None)

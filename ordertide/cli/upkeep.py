@@ -41,8 +41,7 @@ def merge_customers(spark: SparkSession, arguments: Namespace) -> None:
 def merge_orders(spark: SparkSession, arguments: Namespace) -> None:
     """Add a bronze load's new orders to silver, and correct the gold windows they fall in."""
     lake, load = options.lake(spark, arguments), options.source(spark, arguments.load, schemas.BRONZE).read()
-    merge.repair_gold(load, lake.silver.read(), lake.gold)
-    merge.merge_into_silver(load, lake.silver)
+    merge.merge_orders(load, lake.silver, lake.gold)
 
 
 def reconcile_gold(spark: SparkSession, arguments: Namespace) -> None:

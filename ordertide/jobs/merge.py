@@ -59,8 +59,8 @@ def repair_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> DataFrame:
     """Correct the gold windows that hold bronze orders which silver lacks; return gold with `added_orders`.
 
     Those windows are summed afresh from silver and the new orders, not incremented, so repeating
-    the repair counts no order twice. Follow it with `merge_into_silver`, or the next repair of the
-    same windows will not know these orders.
+    the repair counts no order twice. Silver must then take them too, as in `merge_orders`, or the
+    next repair of the same windows will not know them.
     """
     needed = bronze.select("ingest_seq", "order_id", "timestamp", "price", "quantity", *PROVINCE)
     measures = [total_sales(), total_items(), F.count("*").alias("added_orders")]
@@ -77,6 +77,14 @@ def repair_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> DataFrame:
     return counted.select(*repaired.columns, F.zeroifnull("added_orders").alias("added_orders"))
 
 
+def merge_orders(bronze: DataFrame, silver: Table, gold: Table) -> None:
+    """Add a bronze load to silver and gold. Gold goes first, so that a rerun after a failure finishes both."""
+    if silver.is_fed_by_stream():
+        raise ValueError(f"the stream that feeds {silver.path} would not know these orders: append them to bronze")
+    repair_gold(bronze, silver.read(), gold)
+    merge_into_silver(bronze, silver)
+
+
 def reconcile_gold(silver: DataFrame, gold: Table) -> DataFrame:
     """Correct the windows that closed before all their orders reached silver; return gold with `corrected`.
 

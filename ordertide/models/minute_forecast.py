@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StringType, TimestampType
 
 from ordertide.functions.numbers import is_finite
 from ordertide.functions.times import DAY, MINUTE, add_seconds
-from ordertide.operators.totals import overall
+from ordertide.operators.totals import grand_totals, overall
 from ordertide.schemas import GOLD_KEY, PROVINCE, record
 
 FORECAST = record(
@@ -43,7 +43,7 @@ def forecast_minutes(gold: DataFrame, origin: int, minutes: int) -> DataFrame:
     provinces = history.groupBy(*PROVINCE).agg(
         F.sum(weight).alias("weight"), _sales_where(F.col("age") <= 60).alias("last_hour_sales")
     )
-    share = F.zeroifnull(F.try_divide("weight", overall(history, F.sum(weight))))
+    share = F.zeroifnull(F.try_divide("weight", grand_totals(provinces, "weight", "last_hour_sales")["weight"]))
     ahead = provinces.select("*", F.posexplode(F.lit(_shop_sales_ahead(history, minutes))).alias("minute", "shop"))
     return ahead.select(
         issued_at.alias("issued_at"),
@@ -62,28 +62,34 @@ def with_actual_sales(forecasts: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def _shop_sales_ahead(history: DataFrame, minutes: int) -> list[float]:
-    """The whole shop's expected sales in each coming minute, from one row of sums over the history."""
-    # Every window is placed by whole days before the origin and minutes after that day's origin.
+    """The whole shop's expected sales in each coming minute."""
+    clock = _by_minute_of_day(history).collect()
+    minutes_seen = max((minute.oldest for minute in clock), default=1)
+    lately = max(sum(minute.today for minute in clock if minute.offset >= -PACE_MINUTES), 0.0)
+
+    def usual(first: int, last: int) -> float:
+        """The sales of an ordinary day from one offset through another."""
+        days_seen = (minutes_seen + min((first + last) // 2, 0)) // _DAY_MINUTES
+        weight = sum(DAILY_DECAY**day for day in range(1, days_seen + 1))
+        sales = sum(minute.earlier for minute in clock if first <= minute.offset <= last)
+        return max(sales, 0.0) / weight if weight else 0.0
+
+    if minutes_seen < _DAY_MINUTES:
+        return [lately / min(minutes_seen, PACE_MINUTES)] * minutes
+    usually = usual(-PACE_MINUTES, -1)
+    pace = (1 + lately / usually) / 2 if usually else 1.0
+    width = 2 * SMOOTHING_MINUTES + 1
+    return [pace * usual(at - SMOOTHING_MINUTES, at + SMOOTHING_MINUTES) / width for at in range(minutes)]
+
+
+def _by_minute_of_day(history: DataFrame) -> DataFrame:
+    """At most 1,440 rows, by `offset` from the origin's time of day: sales `today`, and decayed on `earlier` days."""
     days_back = F.floor((F.col("age") + _DAY_MINUTES // 2) / _DAY_MINUTES)
-    placed = history.withColumns({"days_back": days_back, "offset": days_back * _DAY_MINUTES - F.col("age")})
-    is_earlier_day, offset = F.col("days_back") > 0, F.col("offset")
-    decay = F.pow(F.lit(DAILY_DECAY), "days_back")
-    around = (_sales_where(is_earlier_day & (F.abs(offset - at) <= SMOOTHING_MINUTES), decay) for at in range(minutes))
-    sums = placed.agg(
-        F.coalesce(F.max("age"), F.lit(1)).alias("minutes_seen"),
-        _sales_where(F.col("age") <= PACE_MINUTES).alias("lately"),
-        _sales_where(is_earlier_day & offset.between(-PACE_MINUTES, -1), decay).alias("usually"),
-        F.array(*around).alias("ahead"),
-    ).first()
-
-    def weight_of_days(minutes_seen: int) -> float:
-        return sum(DAILY_DECAY**day for day in range(1, minutes_seen // _DAY_MINUTES + 1))
-
-    days_ahead, days_before = weight_of_days(sums.minutes_seen), weight_of_days(sums.minutes_seen - PACE_MINUTES // 2)
-    if not days_ahead:
-        return [max(sums.lately, 0.0) / min(sums.minutes_seen, PACE_MINUTES)] * minutes
-    pace = (1 + max(sums.lately, 0.0) * days_before / sums.usually) / 2 if days_before and sums.usually > 0 else 1.0
-    return [pace * max(sales, 0.0) / days_ahead / (2 * SMOOTHING_MINUTES + 1) for sales in sums.ahead]
+    return history.groupBy((days_back * _DAY_MINUTES - F.col("age")).alias("offset")).agg(
+        _sales_where(days_back == 0).alias("today"),
+        _sales_where(days_back > 0, F.pow(F.lit(DAILY_DECAY), days_back)).alias("earlier"),
+        F.max("age").alias("oldest"),
+    )
 
 
 def _sales_where(condition: Column, weight: Column | float = 1.0) -> Column:

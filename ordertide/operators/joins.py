@@ -13,6 +13,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from ordertide.operators.frequent import hot_keys
 from ordertide.operators.keyed import first_per_key
+from ordertide.sources.scratch import materialize
 
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
@@ -39,6 +40,9 @@ def lookup(
         small = fits_broadcast(table)
     if first_by:
         table = first_per_key(table, keys, [first_by]).drop(first_by)
+        if rows.isStreaming:
+            # A stream would otherwise choose the first rows again for every batch.
+            table = materialize(table)
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, typical_rows=typical_rows)

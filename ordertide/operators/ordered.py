@@ -36,6 +36,8 @@ def running(
         return sliced.withColumns({name: fold(value).over(_so_far(window)) for name, (value, fold, _) in steps.items()})
 
     local = _window_slices(rows, keys, order_by, within_slice)
+    if local.where(F.col(_SLICE) > 0).isEmpty():
+        return local.select(*rows.columns, *steps)
     carried = {name: fold(f"before.{name}").over(_cuts_so_far()) for name, (_, fold, _) in steps.items()}
     stitched = _carry_over_cuts(local, list(steps), carried)
     merged = {name: merge(F.col(name), F.col(f"_carried.{name}")) for name, (_, _, merge) in steps.items()}

@@ -1,7 +1,8 @@
 WITH ${dimensions},
 ${exported_customers},
 updates AS (
-    SELECT * FROM exported_customers WHERE customer_id IS NOT NULL QUALIFY line_no = min(line_no) OVER (PARTITION BY customer_id)
+    SELECT * FROM exported_customers WHERE customer_id IS NOT NULL
+    QUALIFY line_no = min(line_no) OVER (PARTITION BY customer_id)
 ),
 same AS (SELECT * EXCLUDE (line_no) FROM updates INTERSECT SELECT * EXCLUDE (line_no) FROM customers)
 SELECT * EXCLUDE (line_no),

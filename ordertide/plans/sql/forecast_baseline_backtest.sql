@@ -10,7 +10,8 @@ series AS (
 ),
 predicted AS (
     SELECT *, lead(actual, 1) OVER back AS previous_day, lead(actual, 7) OVER back AS previous_week,
-           (lead(actual, 7) OVER back + lead(actual, 14) OVER back + lead(actual, 21) OVER back + lead(actual, 28) OVER back) / 4
+           (lead(actual, 7) OVER back + lead(actual, 14) OVER back + lead(actual, 21) OVER back
+               + lead(actual, 28) OVER back) / 4
                AS four_week_mean
     FROM series WINDOW back AS (PARTITION BY region, city_province ORDER BY age)
 )

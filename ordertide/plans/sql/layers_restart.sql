@@ -1,7 +1,8 @@
 WITH ${message_texts},
 ${parsed},
 arrivals AS (
-    SELECT *, CASE WHEN 2 * epoch_us(broker_time) <= epoch_us(min(broker_time) OVER ()) + epoch_us(max(broker_time) OVER ())
+    SELECT *, CASE WHEN 2 * epoch_us(broker_time) <= epoch_us(min(broker_time) OVER ())
+               + epoch_us(max(broker_time) OVER ())
                    THEN 1 ELSE 2 END AS delivery
     FROM parsed
 ),

@@ -1,9 +1,11 @@
 WITH ${dimensions},
 firsts AS (
-    SELECT * FROM bronze_orders WHERE order_id IS NOT NULL QUALIFY ingest_seq = min(ingest_seq) OVER (PARTITION BY order_id)
+    SELECT * FROM bronze_orders WHERE order_id IS NOT NULL
+    QUALIFY ingest_seq = min(ingest_seq) OVER (PARTITION BY order_id)
 ),
 filled AS (
-    SELECT order_id, coalesce(o.price, p.price) AS price, coalesce(o.price, p.price) * coalesce(quantity, 1) AS total_amount,
+    SELECT order_id,
+           coalesce(o.price, p.price) AS price, coalesce(o.price, p.price) * coalesce(quantity, 1) AS total_amount,
            coalesce(c.region, o.region) AS region, coalesce(c.city_province, o.city_province) AS city_province
     FROM firsts o
     LEFT JOIN products p ON p.product_id = o.product_id

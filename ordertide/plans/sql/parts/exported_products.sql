@@ -1,7 +1,8 @@
 product_records AS (
     SELECT f[1] AS product_id, f[2] AS product_name, f[3] AS category, f[4] AS price_text, line_no,
            CASE WHEN regexp_full_match(f[4], '[+-]?\.\d+') THEN 0
-                WHEN regexp_full_match(f[4], '[+-]?\d+\.?\d*') THEN try_cast(split_part(f[4], '.', 1) AS BIGINT) END AS price
+                WHEN regexp_full_match(f[4], '[+-]?\d+\.?\d*')
+                    THEN try_cast(split_part(f[4], '.', 1) AS BIGINT) END AS price
     FROM (SELECT line_no, ${csv_fields} AS f FROM product_csv)
     WHERE len(f) = 4
 ),

@@ -1,6 +1,8 @@
 -- Silver, with its instants as UTC clock readings.
 history AS (
-    SELECT * REPLACE (make_timestamp(epoch_us(timestamp)) AS timestamp, make_timestamp(epoch_us(ingested_at)) AS ingested_at)
+    SELECT * REPLACE (
+        make_timestamp(epoch_us(timestamp)) AS timestamp, make_timestamp(epoch_us(ingested_at)) AS ingested_at
+    )
     FROM order_history
 ),
 timed AS (

@@ -1,7 +1,8 @@
 WITH ${history},
 delivered AS (
     SELECT *, max(timestamp) OVER (
-                  ORDER BY date_trunc('week', ingested_at) RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
+                  ORDER BY date_trunc('week', ingested_at)
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
               ) - INTERVAL 1 MINUTE AS watermark
     FROM timed
 ),

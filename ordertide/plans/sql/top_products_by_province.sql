@@ -5,6 +5,7 @@ sales AS (
     FROM finite WHERE product_id IS NOT NULL GROUP BY ALL
 )
 SELECT region, city_province,
-       (row_number() OVER (PARTITION BY region, city_province ORDER BY total_sales DESC, product_id))::INTEGER AS rank_no,
+       (row_number() OVER (PARTITION BY region, city_province ORDER BY total_sales DESC, product_id))::INTEGER
+           AS rank_no,
        product_id, product_name, total_sales, total_items
 FROM sales LEFT JOIN products USING (product_id) QUALIFY rank_no <= 10

@@ -34,7 +34,8 @@ def route_messages(messages: DataFrame, accepted: Table, quarantine: Table, trig
 def rescue_orders(dead_letters: DataFrame, table: Table, trigger: str = DRAIN) -> StreamingQuery:
     """Append the quarantined messages that hold a whole order once quoted numbers and nesting are forgiven.
 
-    The table has the shape of bronze, so it can be merged into silver and gold like any other load.
+    They have the shape of bronze. Given a checkpoint of its own, the table may be the very bronze
+    that the accepted messages feed.
     """
     forgiven = require_fields(parse_raw_orders(raw_bronze(dead_letters)), ["order_id", "price", "quantity", *PROVINCE])
     return append_stream(forgiven.where(parse_iso_time(F.col("timestamp")).isNotNull()), table, trigger)

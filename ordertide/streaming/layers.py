@@ -1,10 +1,13 @@
 """The three layers as streams: topic to bronze, bronze to silver, silver to gold."""
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordertide.functions.times import add_seconds
 from ordertide.operators.bronze import parse_orders, raw_bronze
 from ordertide.operators.gold import ALLOWED_DELAY, WINDOW, windowed_sales
 from ordertide.operators.silver import admit
@@ -31,26 +34,39 @@ def refine_silver(bronze: DataFrame, table: Table, trigger: str = DRAIN) -> Stre
 
 
 def aggregate_gold(
-    silver: DataFrame, table: Table, trigger: str = DRAIN, size: str = WINDOW, delay: str = ALLOWED_DELAY
+    silver: DataFrame,
+    table: Table,
+    trigger: str = DRAIN,
+    size: str = WINDOW,
+    delay: str = ALLOWED_DELAY,
+    max_lead: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append each window of sales to gold once, when it closes."""
+    """Append each window of sales to gold once, when it closes.
+
+    One order from a clock that runs ahead closes every window before it. With `max_lead`, orders
+    dated more than that after their arrival are passed over, and left to `reconcile_gold`.
+    """
     _require_progress(table)
+    if max_lead is not None:
+        silver = silver.where(F.col("timestamp") <= add_seconds("ingested_at", int(max_lead.total_seconds())))
     return append_stream(windowed_sales(silver, size, delay=delay), table, trigger)
 
 
-def drain_layers(messages: DataFrame, lake: Lake) -> None:
+def drain_layers(messages: DataFrame, lake: Lake, max_lead: timedelta | None = None) -> None:
     """Carry the waiting messages through each layer in turn. A layer that fails ends the run."""
-    for layer in _start_each(messages, lake, DRAIN):
+    for layer in _start_each(messages, lake, DRAIN, max_lead):
         layer.awaitTermination()
 
 
-def serve_layers(messages: DataFrame, lake: Lake, interval: str = EVERY_MINUTE) -> StreamGroup:
+def serve_layers(
+    messages: DataFrame, lake: Lake, interval: str = EVERY_MINUTE, max_lead: timedelta | None = None
+) -> StreamGroup:
     """Start all three layers side by side. They run until the returned group is stopped."""
     if interval == DRAIN:
         raise ValueError("layers that drain must wait for each other: use drain_layers")
     group = StreamGroup()
     try:
-        for layer in _start_each(messages, lake, interval):
+        for layer in _start_each(messages, lake, interval, max_lead):
             group.add(layer)
     except BaseException:
         group.stop()
@@ -58,11 +74,11 @@ def serve_layers(messages: DataFrame, lake: Lake, interval: str = EVERY_MINUTE)
     return group
 
 
-def _start_each(messages: DataFrame, lake: Lake, trigger: str) -> Iterator[StreamingQuery]:
+def _start_each(messages: DataFrame, lake: Lake, trigger: str, max_lead: timedelta | None) -> Iterator[StreamingQuery]:
     """Start one layer at a time, each reading the stored table of the one before."""
     yield ingest_bronze(messages, lake.bronze, trigger)
     yield refine_silver(lake.bronze.read_stream(), lake.silver, trigger)
-    yield aggregate_gold(lake.silver.read_stream(), lake.gold, trigger)
+    yield aggregate_gold(lake.silver.read_stream(), lake.gold, trigger, max_lead=max_lead)
 
 
 def _require_progress(table: Table) -> None:

@@ -8,9 +8,9 @@ import pytest
 from ordertide.cli import build_parser, options, run
 from ordertide.cli.answers import REPORTS, TOPIC_REPORTS
 from ordertide.cli.feeds import LIVE_TABLES
-from ordertide.schemas import CUSTOMER, ORDER_REQUEST, PRODUCT
+from ordertide.schemas import CUSTOMER, MESSAGE, ORDER_REQUEST, PRODUCT
 from ordertide.sources.lake import Lake
-from tests.builders import at, values, write_parquet
+from tests.builders import at, message, order, values, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,7 @@ def test_every_live_table_follows_a_streamed_lake(ordertide, shop_lake):
         ordertide,
         *(f"live {name} --lake ~/shop" for name in LIVE_TABLES),
         "forecast --lake ~/shop",
-        "dedup --orders ~/orders.parquet --table ~/shop/orders --horizon-minutes 5",
+        "dedup --orders ~/orders.parquet --table ~/shop/orders --horizon 5",
         f"category-sales --orders ~/orders.parquet {dimensions} --table ~/shop/category_sales",
     )
     assert values(shop_lake.table("sliding_sales").read(), "total_sales") == [400, 400]
@@ -108,6 +108,23 @@ def test_layer_by_layer_to_the_dashboard(spark, home, ordertide, capsys):
     assert (home / "progress" / "offsets").is_dir()
 
 
+def test_accepted_and_rescued_orders_meet_in_bronze(spark, home, ordertide):
+    sent = [order("good"), order("quoted", price="250"), order("lost", price="free")]
+    write_parquet(home / "mixed.parquet", MESSAGE, [message(*entry) for entry in enumerate(sent)])
+    ordertide(
+        "validate --topic ~/mixed.parquet --lake ~/checked",
+        "bronze --topic ~/checked/accepted --table ~/checked/bronze",
+        *["rescue --lake ~/checked"] * 2,
+    )
+    bronze = Lake(spark, str(home / "checked")).bronze
+    assert values(bronze.read(), "order_id", "price") == [("good", 100), ("quoted", 250)]
+
+
+def test_a_load_cannot_bypass_the_stream_that_feeds_silver(ordertide, shop_lake):
+    with pytest.raises(ValueError, match="append them to bronze"):
+        ordertide("merge-orders --load ~/shop/bronze --lake ~/shop")
+
+
 def test_recovery_from_the_archive(spark, home, ordertide):
     ordertide(
         "archive --topic ~/topic --folder ~/archive --max-records 2 --in-arrival-order",
@@ -129,6 +146,7 @@ def test_a_named_query_is_written_before_its_scratch_space_ends(spark, home, ord
 def test_the_service_follows_a_live_topic_from_its_latest_offsets_every_minute(spark, tmp_path):
     (tmp_path / "login").write_text("shop\nmade-up-password\n")
     line = f"serve --topic orders --brokers broker:9093 --login-file {tmp_path}/login --lake /lake"
-    arguments = build_parser().parse_args(line.split())
+    arguments = build_parser().parse_args([*line.split(), "--kafka-option", "maxOffsetsPerTrigger=500"])
     topic = options.topic(spark, arguments)
     assert (arguments.interval, topic.starting_offsets, topic.credentials.username) == ("60 seconds", "latest", "shop")
+    assert topic.read_options()["maxOffsetsPerTrigger"] == "500"

@@ -1,5 +1,6 @@
 """The rules of bronze, silver and gold, in batch and across the batches and restarts of a stream."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -136,6 +137,13 @@ def test_reconciling_restores_dropped_orders_and_the_stream_carries_on(spark, la
     assert values(lake.gold.read(), "window_start", "total_sales") == [(at(0), 100), (at(0), 200), (at(120), 200)]
 
 
+def test_a_clock_that_runs_ahead_closes_no_window_if_its_lead_is_limited(spark, lake, tmp_path):
+    orders = [silver_row(10, 10), silver_row(11, 86_400), silver_row(100, 130)]
+    stream = Inbox(spark, tmp_path, SILVER).add(*orders)
+    aggregate_gold(stream, lake.gold, max_lead=timedelta(minutes=5)).awaitTermination()
+    assert values(lake.gold.read(), "window_start") == [at(0)]
+
+
 def test_streams_and_rebuilds_do_not_write_over_each_other(spark, lake, tmp_path):
     inbox, streamed, rebuilt = Inbox(spark, tmp_path, SILVER), lake.table("streamed"), lake.table("rebuilt")
     aggregate_gold(inbox.add(silver_row(1, 10)), streamed).awaitTermination()
