@@ -19,6 +19,7 @@ from ordertide.streaming.dead_letters import rescue_orders, route_messages
 from ordertide.streaming.dedup import drop_retries
 from ordertide.streaming.forecast import forecast_live
 from ordertide.streaming.layers import (
+    Windowing,
     aggregate_gold,
     drain_layers,
     ingest_bronze,
@@ -70,19 +71,19 @@ def silver(spark: SparkSession, arguments: Namespace) -> None:
 def gold(spark: SparkSession, arguments: Namespace) -> None:
     """Stream a silver table into a gold table."""
     orders = options.source(spark, arguments.silver, schemas.SILVER).read_stream()
-    windowing = arguments.window, arguments.delay, arguments.max_lead
-    StreamGroup(aggregate_gold(orders, options.table(spark, arguments), arguments.trigger, *windowing)).wait()
+    table = options.table(spark, arguments)
+    StreamGroup(aggregate_gold(orders, table, arguments.trigger, _windowing(arguments))).wait()
 
 
 def drain(spark: SparkSession, arguments: Namespace) -> None:
     """Carry the waiting messages through bronze, silver and gold, then stop."""
-    drain_layers(options.messages(spark, arguments), options.lake(spark, arguments), arguments.max_lead)
+    drain_layers(options.messages(spark, arguments), options.lake(spark, arguments), _windowing(arguments))
 
 
 def serve(spark: SparkSession, arguments: Namespace) -> None:
     """Keep bronze, silver and gold running side by side until stopped."""
     messages = options.messages(spark, arguments)
-    serve_layers(messages, options.lake(spark, arguments), arguments.interval, arguments.max_lead).wait()
+    serve_layers(messages, options.lake(spark, arguments), arguments.interval, _windowing(arguments)).wait()
 
 
 def dashboard(spark: SparkSession, arguments: Namespace) -> None:
@@ -141,6 +142,10 @@ def forecast(spark: SparkSession, arguments: Namespace) -> None:
     StreamGroup(forecast_live(lake.gold, lake.table("forecasts"), arguments.trigger)).wait()
 
 
+def _windowing(arguments: Namespace) -> Windowing:
+    return Windowing(arguments.window, arguments.delay, arguments.max_lead)
+
+
 def _dimensions(spark: SparkSession, arguments: Namespace) -> tuple[DataFrame, DataFrame]:
     return (
         options.dimension(spark, arguments.customers, schemas.CUSTOMER_DIMENSION),
@@ -156,12 +161,11 @@ _DIMENSIONS = (
 )
 _PUBLISHED = Option("--checkpoint", "save progress here, and publish only orders that have not been published")
 _HORIZON = Option("--horizon", "for how many minutes an order is remembered", type=options.minutes, default="10")
-_MAX_LEAD = Option("--max-lead", "keep orders dated over so many minutes ahead out of gold", type=options.minutes)
 _INTERVAL = Option("--interval", "the time between batches", default=EVERY_MINUTE)
 _WINDOWING = (
     Option("--window", "the length of a window", default=WINDOW),
     Option("--delay", "how long after its end a window takes late orders", default=ALLOWED_DELAY),
-    _MAX_LEAD,
+    Option("--max-lead", "keep orders dated over so many minutes ahead out of gold", type=options.minutes),
 )
 _ARCHIVING = (
     Option("--folder", "the archive's folder", required=True),
@@ -176,8 +180,8 @@ COMMANDS = (
     Command(bronze, [*_LATEST_TOPIC, *TABLE, TRIGGER, Option("--raw", "keep payloads unparsed", action="store_true")]),
     Command(silver, [Option("--bronze", "the table to read", required=True), *TABLE, TRIGGER]),
     Command(gold, [Option("--silver", "the table to read", required=True), *TABLE, TRIGGER, *_WINDOWING]),
-    Command(drain, [*_LATEST_TOPIC, *LAKE, _MAX_LEAD]),
-    Command(serve, [*_LATEST_TOPIC, *LAKE, _INTERVAL, _MAX_LEAD]),
+    Command(drain, [*_LATEST_TOPIC, *LAKE, *_WINDOWING]),
+    Command(serve, [*_LATEST_TOPIC, *LAKE, _INTERVAL, *_WINDOWING]),
     Command(dashboard, [*LAKE, Option("--topic", "a topic to drain first"), *_LATEST_TOPIC[1:]]),
     Command(archive, [*TOPIC, options.starting_offsets("earliest"), *_ARCHIVING, CHECKPOINT]),
     Command(validate, [*_LATEST_TOPIC, *LAKE, TRIGGER]),

@@ -12,5 +12,5 @@ UNION ALL
 SELECT ingest_seq, 'category', order_id
 FROM order_history o JOIN products d USING (product_id) WHERE o.category IS DISTINCT FROM d.category
 UNION ALL
-SELECT ingest_seq,
-       'price', order_id FROM order_history o JOIN products d USING (product_id) WHERE o.price IS DISTINCT FROM d.price
+SELECT ingest_seq, 'price', order_id
+FROM order_history o JOIN products d USING (product_id) WHERE o.price IS DISTINCT FROM d.price

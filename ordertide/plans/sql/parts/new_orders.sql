@@ -2,6 +2,6 @@
 ${history},
 ${bronze_silver},
 new_orders AS (
-    SELECT * FROM silver WHERE NOT EXISTS (SELECT 1
-    FROM history WHERE history.order_id IS NOT DISTINCT FROM silver.order_id)
+    SELECT * FROM silver
+    WHERE NOT EXISTS (SELECT 1 FROM history WHERE history.order_id IS NOT DISTINCT FROM silver.order_id)
 )

@@ -1,7 +1,8 @@
 WITH ${history},
 considered AS (
-    SELECT *, coalesce(timestamp
-               > lag(timestamp) OVER (PARTITION BY customer_id ORDER BY timestamp) + INTERVAL 30 MINUTE, true) AS starts
+    SELECT *, coalesce(
+               timestamp > lag(timestamp) OVER (PARTITION BY customer_id ORDER BY timestamp) + INTERVAL 30 MINUTE, true
+           ) AS starts
     FROM timed WHERE customer_id IS NOT NULL
 ),
 numbered AS (

@@ -9,19 +9,18 @@ from ordertide.operators.status import status_log, status_reports
 def status_funnel(bronze: DataFrame) -> DataFrame:
     """Per status and the one that followed it: how often, and after how long. `to_status` is null if none has yet."""
     # A change ends one stay in a status and begins the next, so it is handed to both.
-    moment, nothing = F.unix_micros("changed_at"), F.lit(None)
-    ends = F.stack(
-        F.lit(2),
-        *("change_no", "to_status", moment, nothing, nothing),
-        *(F.col("change_no") - 1, nothing, nothing, "to_status", moment),
-    )
-    facts = ["from_status", "entered", "to_status", "left"]
+    begins, moment = F.col("stay_no") == F.col("change_no"), F.unix_micros("changed_at")
     stays = (
         status_log(status_reports(bronze))
-        .select("order_id", ends.alias("stay_no", *facts))
+        .withColumn("stay_no", F.explode(F.array(F.col("change_no") - 1, "change_no")))
         .where(F.col("stay_no") >= 0)
         .groupBy("order_id", "stay_no")
-        .agg(*(F.max(name).alias(name) for name in facts))
+        .agg(
+            F.max(F.when(begins, F.col("to_status"))).alias("from_status"),
+            F.max(F.when(begins, moment)).alias("entered"),
+            F.max(F.when(~begins, F.col("to_status"))).alias("to_status"),
+            F.max(F.when(~begins, moment)).alias("left"),
+        )
     )
     seconds = (F.col("left") - F.col("entered")) / 1e6
     return stays.groupBy("from_status", "to_status").agg(

@@ -46,16 +46,16 @@ def gold_freshness(silver: DataFrame, delay_minutes: int = 1) -> DataFrame:
     A minute closes when the first order placed `delay_minutes` or more after its end reaches silver,
     so gold falls behind whenever the shop is quiet, however fast the stream runs.
     """
-    placed = F.unix_seconds(floor_time("timestamp", MINUTE)).alias("minute")
+    placed = F.unix_seconds(floor_time("timestamp", MINUTE)).alias("placed")
     minutes = timed(silver).groupBy(placed).agg(F.min(F.unix_micros("ingested_at")).alias("first_arrival"))
     # Each minute waits to be closed, and its own first arrival closes all minutes far enough before it.
-    roles = F.stack(
-        F.lit(2),
-        *("minute", F.lit(True), F.lit(None)),
-        *(F.col("minute") - (delay_minutes + 1) * MINUTE, F.lit(False), "first_arrival"),
+    last_closed = F.col("placed") - (delay_minutes + 1) * MINUTE
+    is_own = F.col("minute") == F.col("placed")
+    timeline = (
+        minutes.withColumn("minute", F.explode(F.array("placed", last_closed)))
+        .groupBy("minute")
+        .agg(F.bool_or(is_own).alias("has_orders"), F.min(F.when(~is_own, F.col("first_arrival"))).alias("closer"))
     )
-    timeline = minutes.select(roles.alias("minute", "has_orders", "closer")).groupBy("minute")
-    timeline = timeline.agg(F.bool_or("has_orders").alias("has_orders"), F.min("closer").alias("closer"))
     closings = running(timeline, [], [F.desc("minute")], minima={"closed_at": F.col("closer")}).where("has_orders")
 
     wait = (F.col("closed_at") - (F.col("minute") + MINUTE) * 1_000_000) / 1e6

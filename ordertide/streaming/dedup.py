@@ -4,7 +4,8 @@
 key to one task. Here the state store only counts each key's copies, and the counts travel with the
 batch. A key is new exactly when all its copies so far are in this batch, and the earliest of them
 is kept. Both steps are aggregations, so a retry storm collapses in the tasks that read it, and the
-state is one number per key.
+state is one number per key. The keys are read a second time for it, which Spark's progress reports
+count as input rows.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,6 +1,7 @@
 """The three layers as streams: topic to bronze, bronze to silver, silver to gold."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,22 @@ from ordertide.streaming.dedup import deduplicate
 from ordertide.streaming.runner import DRAIN, EVERY_MINUTE, StreamGroup, append_stream
 
 
+@dataclass(frozen=True)
+class Windowing:
+    """The `size` of gold's windows, and the `delay` after their end for which they take late orders.
+
+    One order from a clock that runs ahead closes every window before it. With `max_lead`, orders
+    dated more than that after their arrival are passed over, and left to `reconcile_gold`.
+    """
+
+    size: str = WINDOW
+    delay: str = ALLOWED_DELAY
+    max_lead: timedelta | None = None
+
+
+BY_MINUTE = Windowing()
+
+
 def ingest_bronze(messages: DataFrame, table: Table, trigger: str = DRAIN) -> StreamingQuery:
     """Parse each message by the order schema and append it to bronze, without a shuffle."""
     return append_stream(parse_orders(messages), table, trigger)
@@ -34,39 +51,31 @@ def refine_silver(bronze: DataFrame, table: Table, trigger: str = DRAIN) -> Stre
 
 
 def aggregate_gold(
-    silver: DataFrame,
-    table: Table,
-    trigger: str = DRAIN,
-    size: str = WINDOW,
-    delay: str = ALLOWED_DELAY,
-    max_lead: timedelta | None = None,
+    silver: DataFrame, table: Table, trigger: str = DRAIN, windowing: Windowing = BY_MINUTE
 ) -> StreamingQuery:
-    """Append each window of sales to gold once, when it closes.
-
-    One order from a clock that runs ahead closes every window before it. With `max_lead`, orders
-    dated more than that after their arrival are passed over, and left to `reconcile_gold`.
-    """
+    """Append each window of sales to gold once, when it closes."""
     _require_progress(table)
-    if max_lead is not None:
-        silver = silver.where(F.col("timestamp") <= add_seconds("ingested_at", int(max_lead.total_seconds())))
-    return append_stream(windowed_sales(silver, size, delay=delay), table, trigger)
+    if windowing.max_lead is not None:
+        latest_credible = add_seconds("ingested_at", int(windowing.max_lead.total_seconds()))
+        silver = silver.where(F.col("timestamp") <= latest_credible)
+    return append_stream(windowed_sales(silver, windowing.size, delay=windowing.delay), table, trigger)
 
 
-def drain_layers(messages: DataFrame, lake: Lake, max_lead: timedelta | None = None) -> None:
+def drain_layers(messages: DataFrame, lake: Lake, windowing: Windowing = BY_MINUTE) -> None:
     """Carry the waiting messages through each layer in turn. A layer that fails ends the run."""
-    for layer in _start_each(messages, lake, DRAIN, max_lead):
+    for layer in _start_each(messages, lake, DRAIN, windowing):
         layer.awaitTermination()
 
 
 def serve_layers(
-    messages: DataFrame, lake: Lake, interval: str = EVERY_MINUTE, max_lead: timedelta | None = None
+    messages: DataFrame, lake: Lake, interval: str = EVERY_MINUTE, windowing: Windowing = BY_MINUTE
 ) -> StreamGroup:
     """Start all three layers side by side. They run until the returned group is stopped."""
     if interval == DRAIN:
         raise ValueError("layers that drain must wait for each other: use drain_layers")
     group = StreamGroup()
     try:
-        for layer in _start_each(messages, lake, interval, max_lead):
+        for layer in _start_each(messages, lake, interval, windowing):
             group.add(layer)
     except BaseException:
         group.stop()
@@ -74,11 +83,11 @@ def serve_layers(
     return group
 
 
-def _start_each(messages: DataFrame, lake: Lake, trigger: str, max_lead: timedelta | None) -> Iterator[StreamingQuery]:
+def _start_each(messages: DataFrame, lake: Lake, trigger: str, windowing: Windowing) -> Iterator[StreamingQuery]:
     """Start one layer at a time, each reading the stored table of the one before."""
     yield ingest_bronze(messages, lake.bronze, trigger)
     yield refine_silver(lake.bronze.read_stream(), lake.silver, trigger)
-    yield aggregate_gold(lake.silver.read_stream(), lake.gold, trigger, max_lead=max_lead)
+    yield aggregate_gold(lake.silver.read_stream(), lake.gold, trigger, windowing)
 
 
 def _require_progress(table: Table) -> None:

@@ -1,5 +1,7 @@
 """Following deliveries live: status changes, and orders on which nothing happens."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,16 +16,25 @@ from ordertide.sources.tables import Load, Table
 from ordertide.streaming.runner import DRAIN, append_stream, start_batches
 
 
-def log_statuses(bronze: DataFrame, log: Table, trigger: str = DRAIN) -> StreamingQuery:
+def log_statuses(
+    bronze: DataFrame, log: Table, trigger: str = DRAIN, memory: timedelta | None = None
+) -> StreamingQuery:
     """Append each order's first status and every later change to a log; see `status_changes`.
 
     The log is also the job's memory: an order's last row holds its status and number of changes, so
     output and state commit together. A per-key state function would have to sort all the messages
     of an order stuck in a retry loop inside one task.
+
+    Every batch scans three columns of the log. `memory` bounds that scan to the log's recent part;
+    an order whose status has not changed for longer then starts afresh.
     """
 
     def write(reports: DataFrame, load: Load) -> None:
         earlier = log.read()
+        if memory is not None:
+            first_arrival = reports.agg(F.min(F.unix_seconds("ingested_at"))).first()[0] or 0
+            remembered_from = F.timestamp_seconds(F.lit(first_arrival - int(memory.total_seconds())))
+            earlier = earlier.where(F.col("changed_at") >= remembered_from)
         with short_lived_scratch(log.spark):
             log.append(status_log(reports, earlier if earlier.inputFiles() else None), load)
 

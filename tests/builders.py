@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordertide.sources.tables import ParquetFiles
+from ordertide.sources.tables import ParquetFiles, ParquetTable
 
 MONDAY = datetime(2024, 1, 1, tzinfo=UTC)
 NAN, INFINITY = float("nan"), float("inf")
@@ -101,6 +101,14 @@ class Inbox:
         return self.files.read_stream()
 
 
+class FailsAfterWriting(ParquetTable):
+    """A table whose job dies after a batch is stored but before its progress is."""
+
+    def append(self, rows, load=None):
+        super().append(rows, load)
+        raise ConnectionError("the job was lost")
+
+
 def _arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))

@@ -15,11 +15,10 @@ from ordertide.operators.gold import windowed_sales
 from ordertide.operators.silver import clean_orders, parse_event_time
 from ordertide.reports import dashboard
 from ordertide.schemas import BRONZE, MESSAGE, SILVER
-from ordertide.sources.tables import ParquetTable
-from ordertide.streaming.layers import aggregate_gold, drain_layers, refine_silver, serve_layers
+from ordertide.streaming.layers import Windowing, aggregate_gold, drain_layers, refine_silver, serve_layers
 from ordertide.streaming.progress import describe
 from ordertide.streaming.replay import Deliveries, replay_gold
-from tests.builders import Inbox, at, bronze_row, frame, message, order, silver_row, values
+from tests.builders import FailsAfterWriting, Inbox, at, bronze_row, frame, message, order, silver_row, values
 
 SOUTH = {"region": "south", "city_province": "Cần Thơ"}
 CENTRE = {"region": "central", "city_province": "Đà Nẵng"}
@@ -40,14 +39,6 @@ TRAFFIC = [
 ]
 
 
-class FailsAfterWriting(ParquetTable):
-    """A table whose job dies after a batch is stored but before its progress is."""
-
-    def append(self, rows, load=None):
-        super().append(rows, load)
-        raise ConnectionError("the job was lost")
-
-
 @pytest.fixture(scope="module")
 def silver(spark):
     return clean_orders(parse_orders(frame(spark, MESSAGE, [message(*sent) for sent in enumerate(TRAFFIC)][::-1])))
@@ -140,7 +131,7 @@ def test_reconciling_restores_dropped_orders_and_the_stream_carries_on(spark, la
 def test_a_clock_that_runs_ahead_closes_no_window_if_its_lead_is_limited(spark, lake, tmp_path):
     orders = [silver_row(10, 10), silver_row(11, 86_400), silver_row(100, 130)]
     stream = Inbox(spark, tmp_path, SILVER).add(*orders)
-    aggregate_gold(stream, lake.gold, max_lead=timedelta(minutes=5)).awaitTermination()
+    aggregate_gold(stream, lake.gold, windowing=Windowing(max_lead=timedelta(minutes=5))).awaitTermination()
     assert values(lake.gold.read(), "window_start") == [at(0)]
 
 

@@ -16,10 +16,9 @@ from ordertide.streaming import customers, sales
 from ordertide.streaming.dead_letters import route_messages
 from ordertide.streaming.dedup import drop_retries
 from ordertide.streaming.status import log_statuses, stalled_orders
-from tests.builders import Inbox, at, bronze_row, message, order, silver_row, values
+from tests.builders import FailsAfterWriting, Inbox, at, bronze_row, message, order, silver_row, values
 from tests.compare import assert_same_table, run_sql
 from tests.odd_shop import SCHEMAS
-from tests.test_layers import FailsAfterWriting
 
 # Each stream's source, and the column by which that is cut in two so that no row comes late.
 RESTARTED = {
@@ -102,6 +101,15 @@ def test_a_burst_reaches_back_into_a_minute_that_closed_earlier(spark, lake, tmp
     assert values(saved_state(table), "key.window.start") == [at(60), at(120), at(180)]
 
 
+def test_a_status_log_with_limited_memory_starts_an_old_order_afresh(spark, lake, tmp_path):
+    inbox, log = Inbox(spark, tmp_path, BRONZE), lake.table("status_log")
+    placed = [bronze_row(0, "old"), bronze_row(100, "recent")]
+    shipped = [bronze_row(*sent, delivery_status="shipping") for sent in [(160, "old"), (161, "recent")]]
+    for delivery in (placed, shipped):
+        log_statuses(inbox.add(*delivery), log, memory=timedelta(minutes=1)).awaitTermination()
+    assert values(log.read(), "order_id", "change_no") == [("old", 0), ("old", 0), ("recent", 0), ("recent", 1)]
+
+
 def test_only_an_unsettled_order_that_stays_silent_is_stalled(spark, lake, tmp_path):
     inbox, table = Inbox(spark, tmp_path, BRONZE), lake.table("stalled")
     first = [(0, "silent", "pending"), (1, "settled", "pending"), (2, "moving", "pending"), (3, "silent", "shipping")]
