@@ -38,12 +38,12 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
     A mistyped number makes only its own field null; a text field holds other types as JSON text.
     """
-    scalars = [field.name for field in schema if not isinstance(field.dataType, StructType)]
+    is_flat = F.lit(not any(isinstance(field.dataType, StructType) for field in schema))
 
     def checked(fields: Column) -> Column:
         # Spark forgives a broken string escape as it forgives a wrong type, by a null field, so
-        # the few objects with a null field have their syntax checked apart.
-        all_filled = reduce(and_, (fields[name].isNotNull() for name in scalars))
+        # the few objects with a null field have their syntax checked apart, as have nested ones.
+        all_filled = reduce(and_, (fields[name].isNotNull() for name in schema.names), is_flat)
         return F.when(all_filled | is_json(text), fields)
 
     return _parse_whole(text, schema, checked)

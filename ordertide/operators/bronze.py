@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from ordertide.functions.payloads import lenient_number, parse_object, utf8_text
+from ordertide.operators.silver import all_present
 from ordertide.schemas import ARRIVAL_ORDER, LOCATION, ORDER, ORDER_FIELDS, field_types, record
 
-_LOOSE_ORDER = record(
-    **field_types(ORDER) | {"price": VariantType(), "quantity": VariantType()},
-    location=record(**{name: ORDER[name].dataType for name in LOCATION}),
-)
+_LOOSE_ORDER = record(**field_types(ORDER) | {"price": VariantType(), "quantity": VariantType()})
+_NESTED_LOCATION = record(location=record(**{name: ORDER[name].dataType for name in LOCATION}))
 
 
 def order_fields(payload: Column) -> Column:
@@ -48,9 +47,11 @@ def parse_raw_orders(raw: DataFrame) -> DataFrame:
     Price and quantity may be quoted, and a quantity may be written like 2.0. Geography that is
     missing at the top level is taken from a nested `location` object.
     """
-    parsed = parse_object(F.when(F.col("intact"), F.col("payload")), _LOOSE_ORDER)
-    loose = raw.select(*_arrival(), F.inline(F.array(parsed)))
-    numeric = loose.withColumns({name: lenient_number(F.col(name)) for name in ("price", "quantity")})
+    payload = F.when(F.col("intact"), F.col("payload"))
+    loose = raw.select("*", *_arrival(), F.inline(F.array(parse_object(payload, _LOOSE_ORDER))))
+    nested = F.when(~all_present(LOCATION), parse_object(payload, _NESTED_LOCATION))
+    located = loose.select("*", F.inline(F.array(nested)))
+    numeric = located.withColumns({name: lenient_number(F.col(name)) for name in ("price", "quantity")})
     quantity = F.when(F.col("quantity") == F.rint("quantity"), F.col("quantity").try_cast("int"))
     geography = {name: F.coalesce(name, f"location.{name}") for name in LOCATION}
     return numeric.withColumns({"quantity": quantity, **geography}).select("ingest_seq", "ingested_at", *ORDER_FIELDS)

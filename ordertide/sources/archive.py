@@ -29,6 +29,9 @@ _FILE_NAME = rf"\Aorders_(\d{{4}})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)_.+(?:\.jsonl|{
 # Spark numbers a task's files with three digits, and names must sort in the order of their lines.
 _MOST_FILES_PER_TASK = 500
 
+# On a mounted disk, Hadoop would put a checksum file beside each of these many small files.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def written_at(file_name: Column) -> Column:
     """The UTC time in an archive file's name; null for other names and impossible times."""
@@ -75,7 +78,7 @@ class Archive:
         label = f"orders_{datetime.now(UTC):%Y%m%d_%H%M%S}_{load.number:08d}{uuid.uuid4().hex[:8]}"
         options = {"maxRecordsPerFile": self.max_records, "mapreduce.output.basename": label}
         with files.staging(self.spark, self.folder) as staged:
-            lines.write.partitionBy("valid").options(**options).text(staged)
+            lines.write.partitionBy("valid").options(**options, **_NO_CHECKSUM_FILES).text(staged)
             if files.children(self.spark, staged, "valid="):
                 files.publish(self.spark, staged, target)
 

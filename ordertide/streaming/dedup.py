@@ -1,11 +1,7 @@
 """Keeping the first arrival of each key on a stream.
 
 `dropDuplicates` keeps an arbitrary copy among those that share a batch, and sends every copy of a
-key to one task. Here the state store only counts each key's copies, and the counts travel with the
-batch. A key is new exactly when all its copies so far are in this batch, and the earliest of them
-is kept. Both steps are aggregations, so a retry storm collapses in the tasks that read it, and the
-state is one number per key. The keys are read a second time for it, which Spark's progress reports
-count as input rows.
+key to one task. These jobs aggregate instead, so a retry storm collapses in the tasks that read it.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,6 +28,10 @@ def deduplicate(
     """Append each key's first row to a table, after `finish`. Keys are remembered for ever.
 
     An earlier batch wins over a later one, and within a batch the least `order_by` wins.
+
+    The state store only counts each key's copies, and the counts travel with the batch: a key is new
+    exactly when all its copies so far are in this batch. The keys are read a second time for that,
+    which Spark's progress reports count as input rows.
     """
     # A key that has been seen once is new, so only the counts of repeated keys need to travel.
     counts = stream.groupBy(*keys).agg(F.count("*").alias(_COPIES)).where(F.col(_COPIES) > 1)
@@ -56,19 +56,10 @@ def drop_retries(
     An order is forgotten once the stream's newest `timestamp` is more than `horizon` past its own.
     Whatever arrives later than that is dropped, since it can no longer be told from a retry.
     """
-    keys = ["order_id", "timestamp"]
     # Spark forgets a key as soon as the watermark reaches it, hence the extra millisecond.
     delay = f"{horizon // timedelta(milliseconds=1) + 1} milliseconds"
-    counts = orders.select(*keys).withWatermark("timestamp", delay).groupBy(*keys).agg(F.count("*").alias(_COPIES))
-    is_order = F.col(_COPIES).isNull()
-    values = F.when(is_order, F.struct(*(name for name in orders.columns if name not in keys)))
-
-    def new_orders(batch: DataFrame) -> DataFrame:
-        per_order = batch.groupBy(*keys).agg(
-            F.first(values, ignorenulls=True).alias("_order"),
-            (F.count_if(is_order) == F.max(_COPIES)).alias("_is_new"),
-        )
-        return per_order.where("_is_new").select(*keys, "_order.*").select(*orders.columns)
-
-    with_counts = orders.unionByName(counts, allowMissingColumns=True)
-    return append_stream(with_counts, table, trigger, new_orders, output_mode="update")
+    # On a stream this is the time at which the batch was first planned, also when it is replayed.
+    stamped = orders.withColumn("_batch_time", F.current_timestamp())
+    seen_in_one_batch = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    copies = stamped.withWatermark("timestamp", delay).groupBy(*orders.columns).agg(seen_in_one_batch)
+    return append_stream(copies.where("_is_new").drop("_is_new"), table, trigger, output_mode="update")

@@ -45,7 +45,8 @@ TRICKY = [
     '{"order_id": "a", "quantity": 2147483648, "price": 123456789012345678901234567890, "region": "north"}',
     '{"order_id": "a", "quantity": -2147483648, "Region": "north"}',
     '{"order\\u005fid": " \\" \\u0022 \\\\", "a\\u0022 b": 1}',
-    r'{"a\\u0022 b": 1, "a\\" b": 2}',
+    r'{"a\\u0022 b": 1, "a\\\u0022 b": 2}',
+    r'{"order_id": "half a pair: \ud83d", "category": ["\ude00"], "\ud83d": 1}',
 ]
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
@@ -77,8 +78,13 @@ def strictly_parsed(text):
         return []
 
 
+def storable(value):
+    """UTF-8 cannot hold half a surrogate pair, so a question mark stands for it."""
+    return json.loads(json.dumps(value, ensure_ascii=False).encode(errors="replace"))
+
+
 def object_in(text):
-    return next((value for value in strictly_parsed(text) if isinstance(value, dict)), {})
+    return next((storable(value) for value in strictly_parsed(text) if isinstance(value, dict)), {})
 
 
 def as_messages(spark, payloads):
@@ -106,7 +112,7 @@ def test_each_field_takes_only_its_own_type(spark):
                 case "string" if sent is None or isinstance(sent, str):
                     assert found == sent, text
                 case "string":
-                    assert json.loads(found) == sent, text
+                    assert storable(json.loads(found)) == sent, text
                 case "double":
                     assert found == (float(sent) if type(sent) in (int, float) else None), text
                 case "int":
@@ -140,6 +146,12 @@ def test_raw_bronze_forgives_quoted_numbers_and_nested_geography(spark):
     assert [row[1:] for row in found] == [expected for _, expected in cases]
 
 
+def test_raw_bronze_does_not_forgive_broken_syntax_in_nested_geography(spark):
+    whole = json.dumps(order("a", location={"region": "x"}))
+    broken = [whole.replace('"x"', '{"x"'), whole.replace('{"region"', '{]"region"')]
+    assert values(parse_raw_orders(raw_bronze(as_messages(spark, broken))), "order_id", "region") == [(None, None)] * 2
+
+
 def test_a_message_is_judged_by_its_first_fault(spark):
     cases = [
         (order("a", unknown=[1]), (None, None)),

@@ -15,6 +15,7 @@ from ordertide.sources.shop import Shop
 from ordertide.streaming import customers, sales
 from ordertide.streaming.dead_letters import route_messages
 from ordertide.streaming.dedup import drop_retries
+from ordertide.streaming.layers import aggregate_gold, refine_silver
 from ordertide.streaming.status import log_statuses, stalled_orders
 from tests.builders import FailsAfterWriting, Inbox, at, bronze_row, message, order, silver_row, values
 from tests.compare import assert_same_table, run_sql
@@ -22,6 +23,9 @@ from tests.odd_shop import SCHEMAS
 
 # Each stream's source, and the column by which that is cut in two so that no row comes late.
 RESTARTED = {
+    "bronze_to_silver": ("bronze_orders", "ingest_seq"),
+    "silver_to_gold": ("order_history", "timestamp"),
+    "stream_bounded_dedup": ("order_requests", "timestamp"),
     "stream_sliding_sales": ("order_history", "timestamp"),
     "stream_trending_products": ("order_history", "timestamp"),
     "stream_customer_sessions": ("order_history", "timestamp"),
@@ -41,6 +45,9 @@ def saved_state(table):
 def after_restarts(spark, odd_shop, tmp_path_factory):
     shop = Shop(spark, odd_shop)
     jobs = {
+        "bronze_to_silver": refine_silver,
+        "silver_to_gold": aggregate_gold,
+        "stream_bounded_dedup": drop_retries,
         "stream_sliding_sales": sales.sliding_sales,
         "stream_trending_products": sales.trending_products,
         "stream_customer_sessions": customers.customer_sessions,
@@ -67,7 +74,8 @@ def after_restarts(spark, odd_shop, tmp_path_factory):
 
 @pytest.mark.parametrize("name", RESTARTED)
 def test_a_restarted_stream_writes_what_an_unbroken_one_does(after_restarts, odd_shop, name):
-    assert_same_table(after_restarts[name].result(), run_sql(expected_sql()[name], odd_shop))
+    expected = run_sql(expected_sql()[name], odd_shop)
+    assert_same_table(after_restarts[name].result().select(expected.column_names), expected)
 
 
 def test_retries_are_dropped_up_to_the_horizon_and_then_forgotten(spark, lake, tmp_path):
@@ -83,6 +91,16 @@ def test_retries_are_dropped_up_to_the_horizon_and_then_forgotten(spark, lake, t
     assert values(table.read(), "order_id") == ["a", "at_the_horizon", "b", "c"]
 
 
+def test_a_replayed_batch_of_retries_loses_and_repeats_nothing(spark, lake, tmp_path):
+    inbox, table = Inbox(spark, tmp_path, ORDER_REQUEST), lake.table("orders")
+    a, b, c = ({"order_id": order_id, "timestamp": at(0)} for order_id in "abc")
+    drop_retries(inbox.add(a), table).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="the job was lost"):
+        drop_retries(inbox.add(a, b), FailsAfterWriting(spark, table.path)).awaitTermination()
+    drop_retries(inbox.add(b, c), table).awaitTermination()
+    assert values(table.read(), "order_id") == ["a", "b", "c"]
+
+
 def test_a_customer_is_active_once_an_hour_across_a_restart(spark, lake, tmp_path):
     inbox, table = Inbox(spark, tmp_path, SILVER), lake.table("active")
     first = [silver_row(1, 10), silver_row(2, 20, customer_id=None)]
