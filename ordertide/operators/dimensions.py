@@ -11,7 +11,10 @@ from ordertide.operators.keyed import first_per_key
 from ordertide.schemas import CUSTOMER, PRODUCT, record
 
 _MISCOUNTED = "_corrupt_record"
-_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _MISCOUNTED}
+# Quotes are doubled and nothing else is escaped; the default for the second setting would swallow NUL.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n", "columnNameOfCorruptRecord": _MISCOUNTED}
+# Spark fails the whole job on a line with more fields than this.
+_MOST_FIELDS = 20_480
 
 
 def parse_records(lines: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
@@ -21,7 +24,8 @@ def parse_records(lines: DataFrame, schema: StructType, required: Sequence[str]
     """
     as_text = record(**dict.fromkeys([*schema.names, _MISCOUNTED], StringType()))
     content = lines.where(~F.col("line").isin("", ",".join(schema.names)))
-    fields = content.select("*", F.inline(F.array(F.from_csv("line", as_text.simpleString(), _CSV_OPTIONS))))
+    parsed = F.from_csv(_within_field_limit(F.col("line"), len(schema)), as_text.simpleString(), _CSV_OPTIONS)
+    fields = content.select("*", F.inline(F.array(parsed)))
     fields = fields.withColumns({name: F.nullif(name, F.lit("")) for name in schema.names})
 
     typed = {field.name: _typed(field) for field in schema if not isinstance(field.dataType, StringType)}
@@ -58,6 +62,13 @@ def first_records(dimension: DataFrame, key: str) -> DataFrame:
     return first_per_key(dimension.where(F.col(key).isNotNull()), [key], ["line_no"])
 
 
+def _within_field_limit(line: Column, field_count: int) -> Column:
+    """The line or, if it has more fields than Spark can parse, one with just one field too many."""
+    separators = F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(","))
+    too_wide = (F.octet_length(line) >= _MOST_FIELDS) & (separators >= _MOST_FIELDS)
+    return F.when(too_wide, "," * field_count).otherwise(line)
+
+
 def _typed(field: StructField) -> Column:
     if isinstance(field.dataType, DoubleType):
         return parse_decimal(F.col(field.name), exponent=True)

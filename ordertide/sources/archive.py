@@ -90,8 +90,7 @@ class Archive:
 
     def lines(self) -> DataFrame:
         """The valid lines with their `file_name` and `line_no`. Another archiver's folder is read whole."""
-        is_own = bool(files.children(self.spark, self.folder, "batch="))
-        return read_lines(self.spark, f"{self.folder}/batch=*/valid=true" if is_own else self.folder)
+        return read_lines(self.spark, self.folder, skipping="valid=false")
 
     def _in_ranges(self, messages: DataFrame) -> DataFrame:
         """Give each task one stretch of the arrivals, so that the names of their files sort in that order."""

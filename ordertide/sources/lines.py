@@ -8,14 +8,16 @@ from ordertide.operators.ordered import running
 from ordertide.sources.scratch import materialize
 
 
-def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> DataFrame:
-    """The `file_name`, `line_no` and `line` of every UTF-8 line under a path.
+def read_lines(spark: SparkSession, path: str, across_files: bool = False, skipping: str | None = None) -> DataFrame:
+    """The `file_name`, `line_no` and `line` of every UTF-8 line under a path, but for folders named `skipping`.
 
     Lines count from 1 in each file or, with `across_files`, through all files in order of their
     paths. A large file is still read by many tasks: each numbers its own block, and only the
     blocks' line counts are added up in order.
     """
     scanned = spark.read.option("recursiveFileLookup", True).text(path)
+    if skipping:
+        scanned = scanned.where(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)) != skipping)
     lines = materialize(
         scanned.select(
             F.col("_metadata.file_path").alias("file_path"),

@@ -1,4 +1,4 @@
-"""Writing the JSON Lines archive, and the jobs that read it."""
+"""Writing the JSON Lines archive, and the jobs that read it. The corrupted payloads are made up."""
 
 import json
 import re
@@ -37,6 +37,12 @@ def test_stopping_flushes_and_resuming_repeats_nothing(spark, tmp_path):
     assert len(list(Path(archive.folder).glob("batch=*"))) == 2
 
 
+def test_an_archive_of_invalid_payloads_alone_has_no_lines_to_replay(spark, tmp_path):
+    inbox, archive = Inbox(spark, tmp_path, MESSAGE), Archive(spark, str(tmp_path / "archive"))
+    archive_jsonl(inbox.add(message(0, None)), archive).awaitTermination()
+    assert (values(archive.read(), "valid"), values(archive.lines())) == ([False], [])
+
+
 def test_a_broker_is_asked_for_a_batch_at_the_record_limit_or_the_time_limit(spark):
     paced, _ = flush_pace(KafkaTopic(spark, "broker:9093", "orders"), max_records=100, flush_seconds=60)
     assert paced.read_options().items() >= {"minOffsetsPerTrigger": "100", "maxTriggerDelay": "60s"}.items()

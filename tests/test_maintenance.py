@@ -43,6 +43,15 @@ def test_every_line_is_loaded_skipped_or_rejected_with_its_place(spark, lake):
     assert values(lake.table("bad").read()) == [("export.csv", no, lines[no - 1], why) for no, why in reasons.items()]
 
 
+def test_a_monstrous_line_does_not_stop_a_load(spark, lake):
+    # Deliberately corrupted, made-up lines.
+    commas = "," * 30_000
+    lines = export(spark, f"p1{commas}", f'p2,"{commas}","""\0",1')
+    dimensions.load_products(lines, lake.table("products"), lake.table("bad"))
+    assert values(lake.table("products").read()) == [("p2", commas, '"\0', 1, 2)]
+    assert values(lake.table("bad").read(), "line", "reason") == [(f"p1{commas}", "field_count")]
+
+
 def test_merging_the_same_export_again_changes_no_customer(spark, lake):
     table = lake.table("customers")
     stored = [{"line_no": 1, "customer_id": "kept"}, {"line_no": 2, "customer_id": "moved", "region": "north"}]
