@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import SALES_TOLERANCE, summed, total_items, total_sales
 from ordertide.operators.gold import WINDOW, windowed, windowed_sales
+from ordertide.operators.joins import prefilter
 from ordertide.operators.keyed import first_per_key, without_keys
 from ordertide.operators.silver import new_orders, require_fields, with_order_date
 from ordertide.operators.status import latest_statuses
@@ -20,11 +21,13 @@ def merge_changes(table: Table, updates: DataFrame, key: str, compared: Sequence
     """Upsert the updates that are new or differ in a `compared` column. Both sides hold a key once.
 
     Returns the merged table with `action` (inserted, updated or unchanged) and `before`, a struct
-    of the compared columns as they were stored, null for an inserted row.
+    of the compared columns as they were stored, null for an inserted row. A few updates cost one
+    scan of the table and no shuffle of it.
     """
     values = F.struct(*compared)
     stored = table.read().withColumn("before", values)
-    differing = updates.join(stored.select(key, "before"), key, "left").where(~F.col("before").eqNullSafe(values))
+    affected = prefilter(stored.select(key, "before"), updates.select(key))
+    differing = updates.join(affected, key, "left").where(~F.col("before").eqNullSafe(values))
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     changes = materialize(differing.withColumn("action", action))
     table.upsert(changes.select(*updates.columns), [key])

@@ -12,6 +12,9 @@ from ordertide.schemas import PROVINCE
 WINDOW = "1 minute"
 ALLOWED_DELAY = "1 minute"
 
+# All that gold reads of silver.
+GOLD_INPUTS = ("timestamp", *PROVINCE, "total_amount", "quantity")
+
 
 def windowed(
     orders: DataFrame,

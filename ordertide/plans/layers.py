@@ -16,7 +16,7 @@ from ordertide.sources.topic import FolderTopic
 from ordertide.streaming import layers
 from ordertide.streaming.archive import archive_jsonl
 from ordertide.streaming.dead_letters import rescue_orders, route_messages
-from ordertide.streaming.replay import Deliveries, rehearse_restart
+from ordertide.streaming.replay import rehearse_restart
 
 
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +72,10 @@ def layers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_layers_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold from all three layers running side by side on a topic that fills after they have started."""
-    lake, traffic = Lake.scratch(spark), Deliveries(Shop(spark, data_dir).topic.read(), F.lit("all"))
+    """Gold from all three layers running side by side, stopped once the topic's messages have passed through."""
+    lake, messages = Lake.scratch(spark), Shop(spark, data_dir).topic.read_stream()
     # Recorded traffic ends, so there is no reason to wait the service's usual minute between batches.
-    with layers.serve_layers(traffic.stream, lake, interval="200 milliseconds") as service:
-        traffic.deliver("all")
+    with layers.serve_layers(messages, lake, interval="200 milliseconds") as service:
         service.catch_up()
     return lake.gold.read()
 

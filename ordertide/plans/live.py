@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.models.minute_forecast import with_actual_sales
+from ordertide.operators.gold import GOLD_INPUTS
 from ordertide.operators.status import status_changes
 from ordertide.sources.lake import Lake
 from ordertide.sources.shop import Shop
@@ -22,8 +23,8 @@ from ordertide.streaming.status import log_statuses, stalled_orders
 
 def stream_gold_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold over weekly deliveries of silver, dropping the orders that come after their window closed."""
-    lake = Lake.scratch(spark)
-    lost = replay_gold(Deliveries.weekly(Shop(spark, data_dir).silver.read()), lake.gold)
+    lake, orders = Lake.scratch(spark), Shop(spark, data_dir).silver.read().select("ingested_at", *GOLD_INPUTS)
+    lost = replay_gold(Deliveries.weekly(orders), lake.gold)
     report = {"delivery": pa.array(list(lost), "string"), "dropped_late_data": pa.array(list(lost.values()), "bool")}
     lake.table("deliveries").replace(spark.createDataFrame(pa.table(report)).coalesce(1))
     return lake.gold.read()
@@ -84,8 +85,8 @@ def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 15 minutes per province, forecast anew as the last day is delivered, beside gold's figures."""
-    lake, deliveries = Lake.scratch(spark), Deliveries.last_day(Shop(spark, data_dir).silver.read())
-    forecasts = lake.table("forecasts")
+    lake, orders = Lake.scratch(spark), Shop(spark, data_dir).silver.read().select("ingested_at", *GOLD_INPUTS)
+    deliveries, forecasts = Deliveries.last_day(orders), lake.table("forecasts")
     with StreamGroup() as streams:
         streams.add(aggregate_gold(deliveries.stream, lake.gold, BACK_TO_BACK))
         streams.add(forecast_live(lake.gold, forecasts, BACK_TO_BACK))

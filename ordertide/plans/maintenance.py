@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.jobs import archive, dimensions, merge, rebuild
-from ordertide.operators.gold import windowed_sales
+from ordertide.operators.gold import GOLD_INPUTS, windowed_sales
 from ordertide.reports import recovery
 from ordertide.schemas import ORDER_FIELDS
 from ordertide.sources.lake import Lake
@@ -79,7 +79,7 @@ def gold_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_late_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream gold from two deliveries of silver, then correct the windows whose late orders the stream dropped."""
     silver, gold = Shop(spark, data_dir).silver.read(), Lake.scratch(spark).gold
-    replay_gold(Deliveries.halves(silver), gold)
+    replay_gold(Deliveries.halves(silver.select("ingested_at", *GOLD_INPUTS)), gold)
     return merge.reconcile_gold(silver, gold)
 
 

@@ -144,6 +144,7 @@ def test_a_named_query_is_written_before_its_scratch_space_ends(spark, home, ord
 
 
 def test_the_service_follows_a_live_topic_from_its_latest_offsets_every_minute(spark, tmp_path):
+    # The login and the broker's address are made up.
     (tmp_path / "login").write_text("shop\nmade-up-password\n")
     line = f"serve --topic orders --brokers broker:9093 --login-file {tmp_path}/login --lake /lake"
     arguments = build_parser().parse_args([*line.split(), "--kafka-option", "maxOffsetsPerTrigger=500"])

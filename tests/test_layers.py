@@ -22,6 +22,7 @@ from tests.builders import FailsAfterWriting, Inbox, at, bronze_row, frame, mess
 
 SOUTH = {"region": "south", "city_province": "Cần Thơ"}
 CENTRE = {"region": "central", "city_province": "Đà Nẵng"}
+# Made-up messages, one for each rule, in the order in which they arrive.
 TRAFFIC = [
     order("o1", 5.123456, price=100_000, quantity=2),
     order("o2", 59.999999, price=None, quantity=3, total_amount=900_000),
@@ -145,6 +146,16 @@ def test_streams_and_rebuilds_do_not_write_over_each_other(spark, lake, tmp_path
         aggregate_gold(inbox.add(), rebuilt)
 
 
+def test_the_service_follows_messages_that_arrive_while_it_runs(spark, lake, tmp_path):
+    inbox, seen = Inbox(spark, tmp_path, MESSAGE), []
+    with serve_layers(inbox.add(), lake, "200 milliseconds") as service:
+        for offset, sent in enumerate([order("a", 10), order("b", 130)]):
+            inbox.add(message(offset, sent))
+            service.catch_up()
+            seen.append(values(lake.gold.read(), "window_start", "total_sales"))
+    assert seen == [[], [(at(0), 100)]]
+
+
 def test_a_failing_layer_fails_the_run(spark, lake, tmp_path):
     lake.silver.create(SILVER)
     with pytest.raises(StreamingQueryException, match="holds"):

@@ -5,13 +5,11 @@ import re
 import pytest
 
 from ordertide.operators.bronze import parse_orders
-from ordertide.operators.gold import windowed_sales
+from ordertide.operators.gold import GOLD_INPUTS, windowed_sales
 from ordertide.operators.silver import clean_orders, require_fields
 from ordertide.reports import dashboard, products, quality, sales, topic
 from ordertide.sources.shop import Shop
 
-GOLD_INPUTS = {"timestamp", "region", "city_province", "total_amount", "quantity"}
-
 
 @pytest.fixture(scope="module")
 def shop(spark, odd_shop):
@@ -61,7 +59,7 @@ def test_top_products_are_cut_down_before_a_province_meets_in_one_task(shop, pla
 @pytest.mark.parametrize(
     ("report", "table", "columns"),
     [
-        (windowed_sales, "silver", GOLD_INPUTS),
+        (windowed_sales, "silver", set(GOLD_INPUTS)),
         (sales.rollup, "silver", {*GOLD_INPUTS, "customer_id"}),
         (dashboard.average_order_value, "silver", {"timestamp", "total_amount"}),
         (quality.heavy_hitters, "silver", {"customer_id", "product_id"}),
