@@ -17,6 +17,9 @@ from ordertide.streaming.progress import ProgressLog
 def main() -> None:
     """Run the job named on the command line. Ctrl-C or SIGTERM stops a running stream in good order."""
     arguments = build_parser().parse_args()
+    if arguments.job is _list:
+        _list()
+        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ordertide").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf))
@@ -45,9 +48,15 @@ def build_parser() -> argparse.ArgumentParser:
         for option in command.options:
             subcommand.add_argument(option.name, **option.settings)
         subcommand.set_defaults(job=command.job)
+    subcommands.add_parser("list", help=_list.__doc__).set_defaults(job=_list)
     return parser
 
 
+def _list(*_: object) -> None:
+    """Describe every live table, report and named query."""
+    print(answers.overview())
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     with short_lived_scratch(spark):
         arguments.job(spark, arguments)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.cli import options
+from ordertide.cli.feeds import LIVE_TABLES
 from ordertide.cli.options import LAKE, TOPIC, Command, Option
 from ordertide.jobs.serving import ask, register_lake
 from ordertide.models import demand, sales_forecast
@@ -72,6 +73,21 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
     _deliver(named_queries()[arguments.name](spark, arguments.data), arguments)
 
 
+def overview() -> str:
+    """Every name that a subcommand takes, with what it computes."""
+    choices = {
+        "live": {name: job for name, (job, _) in LIVE_TABLES.items()},
+        "report": {name: compute for name, (compute, *_) in REPORTS.items()},
+        "inspect-topic": TOPIC_REPORTS,
+        "query": named_queries(),
+    }
+    return "\n".join(
+        f"{subcommand} {name}\n    {function.__doc__.splitlines()[0]}"
+        for subcommand, functions in choices.items()
+        for name, function in functions.items()
+    )
+
+
 def _deliver(rows: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)

@@ -87,7 +87,8 @@ def _span_totals(closed: DataFrame, span_seconds: int) -> DataFrame:
 
     A window starts out with the orders of its first half. Each of them leaves one span after it was
     placed, and each judged order enters when it is placed, so one running sum gives every total;
-    a sliding frame would add a busy customer's orders up again for each of them.
+    a sliding frame would add a busy customer's orders up again for each of them. Orders of one instant
+    are merged first, so the clock and not the number of orders bounds what one task must sum.
     """
     instants = closed.groupBy("window_start", "customer_id", "timestamp", "judged").agg(
         F.count("*").alias("orders"), F.sum("quantity").alias("items")

@@ -138,6 +138,11 @@ def test_recovery_from_the_archive(spark, home, ordertide):
     assert values(lake.table("statuses").read(), "delivery_status") == ["pending"] * 3
 
 
+def test_the_list_describes_each_name(spark, capsys):
+    run(spark, ["list"])
+    assert "query sales_trend\n    Total sales per minute.\n" in capsys.readouterr().out
+
+
 def test_a_named_query_is_written_before_its_scratch_space_ends(spark, home, ordertide, odd_shop):
     ordertide(f"query gold_rebuild --data {odd_shop} --output ~/result")
     assert spark.read.parquet(str(home / "result")).count() > 0
