@@ -11,7 +11,7 @@ from ordertide.cli.options import CHECKPOINT, LAKE, TABLE, TOPIC, TRIGGER, Comma
 from ordertide.jobs.publish import publish_order_stream, publish_orders
 from ordertide.jobs.serving import refresh_dashboard
 from ordertide.operators.bronze import parse_raw_orders
-from ordertide.operators.gold import ALLOWED_DELAY, WINDOW
+from ordertide.operators.gold import ALLOWED_DELAY
 from ordertide.sources.archive import MAX_RECORDS, Archive
 from ordertide.streaming import customers, sales
 from ordertide.streaming.archive import FLUSH_SECONDS, archive_jsonl, archiving
@@ -137,7 +137,7 @@ def live(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def forecast(spark: SparkSession, arguments: Namespace) -> None:
-    """Follow gold with a forecast of each province's coming minutes."""
+    """Follow a gold table of one-minute windows with a forecast of each province's coming minutes."""
     lake = options.lake(spark, arguments)
     StreamGroup(forecast_live(lake.gold, lake.table("forecasts"), arguments.trigger)).wait()
 
@@ -163,7 +163,7 @@ _PUBLISHED = Option("--checkpoint", "save progress here, and publish only orders
 _HORIZON = Option("--horizon", "for how many minutes an order is remembered", type=options.minutes, default="10")
 _INTERVAL = Option("--interval", "the time between batches", default=EVERY_MINUTE)
 _WINDOWING = (
-    Option("--window", "the length of a window", default=WINDOW),
+    options.WINDOW_SIZE,
     Option("--delay", "how long after its end a window takes late orders", default=ALLOWED_DELAY),
     Option("--max-lead", "keep orders dated over so many minutes ahead out of gold", type=options.minutes),
 )

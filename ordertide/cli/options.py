@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordertide.operators.gold import WINDOW
 from ordertide.schemas import field_types, record
 from ordertide.sources import files
 from ordertide.sources.dimensions import read_dimension
@@ -47,6 +48,7 @@ def setting(text: str) -> tuple[str, str]:
 FORMAT = Option("--format", "how tables are stored", choices=list(TABLE_FORMATS), default="parquet")
 CHECKPOINT = Option("--checkpoint", "where the stream saves its progress (default: inside its output)")
 TRIGGER = Option("--trigger", f"'{DRAIN}' to stop when nothing waits, or an interval like '60 seconds'", default=DRAIN)
+WINDOW_SIZE = Option("--window", "the length of a gold window", default=WINDOW)
 TABLE = (Option("--table", "the table to write", required=True), CHECKPOINT, FORMAT)
 LAKE = (
     Option("--lake", "the root folder of the tables", required=True),

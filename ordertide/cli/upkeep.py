@@ -71,7 +71,7 @@ def rebuild_silver(spark: SparkSession, arguments: Namespace) -> None:
 def rebuild_gold(spark: SparkSession, arguments: Namespace) -> None:
     """Replace gold from all of silver, late orders included."""
     lake, target = _source_and_target(spark, arguments)
-    rebuild.rebuild_gold(lake.silver.read(), target.gold)
+    rebuild.rebuild_gold(lake.silver.read(), target.gold, arguments.window)
 
 
 def backfill(spark: SparkSession, arguments: Namespace) -> None:
@@ -115,7 +115,7 @@ COMMANDS = (
     Command(reconcile_gold, [*LAKE, _SINCE]),
     Command(merge_statuses, LAKE),
     Command(rebuild_silver, [*LAKE, _INTO]),
-    Command(rebuild_gold, [*LAKE, _INTO]),
+    Command(rebuild_gold, [*LAKE, _INTO, options.WINDOW_SIZE]),
     Command(backfill, [_ARCHIVE, *LAKE]),
     Command(replay, [_ARCHIVE, *LAKE]),
     Command(compact, [_ARCHIVE, *_COMPACTING]),

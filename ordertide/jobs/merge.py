@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import SALES_TOLERANCE, summed, total_items, total_sales
-from ordertide.operators.gold import WINDOW, windowed, windowed_sales
+from ordertide.operators.gold import window_size, windowed, windowed_sales
 from ordertide.operators.joins import prefilter
 from ordertide.operators.keyed import first_per_key, without_keys
 from ordertide.operators.silver import new_orders, require_fields, with_order_date
@@ -67,9 +67,10 @@ def repair_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> DataFrame:
     """
     needed = bronze.select("ingest_seq", "order_id", "timestamp", "price", "quantity", *PROVINCE)
     measures = [total_sales(), total_items(), F.count("*").alias("added_orders")]
-    additions = windowed(new_orders(needed, silver), WINDOW, PROVINCE, measures)
+    size = window_size(gold.read())
+    additions = windowed(new_orders(needed, silver), size, PROVINCE, measures)
     sums = summed("total_sales", "total_items", "added_orders")
-    together = additions.unionByName(windowed_sales(silver), allowMissingColumns=True)
+    together = additions.unionByName(windowed_sales(silver, size), allowMissingColumns=True)
     corrected = materialize(
         together.groupBy("window_start", "window_end", *PROVINCE).agg(*sums).where(F.col("added_orders") > 0)
     )
@@ -95,7 +96,8 @@ def reconcile_gold(silver: DataFrame, gold: Table) -> DataFrame:
     To check recent days only, pass silver from a whole minute onwards.
     """
     published = gold.read()
-    actual = windowed_sales(silver.where(F.col("timestamp") < overall(published, F.max("window_end"))))
+    closed_orders = silver.where(F.col("timestamp") < overall(published, F.max("window_end")))
+    actual = windowed_sales(closed_orders, window_size(published))
     shown = published.select(*GOLD_KEY, F.struct("total_sales", "total_items").alias("shown"))
     sales, shown_sales = F.col("total_sales"), F.col("shown.total_sales")
     sales_agree = (sales == shown_sales) | (F.abs(sales - shown_sales) < SALES_TOLERANCE * F.abs(sales))

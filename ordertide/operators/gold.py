@@ -1,4 +1,4 @@
-"""Gold: sales per window of event time. These work on streams and tables."""
+"""Gold: sales per window of event time. The sums work on streams and tables."""
 
 from collections.abc import Sequence
 
@@ -46,3 +46,9 @@ def windowed_sales(
     """Gold for silver orders: `total_sales` and `total_items` per window and province."""
     orders = silver.select("timestamp", *keys, "total_amount", "quantity")
     return windowed(orders, size, keys, [total_sales(), total_items()], delay)
+
+
+def window_size(gold: DataFrame) -> str:
+    """The length of the windows in a stored gold table, or the usual length if it is empty."""
+    found = gold.select(F.unix_micros("window_end") - F.unix_micros("window_start")).first()
+    return f"{found[0]} microseconds" if found else WINDOW

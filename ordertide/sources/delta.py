@@ -27,7 +27,9 @@ class DeltaTable(Table):
     def read_stream(self) -> DataFrame:
         # Delta takes 1,000 files a batch by default. Files are not in event-time order, so a
         # backlog read piecemeal would move the watermark past rows that are still waiting.
-        return self.spark.readStream.format("delta").option("maxFilesPerTrigger", 2**31 - 1).load(self.path)
+        reader = self.spark.readStream.format("delta").option("maxFilesPerTrigger", 2**31 - 1)
+        # Only appends are followed, so correcting gold does not stop the streams that read it.
+        return reader.option("skipChangeCommits", True).load(self.path)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         if load is None:

@@ -77,6 +77,17 @@ def test_late_orders_count_once_however_often_the_repair_runs(spark, lake):
     assert values(lake.gold.read()) == values(windowed_sales(lake.silver.read()))
 
 
+def test_repairs_keep_the_length_of_the_stored_windows(spark, lake):
+    lake.silver.replace(frame(spark, SILVER, [silver_row(1, 10)]))
+    rebuild.rebuild_gold(lake.silver.read(), lake.gold, "1 hour")
+    merge.merge_orders(frame(spark, BRONZE, [bronze_row(2, "a", 600)]), lake.silver, lake.gold)
+    assert values(lake.gold.read(), "window_end", "total_sales") == [(at(hours=1), 200)]
+
+    lake.silver.append(frame(spark, SILVER, [silver_row(3, 1200)]))
+    merge.reconcile_gold(lake.silver.read(), lake.gold)
+    assert values(lake.gold.read(), "window_end", "total_sales") == [(at(hours=1), 300)]
+
+
 def test_rebuild_checks_catch_repeated_ids_and_wrong_totals(spark):
     silver = frame(spark, SILVER, [silver_row(1, 0, order_id=None), silver_row(2, 90, order_id=None)])
     with pytest.raises(CheckFailed, match="more than once"):
