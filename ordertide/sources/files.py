@@ -29,6 +29,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full address, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with `prefix`; none if the folder is missing."""
     system, location = _locate(spark, folder)
