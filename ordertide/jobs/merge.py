@@ -1,12 +1,13 @@
-"""Bringing stored tables up to date, writing only what changes."""
+"""Bringing stored tables up to date, computing only what changes."""
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import SALES_TOLERANCE, summed, total_items, total_sales
-from ordertide.operators.gold import window_size, windowed, windowed_sales
+from ordertide.operators.gold import orders_in_windows, window_size, windowed, windowed_sales
 from ordertide.operators.joins import prefilter
 from ordertide.operators.keyed import first_per_key, without_keys
 from ordertide.operators.silver import new_orders, require_fields, with_order_date
@@ -21,8 +22,8 @@ def merge_changes(table: Table, updates: DataFrame, key: str, compared: Sequence
     """Upsert the updates that are new or differ in a `compared` column. Both sides hold a key once.
 
     Returns the merged table with `action` (inserted, updated or unchanged) and `before`, a struct
-    of the compared columns as they were stored, null for an inserted row. A few updates cost one
-    scan of the table and no shuffle of it.
+    of the compared columns as they were stored, null for an inserted row. A few updates need no
+    shuffle of the table.
     """
     values = F.struct(*compared)
     stored = table.read().withColumn("before", values)
@@ -30,7 +31,8 @@ def merge_changes(table: Table, updates: DataFrame, key: str, compared: Sequence
     differing = updates.join(affected, key, "left").where(~F.col("before").eqNullSafe(values))
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     changes = materialize(differing.withColumn("action", action))
-    table.upsert(changes.select(*updates.columns), [key])
+    if not changes.isEmpty():
+        table.upsert(changes.select(*updates.columns), [key])
     return stored.join(changes, key, "left_anti").withColumn("action", F.lit("unchanged")).unionByName(changes)
 
 
@@ -58,44 +60,43 @@ def merge_statuses(bronze: DataFrame, statuses: Table) -> DataFrame:
     return merged.select("order_id", "delivery_status", previous_status, "action")
 
 
-def repair_gold(bronze: DataFrame, silver: DataFrame, gold: Table) -> DataFrame:
-    """Correct the gold windows that hold bronze orders which silver lacks; return gold with `added_orders`.
+def merge_orders(bronze: DataFrame, silver: Table, gold: Table) -> DataFrame:
+    """Add a bronze load's new orders to silver and correct the gold windows that they fall in.
 
-    Those windows are summed afresh from silver and the new orders, not incremented, so repeating
-    the repair counts no order twice. Silver must then take them too, as in `merge_orders`, or the
-    next repair of the same windows will not know them.
+    Returns gold with `added_orders`. The windows are summed afresh, not incremented, and gold goes first, so a rerun
+    after a failure finishes both tables and counts no order twice.
     """
-    needed = bronze.select("ingest_seq", "order_id", "timestamp", "price", "quantity", *PROVINCE)
-    measures = [total_sales(), total_items(), F.count("*").alias("added_orders")]
-    size = window_size(gold.read())
-    additions = windowed(new_orders(needed, silver), size, PROVINCE, measures)
-    sums = summed("total_sales", "total_items", "added_orders")
-    together = additions.unionByName(windowed_sales(silver, size), allowMissingColumns=True)
-    corrected = materialize(
-        together.groupBy("window_start", "window_end", *PROVINCE).agg(*sums).where(F.col("added_orders") > 0)
-    )
-    gold.upsert(corrected.drop("added_orders"), GOLD_KEY)
+    if silver.is_fed_by_stream() or gold.is_fed_by_stream():
+        raise ValueError(f"the streams around {silver.path} would not know these orders: append them to bronze")
+    before, size = silver.read(), window_size(gold.read())
+    added = materialize(with_order_date(new_orders(bronze, before)).select(*before.columns))
+    corrected = materialize(corrected_windows(added, before, size))
+    if not corrected.isEmpty():
+        gold.upsert(corrected.drop("added_orders"), GOLD_KEY)
+    silver.append(added)
 
     repaired = gold.read()
     counted = repaired.join(corrected.select(*GOLD_KEY, "added_orders"), list(GOLD_KEY), "left")
     return counted.select(*repaired.columns, F.zeroifnull("added_orders").alias("added_orders"))
 
 
-def merge_orders(bronze: DataFrame, silver: Table, gold: Table) -> None:
-    """Add a bronze load to silver and gold. Gold goes first, so that a rerun after a failure finishes both."""
-    if silver.is_fed_by_stream():
-        raise ValueError(f"the stream that feeds {silver.path} would not know these orders: append them to bronze")
-    repair_gold(bronze, silver.read(), gold)
-    merge_into_silver(bronze, silver)
+def corrected_windows(added: DataFrame, silver: DataFrame, size: str) -> DataFrame:
+    """The gold rows that `added` orders fall in, with `added_orders`. Of silver, only their dates are read."""
+    measures = [total_sales(), total_items(), F.count("*").alias("added_orders")]
+    additions = materialize(windowed(added, size, PROVINCE, measures))
+    earlier = windowed_sales(orders_in_windows(silver, additions, size), size)
+    together = additions.unionByName(earlier, allowMissingColumns=True).groupBy("window_start", "window_end", *PROVINCE)
+    return together.agg(*summed("total_sales", "total_items", "added_orders")).where(F.col("added_orders") > 0)
 
 
 def reconcile_gold(silver: DataFrame, gold: Table) -> DataFrame:
     """Correct the windows that closed before all their orders reached silver; return gold with `corrected`.
 
-    Windows newer than gold's newest are left to the stream, so this may run while the stream does.
-    To check recent days only, pass silver from a whole minute onwards.
+    Windows newer than gold's newest are left to the stream, so this may run while the stream does. A streamed gold is
+    not touched: one table of corrections is kept beside it, which `read_gold` applies. To check recent days only, pass
+    silver from a whole minute onwards.
     """
-    published = gold.read()
+    published = read_gold(gold)
     closed_orders = silver.where(F.col("timestamp") < overall(published, F.max("window_end")))
     actual = windowed_sales(closed_orders, window_size(published))
     shown = published.select(*GOLD_KEY, F.struct("total_sales", "total_items").alias("shown"))
@@ -103,7 +104,22 @@ def reconcile_gold(silver: DataFrame, gold: Table) -> DataFrame:
     sales_agree = (sales == shown_sales) | (F.abs(sales - shown_sales) < SALES_TOLERANCE * F.abs(sales))
     agrees = F.col("shown").isNotNull() & sales_agree & (F.col("total_items") == F.col("shown.total_items"))
     corrections = materialize(actual.join(shown, list(GOLD_KEY), "left").where(~agrees).select(*published.columns))
-    gold.upsert(corrections, GOLD_KEY)
+    if not corrections.isEmpty():
+        is_kept_apart = gold.is_fed_by_stream() or corrections_of(gold).exists()
+        (corrections_of(gold) if is_kept_apart else gold).upsert(corrections, GOLD_KEY)
 
     untouched = without_keys(published, corrections, GOLD_KEY).withColumn("corrected", F.lit(False))
     return untouched.unionByName(corrections.withColumn("corrected", F.lit(True)))
+
+
+def corrections_of(gold: Table) -> Table:
+    """The table that holds the corrected rows of a streamed gold."""
+    return dataclasses.replace(gold, path=f"{gold.path}_corrections", checkpoint=None)
+
+
+def read_gold(gold: Table) -> DataFrame:
+    """Gold as people should see it: with the corrections that `reconcile_gold` has found."""
+    if not corrections_of(gold).exists():
+        return gold.read()
+    corrections = corrections_of(gold).read()
+    return without_keys(gold.read(), corrections, GOLD_KEY).unionByName(corrections)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import SALES_TOLERANCE, is_finite
+from ordertide.jobs.merge import corrections_of
 from ordertide.operators.gold import WINDOW, windowed_sales
 from ordertide.operators.silver import split_orders, timed, with_order_date
 from ordertide.sources.tables import CheckFailed, Table
@@ -30,6 +31,8 @@ def quarantine_rejects(bronze: DataFrame, quarantine: Table) -> None:
 def rebuild_gold(silver: DataFrame, gold: Table, size: str = WINDOW) -> None:
     """Replace gold from all of silver, with the late orders and open windows that the stream leaves out."""
     gold.replace(windowed_sales(silver, size), check=lambda written: check_gold_totals(written, silver))
+    if corrections_of(gold).exists():
+        corrections_of(gold).replace(gold.read().limit(0))
 
 
 def check_unique_orders(silver: DataFrame) -> None:

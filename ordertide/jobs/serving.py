@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.jobs.merge import read_gold
 from ordertide.reports.dashboard import all_figures
 from ordertide.sources.lake import Lake
 from ordertide.sources.tables import Table
@@ -16,7 +17,7 @@ def refresh_dashboard(lake: Lake, serving: Table, messages: DataFrame | None = N
     if messages is not None:
         drain_layers(messages, lake)
     # Gold is pinned first, so silver holds every order of its windows even while streams run.
-    gold = lake.gold.read()
+    gold = read_gold(lake.gold)
     serving.replace(all_figures(gold, lake.silver.read()))
 
 
@@ -28,8 +29,13 @@ def register_views(**layers: DataFrame) -> None:
 
 def register_lake(lake: Lake) -> None:
     """Register `bronze`, `silver` and `gold` as they are now. Call it again to see newer rows."""
-    tables = {name: lake.table(name) for name in ("bronze", "silver", "gold")}
-    register_views(**{name: table.read() for name, table in tables.items() if table.exists()})
+    layers = [name for name in ("bronze", "silver", "gold") if lake.table(name).exists()]
+    register_views(**{name: read_table(lake, name) for name in layers})
+
+
+def read_table(lake: Lake, name: str) -> DataFrame:
+    """A table of the lake as people should see it, which for gold means with its corrections."""
+    return read_gold(lake.gold) if name == "gold" else lake.table(name).read()
 
 
 def ask(spark: SparkSession, question: str) -> DataFrame:

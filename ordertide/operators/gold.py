@@ -1,12 +1,17 @@
 """Gold: sales per window of event time. The sums work on streams and tables."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import total_items, total_sales
-from ordertide.schemas import PROVINCE
+from ordertide.functions.times import DAY
+from ordertide.operators.joins import prefilter
+from ordertide.schemas import GOLD_KEY, PROVINCE
 
 # The length of a gold window, and how long after its end it still takes late orders.
 WINDOW = "1 minute"
@@ -15,6 +20,9 @@ ALLOWED_DELAY = "1 minute"
 # All that gold reads of silver.
 GOLD_INPUTS = ("timestamp", *PROVINCE, "total_amount", "quantity")
 
+# A filter on more stretches of days than this is simplified by reading the shortest gaps too.
+_MOST_STRETCHES = 32
+
 
 def windowed(
     orders: DataFrame,
@@ -52,3 +60,21 @@ def window_size(gold: DataFrame) -> str:
     """The length of the windows in a stored gold table, or the usual length if it is empty."""
     found = gold.select(F.unix_micros("window_end") - F.unix_micros("window_start")).first()
     return f"{found[0]} microseconds" if found else WINDOW
+
+
+def orders_in_windows(orders: DataFrame, gold_rows: DataFrame, size: str = WINDOW) -> DataFrame:
+    """At least the orders that belong to some gold rows, found without a shuffle. Other dates are not read."""
+    first_day, end_day = F.floor(F.unix_seconds("window_start") / DAY), F.ceil(F.col("window_end").cast("double") / DAY)
+    days = sorted(gold_rows.groupBy(first_day).agg(F.max(end_day)).collect())
+    if not days:
+        return orders.limit(0)
+    gaps = sorted((days[at - 1][1] - days[at][0], at) for at in range(1, len(days)) if days[at - 1][1] < days[at][0])
+    cuts = sorted(at for _, at in gaps[: _MOST_STRETCHES - 1])
+
+    def is_before(day: int) -> Column:
+        return F.col("timestamp") < F.timestamp_seconds(F.lit(day * DAY))
+
+    stretches = [(days[first][0], days[stop - 1][1]) for first, stop in pairwise([0, *cuts, len(days)])]
+    is_wanted = reduce(or_, (~is_before(first) & is_before(end) for first, end in stretches))
+    on_those_dates = orders.where(is_wanted).withColumn("window_start", F.window("timestamp", size)["start"])
+    return prefilter(on_those_dates, gold_rows.select(*GOLD_KEY)).select(*orders.columns)

@@ -13,7 +13,7 @@ from ordertide.operators.joins import lookup
 from ordertide.operators.ordered import running
 from ordertide.operators.silver import require_fields, timed
 from ordertide.operators.totals import overall
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import materialize, stored
 
 
 def customer_profiles(silver: DataFrame) -> DataFrame:
@@ -75,6 +75,7 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
     return merged.withColumn("approx_customers", distinct_estimate("buyers")).drop("buyers")
 
 
+@stored
 def identity_clusters(customers: DataFrame, silver: DataFrame) -> DataFrame:
     """Each account's cluster of accounts linked by shared emails or phones, with its size and orders."""
     records = require_fields(customers, ["customer_id"])

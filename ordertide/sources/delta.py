@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ordertide.sources import files
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import materialize, short_lived_scratch
 from ordertide.sources.tables import Check, Load, Table
 
 
@@ -27,34 +28,39 @@ class DeltaTable(Table):
     def read_stream(self) -> DataFrame:
         # Delta takes 1,000 files a batch by default. Files are not in event-time order, so a
         # backlog read piecemeal would move the watermark past rows that are still waiting.
-        reader = self.spark.readStream.format("delta").option("maxFilesPerTrigger", 2**31 - 1)
-        # Only appends are followed, so correcting gold does not stop the streams that read it.
-        return reader.option("skipChangeCommits", True).load(self.path)
+        return self.spark.readStream.format("delta").option("maxFilesPerTrigger", 2**31 - 1).load(self.path)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         if load is None:
             self._writer(rows, "append").save(self.path)
             return rows
         # Delta skips a repeated load unread, but a stream only saves its state if the batch runs.
-        rows.persist().count()
-        try:
-            self._writer(rows, "append").options(txnAppId=load.writer, txnVersion=load.number).save(self.path)
-        finally:
-            rows.unpersist()
+        with short_lived_scratch(self.spark):
+            writer = self._writer(materialize(rows), "append")
+            writer.options(txnAppId=load.writer, txnVersion=load.number).save(self.path)
         return rows
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        self.create(rows.schema)
-        rows.sparkSession.sql(self.merge_statement(key), changes=rows)
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.format("delta").option("path", self.path)
 
-    def merge_statement(self, key: Sequence[str]) -> str:
+    def upsert(self, rows: DataFrame, key: Sequence[str], deleted: str | None = None) -> None:
+        self.create((rows.drop(deleted) if deleted else rows).schema)
+        rows.sparkSession.sql(self.merge_statement(key, deleted), changes=rows)
+
+    def merge_statement(self, key: Sequence[str], deleted: str | None = None) -> str:
         """The SQL of an upsert, with a `{changes}` placeholder for the incoming rows."""
         same_key = " AND ".join(f"stored.`{name}` <=> incoming.`{name}`" for name in key)
+        is_deleted = f"incoming.`{deleted}`" if deleted else "false"
         return (
             f"MERGE INTO {self._sql_name} AS stored USING {{changes}} AS incoming ON {same_key} "
-            "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+            f"WHEN MATCHED AND {is_deleted} THEN DELETE WHEN MATCHED THEN UPDATE SET * "
+            f"WHEN NOT MATCHED AND NOT {is_deleted} THEN INSERT *"
         )
 
+    def discard_earlier_copies(self) -> list[str]:
+        # Replaced files stay in the table's folder until its owner runs VACUUM.
+        return [self.path]
+
     def _replace(self, rows: DataFrame, partition_by: Sequence[str], check: Check | None = None) -> None:
         if check:
             rows = materialize(rows)

@@ -1,12 +1,13 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_numbered_in_this_run: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -14,13 +15,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str, max_bytes: float = math.inf) -> bool:
-    """Whether the path names a single file, of at most this size."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return False
-    status = system.getFileStatus(location)
-    return status.isFile() and status.getLen() <= max_bytes
+    return system.exists(location) and system.getFileStatus(location).isFile()
 
 
 def is_local(spark: SparkSession, path: str) -> bool:
@@ -44,6 +42,12 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def count_children(spark: SparkSession, folder: str) -> int:
+    """The number of files and folders in an existing folder."""
+    system, location = _locate(spark, folder)
+    return len(system.listStatus(location))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, folder)
@@ -69,9 +73,19 @@ def publish_next(spark: SparkSession, finished: str, parent: str, prefix: str) -
     number = int(taken[-1].removeprefix(prefix)) + 1 if taken else 1
     if not publish(spark, finished, f"{parent}/{prefix}{number:08d}"):
         raise OSError(f"another job is writing to {parent}")
+    _numbered_in_this_run.add(f"{parent}/{prefix}{number:08d}")
     return number
 
 
+def withdraw(spark: SparkSession, folder: str) -> bool:
+    """Delete a folder only if this very run made it with `publish_next`, and tell whether it did."""
+    if folder not in _numbered_in_this_run:
+        return False
+    _numbered_in_this_run.remove(folder)
+    system, location = _locate(spark, folder)
+    return system.delete(location, True)
+
+
 def newest(spark: SparkSession, parent: str, prefix: str) -> str:
     """The folder that `publish_next` published last."""
     taken = children(spark, parent, prefix)

@@ -1,8 +1,9 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -21,10 +22,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, where they outlive any executor, and read them back."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
@@ -38,11 +36,35 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(outer)
 
 
+def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame `materialize` its result, and then free the steps that it stored on the way."""
+
+    @functools.wraps(build)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "rows")
+        with short_lived_scratch(rows.sparkSession):
+            return _write_and_read(build(rows, *args, **options), folder)
+
+    return run
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not files.is_local(spark, warehouse):
+        return f"{warehouse}/ordertide_scratch"
     if not runs_on_one_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordertide-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _one_machine_folder()
+
+
+@functools.cache
+def _one_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="ordertide-")

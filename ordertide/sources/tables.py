@@ -8,6 +8,7 @@ to a new folder and renaming it into place.
 
 import json
 import posixpath
+import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
@@ -16,40 +17,55 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ordertide.operators.keyed import last_per_key, without_keys
+from ordertide.operators.keyed import without_keys
 from ordertide.schemas import field_types, record
 from ordertide.sources import files
 
 Check = Callable[[DataFrame], None]
 
+_VERSION = "version="
 _FIRST_LOAD = "load=first"
+_SOURCE_VERSIONS = "source_versions.json"
 
 
 class CheckFailed(RuntimeError):
     """Newly written rows failed their check and were not published."""
 
 
+class SourceRewritten(RuntimeError):
+    """A stream cannot go on, because the table that it reads no longer starts with the rows that it has seen."""
+
+
 class Load(NamedTuple):
     """The identity of an append: who writes, and which of that writer's batches it is."""
 
     writer: str
     number: int
 
+    @classmethod
+    def once(cls) -> "Load":
+        """A load that is never repeated."""
+        return cls(uuid.uuid4().hex, 0)
+
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.number:08d}"
+
 
 @dataclass(frozen=True)
 class ParquetFiles:
-    """Plain Parquet that something else writes: one file, a folder or a glob."""
+    """Plain Parquet that something else writes: one file, a glob, or a folder and if `nested` all below it."""
 
     spark: SparkSession
     path: str
     schema: StructType
+    nested: bool = False
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=self.nested)
 
     def read_stream(self) -> DataFrame:
         """The existing rows, then those of every file added later."""
@@ -58,7 +74,7 @@ class ParquetFiles:
             # Spark streams from folders and globs only.
             folder, name = posixpath.split(path)
             path = posixpath.join(folder, f"{{{name}}}")
-        return self.spark.readStream.schema(self.schema).parquet(path)
+        return self.spark.readStream.schema(self.schema).parquet(path, recursiveFileLookup=self.nested)
 
 
 @dataclass(frozen=True)
@@ -88,6 +104,10 @@ class Table(ABC):
             raise ValueError(f"a stream feeds {self.path}: rebuild it in another place")
         self._replace(rows, self.partition_by, check)
 
+    def schema(self) -> StructType:
+        """The columns of the table, which must exist."""
+        return self.read().schema
+
     @abstractmethod
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -102,15 +122,26 @@ class Table(ABC):
 
     @abstractmethod
     def read_stream(self) -> DataFrame:
-        """The existing rows, then each append. After `replace`, readers need a new checkpoint."""
+        """The current rows, then each append. After `replace` or `upsert`, a stream that had read the table fails."""
 
     @abstractmethod
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Add all the rows or none, and return them. A load that is already stored is ignored."""
 
     @abstractmethod
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, replacing those with the same key. `rows` holds each key at most once."""
+    def sink(self, stream: DataFrame) -> DataStreamWriter | None:
+        """The format's own exactly-once writer for the stream that feeds the table, if one can be used."""
+
+    @abstractmethod
+    def upsert(self, rows: DataFrame, key: Sequence[str], deleted: str | None = None) -> None:
+        """Insert rows, replacing those with the same key. `rows` holds each key at most once.
+
+        `deleted` may name an extra boolean column that marks the keys to remove instead.
+        """
+
+    @abstractmethod
+    def discard_earlier_copies(self) -> list[str]:
+        """Delete the replaced data that this run wrote, and return the places where older replaced data remains."""
 
     @abstractmethod
     def _replace(self, rows: DataFrame, partition_by: Sequence[str], check: Check | None = None) -> None:
@@ -118,76 +149,88 @@ class Table(ABC):
 
 
 class ParquetTable(Table):
-    """A table of Parquet folders, for file systems that rename a folder atomically.
+    """A table of plain Parquet folders, for file systems that rename a folder atomically.
 
-        version=00000001/_table.json          columns and partitioning
-        version=00000001/rows/load=.../       one folder per append
-        version=00000001/changes/load=.../    one folder per upsert, holding only the changed rows
-        _staging/                             writes in progress
+        version=00000001/_table.json       columns and partitioning
+        version=00000001/streamed/         written by Spark's file sink, whose readers need not list it
+        version=00000001/rows/load=.../    one folder for every other append
+        _staging/                          writes in progress
 
-    `replace` starts a new version and the highest one is current. Published folders are never
-    deleted, so expire old versions with the storage's own rules. Appends may run side by side with
-    each other and with one upsert. `MAX_CHANGE_SETS` upserts are folded into a new version, unless the
-    table is also appended to: its writers and the streams that read it stay with the version they know.
+    `replace` and `upsert` write the whole table anew as the next version, and the highest is current. Expire old
+    versions with the storage's own rules. Appends may run side by side with each other.
     """
 
-    MAX_CHANGE_SETS = 32
-
     def exists(self) -> bool:
-        return bool(files.children(self.spark, self.path, "version="))
+        return bool(files.children(self.spark, self.path, _VERSION))
 
     def create(self, schema: StructType) -> None:
         if not self.exists():
             with self._next_version(schema, self.partition_by) as version:
                 files.make_folder(self.spark, f"{version}/rows")
 
+    def schema(self) -> StructType:
+        return self._layout(self._current())[0]
+
     def read(self) -> DataFrame:
         version = self._current()
-        rows = self._scan(self.spark.read, version, "rows").drop("load")
-        change_sets = files.children(self.spark, f"{version}/changes", "load=")
-        if not change_sets:
-            return rows
-        key = json.loads(files.read_text(self.spark, f"{version}/changes/{change_sets[-1]}/_key.json"))
-        changes = self._scan(self.spark.read, version, "changes")
-        newest = last_per_key(changes, key, ["load"]) if len(change_sets) > 1 else changes
-        return without_keys(rows, changes, key).unionByName(newest.drop("load"))
+        loads = self._scan(self.spark.read, version, "rows")
+        return loads.union(self._scan(self.spark.read, version, "streamed")) if self._sink_owner(version) else loads
 
     def read_stream(self) -> DataFrame:
-        return self._scan(self.spark.readStream, self._current(), "rows").drop("load")
+        version = self._current()
+        loads, streamed = (self._scan(self.spark.readStream, version, part) for part in ("rows", "streamed"))
+        return loads.union(streamed)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         self.create(rows.schema)
         version = self._current()
-        writer, number = load or Load(uuid.uuid4().hex, 0)
-        part = f"rows/load={writer}-{number:08d}"
+        part = f"rows/load={load or Load.once()}"
         # A repeated load is computed all the same: a stream only saves its state if the batch runs.
         with files.staging(self.spark, self.path) as staged:
             self._write(rows, version, staged)
             files.publish(self.spark, staged, f"{version}/{part}")
-        return self._scan(self.spark.read, version, part).drop("load")
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        self.create(rows.schema)
+        return self._scan(self.spark.read, version, part)
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter | None:
+        # The file sink skips batch numbers that it has seen, so it serves only the first checkpoint that claims it.
+        version, claim = self._current(), f"{self.checkpoint_location}/sink_claim"
+        rows = self._in_column_order(stream, version)
+        if not self._sink_owner(version) and not self.is_fed_by_stream():
+            token = uuid.uuid4().hex
+            files.write_text(self.spark, f"{version}/_sink_claim", token)
+            files.write_text(self.spark, claim, token)
+        if not files.exists(self.spark, claim) or files.read_text(self.spark, claim) != self._sink_owner(version):
+            return None
+        _, partition_by = self._layout(version)
+        return rows.writeStream.format("parquet").partitionBy(partition_by).option("path", f"{version}/streamed")
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], deleted: str | None = None) -> None:
+        inserted = rows.where(~rows[deleted]).drop(deleted) if deleted else rows
+        self.create(inserted.schema)
         version = self._current()
-        with files.staging(self.spark, self.path) as staged:
-            self._write(rows, version, staged)
-            files.write_text(self.spark, f"{staged}/_key.json", json.dumps(list(key)))
-            change_sets = files.publish_next(self.spark, staged, f"{version}/changes", "load=")
-        if change_sets >= self.MAX_CHANGE_SETS and not self._is_appended_to(version):
-            _, partition_by = self._layout(version)
-            self._replace(self.read(), partition_by)
+        loads = set(files.children(self.spark, f"{version}/rows", "load=")) - {_FIRST_LOAD}
+        if self.is_fed_by_stream() and (loads or self._sink_owner(version)):
+            raise ValueError(f"a stream appends to {self.path}: rewriting it could lose that stream's rows")
+        _, partition_by = self._layout(version)
+        untouched = without_keys(self.read(), rows, key)
+        self._replace(untouched.union(self._in_column_order(inserted, version)), partition_by)
+
+    def discard_earlier_copies(self) -> list[str]:
+        earlier = (f"{self.path}/{name}" for name in files.children(self.spark, self.path, _VERSION)[:-1])
+        return [folder for folder in earlier if not files.withdraw(self.spark, folder)]
 
     def _replace(self, rows: DataFrame, partition_by: Sequence[str], check: Check | None = None) -> None:
         with self._next_version(rows.schema, partition_by) as version:
             self._write(rows, version, f"{version}/rows/{_FIRST_LOAD}")
             if check:
-                check(self._scan(self.spark.read, version, "rows").drop("load"))
+                check(self._scan(self.spark.read, version, "rows"))
 
     def _current(self) -> str:
-        return files.newest(self.spark, self.path, "version=")
+        return files.newest(self.spark, self.path, _VERSION)
 
-    def _is_appended_to(self, version: str) -> bool:
-        return any(load != _FIRST_LOAD for load in files.children(self.spark, f"{version}/rows", "load="))
+    def _sink_owner(self, version: str) -> str | None:
+        claim = f"{version}/_sink_claim"
+        return files.read_text(self.spark, claim) if files.exists(self.spark, claim) else None
 
     @contextmanager
     def _next_version(self, schema: StructType, partition_by: Sequence[str]) -> Iterator[str]:
@@ -196,24 +239,51 @@ class ParquetTable(Table):
         layout = {"schema": record(**field_types(schema)).jsonValue(), "partition_by": list(partition_by)}
         with files.staging(self.spark, self.path) as staged:
             files.write_text(self.spark, f"{staged}/_table.json", json.dumps(layout))
+            files.make_folder(self.spark, f"{staged}/streamed")
             yield staged
-            files.publish_next(self.spark, staged, self.path, "version=")
+            files.publish_next(self.spark, staged, self.path, _VERSION)
 
     def _layout(self, version: str) -> tuple[StructType, list[str]]:
         layout = json.loads(files.read_text(self.spark, f"{version}/_table.json"))
         return StructType.fromJson(layout["schema"]), layout["partition_by"]
 
-    def _write(self, rows: DataFrame, version: str, folder: str) -> None:
-        schema, partition_by = self._layout(version)
+    def _in_column_order(self, rows: DataFrame, version: str) -> DataFrame:
+        schema, _ = self._layout(version)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        rows.select(*schema.names).write.parquet(folder, partitionBy=partition_by)
+        return rows.select(*schema.names)
+
+    def _write(self, rows: DataFrame, version: str, folder: str) -> None:
+        _, partition_by = self._layout(version)
+        self._in_column_order(rows, version).write.parquet(folder, partitionBy=partition_by)
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, version: str, part: str) -> DataFrame:
         schema, partition_by = self._layout(version)
         in_files = [field for field in schema if field.name not in partition_by]
-        in_path = [StructField("load", StringType()), *(schema[name] for name in partition_by)]
+        in_path = [StructField("load", StringType())] if part.startswith("rows") else []
+        in_path += [schema[name] for name in partition_by]
         # Spark takes two scans of one folder for the same rows, even if files came in between.
         distinct_scan = reader.option("snapshot", uuid.uuid4().hex)
-        rows = distinct_scan.schema(StructType(in_files + in_path)).parquet(f"{version}/{part}")
-        return rows.select(*schema.names, "load")
+        return distinct_scan.schema(StructType(in_files + in_path)).parquet(f"{version}/{part}").select(*schema.names)
+
+
+def bind_to_sources(stream: DataFrame, checkpoint: str) -> None:
+    """Note in a new checkpoint which versions of Parquet tables its stream reads; refuse an old one if they are gone.
+
+    Spark would take the files of a rewritten table for new rows, and the stream would count them all again.
+    """
+    spark, note = stream.sparkSession, f"{checkpoint}/{_SOURCE_VERSIONS}"
+    sources = stream._jdf.queryExecution().analyzed().collectLeaves().mkString("\n")
+    versions = sorted(set(re.findall(rf"FileSource\[(.*?/{_VERSION}\d+)/rows\]", sources)))
+    if versions and not files.exists(spark, note):
+        files.write_text(spark, note, json.dumps(versions))
+    require_unchanged_sources(spark, checkpoint)
+
+
+def require_unchanged_sources(spark: SparkSession, checkpoint: str) -> None:
+    """Raise `SourceRewritten` if a table that the checkpoint's stream reads has a newer version."""
+    note = f"{checkpoint}/{_SOURCE_VERSIONS}"
+    for version in json.loads(files.read_text(spark, note)) if files.exists(spark, note) else []:
+        table = posixpath.dirname(version)
+        if files.newest(spark, table, _VERSION) != version:
+            raise SourceRewritten(f"{table} was rewritten after {checkpoint} had read it: stream into a new table")

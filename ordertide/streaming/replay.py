@@ -14,7 +14,7 @@ from ordertide.sources.scratch import scratch_folder
 from ordertide.sources.tables import ParquetFiles, Table
 from ordertide.streaming.layers import aggregate_gold, drain_layers
 from ordertide.streaming.progress import dropped_late_data
-from ordertide.streaming.runner import BACK_TO_BACK
+from ordertide.streaming.runner import BACK_TO_BACK, StreamGroup
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +91,7 @@ def replay_gold(deliveries: Deliveries, gold: Table) -> dict[str, bool]:
     lost_late_orders, reported_batch = {}, -1
     try:
         for label in deliveries:
-            query.processAllAvailable()
+            StreamGroup(query).catch_up()
             batches = [batch for batch in query.recentProgress if batch.numInputRows and batch.batchId > reported_batch]
             reported_batch = max((batch.batchId for batch in batches), default=reported_batch)
             dropped = any(map(dropped_late_data, batches))

@@ -2,16 +2,17 @@
 
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertide.session import runs_on_one_machine
 from ordertide.sources import files
-from ordertide.sources.tables import Load, Table
+from ordertide.sources.scratch import short_lived_scratch
+from ordertide.sources.tables import Load, Table, bind_to_sources, require_unchanged_sources
 
 # A trigger is DRAIN (take what is waiting, then stop) or the interval between batches.
 DRAIN = "drain"
@@ -41,6 +42,7 @@ _LOCAL_DISK_DEFAULTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+_SOURCE_CHECK_SECONDS = 30
 _starting = threading.Lock()
 
 
@@ -51,7 +53,7 @@ def start_batches(
     trigger: str = DRAIN,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that hands each batch to `handle`.
+    """Start a stream that hands each batch to `handle`, with scratch space that ends with the batch.
 
     A batch that is replayed after a failure comes with the same `Load` as before, which lets a
     table ignore it. Loads carry the checkpoint's identity, so a new checkpoint reuses none.
@@ -59,12 +61,10 @@ def start_batches(
     stream_id: Future[str] = Future()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, Load(stream_id.result(), batch_id))
+        with short_lived_scratch(stream.sparkSession):
+            handle(batch, Load(stream_id.result(), batch_id))
 
-    writer = stream.writeStream.queryName(checkpoint).outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger == DRAIN else writer.trigger(processingTime=trigger)
-    with _starting, _state_defaults(stream.sparkSession, checkpoint):
-        query = writer.foreachBatch(on_batch).start()
+    query = _start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), checkpoint, trigger)
     stream_id.set_result(query.id)
     return query
 
@@ -73,30 +73,40 @@ def append_stream(
     stream: DataFrame,
     table: Table,
     trigger: str = DRAIN,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Append every batch to a table exactly once, after `finish`, a lazy step that streams forbid."""
-    table.create(finish(stream).schema)
+    finished = finish or (lambda batch: batch)
+    table.create(finished(stream).schema)
+    if finish is None and output_mode == "append" and (sink := table.sink(stream)):
+        return _start(stream, sink, table.checkpoint_location, trigger)
     return start_batches(
-        stream, lambda batch, load: table.append(finish(batch), load), table.checkpoint_location, trigger, output_mode
+        stream, lambda batch, load: table.append(finished(batch), load), table.checkpoint_location, trigger, output_mode
     )
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch that is read several times, so that its source and state are not."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 class StreamGroup:
     """Streams that feed one another, upstream first, and that live and die together."""
 
-    def __init__(self, *queries: StreamingQuery) -> None:
-        self.queries = list(queries)
+    def __init__(self, *members: "StreamingQuery | StreamGroup") -> None:
+        self.queries: list[StreamingQuery] = []
+        for member in members:
+            self.queries += member.queries if isinstance(member, StreamGroup) else [member]
+
+    @classmethod
+    def chain(cls, streams: Iterable[StreamingQuery], trigger: str) -> "StreamGroup":
+        """Start the streams that a generator yields: side by side or, if they drain, each when the last has ended."""
+        group = cls()
+        try:
+            for query in streams:
+                group.add(query)
+                if trigger == DRAIN:
+                    query.awaitTermination()
+        except BaseException:
+            group.stop()
+            raise
+        return group
 
     def __enter__(self) -> "StreamGroup":
         return self
@@ -111,12 +121,19 @@ class StreamGroup:
     def catch_up(self) -> None:
         """Wait until all input so far has passed through every stream. The source must pause."""
         for query in self.queries:
+            # The first wait can be ended by a trigger that looked at its source before the input came.
+            query.processAllAvailable()
             query.processAllAvailable()
 
-    def wait(self, poll_seconds: float = 0.2) -> None:
-        """Wait until any stream ends, then stop the others. A failure is raised."""
+    def wait(self, poll_seconds: float = 0.05) -> None:
+        """Wait until any stream ends, then stop the others. A failure is raised, as is a rewritten source."""
+        next_look = time.monotonic()
         try:
             while all(query.isActive for query in self.queries):
+                if time.monotonic() >= next_look:
+                    next_look += _SOURCE_CHECK_SECONDS
+                    for query in self.queries:
+                        require_unchanged_sources(SparkSession.active(), checkpoint=query.name)
                 time.sleep(poll_seconds)
             failures = [query.exception() for query in self.queries if not query.isActive]
         finally:
@@ -130,6 +147,13 @@ class StreamGroup:
             query.stop()
 
 
+def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
+    bind_to_sources(stream, checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger == DRAIN else writer.trigger(processingTime=trigger)
+    with _starting, _state_defaults(stream.sparkSession, checkpoint):
+        return writer.queryName(checkpoint).option("checkpointLocation", checkpoint).start()
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as it takes a stream to copy them."""

@@ -10,6 +10,7 @@ from ordertide.operators.gold import ALLOWED_DELAY, WINDOW, windowed_sales, with
 from ordertide.operators.keyed import top_per_key
 from ordertide.operators.silver import apply_defaults, recompute_total, require_fields, timed, with_order_date
 from ordertide.schemas import PROVINCE
+from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import Table
 from ordertide.streaming.runner import DRAIN, append_stream, start_batches
 
@@ -74,7 +75,7 @@ def daily_totals(silver: DataFrame, table: Table, trigger: str = DRAIN) -> Strea
     )
     table.create(totals.schema)
     return start_batches(
-        totals, lambda changed, _: table.upsert(changed, key), table.checkpoint_location, trigger, "update"
+        totals, lambda changed, _: table.upsert(materialize(changed), key), table.checkpoint_location, trigger, "update"
     )
 
 

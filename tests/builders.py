@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -108,6 +109,22 @@ class FailsAfterWriting(ParquetTable):
         super().append(rows, load)
         raise ConnectionError("the job was lost")
 
+    def upsert(self, rows, key, deleted=None):
+        super().upsert(rows, key, deleted)
+        raise ConnectionError("the job was lost")
+
+
+@contextmanager
+def unreadable(*folders: str) -> Iterator[None]:
+    """Spoil the Parquet files that the folders now hold, so that a job in the block fails if it reads any of them."""
+    contents = {path: path.read_bytes() for folder in folders for path in Path(folder).rglob("*.parquet")}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
 
 def _arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,15 +1,19 @@
 """Loads, merges and rebuilds: what they set aside, and that a second run changes nothing."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from ordertide.functions.times import DAY
 from ordertide.jobs import dimensions, merge, rebuild
 from ordertide.operators.gold import windowed_sales
 from ordertide.schemas import BRONZE, CUSTOMER, CUSTOMER_DIMENSION, PRODUCT, SILVER, TEXT_LINE
 from ordertide.sources.dimensions import read_dimension
 from ordertide.sources.lines import read_lines
+from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import CheckFailed
-from tests.builders import NAN, at, bronze_row, frame, silver_row, values
+from tests.builders import NAN, FailsAfterWriting, at, bronze_row, frame, silver_row, values
 
 
 def export(spark, *lines):
@@ -68,15 +72,40 @@ def test_late_orders_count_once_however_often_the_repair_runs(spark, lake):
     rebuild.rebuild_gold(lake.silver.read(), lake.gold)
     load = frame(spark, BRONZE, [bronze_row(0, "o1"), bronze_row(1, None), bronze_row(2, "a"), bronze_row(3, "b", 130)])
 
-    for added in ([1, 0, 1], [1, 0, 1]):
-        repaired = values(merge.repair_gold(load, lake.silver.read(), lake.gold), "window_start", "added_orders")
+    with pytest.raises(ConnectionError):
+        merge.merge_orders(load, lake.silver, FailsAfterWriting(spark, lake.gold.path))
+    for added in ([1, 0, 1], [0, 0, 0]):
+        repaired = values(merge.merge_orders(load, lake.silver, lake.gold), "window_start", "added_orders")
         assert [count for _, count in repaired] == added
-    for inserted in (["a", "b"], []):
-        assert values(merge.merge_into_silver(load, lake.silver).where("inserted"), "order_id") == inserted
+    assert values(merge.merge_into_silver(load, lake.silver).where("inserted")) == []
     assert values(lake.gold.read(), "window_start", "total_sales") == [(at(0), 200), (at(60), 100), (at(120), 100)]
     assert values(lake.gold.read()) == values(windowed_sales(lake.silver.read()))
 
 
+def test_successive_loads_into_one_window_all_count(spark, lake):
+    lake.silver.replace(frame(spark, SILVER, [silver_row(1, 10)]))
+    rebuild.rebuild_gold(lake.silver.read(), lake.gold)
+    for order_id in "ab":
+        merge.merge_orders(frame(spark, BRONZE, [bronze_row(2, order_id, 20)]), lake.silver, lake.gold)
+    assert values(lake.gold.read(), "total_sales") == [300]
+
+
+def test_a_repair_reads_only_the_dates_that_it_touches(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    silver = materialize(frame(session, SILVER, [silver_row(day, day * DAY) for day in range(9)]))
+    corrected = merge.corrected_windows(silver.where("ingest_seq IN (1, 2, 7)"), silver, "1 minute")
+    corrected.explain()
+    pushed = re.findall(r"(?:GreaterThanOrEqual|LessThan)\(timestamp,2024-01-0(\d)", capsys.readouterr().out)
+    assert pushed == ["2", "4", "8", "9"]
+    assert values(corrected, "total_sales") == [200] * 3
+
+
+def test_an_infinite_coordinate_is_rejected(spark, lake):
+    dimensions.load_customers(export(spark, "c1,,,,,,1e999,1e2"), lake.table("customers"), lake.table("bad"))
+    assert values(lake.table("bad").read(), "reason") == ["bad_latitude"]
+
+
 def test_repairs_keep_the_length_of_the_stored_windows(spark, lake):
     lake.silver.replace(frame(spark, SILVER, [silver_row(1, 10)]))
     rebuild.rebuild_gold(lake.silver.read(), lake.gold, "1 hour")

@@ -1,21 +1,30 @@
 """What jobs rely on in tables and scratch space."""
 
+import dataclasses
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from ordertide.sources.delta import DeltaTable
-from ordertide.sources.lake import Lake
-from ordertide.sources.scratch import materialize, scratch_folder, short_lived_scratch
-from ordertide.sources.tables import CheckFailed, Load, ParquetTable
+from ordertide.sources.lake import TABLE_FORMATS, Lake
+from ordertide.sources.scratch import materialize, scratch_folder, short_lived_scratch, stored
+from ordertide.sources.tables import CheckFailed, Load, SourceRewritten
+from ordertide.streaming.runner import DRAIN, StreamGroup, append_stream
 from tests.builders import frame, values
 
 PAIRS = "key string, value long"
 
 
+@pytest.fixture(params=TABLE_FORMATS)
+def lake(request, spark, tmp_path):
+    if request.param == "delta" and "DeltaSparkSessionExtension" not in spark.conf.get("spark.sql.extensions", ""):
+        pytest.skip("the session has no Delta connector")
+    return Lake(spark, str(tmp_path / "lake"), request.param)
+
+
 def test_a_repeated_load_adds_nothing(spark, lake):
     table = lake.table("pairs")
     for number, value in [(0, 1), (0, 2), (1, 3)]:
@@ -42,7 +51,7 @@ def test_a_failed_write_leaves_the_earlier_rows_and_no_litter(spark, lake, write
     with pytest.raises((PySparkException, Py4JJavaError), match="lost a task"):
         getattr(table, write)(doomed, *([["key"]] if write == "upsert" else []))
     assert values(table.read()) == [("a", 1)]
-    assert not list(Path(table.path, "_staging").iterdir())
+    assert not list(Path(table.path).glob("_staging/*"))
 
 
 def test_rows_that_fail_their_check_are_not_published(spark, lake):
@@ -56,8 +65,7 @@ def test_rows_that_fail_their_check_are_not_published(spark, lake):
     assert values(table.read()) == [("a", 1)]
 
 
-def test_the_newest_upsert_wins_before_and_after_a_rewrite(spark, lake, monkeypatch):
-    monkeypatch.setattr(ParquetTable, "MAX_CHANGE_SETS", 3)
+def test_the_newest_upsert_wins(spark, lake):
     table, expected = lake.table("pairs"), {"a": 0, None: 0, "z": 0}
     table.replace(frame(spark, PAIRS, expected.items()))
     for changes in [{"a": 1, "b": 1}, {None: 2, "b": None}, {"a": 3}, {"c": 4}]:
@@ -67,19 +75,53 @@ def test_the_newest_upsert_wins_before_and_after_a_rewrite(spark, lake, monkeypa
         assert (len(found), dict(found)) == (len(expected), expected)
 
 
-def test_upserts_never_move_a_table_that_is_appended_to(spark, lake, monkeypatch):
-    monkeypatch.setattr(ParquetTable, "MAX_CHANGE_SETS", 1)
+def test_an_upsert_can_remove_keys(spark, lake):
     table = lake.table("pairs")
-    table.append(frame(spark, PAIRS, [("a", 1), ("b", 1)]))
-    table.upsert(frame(spark, PAIRS, [("a", 2)]), ["key"])
-    assert values(table.read()) == [("a", 2), ("b", 1)]
-    assert len(list(Path(table.path).glob("version=*"))) == 1
+    table.replace(frame(spark, PAIRS, [("a", 1), ("b", 1)]))
+    table.upsert(
+        frame(spark, f"{PAIRS}, gone boolean", [("a", 2, True), ("c", 2, True), ("d", 2, False)]), ["key"], "gone"
+    )
+    assert values(table.read()) == [("b", 1), ("d", 2)]
+
+
+def test_readers_and_new_streams_see_upserts_and_the_appends_after_them(spark, lake):
+    table, copy = lake.table("pairs"), lake.table("copy")
+    table.append(frame(spark, PAIRS, [("a", 1)]))
+    table.upsert(frame(spark, PAIRS, [("a", 2), ("b", 2)]), ["key"])
+    table.append(frame(spark, PAIRS, [("a", 3)]))
+    append_stream(table.read_stream(), copy).awaitTermination()
+    assert values(table.read()) == values(copy.read()) == [("a", 2), ("a", 3), ("b", 2)]
+
+
+@pytest.mark.parametrize("trigger", [DRAIN, "200 milliseconds"])
+def test_a_stream_fails_once_its_source_is_rewritten(spark, lake, trigger):
+    table, copy = lake.table("pairs"), lake.table("copy")
+    table.replace(frame(spark, PAIRS, [("a", 1)]))
+    with StreamGroup(append_stream(table.read_stream(), copy, trigger)) as running:
+        running.catch_up()
+        table.replace(table.read())
+        with pytest.raises((SourceRewritten, StreamingQueryException)):
+            (StreamGroup(append_stream(table.read_stream(), copy)) if trigger == DRAIN else running).wait()
+    assert values(copy.read()) == [("a", 1)]
+
+
+def test_streams_with_their_own_checkpoints_and_batch_loads_share_a_table(spark, lake):
+    source, shared, copy = lake.table("source"), lake.table("shared", partition_by=["key"]), lake.table("copy")
+    source.append(frame(spark, PAIRS, [("a", 1)]))
+    shared.append(frame(spark, PAIRS, [("b", 2)]))
+    with StreamGroup(append_stream(shared.read_stream(), copy, "200 milliseconds")) as following:
+        following.catch_up()
+        for checkpoint in ("first", "second", "first"):
+            target = dataclasses.replace(shared, checkpoint=lake.folder(checkpoint))
+            append_stream(source.read_stream(), target).awaitTermination()
+        following.catch_up()
+    assert values(shared.read()) == values(copy.read()) == [("a", 1), ("a", 1), ("b", 2)]
 
 
 def test_rows_of_another_shape_are_refused(spark, lake):
     table = lake.table("pairs")
     table.create(frame(spark, PAIRS, []).schema)
-    with pytest.raises(ValueError, match="holds"):
+    with pytest.raises((ValueError, AnalysisException), match="value"):
         table.append(frame(spark, "key string, value double", [("a", 1.5)]))
     assert values(table.read()) == []
 
@@ -90,7 +132,7 @@ def test_checkpoints_lie_in_the_table_unless_placed_elsewhere(spark):
 
 
 def test_a_delta_upsert_is_valid_sql_that_matches_null_keys(spark):
-    statement = DeltaTable(spark, "/lake/go`ld").merge_statement(["region", "day"]).format(changes="changes")
+    statement = DeltaTable(spark, "/lake/go`ld").merge_statement(["region", "day"], "gone").format(changes="changes")
     parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
     assert parsed.nodeName() == "MergeIntoTable"
     assert statement.count("<=>") == 2
@@ -99,7 +141,7 @@ def test_a_delta_upsert_is_valid_sql_that_matches_null_keys(spark):
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "rows"), scratch_folder(spark, "rows")
     assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_short_lived_scratch_takes_only_its_own_rows_with_it(spark):
@@ -109,3 +151,15 @@ def test_short_lived_scratch_takes_only_its_own_rows_with_it(spark):
         assert passing.exists()
     assert not passing.exists()
     assert values(lasting) == [0, 1, 2]
+
+
+def test_a_stored_result_outlives_its_steps(spark):
+    steps = []
+
+    @stored
+    def doubled(rows):
+        steps.append(materialize(rows))
+        return steps[0].select((2 * F.col("id")).alias("id"))
+
+    assert values(doubled(spark.range(3))) == [0, 2, 4]
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file:")).exists()
