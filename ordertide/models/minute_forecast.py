@@ -6,7 +6,7 @@ Recent days weigh more in all that is usual. The pace compares the last hours wi
 earlier days, and is pulled halfway back to 1, because a few large orders can make or break an hour.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, TimestampType
 
@@ -24,7 +24,6 @@ FORECAST = record(
     last_hour_sales=DoubleType(),
 )
 
-HISTORY_DAYS = 28
 DAILY_DECAY = 0.95
 PACE_MINUTES = 180
 # A minute's usual sales are the mean over itself and this many minutes on either side.
@@ -32,14 +31,35 @@ SMOOTHING_MINUTES = 3
 _DAY_MINUTES = DAY // MINUTE
 
 
-def forecast_minutes(gold: DataFrame, origin: int, minutes: int) -> DataFrame:
-    """Forecast the minutes from `origin` (epoch seconds) for each province with sales in the weeks before it."""
-    issued_at = F.timestamp_seconds(F.lit(origin))
-    in_history = F.col("window_end").between(add_seconds(issued_at, MINUTE - HISTORY_DAYS * DAY), issued_at)
-    age = ((origin - F.unix_seconds("window_start")) / MINUTE).cast("int").alias("age")
-    history = gold.where(in_history & is_finite("total_sales")).select(*PROVINCE, age, "total_sales")
+def learn_minutes(gold: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """Fold gold's windows into a profile, a row per province and time of day, which is all that a forecast needs.
+
+    A row holds the `oldest` and `newest` minute behind it, the newest one's `sales`, and the sales `before` that,
+    decayed to its date. Windows that the `profile` already reaches are passed over, so no batch is learnt twice.
+    """
+    minute = F.floor(F.unix_seconds("window_start") / MINUTE)
+    alone = {"oldest": minute, "newest": minute, "sales": F.col("total_sales"), "before": F.lit(0.0)}
+    rows = gold.where(is_finite("total_sales")).withColumns(alone).select(*PROVINCE, *alone)
+    if profile is not None:
+        is_new = F.coalesce(F.col("newest") > overall(profile, F.max("newest")), F.lit(True))
+        rows = rows.where(is_new).unionByName(profile)
+    cell = [*PROVINCE, F.pmod("newest", _DAY_MINUTES)]
+    aged = rows.withColumn("days", (F.max("newest").over(Window.partitionBy(cell)) - F.col("newest")) / _DAY_MINUTES)
+    cells = aged.groupBy(cell).agg(
+        F.min("oldest").alias("oldest"),
+        F.max("newest").alias("newest"),
+        F.max_by("sales", "newest").alias("sales"),
+        _earlier_sales(F.col("days")).alias("before"),
+    )
+    return cells.select(rows.columns)
+
 
-    weight = F.greatest("total_sales", F.lit(0.0)) * F.pow(F.lit(DAILY_DECAY), F.col("age") / _DAY_MINUTES)
+def forecast_minutes(profile: DataFrame, origin: int, minutes: int) -> DataFrame:
+    """Forecast the minutes from `origin` (epoch seconds) for every province in a profile of the windows before it."""
+    issued_at = F.timestamp_seconds(F.lit(origin))
+    now = origin // MINUTE
+    history = profile.withColumns({"age": now - F.col("newest"), "oldest": now - F.col("oldest")})
+    weight = F.greatest(F.col("sales") + F.col("before"), F.lit(0.0)) * _decay(F.col("age") / _DAY_MINUTES)
     provinces = history.groupBy(*PROVINCE).agg(
         F.sum(weight).alias("weight"), _sales_where(F.col("age") <= 60).alias("last_hour_sales")
     )
@@ -61,6 +81,13 @@ def with_actual_sales(forecasts: DataFrame, gold: DataFrame) -> DataFrame:
     return joined.select(*FORECAST.names, F.when(is_closed, F.zeroifnull("total_sales")).alias("actual_sales"))
 
 
+def forecast_errors(compared: DataFrame) -> DataFrame:
+    """For the rows of `with_actual_sales`: the summed error of the model, and of the last hour's mean minute."""
+    predictions = {"model_error": F.col("forecast_sales"), "last_hour_error": F.col("last_hour_sales") / 60}
+    errors = (F.sum(F.abs(predicted - F.col("actual_sales"))).alias(name) for name, predicted in predictions.items())
+    return compared.where(is_finite("actual_sales")).agg(F.count("*").alias("closed_forecasts"), *errors)
+
+
 def _shop_sales_ahead(history: DataFrame, minutes: int) -> list[float]:
     """The whole shop's expected sales in each coming minute."""
     clock = _by_minute_of_day(history).collect()
@@ -87,10 +114,19 @@ def _by_minute_of_day(history: DataFrame) -> DataFrame:
     days_back = F.floor((F.col("age") + _DAY_MINUTES // 2) / _DAY_MINUTES)
     return history.groupBy((days_back * _DAY_MINUTES - F.col("age")).alias("offset")).agg(
         _sales_where(days_back == 0).alias("today"),
-        _sales_where(days_back > 0, F.pow(F.lit(DAILY_DECAY), days_back)).alias("earlier"),
-        F.max("age").alias("oldest"),
+        _earlier_sales(days_back).alias("earlier"),
+        F.max("oldest").alias("oldest"),
     )
 
 
-def _sales_where(condition: Column, weight: Column | float = 1.0) -> Column:
-    return F.zeroifnull(F.sum(F.when(condition, F.col("total_sales") * weight)))
+def _earlier_sales(days_back: Column) -> Column:
+    """Aggregate: the decayed sales of all days but that which lies 0 days back."""
+    return F.sum((F.col("before") + F.when(days_back > 0, F.col("sales")).otherwise(0)) * _decay(days_back))
+
+
+def _sales_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("sales"))))
+
+
+def _decay(days: Column) -> Column:
+    return F.pow(F.lit(DAILY_DECAY), days)

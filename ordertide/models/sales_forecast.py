@@ -7,6 +7,7 @@ province's. Every part is a median: spikes and outages do not bend it, and it ke
 error low. It is therefore a typical hour, and sums below the mean where orders are few.
 """
 
+import math
 from dataclasses import dataclass
 from statistics import median
 
@@ -24,7 +25,8 @@ from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import Table
 
 WEEK = 7
-HISTORY_DAYS = 12 * WEEK
+# The trend is followed up to this many powers of e, so that an order dated centuries away cannot overflow it.
+_STEEPEST_TREND = 100
 HOURS_AHEAD = HELD_OUT_DAYS * 24
 
 # For each baseline rule, how many days back lie the sales whose mean is its prediction.
@@ -46,14 +48,16 @@ class DayFactors:
         gap = WEEK * (len(sales) // (2 * WEEK))
         ratios = [sales[day] / sales[day - gap] for day in sales if gap and day - gap in sales]
         growth = median(ratios) ** (1 / gap) if ratios else 1.0
-        levels = {day: amount / growth**day for day, amount in sales.items()}
+        levels = {day: amount / _trend(growth, day) for day, amount in sales.items()}
         usual = median(levels.values()) if levels else 1.0
         by_weekday = ([level for day, level in levels.items() if day % WEEK == at] for at in range(WEEK))
         return cls([median(same_day or [usual]) / usual for same_day in by_weekday], growth)
 
     def of(self, day: Column) -> Column:
         """The factor of a day."""
-        return F.lit(self.weekday)[F.pmod(day, WEEK).cast("int")] * F.pow(F.lit(self.daily_growth), day)
+        limit = F.lit(_STEEPEST_TREND)
+        exponent = F.greatest(F.least(day * math.log(self.daily_growth), limit), -limit)
+        return F.lit(self.weekday)[F.pmod(day, WEEK).cast("int")] * F.exp(exponent)
 
 
 def forecast_next_week(silver: DataFrame) -> DataFrame:
@@ -75,8 +79,8 @@ def forecast_week(hourly: DataFrame, first_day: int) -> DataFrame:
     """Each province's `forecast_sales` for the 168 hours from a day, given its earlier hourly `total_sales`."""
     offset = F.floor((F.unix_seconds("hour_start") - first_day * DAY) / HOUR).alias("offset")
     day, hour = F.floor(F.col("offset") / 24), F.pmod("offset", 24)
-    history = hourly.select(*PROVINCE, offset, "total_sales").where(day.between(-HISTORY_DAYS, -1))
-    # One number for each of at most HISTORY_DAYS days.
+    history = hourly.select(*PROVINCE, offset, "total_sales").where(day < 0)
+    # One number per date with sales.
     sales_by_day = dict(history.groupBy(day).agg(F.sum("total_sales")).collect())
     factors = DayFactors.fit(sales_by_day)
 
@@ -128,6 +132,10 @@ def backtest_baselines(silver: DataFrame, test_days: int = 14) -> DataFrame:
     )
 
 
+def _trend(daily_growth: float, day: int) -> float:
+    return math.exp(max(min(day * math.log(daily_growth), _STEEPEST_TREND), -_STEEPEST_TREND))
+
+
 def _hourly_sales(silver: DataFrame) -> DataFrame:
     by_hour = timed(silver, finite=True).groupBy(*PROVINCE, floor_time("timestamp", HOUR).alias("hour_start"))
     return materialize(by_hour.agg(total_sales()))

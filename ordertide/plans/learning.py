@@ -1,23 +1,21 @@
 """Forecasts and models. Those judged on a held-out week log their score beside a baseline's."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.models import demand, failure_risk, recommendations, sales_forecast, segments
+from ordertide.plans.figures import log_figures
 from ordertide.sources.lake import Lake
+from ordertide.sources.scratch import short_lived_scratch
 from ordertide.sources.shop import Shop
-from ordertide.sources.tables import Table
-
-log = logging.getLogger(__name__)
 
 
 def province_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest week's hourly sales per province, forecast from the weeks before, beside the actual ones."""
     lake = Lake.scratch(spark)
     forecasts, scores = lake.table("forecasts"), lake.table("forecast_errors")
-    sales_forecast.forecast_last_week(Shop(spark, data_dir).silver.read(), forecasts, scores)
-    _log_scores(scores)
+    with short_lived_scratch(spark):
+        sales_forecast.forecast_last_week(Shop(spark, data_dir).silver.read(), forecasts, scores)
+    log_figures(scores)
     return forecasts.read()
 
 
@@ -35,8 +33,9 @@ def order_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each settled order of the newest week would fail, learned from the weeks before."""
     lake = Lake.scratch(spark)
     risks, scores = lake.table("risks"), lake.table("risk_log_loss")
-    failure_risk.assess_last_week(Shop(spark, data_dir).silver.read(), lake.folder("risk_model"), risks, scores)
-    _log_scores(scores)
+    with short_lived_scratch(spark):
+        failure_risk.assess_last_week(Shop(spark, data_dir).silver.read(), lake.folder("risk_model"), risks, scores)
+    log_figures(scores)
     return risks.read().drop("payment_method")
 
 
@@ -49,11 +48,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new products for each customer, learned from the orders before the newest week."""
     lake = Lake.scratch(spark)
     recommended, scores = lake.table("recommendations"), lake.table("recommendation_hits")
-    recommendations.recommend_for_last_week(Shop(spark, data_dir).silver.read(), recommended, scores)
-    _log_scores(scores)
+    with short_lived_scratch(spark):
+        recommendations.recommend_for_last_week(Shop(spark, data_dir).silver.read(), recommended, scores)
+    log_figures(scores)
     return recommended.read()
-
-
-def _log_scores(scores: Table) -> None:
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s: %s", scores.path, [row.asDict() for row in scores.read().collect()])

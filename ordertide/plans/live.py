@@ -6,9 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.models.minute_forecast import with_actual_sales
+from ordertide.models.minute_forecast import forecast_errors, with_actual_sales
 from ordertide.operators.gold import GOLD_INPUTS
 from ordertide.operators.status import status_changes
+from ordertide.plans.figures import log_figures
 from ordertide.sources.lake import Lake
 from ordertide.sources.shop import Shop
 from ordertide.sources.tables import ParquetFiles, Table
@@ -80,7 +81,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each unsettled order that has gone two hours without a message."""
-    return _drain(stalled_orders, Shop(spark, data_dir).bronze)
+    return _drain(stalled_orders, Shop(spark, data_dir).updates)
 
 
 def stream_live_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +90,16 @@ def stream_live_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries, forecasts = Deliveries.last_day(orders), lake.table("forecasts")
     with StreamGroup() as streams:
         streams.add(aggregate_gold(deliveries.stream, lake.gold, BACK_TO_BACK))
-        streams.add(forecast_live(lake.gold, forecasts, BACK_TO_BACK))
+        streams.add(forecast_live(lake.gold.read_stream(), lake.table("sales_profile"), forecasts, BACK_TO_BACK))
         for _ in deliveries:
             streams.catch_up()
-    return with_actual_sales(forecasts.read(), lake.gold.read())
+    compared = with_actual_sales(forecasts.read(), lake.gold.read())
+    lake.table("forecast_errors").replace(forecast_errors(compared))
+    log_figures(lake.table("forecast_errors"))
+    return compared
 
 
-def _drain(job: Callable[[DataFrame, Table], StreamingQuery], source: ParquetFiles) -> DataFrame:
+def _drain(job: Callable[[DataFrame, Table], StreamingQuery | StreamGroup], source: ParquetFiles) -> DataFrame:
     table = Lake.scratch(source.spark).table(job.__name__)
-    job(source.read_stream(), table).awaitTermination()
+    StreamGroup(job(source.read_stream(), table)).wait()
     return table.read()

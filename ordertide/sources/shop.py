@@ -1,4 +1,4 @@
-"""A shop's data folder: the nine Parquet tables that the named queries read."""
+"""A shop's data folder: the ten Parquet tables that the named queries read."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ class Shop:
 
         self.topic = FolderTopic(spark, f"{folder}/order_messages.parquet")
         self.bronze = table("bronze_orders", schemas.BRONZE)
+        self.updates = table("order_updates", schemas.BRONZE)
         self.silver = table("order_history", schemas.SILVER)
         self.requests = table("order_requests", schemas.ORDER_REQUEST)
         self.archive = table("archive_lines", schemas.TEXT_LINE)

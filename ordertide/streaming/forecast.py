@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.models.minute_forecast import FORECAST, forecast_minutes
+from ordertide.models.minute_forecast import FORECAST, forecast_minutes, learn_minutes
 from ordertide.sources.tables import Load, Table
 from ordertide.streaming.runner import DRAIN, start_batches
 
 
-def forecast_live(gold: Table, forecasts: Table, trigger: str = DRAIN, minutes: int = 15) -> StreamingQuery:
-    """Whenever gold closes windows, retrain on it and append each province's next `minutes` of sales.
+def forecast_live(
+    gold: DataFrame, profile: Table, forecasts: Table, trigger: str = DRAIN, minutes: int = 15
+) -> StreamingQuery:
+    """Whenever gold closes windows, learn them into the `profile` and append each province's next `minutes` of sales.
 
-    A forecast uses only windows up to the newest in its batch, so a replay gives the same one.
+    All of gold's history counts, but a batch reads only its own windows and the profile, whose size is bounded by the
+    minutes of a day. A replayed batch gives the same forecast.
     """
 
     def write(closed: DataFrame, load: Load) -> None:
         origin = closed.agg(F.max(F.unix_seconds("window_end"))).first()[0]
         if origin is not None:
-            forecasts.append(forecast_minutes(gold.read(), origin, minutes), load)
+            profile.replace(learn_minutes(closed, profile.read() if profile.exists() else None))
+            forecasts.append(forecast_minutes(profile.read(), origin, minutes), load)
 
     forecasts.create(FORECAST)
-    return start_batches(gold.read_stream().select("window_end"), write, forecasts.checkpoint_location, trigger)
+    return start_batches(gold, write, forecasts.checkpoint_location, trigger)

@@ -5,17 +5,19 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ordertide.functions.times import DAY
 from ordertide.models import failure_risk, recommendations, sales_forecast, segments
 from ordertide.models.holdout import hold_out_last_week
-from ordertide.models.minute_forecast import forecast_minutes
+from ordertide.models.minute_forecast import forecast_errors, forecast_minutes, learn_minutes, with_actual_sales
 from ordertide.models.store import load_model
 from ordertide.operators.gold import windowed_sales
 from ordertide.schemas import SILVER
 from ordertide.sources.shop import Shop
-from tests.builders import at, frame, records, silver_row, values
+from ordertide.streaming.forecast import forecast_live
+from tests.builders import FailsAfterWriting, at, frame, records, silver_row, unreadable, values
 
 
 @pytest.fixture(scope="module")
@@ -58,13 +60,48 @@ def test_the_minute_forecast_foresees_a_daily_rush_and_each_provinces_part_in_it
         for minute in range(origin)
         for province, share in {"large": 0.75, "small": 0.25}.items()
     ]
-    gold = windowed_sales(frame(spark, SILVER, [*orders, silver_row(0, origin * 60, total_amount=1e9)]))
-    found = values(forecast_minutes(gold, int(at(minutes=origin).timestamp()), 15), "window_start", "forecast_sales")
+    gold = windowed_sales(frame(spark, SILVER, orders))
+    learnt = learn_minutes(gold, learn_minutes(gold.where(F.col("window_start") < at(days=1.5))))
+    found = values(forecast_minutes(learnt, int(at(minutes=origin).timestamp()), 15), "window_start", "forecast_sales")
     ahead = [(start - at(minutes=origin), round(forecast)) for start, forecast in found]
     assert ahead[:2] == [(timedelta(0), 25), (timedelta(0), 75)]
     assert ahead[-2:] == [(timedelta(minutes=14), 250), (timedelta(minutes=14), 750)]
 
 
+def test_the_weekly_forecast_learns_from_weeks_long_past(spark, lake):
+    old = [silver_row(hour, hour * 3600) for hour in range(28 * 24)]
+    silver = frame(spark, SILVER, [*old, silver_row(9999, 140 * DAY)])
+    sales_forecast.forecast_last_week(silver, lake.table("forecasts"), lake.table("scores"))
+    assert values(lake.table("forecasts").read(), "forecast_sales") == pytest.approx([100] * 168)
+
+
+def test_the_live_forecast_remembers_old_sales_without_reading_them_again(spark, lake):
+    forecasts = lake.table("forecasts")
+
+    def close(day, province, table=forecasts):
+        lake.gold.append(windowed_sales(frame(spark, SILVER, [silver_row(0, day * DAY, city_province=province)])))
+        forecast_live(lake.gold.read_stream(), lake.table("profile"), table).awaitTermination()
+
+    close(0, "old")
+    with unreadable(lake.gold.path):
+        with pytest.raises(StreamingQueryException, match="the job was lost"):
+            close(60, "middle", FailsAfterWriting(spark, forecasts.path))
+        close(100, "new")
+    last = dict(
+        values(forecasts.read().where(F.col("window_start") == at(60, days=100)), "city_province", "forecast_sales")
+    )
+    assert last["new"] > 0
+    assert [last[name] / last["new"] for name in ("middle", "old")] == pytest.approx([0.95**40, 0.95**100])
+
+
+def test_the_live_forecast_is_scored_beside_the_last_hours_mean(spark):
+    gold = windowed_sales(
+        frame(spark, SILVER, [silver_row(0, 0, total_amount=120), silver_row(1, 120, total_amount=100)])
+    )
+    forecasts = forecast_minutes(learn_minutes(gold.where(F.col("window_end") <= at(60))), int(at(60).timestamp()), 15)
+    assert values(forecast_errors(with_actual_sales(forecasts, gold))) == [(2, 120 + 20, 2 + 98)]
+
+
 def test_failure_risks_beat_the_rate_of_each_payment_method(history, lake):
     risks, scores = lake.table("risks"), lake.table("scores")
     failure_risk.assess_last_week(history, lake.folder("model"), risks, scores)
