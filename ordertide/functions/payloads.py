@@ -5,6 +5,8 @@ together. Each payload is therefore parsed inside an envelope that ends with a m
 that is exactly one JSON value leaves the marker in its place.
 """
 
+import re
+import uuid
 from collections.abc import Callable
 from functools import reduce
 from operator import and_
@@ -17,7 +19,12 @@ from ordertide.functions.numbers import parse_decimal
 from ordertide.schemas import record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARKER = "__end_of_payload__"
+# Drawn anew by every process, so that no payload can bring its own.
+_END_MARKER = uuid.uuid4().hex
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_A_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# How Spark spells a fraction, or a number too large for a double, that it has read into a text field.
+_RESPELT_NUMBER = r'(?m)^(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")$'
 # A quote may also be written by its code. Escaped backslashes go first, so that none passes for the start of one.
 _MARKING = ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', '" '))
 
@@ -33,10 +40,11 @@ def is_json(text: Column) -> Column:
     return _parse_whole(text, StringType(), lambda _: F.lit(True)).isNotNull()
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
+def parse_object(text: Column, schema: StructType, exact_text: bool = False) -> Column:
     """A struct with the schema's fields, or null unless the text is exactly one JSON object.
 
-    A mistyped number makes only its own field null; a text field holds other types as JSON text.
+    A mistyped number makes only its own field null; a text field holds other types as JSON text,
+    and with `exact_text` a number in the very digits that were sent.
     """
     is_flat = F.lit(not any(isinstance(field.dataType, StructType) for field in schema))
 
@@ -44,7 +52,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
         # Spark forgives a broken string escape as it forgives a wrong type, by a null field, so
         # the few objects with a null field have their syntax checked apart, as have nested ones.
         all_filled = reduce(and_, (fields[name].isNotNull() for name in schema.names), is_flat)
-        return F.when(all_filled | is_json(text), fields)
+        return F.when(all_filled | is_json(text), _with_numbers_as_sent(fields, text, schema) if exact_text else fields)
 
     return _parse_whole(text, schema, checked)
 
@@ -58,6 +66,25 @@ def string_field(text: Column, name: str) -> Column:
     return _parse_whole(text, record(**{name: VariantType()}), if_string)
 
 
+def strings_named(text: Column, name: str) -> Column:
+    """The strings that fields of this name hold at any depth, in the order written; null unless the text is JSON."""
+    quoted = F.regexp_extract_all(text, F.lit(_up_to_string_named(name)), 2)
+    listed = F.concat(F.lit("["), F.array_join(quoted, ","), F.lit("]"))
+    return F.when(is_json(text), F.from_json(listed, "array<string>"))
+
+
+def null_strings_named(text: Column, name: str, positions: Column) -> Column:
+    """JSON text with those of its `strings_named` that are at these positions set to null, and nothing else changed."""
+    pattern = F.lit(_up_to_string_named(name))
+
+    def erase(piece: Column, position: Column) -> Column:
+        erased = F.regexp_replace(piece, pattern, "$1null")
+        return F.when(F.array_contains(positions, position), erased).otherwise(piece)
+
+    pieces = F.transform(F.regexp_extract_all(text, pattern, 0), erase)
+    return F.concat(F.array_join(pieces, ""), F.regexp_replace(text, pattern, ""))
+
+
 def lenient_number(value: Column) -> Column:
     """The double in a variant that holds a number or a quoted plain decimal, otherwise null."""
     kind = F.schema_of_variant(value)
@@ -67,7 +94,12 @@ def lenient_number(value: Column) -> Column:
 
 def marked_fields(text: Column, names: tuple[str, ...]) -> Column:
     """A struct of the named fields of a JSON object, as values for `json_type` and `unmark`."""
-    parsed = parse_object(_mark(text), record(**{f" {name}": StringType() for name in names}))
+    return marked_members(_mark(text), names)
+
+
+def marked_members(marked: Column, names: tuple[str, ...]) -> Column:
+    """`marked_fields` for a marked value; null unless it is an object."""
+    parsed = parse_object(marked, record(**{f" {name}": StringType() for name in names}))
     return parsed.cast(record(**dict.fromkeys(names, StringType())))
 
 
@@ -89,8 +121,8 @@ def is_string(marked: Column) -> Column:
 
 
 def is_number(marked: Column) -> Column:
-    """Whether a marked value is a JSON number: no other starts with a digit or a minus."""
-    return F.ascii(marked).between(ord("-"), ord("9"))
+    """Whether a marked value is a JSON number: no other starts with a digit, a minus or, if it overflows, a quote."""
+    return F.ascii(marked).isin(*map(ord, '0123456789-"'))
 
 
 def json_type(marked: Column) -> Column:
@@ -110,6 +142,23 @@ def unmark(marked: Column) -> Column:
     return F.when(is_string(marked), F.replace(F.substr(marked, F.lit(2)), F.lit('" '), F.lit('"')))
 
 
+def _with_numbers_as_sent(fields: Column, text: Column, schema: StructType) -> Column:
+    """The rare object that has a fraction in a text field is read again, with its numbers put in quotes."""
+    texts = record(**{field.name: StringType() for field in schema if isinstance(field.dataType, StringType)})
+    quoted = F.from_json(F.regexp_replace(text, _UP_TO_A_NUMBER, '$1"$2"'), texts)
+    mended = {name: fields[name] for name in schema.names}
+    for name in texts.names:
+        mended[name] = F.when(fields[name].rlike(_RESPELT_NUMBER), quoted[name]).otherwise(fields[name])
+    is_respelt = F.concat_ws("\n", *(fields[name] for name in texts.names)).rlike(_RESPELT_NUMBER)
+    return F.when(is_respelt, F.struct(*mended.values()).cast(schema)).otherwise(fields)
+
+
+def _up_to_string_named(name: str) -> str:
+    """Matches valid JSON piece by piece: all up to the next such field's colon, and then its string."""
+    key = '"' + "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name) + r'"\s*+:\s*+(?=")'
+    return rf'\G((?:[^"]++|(?!{key}){_STRING})*+{key})({_STRING})'
+
+
 def _mark(text: Column) -> Column:
     """Put a space after every quote, so that "5" and 5 still differ when both are read as text.
 

@@ -17,7 +17,7 @@ _NESTED_LOCATION = record(location=record(**{name: ORDER[name].dataType for name
 def order_fields(payload: Column) -> Column:
     """The 14 order fields of JSON text as 14 columns, all null if the text is no JSON object."""
     # Unlike `struct.*`, a generator keeps the optimizer from copying the parse into later filters.
-    return F.inline(F.array(parse_object(payload, ORDER)))
+    return F.inline(F.array(parse_object(payload, ORDER, exact_text=True)))
 
 
 def parse_orders(messages: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def parse_raw_orders(raw: DataFrame) -> DataFrame:
     missing at the top level is taken from a nested `location` object.
     """
     payload = F.when(F.col("intact"), F.col("payload"))
-    loose = raw.select("*", *_arrival(), F.inline(F.array(parse_object(payload, _LOOSE_ORDER))))
+    loose = raw.select("*", *_arrival(), F.inline(F.array(parse_object(payload, _LOOSE_ORDER, exact_text=True))))
     nested = F.when(~all_present(LOCATION), parse_object(payload, _NESTED_LOCATION))
     located = loose.select("*", F.inline(F.array(nested)))
     numeric = located.withColumns({name: lenient_number(F.col(name)) for name in ("price", "quantity")})

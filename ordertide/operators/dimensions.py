@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from ordertide.functions.numbers import parse_decimal, parse_whole_part
+from ordertide.functions.numbers import is_finite, parse_decimal, parse_whole_part
 from ordertide.operators.keyed import first_per_key
 from ordertide.schemas import CUSTOMER, PRODUCT, record
 
@@ -71,7 +71,8 @@ def _within_field_limit(line: Column, field_count: int) -> Column:
 
 def _typed(field: StructField) -> Column:
     if isinstance(field.dataType, DoubleType):
-        return parse_decimal(F.col(field.name), exponent=True)
+        number = parse_decimal(F.col(field.name), exponent=True)
+        return F.when(is_finite(number), number)
     if isinstance(field.dataType, LongType):
         return parse_whole_part(F.col(field.name))
     raise TypeError(f"cannot read {field.name} from CSV as {field.dataType.simpleString()}")

@@ -4,18 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField
 
-from ordertide.functions.payloads import is_json, is_number, is_string, marked_fields, unmark, utf8_text
+from ordertide.functions.payloads import is_json, is_number, is_string, marked_fields, marked_members, unmark, utf8_text
 from ordertide.functions.text import names_where
 from ordertide.functions.times import parse_iso_time
 from ordertide.operators.silver import all_present
-from ordertide.schemas import ORDER, ORDER_FIELDS, PROVINCE
+from ordertide.schemas import LOCATION, ORDER, ORDER_FIELDS, PROVINCE
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
-    """Add `reason`, the first fault of each message or null, and for wrong types the `bad_fields`."""
+def judge_messages(messages: DataFrame, forgiving: bool = False) -> DataFrame:
+    """Add `reason`, the first fault of each message or null, and for wrong types the `bad_fields`.
+
+    If `forgiving`, price and quantity lose their quotes and nested geography is lifted before the rules apply.
+    """
     text = utf8_text(F.col("msg_value"))
-    fields = F.explode(F.array(marked_fields(text, ORDER_FIELDS)))
-    parsed = messages.withColumn("_order", fields)
+    fields = F.array(marked_fields(text, (*ORDER_FIELDS, "location") if forgiving else ORDER_FIELDS))
+    parsed = messages.withColumn("_order", F.explode(F.transform(fields, _forgiven) if forgiving else fields))
     checked = parsed.withColumn("bad_fields", F.nullif(names_where({f.name: _mistyped(f) for f in ORDER}), F.lit("")))
     reason = (
         F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "empty")
@@ -28,6 +31,16 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     return checked.select(*messages.columns, reason.alias("reason"), "bad_fields")
 
 
+def _forgiven(order: Column) -> Column:
+    mended = order
+    for name in ("price", "quantity"):
+        is_quoted = unmark(order[name]).rlike(r"\A-?\d+(?:\.\d+)?\z")
+        mended = mended.withField(name, F.when(is_quoted, unmark(order[name])).otherwise(order[name]))
+    for name in LOCATION:
+        mended = mended.withField(name, F.coalesce(order[name], marked_members(order["location"], LOCATION)[name]))
+    return mended
+
+
 def _mistyped(field: StructField) -> Column:
     """Whether the field has the wrong JSON type; null if it is null or missing."""
     value = F.col(f"_order.{field.name}")

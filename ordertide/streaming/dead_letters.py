@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.functions.times import parse_iso_time
 from ordertide.operators.bronze import parse_raw_orders, raw_bronze
+from ordertide.operators.joins import lookup
 from ordertide.operators.silver import require_fields
 from ordertide.operators.validation import judge_messages
-from ordertide.schemas import PROVINCE
+from ordertide.schemas import ARRIVAL_ORDER
 from ordertide.sources.tables import Load, Table
-from ordertide.streaming.runner import DRAIN, append_stream, computed_once, start_batches
+from ordertide.streaming.runner import DRAIN, append_stream, start_batches
 
 
 def route_messages(messages: DataFrame, accepted: Table, quarantine: Table, trigger: str = DRAIN) -> StreamingQuery:
@@ -19,23 +19,23 @@ def route_messages(messages: DataFrame, accepted: Table, quarantine: Table, trig
     Progress is kept in the checkpoint of `accepted`. If the job fails between its two writes, the
     replay completes the second and the first table ignores it.
     """
-    judged = judge_messages(messages)
 
     def write(batch: DataFrame, load: Load) -> None:
-        with computed_once(batch) as verdicts:
-            quarantine.append(verdicts.where(F.col("reason").isNotNull()), load)
-            accepted.append(verdicts.where(F.col("reason").isNull()).select(*messages.columns), load)
+        # Payloads are parsed once and never cached: the second write takes whatever the first did not.
+        faulty = quarantine.append(judge_messages(batch).where(F.col("reason").isNotNull()), load)
+        accepted.append(lookup(batch, faulty.select(*ARRIVAL_ORDER).distinct(), ARRIVAL_ORDER, "left_anti"), load)
 
     accepted.create(messages.schema)
-    quarantine.create(judged.schema)
-    return start_batches(judged, write, accepted.checkpoint_location, trigger)
+    quarantine.create(judge_messages(messages).schema)
+    return start_batches(messages, write, accepted.checkpoint_location, trigger)
 
 
 def rescue_orders(dead_letters: DataFrame, table: Table, trigger: str = DRAIN) -> StreamingQuery:
     """Append the quarantined messages that hold a whole order once quoted numbers and nesting are forgiven.
 
-    They have the shape of bronze. Given a checkpoint of its own, the table may be the very bronze
-    that the accepted messages feed.
+    A message with any other fault stays where it is. The rescued have the shape of bronze. Given a
+    checkpoint of its own, the table may be the very bronze that the accepted messages feed.
     """
-    forgiven = require_fields(parse_raw_orders(raw_bronze(dead_letters)), ["order_id", "price", "quantity", *PROVINCE])
-    return append_stream(forgiven.where(parse_iso_time(F.col("timestamp")).isNotNull()), table, trigger)
+    judged_again = judge_messages(dead_letters.drop("reason", "bad_fields"), forgiving=True)
+    faultless = judged_again.where(F.col("reason").isNull())
+    return append_stream(require_fields(parse_raw_orders(raw_bronze(faultless)), ["price", "quantity"]), table, trigger)

@@ -29,6 +29,8 @@ TRICKY = [
     '{"order_id": "a"}{"order_id": "b"}',
     '{"order_id": "a"}, "more": {"order_id": "b"}',
     '{"order_id": "a"}}',
+    '{"order_id": "a"},"__end_of_payload__":null} junk',
+    '{"order_id": 1e999, "price": -1e999, "region": "1.5"}',
     '{"order_id": "a",}',
     "{'order_id': 'a'}",
     '{order_id: "a"}',
@@ -173,3 +175,18 @@ def test_a_message_is_judged_by_its_first_fault(spark):
     judged = judge_messages(as_messages(spark, [payload for payload, _ in cases]))
     found = values(judged, "msg_offset", "reason", "bad_fields")
     assert [row[1:] for row in found] == [verdict for _, verdict in cases]
+
+
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    ids = ["1738310709.123", "1e999", "-1E-2", "1.50", "0.12345678901234567890123", "0.12345678901234567890124", "17"]
+    payloads = [f'{{"x": "\\" 1.5", "order_id": {sent}, "category": "2.50", "price": 2.50}}' for sent in ids]
+    found = values(parse_orders(as_messages(spark, payloads)), "ingest_seq.msg_offset", "order_id", "category", "price")
+    assert [row[1:] for row in found] == [(sent, "2.50", 2.5) for sent in ids]
+
+
+def test_numbers_and_nesting_at_the_limits_of_the_parser(spark):
+    whole = json.dumps(order("a", price=0, extra=None))
+    within = [whole.replace('"price": 0', '"price": 1e999'), whole.replace("null", "9" * 999)]
+    beyond = [whole.replace("null", "9" * 1100), whole.replace("null", "[" * 1100 + "]" * 1100)]
+    reasons = values(judge_messages(as_messages(spark, within + beyond)), "msg_offset", "reason")
+    assert [reason for _, reason in reasons] == [None, None, "malformed", "malformed"]
