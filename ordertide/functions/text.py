@@ -1,5 +1,7 @@
 """Text normalization and labelling."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def fold(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def is_labelled(text: Column | str, labels: Sequence[str]) -> Column:
+    """Whether the text is one of the labels, apart from case and outer spaces."""
+    return fold(text).isin(*(fold(F.lit(label)) for label in labels))
+
+
 def compose_unicode(text: Column | str) -> Column:
     """Unicode NFC. Spark has no such function, so this calls the ICU library that it ships with."""
     composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))

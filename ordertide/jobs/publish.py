@@ -22,9 +22,9 @@ def publish_order_stream(
     trigger: str = DRAIN,
     typical_requests: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Publish orders as they arrive. A replayed batch is sent again, and silver drops the repeats."""
+    """Publish orders as they arrive. A broker is sent a replayed batch again, and silver drops the repeats."""
     values = _order_messages(requests, customers, products, typical_requests)
-    return start_batches(values, lambda batch, _: topic.publish(batch), checkpoint, trigger)
+    return start_batches(values, topic.publish, checkpoint, trigger)
 
 
 def _order_messages(

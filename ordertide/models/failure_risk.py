@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import is_finite
-from ordertide.functions.text import fold
+from ordertide.functions.text import fold, is_labelled
 from ordertide.models.holdout import hold_out_last_week
 from ordertide.models.store import load_model, save_model
 from ordertide.operators.joins import lookup
 from ordertide.operators.silver import timed
 from ordertide.operators.totals import overall
-from ordertide.schemas import FAILED_STATUSES, SETTLED_STATUSES
+from ordertide.schemas import ENGLISH_STATUSES, StatusLabels
 from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import Table
 
@@ -25,10 +25,10 @@ _FEATURES = ["_method", "_category", "_region", "_amount_known", "_log_amount"]
 _HASHED_FEATURES = 2**14
 
 
-def settled_orders(silver: DataFrame) -> DataFrame:
+def settled_orders(silver: DataFrame, statuses: StatusLabels = ENGLISH_STATUSES) -> DataFrame:
     """The timed orders whose outcome is known, with `failed`."""
-    status = fold("delivery_status")
-    return timed(silver).where(status.isin(*SETTLED_STATUSES)).withColumn("failed", status.isin(*FAILED_STATUSES))
+    settled = timed(silver).where(is_labelled("delivery_status", statuses.settled))
+    return settled.withColumn("failed", is_labelled("delivery_status", statuses.failed))
 
 
 def train(settled: DataFrame) -> PipelineModel:
@@ -53,17 +53,19 @@ def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
     return scored.select(*orders.columns, risk.alias("risk"))
 
 
-def assess_open_orders(silver: DataFrame, model_folder: str) -> DataFrame:
+def assess_open_orders(silver: DataFrame, model_folder: str, statuses: StatusLabels = ENGLISH_STATUSES) -> DataFrame:
     """Train on all settled orders and save the model; return the `risk` of each order that is not yet settled."""
-    model = train(settled_orders(silver))
+    model = train(settled_orders(silver, statuses))
     save_model(silver.sparkSession, model, model_folder)
-    is_settled = F.coalesce(fold("delivery_status").isin(*SETTLED_STATUSES), F.lit(False))
+    is_settled = F.coalesce(is_labelled("delivery_status", statuses.settled), F.lit(False))
     return score(model, silver.where(~is_settled)).select("ingest_seq", "order_id", "risk")
 
 
-def assess_last_week(silver: DataFrame, model_folder: str, risks: Table, scores: Table) -> None:
+def assess_last_week(
+    silver: DataFrame, model_folder: str, risks: Table, scores: Table, statuses: StatusLabels = ENGLISH_STATUSES
+) -> None:
     """Train on earlier weeks and save the model; store the newest week's risks and their log loss."""
-    split = hold_out_last_week(settled_orders(silver))
+    split = hold_out_last_week(settled_orders(silver, statuses))
     save_model(silver.sparkSession, train(split.training), model_folder)
     scored = score(load_model(silver.sparkSession, model_folder), split.held_out)
     risks.replace(scored.select("ingest_seq", "order_id", "failed", "risk", "payment_method"))

@@ -5,9 +5,10 @@ aggregation, which is how nearly every lookup table here is made.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -17,7 +18,8 @@ from ordertide.sources.scratch import materialize
 
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
-_SALT = "_salt"
+_TASKS_PER_UNKNOWN_KEY = 16
+_SALT = f"_salt_{uuid.uuid4().hex}"
 
 
 def lookup(
@@ -61,22 +63,17 @@ def salted_join(
     One pass over the key columns finds the keys too common for one task. Their rows are spread
     over several tasks, each of which gets a copy of the table's row. That pass reads
     `typical_rows` if given, which a stream needs and a costly input profits from; it decides
-    only where rows go, never the result.
+    only where rows go, never the result. A stream without such rows has every key spread.
     """
-    if typical_rows is None and not rows.isStreaming:
-        typical_rows = rows
-    spread = {} if typical_rows is None else hot_keys(typical_rows, keys)
+    if rows.isStreaming and (typical_rows is None or typical_rows.isEmpty()):
+        return _spread_join(rows, table, keys, how, F.lit(_TASKS_PER_UNKNOWN_KEY))
+    spread = hot_keys(rows if typical_rows is None else typical_rows, keys)
     if not spread:
         return rows.join(table, list(keys), how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    is_hot = key_hash.isin(list(spread))
     tasks = F.map_from_arrays(F.lit(list(spread)).cast("array<long>"), F.lit(list(spread.values())))[key_hash]
-    # Not random, so a retried task routes its rows as before; the partition separates exact copies.
-    row_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), tasks)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    salted_rows = rows.withColumn(_SALT, F.when(is_hot, row_salt).otherwise(0))
-    return salted_rows.join(table.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how).drop(_SALT)
+    return _spread_join(rows, table, keys, how, F.when(key_hash.isin(list(spread)), tasks).otherwise(1))
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -101,6 +98,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
+def _spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, tasks: Column) -> DataFrame:
+    """Join with each key's rows dealt over so many `tasks`."""
+    # Not random, so a retried task routes its rows as before; the partition separates exact copies.
+    content = F.when(tasks > 1, F.struct("*").cast("string"))
+    salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), content), tasks))
+    salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return salted_rows.join(salted_table, [*keys, _SALT], how).drop(_SALT)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes, if the session sets it."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)

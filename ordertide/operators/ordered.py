@@ -50,27 +50,23 @@ def number_changes(
     order_by: Sequence[Column | str],
     value: str,
     *,
-    head_start: Column | int = 0,
-    typical_rows: DataFrame | None = None,
     min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Follow a never-null column through each key's rows. `order_by` must leave no ties.
 
     Adds `previous`, the value in the row before (null in a key's first row), and `change_no`,
-    the number of times the value has changed up to and including this row. A row's `head_start`
-    is added to the count, so that one row can stand in for a history that is already numbered.
+    the number of times the value has changed up to and including this row.
 
-    Only the `hot_keys` of the rows, or of `typical_rows` if those are cheaper to read, are sliced.
-    The other keys take one shuffle and a plain window.
+    Only the `hot_keys` of the rows are sliced. The other keys take one shuffle and a plain window.
     """
 
     def within_slice(sliced: DataFrame, window: WindowSpec) -> DataFrame:
         changed = F.when(F.col("previous") != F.col(value), 1).otherwise(0)
-        changes = F.sum(changed + head_start).over(_so_far(window))
+        changes = F.sum(changed).over(_so_far(window))
         return sliced.withColumn("previous", F.lag(value).over(window)).withColumn("change_no", changes)
 
     whole_key = Window.partitionBy(*keys).orderBy(*order_by)
-    hot = hot_keys(rows if typical_rows is None else typical_rows, keys, min_hot_rows)
+    hot = hot_keys(rows, keys, min_hot_rows)
     if not hot:
         return within_slice(rows, whole_key)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.joins import lookup
 from ordertide.operators.keyed import last_per_key
 from ordertide.operators.ordered import number_changes
 from ordertide.operators.silver import require_fields
@@ -20,27 +19,11 @@ def latest_statuses(bronze: DataFrame) -> DataFrame:
     return last_per_key(status_reports(bronze).drop("ingested_at"), ["order_id"], ["ingest_seq"]).drop("ingest_seq")
 
 
-def status_log(reports: DataFrame, earlier_log: DataFrame | None = None) -> DataFrame:
-    """A row for each order's first status (`change_no` 0) and for every change after it.
-
-    Given the log of earlier reports, it returns only the rows that continue that log.
-    """
-    entries = reports.select(
-        "ingest_seq",
-        "order_id",
-        F.col("delivery_status").alias("to_status"),
-        F.col("ingested_at").alias("changed_at"),
-        F.lit(0).cast("long").alias("logged_changes"),
-        F.lit(True).alias("is_new"),
-    )
-    if earlier_log is not None:
-        logged = earlier_log.select("order_id", "to_status", F.col("change_no").alias("logged_changes"))
-        affected = lookup(logged, reports.select("order_id").distinct(), ["order_id"], "left_semi")
-        last_known = last_per_key(affected, ["order_id"], ["logged_changes"]).withColumn("is_new", F.lit(False))
-        entries = entries.unionByName(last_known, allowMissingColumns=True)
-    in_order, head_start = ["is_new", "ingest_seq"], F.col("logged_changes")
-    numbered = number_changes(entries, ["order_id"], in_order, "to_status", head_start=head_start, typical_rows=reports)
-    return numbered.where(F.col("is_new") & ~F.col("previous").eqNullSafe(F.col("to_status"))).select(
+def status_log(reports: DataFrame) -> DataFrame:
+    """A row for each order's first status (`change_no` 0) and for every change after it."""
+    entries = reports.withColumnsRenamed({"delivery_status": "to_status", "ingested_at": "changed_at"})
+    numbered = number_changes(entries, ["order_id"], ["ingest_seq"], "to_status")
+    return numbered.where(~F.col("previous").eqNullSafe(F.col("to_status"))).select(
         "ingest_seq", "order_id", "change_no", F.col("previous").alias("from_status"), "to_status", "changed_at"
     )
 

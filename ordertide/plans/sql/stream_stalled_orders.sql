@@ -1,6 +1,6 @@
 WITH reports AS (
     SELECT ingest_seq, order_id, delivery_status, make_timestamp(epoch_us(ingested_at)) AS heard_at
-    FROM bronze_orders WHERE order_id IS NOT NULL AND delivery_status IS NOT NULL
+    FROM order_updates WHERE order_id IS NOT NULL
 ),
 marked AS (
     SELECT *, heard_at > lag(heard_at) OVER (PARTITION BY order_id ORDER BY heard_at) + INTERVAL 2 HOUR AS resumes

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import mean_order_value, order_count, summed, total_items, total_sales
-from ordertide.functions.text import fold
+from ordertide.functions.text import is_labelled
 from ordertide.functions.times import DAY, HOUR, MINUTE, add_seconds, floor_time, period_of_day, utc_date, utc_midnight
 from ordertide.operators.joins import salted_join
 from ordertide.operators.silver import timed, with_order_date
 from ordertide.operators.status import latest_statuses
 from ordertide.operators.totals import grand_totals, overall
-from ordertide.schemas import PROVINCE
+from ordertide.schemas import ENGLISH_STATUSES, PROVINCE, StatusLabels
 from ordertide.sources.scratch import materialize
 
 
@@ -78,13 +78,13 @@ def daily_growth(silver: DataFrame) -> DataFrame:
     )
 
 
-def net_revenue(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+def net_revenue(silver: DataFrame, bronze: DataFrame, statuses: StatusLabels = ENGLISH_STATUSES) -> DataFrame:
     """Daily revenue per region, split by whether each order was in the end cancelled, returned or kept."""
     orders = timed(silver, finite=True).select(
         "order_id", utc_date("timestamp").alias("order_date"), "region", "total_amount", "delivery_status"
     )
     updates = latest_statuses(bronze).withColumnRenamed("delivery_status", "latest_status")
-    status = fold(F.coalesce("latest_status", "delivery_status", F.lit("")))
+    status = F.coalesce("latest_status", "delivery_status", F.lit(""))
 
     def sales_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("total_amount")).otherwise(0.0))
@@ -94,9 +94,9 @@ def net_revenue(silver: DataFrame, bronze: DataFrame) -> DataFrame:
         .groupBy("order_date", "region")
         .agg(
             F.sum("total_amount").alias("gross_sales"),
-            sales_where(status == "cancelled").alias("cancelled_sales"),
-            sales_where(status == "returned").alias("returned_sales"),
-            sales_where(~status.isin("cancelled", "returned")).alias("net_sales"),
+            sales_where(is_labelled(status, statuses.cancelled)).alias("cancelled_sales"),
+            sales_where(is_labelled(status, statuses.returned)).alias("returned_sales"),
+            sales_where(~is_labelled(status, statuses.failed)).alias("net_sales"),
         )
     )
 

@@ -1,5 +1,8 @@
 """The declared shape of every record that enters the library."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -42,9 +45,34 @@ ORDER = record(
 )
 ORDER_FIELDS = tuple(ORDER.names)
 
-# The delivery statuses after which nothing more happens to an order.
-FAILED_STATUSES = ("cancelled", "returned")
-SETTLED_STATUSES = ("delivered", *FAILED_STATUSES)
+
+@dataclass(frozen=True)
+class StatusLabels:
+    """What a feed calls each delivery status. Labels are matched without regard to case or outer spaces."""
+
+    pending: Sequence[str] = ("pending",)
+    shipping: Sequence[str] = ("shipping",)
+    delivered: Sequence[str] = ("delivered",)
+    cancelled: Sequence[str] = ("cancelled",)
+    returned: Sequence[str] = ("returned",)
+
+    @property
+    def open(self) -> Sequence[str]:
+        """The order is still under way."""
+        return (*self.pending, *self.shipping)
+
+    @property
+    def failed(self) -> Sequence[str]:
+        """The order brought no money."""
+        return (*self.cancelled, *self.returned)
+
+    @property
+    def settled(self) -> Sequence[str]:
+        """Nothing more is expected to happen."""
+        return (*self.delivered, *self.failed)
+
+
+ENGLISH_STATUSES = StatusLabels()
 
 # A province is only identified together with its region.
 PROVINCE = ("region", "city_province")

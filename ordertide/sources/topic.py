@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from ordertide.schemas import MESSAGE
 from ordertide.sources import files
-from ordertide.sources.tables import ParquetFiles
+from ordertide.sources.tables import Load, ParquetFiles
 
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 _LOG_APPEND_TIME = 1
-_ROW_GROUP_BYTES = 128 * 2**20
-_OFFSET_RUN_BITS = 10
 
 # The connector's column names, and ours, which cannot be mistaken for an order's own fields.
 _KAFKA_COLUMNS = {
@@ -88,8 +86,8 @@ class KafkaTopic:
         """The messages as they arrive."""
         return _as_messages(self.spark.readStream.load(format=self.connector, **self.read_options()))
 
-    def publish(self, values: DataFrame) -> None:
-        """Send each value without a key, at least once."""
+    def publish(self, values: DataFrame, load: Load | None = None) -> None:
+        """Send each value without a key, at least once: a broker cannot tell that a `load` is repeated."""
         values.select("value").write.save(format=self.connector, mode="append", **self.write_options())
 
     def _options(self, **specific: str) -> dict[str, str]:
@@ -106,22 +104,23 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """Every recorded message."""
-        return ParquetFiles(self.spark, self.path, MESSAGE).read()
+        return ParquetFiles(self.spark, self.path, MESSAGE, nested=True).read()
 
     def read_stream(self) -> DataFrame:
         """The recorded messages, then those added later. The stream may start before the first one."""
         files.make_folder(self.spark, self.path)
-        messages = ParquetFiles(self.spark, self.path, MESSAGE).read_stream()
-        if not files.is_file(self.spark, self.path, max_bytes=_ROW_GROUP_BYTES):
-            return messages
-        # So small a recording may be one row group, which would leave all the parsing to one task.
-        offset_run = F.shiftright("msg_offset", _OFFSET_RUN_BITS)
-        return messages.repartition(self.spark.sparkContext.defaultParallelism, "msg_partition", offset_run)
-
-    def publish(self, values: DataFrame) -> None:
-        """Add each value without a key. Every writing task fills one partition, after all earlier offsets."""
+        return ParquetFiles(self.spark, self.path, MESSAGE, nested=True).read_stream()
+
+    def publish(self, values: DataFrame, load: Load | None = None) -> None:
+        """Add all the values or none, without a key. A load that is already there is skipped.
+
+        Every writing task fills one partition. Each load takes the next block of offsets, so no message is read.
+        """
+        target = f"{self.path}/{load or Load.once()}"
+        if files.exists(self.spark, target):
+            return
         files.make_folder(self.spark, self.path)
-        next_offset = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        next_offset = files.count_children(self.spark, self.path) * 2**33
         # The low 33 bits of this id count the rows of a task.
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         messages = values.select(
@@ -133,7 +132,9 @@ class FolderTopic:
             F.lit(None).cast("binary").alias("msg_key"),
             F.col("value").alias("msg_value"),
         )
-        messages.write.parquet(self.path, mode="append")
+        with files.staging(self.spark, self.path) as staged:
+            messages.write.parquet(staged)
+            files.publish(self.spark, staged, target)
 
 
 Topic = KafkaTopic | FolderTopic

@@ -1,6 +1,6 @@
 """Live customer behaviour: who is active, their sessions, and bursts of orders."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +10,11 @@ from ordertide.functions.times import MINUTE, add_seconds
 from ordertide.operators.bronze import arrival_block
 from ordertide.operators.gold import ALLOWED_DELAY, windowed
 from ordertide.operators.joins import lookup
+from ordertide.operators.ordered import running
 from ordertide.operators.silver import timed
+from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import Load, Table
-from ordertide.streaming.runner import DRAIN, append_stream, computed_once, start_batches
+from ordertide.streaming.runner import DRAIN, append_stream, start_batches
 
 
 def active_customers(silver: DataFrame, table: Table, trigger: str = DRAIN) -> StreamingQuery:
@@ -71,11 +73,10 @@ def order_bursts(
     judged = F.col("timestamp") >= add_seconds("window_start", span_seconds)
 
     def write(batch: DataFrame, load: Load) -> None:
-        with computed_once(batch) as closed:
-            spans = _span_totals(closed, span_seconds).where(F.col("recent_orders") >= min_orders)
-            with computed_once(spans) as bursts:
-                alerts = lookup(closed.where("judged").select(*order), bursts, ["customer_id", "timestamp"], "inner")
-                table.append(alerts.select(*order, "recent_orders", "recent_items"), load)
+        closed = materialize(batch)
+        bursts = _span_totals(closed, span_seconds).where(F.col("recent_orders") >= min_orders)
+        alerts = lookup(closed.where("judged").select(*order), bursts, ["customer_id", "timestamp"], "inner")
+        table.append(alerts.select(*order, "recent_orders", "recent_items"), load)
 
     table.create(orders.select(*order).schema.add("recent_orders", "long").add("recent_items", "long"))
     released = packs.select("window_start", F.inline("pack")).withColumn("judged", judged)
@@ -85,23 +86,21 @@ def order_bursts(
 def _span_totals(closed: DataFrame, span_seconds: int) -> DataFrame:
     """`recent_orders` and `recent_items` for each customer and instant with a judged order.
 
-    A window starts out with the orders of its first half. Each of them leaves one span after it was
-    placed, and each judged order enters when it is placed, so one running sum gives every total;
-    a sliding frame would add a busy customer's orders up again for each of them. Orders of one instant
-    are merged first, so the clock and not the number of orders bounds what one task must sum.
+    An order enters the totals when it is placed and leaves them one span later, so one running sum gives
+    them all; a sliding frame would add a busy customer's orders up again for each of them. The sum is
+    taken in even slices, so that not even one window of one customer has to fit a task.
     """
-    instants = closed.groupBy("window_start", "customer_id", "timestamp", "judged").agg(
-        F.count("*").alias("orders"), F.sum("quantity").alias("items")
-    )
-    judged = F.col("judged")
-    whole_window = Window.partitionBy("window_start", "customer_id")
-    moment = F.when(judged, F.col("timestamp")).otherwise(add_seconds("timestamp", span_seconds))
-    so_far = whole_window.orderBy(moment).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = (
-        (
-            F.sum(F.when(judged, 0).otherwise(F.col(name))).over(whole_window)
-            + F.sum(F.when(judged, F.col(name)).otherwise(-F.col(name))).over(so_far)
-        ).alias(f"recent_{name}")
-        for name in ("orders", "items")
+
+    def step(moment: Column, sign: int) -> Column:
+        return F.struct(moment.alias("moment"), F.lit(sign).alias("sign"))
+
+    enters, leaves = step(F.col("timestamp"), 1), step(add_seconds("timestamp", span_seconds), -1)
+    steps = closed.select("*", F.inline(F.when(F.col("judged"), F.array(enters)).otherwise(F.array(enters, leaves))))
+    instants = steps.groupBy("window_start", "customer_id", F.col("moment").alias("timestamp")).agg(
+        F.sum("sign").alias("orders"),
+        F.sum(F.col("quantity").cast("long") * F.col("sign")).alias("items"),
+        F.max("judged").alias("judged"),
     )
-    return instants.select("customer_id", "timestamp", "judged", *totals).where(judged).drop("judged")
+    sums = {"recent_orders": F.col("orders"), "recent_items": F.col("items")}
+    totals = running(instants, ["window_start", "customer_id"], ["timestamp"], sums=sums)
+    return totals.where("judged").select("customer_id", "timestamp", *sums)

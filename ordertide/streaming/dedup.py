@@ -7,14 +7,16 @@ key to one task. These jobs aggregate instead, so a retry storm collapses in the
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordertide.functions.times import DAY, add_seconds
 from ordertide.sources.tables import Table
 from ordertide.streaming.runner import DRAIN, append_stream
 
 _COPIES = "_copies_so_far"
+_CLOCK_SHIFT = 2000 * 366 * DAY
 
 
 def deduplicate(
@@ -24,25 +26,23 @@ def deduplicate(
     order_by: str,
     trigger: str = DRAIN,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    known: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append each key's first row to a table, after `finish`. Keys are remembered for ever.
 
-    An earlier batch wins over a later one, and within a batch the least `order_by` wins.
+    An earlier batch wins over a later one, and within a batch the least `order_by` wins. `known` is a
+    stream of keys that the table already holds.
 
     The state store only counts each key's copies, and the counts travel with the batch: a key is new
     exactly when all its copies so far are in this batch. The keys are read a second time for that,
     which Spark's progress reports count as input rows.
     """
+    seen = stream.select(*keys) if known is None else stream.select(*keys).unionByName(known)
     # A key that has been seen once is new, so only the counts of repeated keys need to travel.
-    counts = stream.groupBy(*keys).agg(F.count("*").alias(_COPIES)).where(F.col(_COPIES) > 1)
-    values = F.struct(*(name for name in stream.columns if name not in keys))
+    counts = seen.groupBy(*keys).agg(F.count("*").alias(_COPIES)).where(F.col(_COPIES) > 1)
 
     def first_arrivals(batch: DataFrame) -> DataFrame:
-        per_key = batch.groupBy(*keys).agg(
-            F.min_by(values, order_by).alias("_first"),
-            (F.count_if(F.col(_COPIES).isNull()) == F.coalesce(F.max(_COPIES), F.lit(1))).alias("_is_new"),
-        )
-        return finish(per_key.where("_is_new").select(*keys, "_first.*").select(*stream.columns))
+        return finish(_first_arrivals(batch, keys, F.col(order_by), F.coalesce(F.max(_COPIES), F.lit(1))))
 
     with_counts = stream.unionByName(counts, allowMissingColumns=True)
     return append_stream(with_counts, table, trigger, first_arrivals, output_mode="update")
@@ -58,8 +58,24 @@ def drop_retries(
     """
     # Spark forgets a key as soon as the watermark reaches it, hence the extra millisecond.
     delay = f"{horizon // timedelta(milliseconds=1) + 1} milliseconds"
-    # On a stream this is the time at which the batch was first planned, also when it is replayed.
-    stamped = orders.withColumn("_batch_time", F.current_timestamp())
-    seen_in_one_batch = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    copies = stamped.withWatermark("timestamp", delay).groupBy(*orders.columns).agg(seen_in_one_batch)
-    return append_stream(copies.where("_is_new").drop("_is_new"), table, trigger, output_mode="update")
+    # Spark's first watermark is the epoch, which would make the orders of an unset clock late.
+    clocked = orders.select("order_id", add_seconds("timestamp", _CLOCK_SHIFT).alias("_clock"))
+    counts = clocked.withWatermark("_clock", delay).groupBy("order_id", "_clock").agg(F.count("*").alias(_COPIES))
+    counts = counts.select("order_id", add_seconds("_clock", -_CLOCK_SHIFT).alias("timestamp"), _COPIES)
+    keys = ["order_id", "timestamp"]
+
+    def first_arrivals(batch: DataFrame) -> DataFrame:
+        return _first_arrivals(batch, keys, F.lit(0), copies_so_far=F.max(_COPIES))
+
+    with_counts = orders.unionByName(counts, allowMissingColumns=True)
+    return append_stream(with_counts, table, trigger, first_arrivals, output_mode="update")
+
+
+def _first_arrivals(batch: DataFrame, keys: Sequence[str], order_by: Column, copies_so_far: Column) -> DataFrame:
+    """From a batch of rows and counts, the first row of each key all of whose copies so far are in the batch."""
+    columns, is_row = batch.drop(_COPIES).columns, F.col(_COPIES).isNull()
+    per_key = batch.groupBy(*keys).agg(
+        F.min_by(F.struct(*(name for name in columns if name not in keys)), F.when(is_row, order_by)).alias("_first"),
+        (F.count_if(is_row) == copies_so_far).alias("_is_new"),
+    )
+    return per_key.where("_is_new").select(*keys, "_first.*").select(*columns)

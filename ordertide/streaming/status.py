@@ -1,71 +1,123 @@
 """Following deliveries live: status changes, and orders on which nothing happens."""
 
-from datetime import timedelta
+import dataclasses
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, TimestampType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ordertide.functions.text import fold
+from ordertide.functions.text import is_labelled
 from ordertide.operators.gold import ALLOWED_DELAY
+from ordertide.operators.joins import lookup
+from ordertide.operators.silver import require_fields
 from ordertide.operators.status import status_log, status_reports
-from ordertide.schemas import SETTLED_STATUSES, record
-from ordertide.sources.scratch import short_lived_scratch
+from ordertide.schemas import ENGLISH_STATUSES, StatusLabels
+from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import Load, Table
-from ordertide.streaming.runner import DRAIN, append_stream, start_batches
+from ordertide.streaming.runner import DRAIN, StreamGroup, append_stream, start_batches
 
+_STATE = "status string, change_no long"
+_CARRIED = "order_id string, batch_no long, earlier_status string, first_change_no long"
 
-def log_statuses(
-    bronze: DataFrame, log: Table, trigger: str = DRAIN, memory: timedelta | None = None
-) -> StreamingQuery:
-    """Append each order's first status and every later change to a log; see `status_changes`.
 
-    The log is also the job's memory: an order's last row holds its status and number of changes, so
-    output and state commit together. A per-key state function would have to sort all the messages
-    of an order stuck in a retry loop inside one task.
+def log_statuses(bronze: DataFrame, log: Table, trigger: str = DRAIN) -> StreamGroup:
+    """Append each order's first status and every later change to a log; see `status_changes`.
 
-    Every batch scans three columns of the log. `memory` bounds that scan to the log's recent part;
-    an order whose status has not changed for longer then starts afresh.
+    One stream collapses each batch to its changes, over many tasks even for an order stuck in a retry loop, and sums
+    them up in one row per order. A second passes only those summaries through the state store, which holds a status and
+    a count per order for ever, and numbers the changes on from there. No batch reads the rows of earlier ones.
     """
+    reports = status_reports(bronze)
+    no_entries = status_log(log.spark.createDataFrame([], reports.schema).limit(0))
+    collapsed = dataclasses.replace(log, path=f"{log.path}_batches", checkpoint=f"{log.checkpoint_location}_of_batches")
 
-    def write(reports: DataFrame, load: Load) -> None:
-        earlier = log.read()
-        if memory is not None:
-            first_arrival = reports.agg(F.min(F.unix_seconds("ingested_at"))).first()[0] or 0
-            remembered_from = F.timestamp_seconds(F.lit(first_arrival - int(memory.total_seconds())))
-            earlier = earlier.where(F.col("changed_at") >= remembered_from)
-        with short_lived_scratch(log.spark):
-            log.append(status_log(reports, earlier if earlier.inputFiles() else None), load)
-
-    log.create(
-        record(
-            ingest_seq=bronze.schema["ingest_seq"].dataType,
-            order_id=StringType(),
-            change_no=LongType(),
-            from_status=StringType(),
-            to_status=StringType(),
-            changed_at=TimestampType(),
-        )
-    )
-    return start_batches(status_reports(bronze), write, log.checkpoint_location, trigger)
+    def collapse(batch: DataFrame, load: Load) -> None:
+        collapsed.append(_with_summaries(materialize(status_log(batch)), load.number), load)
 
+    def number(batch: DataFrame, load: Load) -> None:
+        log.append(_numbered_on(materialize(batch)).select(no_entries.columns), load)
 
-def stalled_orders(bronze: DataFrame, table: Table, trigger: str = DRAIN, patience: str = "2 hours") -> StreamingQuery:
+    def start_each() -> Iterator[StreamingQuery]:
+        yield start_batches(reports, collapse, collapsed.checkpoint_location, trigger)
+        rows = collapsed.read_stream()
+        is_summary = F.col("last_status").isNotNull()
+        together = rows.where(~is_summary).unionByName(_carried(rows.where(is_summary)), allowMissingColumns=True)
+        yield start_batches(together, number, log.checkpoint_location, trigger)
+
+    log.create(no_entries.schema)
+    collapsed.create(_with_summaries(no_entries, 0).schema)
+    return StreamGroup.chain(start_each(), trigger)
+
+
+def stalled_orders(
+    bronze: DataFrame,
+    table: Table,
+    trigger: str = DRAIN,
+    patience: str = "2 hours",
+    statuses: StatusLabels = ENGLISH_STATUSES,
+) -> StreamingQuery:
     """Append an alert whenever an order that is not yet settled has gone `patience` without a message.
 
-    Silence is measured by the arrival of other messages, so an outage of the whole feed raises no
-    alerts while it lasts. Only the orders heard of within `patience` are remembered.
+    Any message breaks the silence, and the last that states a status gives the order's. Silence is
+    measured by the arrival of other messages, so an outage of the whole feed raises no alerts while it
+    lasts. Only the orders heard of within `patience` are remembered, so one that has been reported or
+    has settled is judged again only after it next states a status.
     """
+    stated_at = F.when(F.col("delivery_status").isNotNull(), F.col("ingest_seq"))
     gone_quiet = (
-        status_reports(bronze)
+        require_fields(bronze, ["order_id"])
+        .select("ingest_seq", "ingested_at", "order_id", "delivery_status")
         .withWatermark("ingested_at", ALLOWED_DELAY)
         .groupBy("order_id", F.session_window("ingested_at", patience))
         .agg(
-            F.max_by("delivery_status", "ingest_seq").alias("delivery_status"),
+            F.max_by("delivery_status", stated_at).alias("delivery_status"),
             F.max("ingested_at").alias("last_heard_at"),
             F.count("*").alias("message_count"),
         )
     )
-    unsettled = gone_quiet.where(~fold("delivery_status").isin(*SETTLED_STATUSES))
+    unsettled = gone_quiet.where(~is_labelled("delivery_status", statuses.settled))
     return append_stream(unsettled.drop("session_window"), table, trigger)
+
+
+def _with_summaries(entries: DataFrame, batch_no: int) -> DataFrame:
+    """One batch's log, and per order a row with its first and `last_status` in the batch and the changes between."""
+    summaries = entries.groupBy("order_id").agg(
+        F.min_by("to_status", "change_no").alias("to_status"),
+        F.max_by("to_status", "change_no").alias("last_status"),
+        F.max("change_no").alias("change_no"),
+    )
+    return entries.unionByName(summaries, allowMissingColumns=True).withColumn("batch_no", F.lit(batch_no).cast("long"))
+
+
+def _carried(summaries: DataFrame) -> DataFrame:
+    """For each batch of an order that was known before it: the status until then, and its first entry's number."""
+
+    def carry(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        status, change_no = state.getOption or (None, 0)
+        carried = []
+        for batch_no, _, first, last, n_changes in sorted(row for part in parts for row in part.to_numpy().tolist()):
+            if status is not None:
+                change_no += first != status
+                carried.append((*key, batch_no, status, change_no))
+            status, change_no = last, change_no + n_changes
+        state.update((status, change_no))
+        if carried:
+            yield pd.DataFrame(carried)
+
+    orders = summaries.select("batch_no", "order_id", "to_status", "last_status", "change_no").groupBy("order_id")
+    return orders.applyInPandasWithState(carry, _CARRIED, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def _numbered_on(batch: DataFrame) -> DataFrame:
+    is_carried = F.col("earlier_status").isNotNull()
+    key, from_before = ["order_id", "batch_no"], ["earlier_status", "first_change_no"]
+    carried = batch.where(is_carried).select(*key, *from_before)
+    entries = lookup(batch.where(~is_carried).drop(*from_before), carried, key)
+    continued = {
+        "change_no": F.col("change_no") + F.zeroifnull("first_change_no"),
+        "from_status": F.coalesce("from_status", "earlier_status"),
+    }
+    return entries.withColumns(continued).where(~F.col("from_status").eqNullSafe(F.col("to_status")))

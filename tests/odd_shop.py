@@ -18,6 +18,7 @@ from tests.builders import INFINITY, NAN, at, message, write_parquet
 SCHEMAS = {
     "order_messages": schemas.MESSAGE,
     "bronze_orders": schemas.BRONZE,
+    "order_updates": schemas.BRONZE,
     "order_history": schemas.SILVER,
     "order_requests": schemas.ORDER_REQUEST,
     "archive_lines": schemas.TEXT_LINE,
@@ -73,6 +74,20 @@ class _OddRows(random.Random):
             row["price"] = self.choice([NAN, INFINITY])
         return rows
 
+    def order_updates(self) -> list[dict]:
+        statuses = [*STATUSES, "pending", "pending", " Pending", "shipping", "SHIPPING ", ""]
+        rows = []
+        for seq in self.sample(range(600), 500):
+            arrived = at(minutes=seq // 4 * 30, days=seq // 250 * 8)
+            update = {"order_id": self._id(f"u{seq // 60}-", 12), "delivery_status": self.choice(statuses)}
+            if self.random() < 0.7:
+                lead = timedelta(seconds=self.choice([-4000, -1, 0, 600, 600.001, 10**6]))
+                update["timestamp"] = (arrived + lead).isoformat()
+            rows.append(self._arrival(seq, arrived) | self._sent_order() | update)
+        for row in self.sample(rows, 20):
+            row["price"] = self.choice([NAN, INFINITY, 1e30])
+        return rows
+
     def order_history(self) -> list[dict]:
         rows = []
         for seq in self.sample(range(900), 700):
@@ -110,7 +125,7 @@ class _OddRows(random.Random):
         return [{"line_no": line_no} | self._product(prices) for line_no in self.sample(range(99), 30)]
 
     def customer_csv(self) -> list[tuple]:
-        latitudes = [21.5, 21.5, "-.5", None, "north", "NaN"]
+        latitudes = [21.5, 21.5, "-.5", None, "north", "NaN", "1e999"]
         return self._export([self._customer() | {"latitude": self.choice(latitudes)} for _ in range(60)])
 
     def product_csv(self) -> list[tuple]:
@@ -158,6 +173,7 @@ class _OddRows(random.Random):
         quirks = [
             {"price": "1500.5"},
             {"price": True, "quantity": "2"},
+            {"price": "7", "product_id": 7},
             {"quantity": 2.0},
             {"quantity": 1.5},
             {"quantity": 2**31},
@@ -171,12 +187,11 @@ class _OddRows(random.Random):
         return json.dumps(sent, indent=indent, ensure_ascii=self.random() < 0.5)
 
     def _customer(self) -> dict:
+        emails = [f"u{self.randrange(30)}@example.com", f" U{self.randrange(30)}@Example.com"]
         return {
             "customer_id": self._id("c", 45),
             "name": self.choice(["An", ' Bình "Bé", Jr ', None]),
-            "email": self.choice(
-                [f"u{self.randrange(30)}@example.com", f" U{self.randrange(30)}@Example.com", " ", None]
-            ),
+            "email": self.choice([*emails, " Gone@Mail.invalid ", " ", None]),
             "phone": self.choice([f"09{self.randrange(30)}", f"(09) {self.randrange(30)}", "n/a", None]),
             "region": self.choice([*REGIONS, None]),
             "city_province": self.choice([*PROVINCES, None]),

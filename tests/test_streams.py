@@ -1,23 +1,39 @@
 """The streams beside the layers: a stop and restart in mid-traffic must change nothing."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from ordertide.operators import ordered
+from ordertide.operators.joins import lookup
 from ordertide.operators.status import status_changes
 from ordertide.plans.catalog import expected_sql
 from ordertide.schemas import BRONZE, MESSAGE, ORDER_REQUEST, SILVER
 from ordertide.sources.lake import Lake
+from ordertide.sources.scratch import materialize
 from ordertide.sources.shop import Shop
 from ordertide.streaming import customers, sales
-from ordertide.streaming.dead_letters import route_messages
+from ordertide.streaming.dead_letters import rescue_orders, route_messages
 from ordertide.streaming.dedup import drop_retries
 from ordertide.streaming.layers import aggregate_gold, refine_silver
+from ordertide.streaming.runner import StreamGroup, append_stream
 from ordertide.streaming.status import log_statuses, stalled_orders
-from tests.builders import FailsAfterWriting, Inbox, at, bronze_row, message, order, silver_row, values
+from tests.builders import (
+    FailsAfterWriting,
+    Inbox,
+    at,
+    bronze_row,
+    frame,
+    message,
+    order,
+    silver_row,
+    unreadable,
+    values,
+)
 from tests.compare import assert_same_table, run_sql
 from tests.odd_shop import SCHEMAS
 
@@ -32,7 +48,7 @@ RESTARTED = {
     "stream_order_bursts": ("order_history", "timestamp"),
     "stream_daily_totals_upsert": ("order_history", "ingest_seq"),
     "stream_status_changes": ("bronze_orders", "ingest_seq"),
-    "stream_stalled_orders": ("bronze_orders", "ingest_seq"),
+    "stream_stalled_orders": ("order_updates", "ingest_seq"),
     "stream_enriched_category_sales": ("order_requests", "timestamp"),
 }
 
@@ -65,7 +81,7 @@ def after_restarts(spark, odd_shop, tmp_path_factory):
         rows = pq.read_table(f"{odd_shop}/{source}.parquet").sort_by(column).to_pylist()
         inbox, table = Inbox(spark, folder, SCHEMAS[source]), Lake(spark, str(folder)).table(name)
         for delivery in (rows[: len(rows) // 2], rows[len(rows) // 2 :], []):
-            jobs[name](inbox.add(*delivery), table).awaitTermination()
+            StreamGroup(jobs[name](inbox.add(*delivery), table)).wait()
         return (status_changes(table.read()) if jobs[name] is log_statuses else table.read()).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
@@ -119,13 +135,80 @@ def test_a_burst_reaches_back_into_a_minute_that_closed_earlier(spark, lake, tmp
     assert values(saved_state(table), "key.window.start") == [at(60), at(120), at(180)]
 
 
-def test_a_status_log_with_limited_memory_starts_an_old_order_afresh(spark, lake, tmp_path):
+def test_one_customers_single_window_is_summed_by_several_tasks(big_data_spark, tmp_path, monkeypatch):
+    slices = set()
+
+    def watch(rows):
+        written = materialize(rows)
+        slices.update(values(written.where(F.col("window_start") == at(-60)), "_slice"))
+        return written
+
+    monkeypatch.setattr(ordered, "materialize", watch)
+    inbox, table = Inbox(big_data_spark, tmp_path, SILVER), Lake(big_data_spark, str(tmp_path)).table("bursts")
+    rows = [*(silver_row(seq, seq / 1000) for seq in range(400)), silver_row(400, 120, customer_id="other")]
+    customers.order_bursts(inbox.add(*rows), table).awaitTermination()
+    assert values(table.read(), "recent_orders") == list(range(5, 401)) and len(slices) > 4
+
+
+def test_a_stream_join_is_spread_without_knowing_the_busy_keys(big_data_spark, tmp_path):
+    inbox, table = Inbox(big_data_spark, tmp_path, SILVER), Lake(big_data_spark, str(tmp_path)).table("joined")
+    names = frame(big_data_spark, "customer_id string, name string", [("c1", "An")])
+    joined = lookup(inbox.add(*(silver_row(seq, 0) for seq in range(400))), names, ["customer_id"])
+    append_stream(joined.select("name", F.spark_partition_id().alias("task")), table).awaitTermination()
+    assert values(table.read(), "name") == ["An"] * 400 and len(set(values(table.read(), "task"))) > 4
+
+
+def test_the_status_log_forgets_nothing_and_rereads_nothing(spark, lake, tmp_path):
     inbox, log = Inbox(spark, tmp_path, BRONZE), lake.table("status_log")
-    placed = [bronze_row(0, "old"), bronze_row(100, "recent")]
-    shipped = [bronze_row(*sent, delivery_status="shipping") for sent in [(160, "old"), (161, "recent")]]
-    for delivery in (placed, shipped):
-        log_statuses(inbox.add(*delivery), log, memory=timedelta(minutes=1)).awaitTermination()
-    assert values(log.read(), "order_id", "change_no") == [("old", 0), ("old", 0), ("recent", 0), ("recent", 1)]
+
+    def deliver(*sent):
+        rows = (bronze_row(seq, order_id, delivery_status=status) for seq, order_id, status in sent)
+        log_statuses(inbox.add(*rows), log).wait()
+
+    deliver((0, "old", "pending"), (1, "busy", "pending"), (2, "busy", "shipping"))
+    with unreadable(lake.root, inbox.folder):
+        deliver((3, "busy", "shipping"), (4, "busy", "pending"), (5, "new", "pending"))
+    with unreadable(lake.root, inbox.folder):
+        deliver((10**8, "old", "shipping"), (10**8 + 1, "busy", "delivered"))
+    assert values(status_changes(log.read()), "order_id", "change_no", "from_status", "to_status") == [
+        ("busy", 1, "pending", "shipping"),
+        ("busy", 2, "shipping", "pending"),
+        ("busy", 3, "pending", "delivered"),
+        ("old", 1, "pending", "shipping"),
+    ]
+
+
+def test_orders_of_an_unset_clock_are_not_late_in_the_first_batch(spark, lake, tmp_path):
+    rows = [{"order_id": str(year), "timestamp": datetime(year, 1, 1, tzinfo=UTC)} for year in (1969, 1970, 2024)]
+    drop_retries(Inbox(spark, tmp_path, ORDER_REQUEST).add(*rows, *rows), lake.table("orders")).awaitTermination()
+    assert values(lake.table("orders").read(), "order_id") == ["1969", "1970", "2024"]
+
+
+def test_a_message_without_a_status_breaks_the_silence(spark, lake, tmp_path):
+    inbox, table = Inbox(spark, tmp_path, BRONZE), lake.table("stalled")
+    deliveries = [(0, "a", "shipping"), (50, "a", None), (150, "b", "pending")], [(171, "b", None)]
+    for delivery, alerts in zip(deliveries, ([], [("a", "shipping", at(50), 2)])):
+        rows = (bronze_row(arrival, order_id, delivery_status=status) for arrival, order_id, status in delivery)
+        stalled_orders(inbox.add(*rows), table, patience="1 minute").awaitTermination()
+        assert values(table.read()) == alerts
+
+
+def test_a_message_with_any_other_fault_stays_in_quarantine(spark, lake, tmp_path):
+    sent = [
+        order("quoted", price="2.5", quantity="3"),
+        order("nested", region=None, location={"region": "south"}),
+        order("numeric product", price="5", product_id=7),
+        order("boolean latitude", price="5", latitude=False),
+        order("listed total", quantity="1", total_amount=[1]),
+        order("numeric nested region", region=None, location={"region": 5}),
+        order("quoted fraction", quantity="1.5"),
+        order("no time", price="5", timestamp="soon"),
+    ]
+    stream = Inbox(spark, tmp_path, MESSAGE).add(*(message(*entry) for entry in enumerate(sent)))
+    route_messages(stream, lake.table("accepted"), lake.table("dead")).awaitTermination()
+    rescue_orders(lake.table("dead").read_stream(), lake.bronze).awaitTermination()
+    rescued = values(lake.bronze.read(), "order_id", "price", "quantity", "region")
+    assert rescued == [("nested", 100, 1, "south"), ("quoted", 2.5, 3, "north")]
 
 
 def test_only_an_unsettled_order_that_stays_silent_is_stalled(spark, lake, tmp_path):

@@ -4,9 +4,10 @@ import json
 
 from ordertide.jobs.publish import publish_orders
 from ordertide.schemas import CUSTOMER_DIMENSION, ORDER_FIELDS, ORDER_REQUEST, PRODUCT_DIMENSION
+from ordertide.sources.tables import Load
 from ordertide.sources.topic import Credentials, FolderTopic, KafkaTopic
-from ordertide.streaming.layers import ingest_bronze
-from tests.builders import at, frame, order, records, values
+from ordertide.streaming.layers import ingest_bronze, serve_layers
+from tests.builders import at, frame, order, records, unreadable, values
 from tests.file_broker import FileBroker
 
 
@@ -57,3 +58,28 @@ def test_bronze_takes_only_what_is_published_after_its_first_run(spark, lake, tm
         ingest_bronze(topic.read_stream(), lake.bronze).awaitTermination()
     assert values(lake.bronze.read(), "ingest_seq.msg_offset", "order_id") == [(1, "a"), (2, "b")]
     assert values(topic.read(), "topic", "msg_offset", "msg_key") == [("orders", offset, None) for offset in range(3)]
+
+
+def test_the_service_starts_at_the_latest_offsets(spark, lake, tmp_path):
+    spark.dataSource.register(FileBroker)
+    topic = KafkaTopic(spark, str(tmp_path), "orders", connector=FileBroker.name())
+
+    def send(*orders):
+        topic.publish(frame(spark, "value binary", [(json.dumps(sent).encode(),) for sent in orders]).coalesce(1))
+
+    send(order("before", 5, price=7))
+    with serve_layers(topic.read_stream(), lake, "200 milliseconds") as service:
+        service.catch_up()
+        send(order("a", 10), order("b", 130))
+        service.catch_up()
+    assert values(lake.gold.read(), "window_start", "total_sales") == [(at(0), 100)]
+
+
+def test_a_folder_takes_each_load_once_without_reading_earlier_ones(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "orders"))
+    topic.publish(frame(spark, "value binary", [(b"first",)]), Load("producer", 0))
+    with unreadable(topic.path):
+        for _ in range(2):
+            topic.publish(frame(spark, "value binary", [(b"second",)]), Load("producer", 1))
+    assert [value for _, value in values(topic.read(), "msg_offset", "msg_value")] == [b"first", b"second"]
+    assert len(set(values(topic.read(), "msg_offset"))) == 2
