@@ -34,10 +34,17 @@ def backfill_bronze(lines: DataFrame, bronze: Table) -> DataFrame:
     return missing
 
 
-def replay_archive(lines: DataFrame, lake: Lake) -> None:
-    """Replace a lake's three layers with what the archive holds, the newest windows included."""
-    arrival = F.struct(*_PLACE).alias("ingest_seq"), written_at(F.col("file_name")).alias("ingested_at")
-    lake.bronze.replace(lines.select(*arrival, order_fields(F.col("line"))))
+def replay_archive(lines: DataFrame, lake: Lake, gaps: DataFrame | None = None) -> None:
+    """Replace a lake's three layers with what the archive holds, the newest windows included.
+
+    `gaps` are the lines after which payloads were set aside. Each gives a row of nulls in its place, as those payloads
+    did in the live bronze, where the first of them uses up the null order id.
+    """
+    placed = lines.select("file_name", (2 * F.col("line_no")).alias("position"), "line")
+    if gaps is not None:
+        placed = placed.union(gaps.select("file_name", 2 * F.col("line_no") + 1, F.lit(None)))
+    arrival = F.struct("file_name", "position").alias("ingest_seq"), written_at(F.col("file_name")).alias("ingested_at")
+    lake.bronze.replace(placed.select(*arrival, order_fields(F.col("line"))))
     lake.silver.replace(clean_orders(lake.bronze.read()))
     rebuild_gold(lake.silver.read(), lake.gold)
 

@@ -1,36 +1,41 @@
 """The JSON Lines archive: every message as it was sent, kept longer than the topic keeps it.
 
-    batch=.../valid=true/orders_YYYYMMDD_HHMMSS_<unique>.txt     one JSON value per line
-    batch=.../valid=false/orders_YYYYMMDD_HHMMSS_<unique>.txt    other payloads, as hex inside JSON
+    batch=.../valid=true/orders_YYYYMMDD_HHMMSS_xxxxxxxx.jsonl     one JSON value per line
+    batch=.../valid=false/orders_YYYYMMDD_HHMMSS_xxxxxxxx.jsonl    other payloads, as hex inside JSON
+    batch=.../_places/                                             where each message went, as Parquet
 """
 
 import math
-import uuid
+import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
-from ordertide.functions.payloads import is_json, utf8_text
-from ordertide.schemas import ARRIVAL_ORDER
+from ordertide.functions.payloads import is_json, string_field, utf8_text
+from ordertide.schemas import ARRIVAL_ORDER, field_types, record
 from ordertide.sources import files
+from ordertide.sources.jsonl import LineWriter, with_lines
 from ordertide.sources.lines import read_lines
-from ordertide.sources.tables import Load
+from ordertide.sources.tables import Load, Table
 
 # Lines per file: the default, which suits a quiet shop, and a size that gives files of some 100 MB.
 MAX_RECORDS = 100
 BUSY_TOPIC_RECORDS = 250_000
 
-# Other archivers end their names in .jsonl; Spark's text writer appends its own task, job and .txt.
-_SPARK_ENDING = r"-\d{5,}-[0-9a-f-]{36}[.-]c\d{3,}\.txt"
-_FILE_NAME = rf"\Aorders_(\d{{4}})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)_.+(?:\.jsonl|{_SPARK_ENDING})\z"
-
-# Spark numbers a task's files with three digits, and names must sort in the order of their lines.
-_MOST_FILES_PER_TASK = 500
-
-# On a mounted disk, Hadoop would put a checksum file beside each of these many small files.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+INDEX = record(
+    msg_partition=IntegerType(),
+    msg_offset=LongType(),
+    order_id=StringType(),
+    batch=StringType(),
+    file_name=StringType(),
+    line_no=LongType(),
+)
+_PLACES = record(valid=BooleanType(), **field_types(INDEX))
+_FILE_NAME = r"\Aorders_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)_.+\.jsonl\z"
 
 
 def written_at(file_name: Column) -> Column:
@@ -55,6 +60,7 @@ class Archive:
 
     Each task writes the messages that it read, without a shuffle. With `in_arrival_order` a batch
     is sorted across tasks first, so that a replay picks the very copy of an order that silver picked.
+    An `index` table gets the file and line of every valid message; a replayed batch completes it.
     """
 
     spark: SparkSession
@@ -62,6 +68,7 @@ class Archive:
     checkpoint: str | None = None
     max_records: int = MAX_RECORDS
     in_arrival_order: bool = False
+    index: Table | None = None
 
     @property
     def checkpoint_location(self) -> str:
@@ -70,17 +77,11 @@ class Archive:
 
     def append(self, messages: DataFrame, load: Load) -> None:
         """Write all the messages or none. An empty or repeated load writes nothing."""
-        target = f"{self.folder}/batch={load.writer}-{load.number:08d}"
-        if files.exists(self.spark, target):
-            return
-        entries = archive_entries(self._in_ranges(messages) if self.in_arrival_order else messages)
-        lines = entries.sortWithinPartitions("valid", *ARRIVAL_ORDER).select("line", "valid")
-        label = f"orders_{datetime.now(UTC):%Y%m%d_%H%M%S}_{load.number:08d}{uuid.uuid4().hex[:8]}"
-        options = {"maxRecordsPerFile": self.max_records, "mapreduce.output.basename": label}
-        with files.staging(self.spark, self.folder) as staged:
-            lines.write.partitionBy("valid").options(**options, **_NO_CHECKSUM_FILES).text(staged)
-            if files.children(self.spark, staged, "valid="):
-                files.publish(self.spark, staged, target)
+        target = f"{self.folder}/batch={load}"
+        if not files.exists(self.spark, target):
+            self._write(self._in_ranges(messages) if self.in_arrival_order else messages, load, target)
+        if self.index and files.exists(self.spark, target):
+            self.index.append(self._places(target).where("valid").drop("valid"), load)
 
     def read(self) -> DataFrame:
         """Every stored `line`, and whether it is `valid`."""
@@ -92,9 +93,43 @@ class Archive:
         """The valid lines with their `file_name` and `line_no`. Another archiver's folder is read whole."""
         return read_lines(self.spark, self.folder, skipping="valid=false")
 
+    def gaps(self) -> DataFrame:
+        """The `file_name` and `line_no` of each line after which payloads were set aside."""
+        if not files.children(self.spark, self.folder, "batch="):
+            return self.spark.createDataFrame([], "file_name string, line_no long")
+        return self._places(f"{self.folder}/batch=*").where("NOT valid").select("file_name", "line_no").distinct()
+
+    def fetch(self, order_id: str) -> DataFrame:
+        """One order's index rows with their archived `line`. No file is opened that the index does not name."""
+        wanted = self.index.read().where(F.col("order_id") == order_id)
+        by_file = wanted.repartition("batch", "file_name").sortWithinPartitions("batch", "file_name")
+        read = partial(with_lines, folder=files.qualified(self.spark, self.folder))
+        return by_file.mapInArrow(read, record(**field_types(INDEX), line=StringType()))
+
+    def _write(self, messages: DataFrame, load: Load, target: str) -> None:
+        order_id = F.when(F.col("valid") & bool(self.index), string_field(F.col("line"), "order_id"))
+        entries = (
+            archive_entries(messages)
+            .sortWithinPartitions(*(ARRIVAL_ORDER if self.in_arrival_order else ("msg_partition", "msg_offset")))
+            .withColumns({"order_id": order_id, "batch": F.lit(str(load))})
+            .select("valid", "msg_partition", "msg_offset", "order_id", "batch", "line")
+        )
+        second = int(time.time())
+        stamp, n_tasks = f"{datetime.fromtimestamp(second, UTC):%Y%m%d_%H%M%S}", messages.rdd.getNumPartitions()
+        with files.staging(self.spark, self.folder) as staged:
+            writer = LineWriter(files.qualified(self.spark, staged), stamp, max(n_tasks, 1), self.max_records)
+            entries.mapInArrow(writer.write, _PLACES).write.parquet(f"{staged}/_places/rows")
+            # No two batches may have the same stamp, or their files could have the same names.
+            time.sleep(max(second + 1 - time.time(), 0))
+            if files.children(self.spark, staged, "valid="):
+                files.publish(self.spark, staged, target)
+
+    def _places(self, batches: str) -> DataFrame:
+        return self.spark.read.schema(_PLACES).parquet(f"{batches}/_places/rows")
+
     def _in_ranges(self, messages: DataFrame) -> DataFrame:
         """Give each task one stretch of the arrivals, so that the names of their files sort in that order."""
-        file_count = math.ceil(messages.count() / self.max_records)
-        busy_cores = min(file_count, self.spark.sparkContext.defaultParallelism)
-        tasks = max(1, busy_cores, math.ceil(file_count / _MOST_FILES_PER_TASK))
-        return messages.repartitionByRange(tasks, *ARRIVAL_ORDER)
+        n_messages = messages.count()
+        busy_cores = min(math.ceil(n_messages / self.max_records), self.spark.sparkContext.defaultParallelism)
+        n_tasks = max(1, busy_cores, math.ceil(n_messages / BUSY_TOPIC_RECORDS))
+        return messages.repartitionByRange(n_tasks, *ARRIVAL_ORDER)

@@ -1,31 +1,40 @@
 """Archiving the topic, without a schema, beside the layers."""
 
 import dataclasses
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.sources import files
-from ordertide.sources.archive import Archive
-from ordertide.sources.topic import KafkaTopic, Topic
-from ordertide.streaming.runner import DRAIN, start_batches
+from ordertide.sources.archive import INDEX, Archive
+from ordertide.sources.scratch import scratch_folder
+from ordertide.sources.tables import Load
+from ordertide.sources.topic import FolderTopic, KafkaTopic, Topic
+from ordertide.streaming.runner import DRAIN, StreamGroup, start_batches
 
 FLUSH_SECONDS = 60
+_POLL = "1 second"
 
 
 def archive_jsonl(messages: DataFrame, archive: Archive, trigger: str = DRAIN) -> StreamingQuery:
-    """Write every message to the archive exactly once."""
+    """Write every message to the archive, and to its index if it has one, exactly once."""
     files.make_folder(archive.spark, archive.folder)
+    if archive.index:
+        archive.index.create(INDEX)
     return start_batches(messages, archive.append, archive.checkpoint_location, trigger)
 
 
 @contextmanager
 def archiving(topic: Topic, archive: Archive, flush_seconds: int = FLUSH_SECONDS) -> Iterator[StreamingQuery]:
-    """Archive a topic while the block runs, and flush whatever is waiting when it ends."""
-    paced, trigger = flush_pace(topic, archive.max_records, flush_seconds)
-    query = archive_jsonl(paced.read_stream(), archive, trigger)
+    """Archive a topic while the block runs: whenever a file's worth waits, after `flush_seconds`, and at the end."""
+    if isinstance(topic, KafkaTopic):
+        query = archive_jsonl(paced(topic, archive.max_records, flush_seconds).read_stream(), archive, _POLL)
+    else:
+        query = _flush_when_due(topic, archive, flush_seconds)
     try:
         yield query
     finally:
@@ -35,12 +44,23 @@ def archiving(topic: Topic, archive: Archive, flush_seconds: int = FLUSH_SECONDS
             archive_jsonl(topic.read_stream(), archive).awaitTermination()
 
 
-def flush_pace(topic: Topic, max_records: int, flush_seconds: int) -> tuple[Topic, str]:
-    """The topic and trigger that start a batch when `max_records` wait or `flush_seconds` have passed.
-
-    Only a broker can tell how many messages wait, so a folder is flushed by the clock alone.
-    """
-    if not isinstance(topic, KafkaTopic):
-        return topic, f"{flush_seconds} seconds"
+def paced(topic: KafkaTopic, max_records: int, flush_seconds: int) -> KafkaTopic:
+    """The topic, set to give a batch only when `max_records` wait or `flush_seconds` have passed."""
     pace = {"minOffsetsPerTrigger": str(max_records), "maxTriggerDelay": f"{flush_seconds}s"}
-    return dataclasses.replace(topic, extra_options={**pace, **topic.extra_options}), "1 second"
+    return dataclasses.replace(topic, extra_options={**pace, **topic.extra_options})
+
+
+def _flush_when_due(topic: FolderTopic, archive: Archive, flush_seconds: int) -> StreamingQuery:
+    """A folder cannot tell how many messages wait, so a stream counts them and drains the folder when that is due."""
+    waiting, flushed_at = 0, time.monotonic()
+
+    def count(arrivals: DataFrame, _: Load) -> None:
+        nonlocal waiting, flushed_at
+        waiting += arrivals.where("is_message").count()
+        if waiting >= archive.max_records or (waiting and time.monotonic() - flushed_at >= flush_seconds):
+            StreamGroup(archive_jsonl(topic.read_stream(), archive)).wait()
+            waiting, flushed_at = 0, time.monotonic()
+
+    ticks = topic.spark.readStream.format("rate").option("numPartitions", 1).load().select(F.lit(False))
+    arrivals = topic.read_stream().select(F.lit(True).alias("is_message")).union(ticks)
+    return start_batches(arrivals, count, scratch_folder(topic.spark, "arrivals"), _POLL)

@@ -2,17 +2,22 @@
 
 import json
 import re
+import time
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ordertide.jobs.archive import backfill_bronze, compact_archive, read_compacted
+from ordertide.jobs.archive import backfill_bronze, compact_archive, read_compacted, replay_archive
 from ordertide.schemas import BRONZE, MESSAGE, TEXT_LINE
 from ordertide.sources.archive import Archive, written_at
+from ordertide.sources.lake import Lake
 from ordertide.sources.topic import FolderTopic, KafkaTopic
-from ordertide.streaming.archive import archive_jsonl, archiving, flush_pace
-from tests.builders import Inbox, bronze_row, frame, message, order, values
+from ordertide.streaming.archive import archive_jsonl, archiving, paced
+from ordertide.streaming.layers import drain_layers
+from tests.builders import FailsAfterWriting, Inbox, at, bronze_row, frame, message, order, values
 
 
 def test_files_hold_at_most_a_hundred_lines_and_carry_the_utc_time(spark, tmp_path):
@@ -20,7 +25,7 @@ def test_files_hold_at_most_a_hundred_lines_and_carry_the_utc_time(spark, tmp_pa
     archive_jsonl(inbox.add(*(message(offset, offset) for offset in range(250))), archive).awaitTermination()
     written = sorted(Path(archive.folder).glob("batch=*/valid=true/orders_*"))
     assert [len(path.read_text().splitlines()) for path in written] == [100, 100, 50]
-    assert all(re.match(r"orders_\d{8}_\d{6}_\w+", path.name) for path in written)
+    assert all(re.fullmatch(r"orders_\d{8}_\d{6}_[0-9a-f]{8}\.jsonl", path.name) for path in written)
     stamps = values(archive.lines().select(written_at(F.col("file_name")).alias("stamp")).distinct())
     assert [abs(stamp - datetime.now(UTC)) < timedelta(minutes=10) for stamp in stamps] == [True]
 
@@ -44,8 +49,63 @@ def test_an_archive_of_invalid_payloads_alone_has_no_lines_to_replay(spark, tmp_
 
 
 def test_a_broker_is_asked_for_a_batch_at_the_record_limit_or_the_time_limit(spark):
-    paced, _ = flush_pace(KafkaTopic(spark, "broker:9093", "orders"), max_records=100, flush_seconds=60)
-    assert paced.read_options().items() >= {"minOffsetsPerTrigger": "100", "maxTriggerDelay": "60s"}.items()
+    topic = paced(KafkaTopic(spark, "broker:9093", "orders"), max_records=100, flush_seconds=60)
+    assert topic.read_options().items() >= {"minOffsetsPerTrigger": "100", "maxTriggerDelay": "60s"}.items()
+
+
+@pytest.mark.parametrize(("flush_seconds", "more"), [(3600, 2), (5, 0)])
+def test_a_folder_is_flushed_at_the_record_limit_or_the_time_limit(spark, tmp_path, flush_seconds, more):
+    inbox, archive = Inbox(spark, tmp_path, MESSAGE), Archive(spark, str(tmp_path / "archive"), max_records=3)
+
+    def wait_for(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    inbox.add(message(0, 0))
+    with archiving(FolderTopic(spark, str(inbox.folder)), archive, flush_seconds) as query:
+        if more:
+            wait_for(lambda: len(query.recentProgress) > 1)
+            assert not Path(archive.folder).exists()
+            inbox.add(message(1, 1), message(2, 2))
+        wait_for(lambda: list(Path(archive.folder).glob("batch=*")))
+        assert archive.read().count() == 1 + more
+
+
+def test_the_index_agrees_with_the_files_after_a_failure_between_them(spark, lake, tmp_path):
+    inbox, index = Inbox(spark, tmp_path, MESSAGE), lake.table("index")
+    archive, failing = (
+        Archive(spark, lake.folder("archive"), max_records=2, index=table)
+        for table in (index, FailsAfterWriting(spark, index.path))
+    )
+    sent = [order("a"), b"junk", order("b"), [1], order(7), order("a", price=2), order("a", price=3)]
+    messages = [message(*entry) for entry in enumerate(sent)]
+    with pytest.raises(StreamingQueryException, match="the job was lost"):
+        archive_jsonl(inbox.add(*messages[5::-1]), failing).awaitTermination()
+    archive_jsonl(inbox.add(messages[6]), archive).awaitTermination()
+
+    paths = {path.name: path for path in Path(archive.folder).glob("batch=*/valid=true/*")}
+    indexed = values(index.read(), "msg_offset", "order_id", "file_name", "line_no")
+    assert [row[:2] for row in indexed] == [(0, "a"), (2, "b"), (3, None), (4, None), (5, "a"), (6, "a")]
+    assert all(
+        json.loads(paths[name].read_text().splitlines()[no - 1]) == sent[offset] for offset, _, name, no in indexed
+    )
+    assert [json.loads(line)["price"] for _, line in values(archive.fetch("a"), "msg_offset", "line")] == [100, 2, 3]
+
+
+@pytest.mark.parametrize(("junk_at", "sales"), [(0, 100), (1, 100), (2, 200)])
+def test_a_replay_rebuilds_the_gold_that_the_live_layers_made(spark, lake, tmp_path, junk_at, sales):
+    sent = [order("a", 10), order(None, 20), order("b", 130)]
+    sent.insert(junk_at, b"junk")
+    stream = Inbox(spark, tmp_path, MESSAGE).add(*(message(*entry) for entry in enumerate(sent)))
+    archive = Archive(spark, lake.folder("archive"), max_records=1, in_arrival_order=True)
+    recovered = Lake.scratch(spark)
+    drain_layers(stream, lake)
+    archive_jsonl(stream, archive).awaitTermination()
+    replay_archive(archive.lines(), recovered, archive.gaps())
+    closed = [values(it.gold.read(), "window_start", "total_sales")[0] for it in (lake, recovered)]
+    assert closed == [(at(0), sales)] * 2
 
 
 def test_a_backfill_appends_each_missing_order_once(spark, lake):
