@@ -1,8 +1,8 @@
 """A small convolutional text classifier in numpy (Kim, "Convolutional neural networks for sentence classification").
 
-A word's vector is the sum of the hashed embeddings of the word and of its first few bytes, so inflected forms that
+A word's vector is the sum of the hashed embeddings of the word and of its likely stems, so inflected forms that
 training never saw still get their stem's meaning. Filters of several widths slide over the whole text, each keeps its
-greatest response, and a logistic unit weighs those.
+greatest responses, and a logistic unit weighs those.
 """
 
 import numpy as np
@@ -15,8 +15,11 @@ from ordertide.llm.texts import Words, chunk_rows, per_text
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
 DIMENSIONS = 8
+# Each filter keeps this many of its greatest responses, so that one stray word weighs less than several.
+POOLED = 3
 SLOTS = 2**18
-_STEM_BYTES = (4, 6)
+# A word's stems are its first few bytes, and what is left of it without an ending.
+_STEM_BYTES, _ENDING_BYTES = (4, 6), 2
 _REACH = max(WIDTHS)
 # The embedding row of padding and of unknown words, which stays zero.
 _BLANK = SLOTS
@@ -37,20 +40,25 @@ class TextCnn:
         self.within_width = (np.arange(_REACH)[:, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH))[:, :, None]
         self.filters = (random.normal(0, 0.3, (_REACH, n_filters, DIMENSIONS)) * self.within_width).astype(np.float32)
         self.filters[0, :, 0] = np.abs(self.filters[0, :, 0])
-        self.output = np.full(n_filters, 0.1, np.float32)
+        self.output = np.full((n_filters, POOLED), 0.1, np.float32)
         self.bias = np.zeros(1, np.float32)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of the class for each text. One without words scores as one without known words."""
         features, counts = _features(texts)
         rows, starts = _spaced(self.rows(features), counts)
-        pooled = np.zeros((len(self.output), len(texts)), np.float32)
+        ends = np.append(starts[1:], len(rows))
+        pooled = np.zeros((len(texts), *self.output.shape), np.float32)
         for begin in range(0, len(rows) - _REACH + 1, _POSITIONS_AT_ONCE):
             responses = self.convolve(self.embed(rows[begin : begin + _POSITIONS_AT_ONCE + _REACH - 1]))
-            first, stop = np.searchsorted(starts, [begin + 1, begin + responses.shape[1]])
-            greatest = np.maximum.reduceat(responses, np.maximum(starts[first - 1 : stop] - begin, 0), axis=1)
-            pooled[:, first - 1 : stop] = np.maximum(pooled[:, first - 1 : stop], greatest)
-        return _sigmoid(self.output.astype(np.float64) @ pooled + self.bias)
+            for text in np.flatnonzero((starts < begin + _POSITIONS_AT_ONCE) & (ends > begin)):
+                so_far = np.hstack([pooled[text], responses[:, max(starts[text] - begin, 0) : ends[text] - begin]])
+                pooled[text] = np.partition(so_far, -POOLED)[:, -POOLED:]
+        return self.classify(np.sort(pooled))
+
+    def classify(self, pooled: np.ndarray) -> np.ndarray:
+        """The probability of the class, from each text's greatest responses per filter in ascending order."""
+        return _sigmoid((pooled * self.output).sum(axis=(1, 2), dtype=np.float64) + self.bias)
 
     def rows(self, features: np.ndarray) -> np.ndarray:
         """The embedding row of each feature."""
@@ -79,8 +87,9 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
         batch = random.integers(len(examples), size=_BATCH)
         rows, starts = _spaced(np.concatenate([examples[one] for one in batch]), [len(examples[one]) for one in batch])
         rows[random.random(len(rows)) < _WORD_DROPOUT] = _BLANK
+        gradients = _backpropagate(network, rows, starts, labels[batch])
         # Adam for the dense weights; the embeddings take plain gradient steps, so that rare words move little.
-        for weights, gradient, mean, square in zip(dense, _backpropagate(network, rows, starts, labels[batch]), means, squares):
+        for weights, gradient, mean, square in zip(dense, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             weights -= _LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
@@ -91,30 +100,33 @@ def _backpropagate(network: TextCnn, rows: np.ndarray, starts: np.ndarray, label
     """Move the embeddings down the log loss, and return its gradients for the filters, the output and the bias."""
     vectors = network.embed(rows)
     responses = network.convolve(vectors)
-    winners = np.stack([start + part.argmax(axis=1) for start, part in zip(starts, np.split(responses, starts[1:], 1))], 1)
-    pooled = np.maximum(np.take_along_axis(responses, winners, axis=1), 0)
-    errors = (_sigmoid(network.output @ pooled + network.bias) - labels) / len(labels)
-    at_winners = network.output[:, None] * errors * (pooled > 0)
-
-    windows = winners + np.arange(_REACH)[:, None, None]
-    at_words = at_winners[None, :, :, None] * network.filters[:, :, None, :]
-    np.subtract.at(network.embeddings, rows[windows], _EMBEDDING_RATE * at_words[:, :, :, None, :])
+    ranked = (np.argsort(part)[:, -POOLED:] for part in np.split(responses, starts[1:], axis=1))
+    winners = np.stack(list(ranked)) + starts[:, None, None]
+    pooled = np.maximum(responses[np.arange(len(responses))[:, None], winners], 0)
+    errors = (network.classify(pooled) - labels) / len(labels)
+    at_winners = errors[:, None, None] * network.output * (pooled > 0)
+
+    # Axes: offset in the window, text, filter, rank of the response, dimension.
+    windows = winners + np.arange(_REACH)[:, None, None, None]
+    at_words = np.einsum("tfr,ofd->otfrd", at_winners, network.filters).astype(np.float32)
+    np.subtract.at(network.embeddings, rows[windows], _EMBEDDING_RATE * at_words[..., None, :])
     network.embeddings[_BLANK] = 0
-    at_filters = np.einsum("ft,oftd->ofd", at_winners, vectors[windows]) * network.within_width
-    return [at_filters, pooled @ errors, errors.sum(keepdims=True)]
+    at_filters = np.einsum("tfr,otfrd->ofd", at_winners, vectors[windows]) * network.within_width
+    return [at_filters, np.einsum("t,tfr->fr", errors, pooled), errors.sum(keepdims=True)]
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each word and of its stems, one row per word, and each text's number of words."""
     words = Words(pc.utf8_lower(texts), letters_only=True)
     lengths = words.end - words.begin
-    stems = (scramble(words.bytes.packed(words.begin, np.minimum(lengths, size)) | np.uint64(size << 56)) for size in _STEM_BYTES)
-    return np.stack([words.hashes(), *stems], axis=1), words.counts
+    stems = (words.bytes.packed(words.begin, np.minimum(lengths, size)) | np.uint64(size << 56) for size in _STEM_BYTES)
+    unended = words.bytes.packed(words.begin, np.maximum(lengths - _ENDING_BYTES, 0)) ^ scramble(lengths)
+    return np.stack([words.hashes(), *map(scramble, [*stems, unended])], axis=1), words.counts
 
 
 def _spaced(rows: np.ndarray, counts: np.ndarray | list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The rows with blanks around every text, so that no filter sees two texts, and where each text's positions start."""
-    gap = _REACH - 1
+    """The rows with blanks around every text, so that no filter sees two texts, and where each text starts."""
+    gap = max(_REACH - 1, POOLED)
     spaced = np.full((len(rows) + gap * (len(counts) + 1), rows.shape[1]), _BLANK, np.int32)
     spaced[np.arange(len(rows)) + gap * (owners(counts) + 1)] = rows
     return spaced, np.cumsum(counts) - counts + gap * np.arange(len(counts))
