@@ -106,7 +106,8 @@ def make_parcels(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.
 
 def open_parcels(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The sender of every record, and the records, parcel after parcel."""
-    cells = [np.frombuffer(packed, np.uint8).reshape(layout.itemsize, -1).T for packed in parcels["records"].to_pylist()]
+    packed = parcels["records"].to_pylist()
+    cells = [np.frombuffer(parcel, np.uint8).reshape(layout.itemsize, -1).T for parcel in packed]
     records = np.ascontiguousarray(np.concatenate([np.empty((0, layout.itemsize), np.uint8), *cells]))
     senders = parcels["sender"].to_numpy()[owners(np.array([len(part) for part in cells], np.int64))]
     return senders, records.reshape(-1).view(layout)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.joins import lookup
-from ordertide.sources.scratch import scratch_folder, short_lived_scratch
+from ordertide.sources import scratch
 
 LAST_ID = 2**63 - 1
 KEY = ["id", "variant"]
@@ -74,16 +74,12 @@ def unused_name() -> str:
 
 
 def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame store its result in shared scratch space, and free the steps that it stored."""
+    """Make a function of a DataFrame store its result in shared scratch space, and free what each step needed."""
 
     @functools.wraps(build)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
-        spark = rows.sparkSession
-        folder = scratch_folder(spark, "rows")
-        with _settings(spark, _STEP_SETTINGS), short_lived_scratch(spark):
-            result = build(rows, *args, **options)
-            result.write.parquet(folder)
-        return spark.read.schema(result.schema).parquet(folder)
+        with _settings(rows.sparkSession, _STEP_SETTINGS):
+            return scratch.stored(build)(rows, *args, **options)
 
     return run
 

@@ -52,7 +52,11 @@ def find_benchmark_leaks(
     if not 0 <= radius < 16 or shingle_words < 1 or portion_words < 1:
         raise ValueError("radius must be 0 to 15, and shingle_words and portion_words at least 1")
     found = _leaks(keyed(docs), benchmark, radius, shingle_words, min_similarity, portion_words)
-    return annotate(docs, found, lambda it: {"contaminated": it.isNotNull(), "leaks": F.coalesce(it["leaks"], F.array())})
+
+    def results(document: Column) -> dict[str, Column]:
+        return {"contaminated": document.isNotNull(), "leaks": F.coalesce(document["leaks"], F.array())}
+
+    return annotate(docs, found, results)
 
 
 def simhash_windows(texts: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
@@ -112,7 +116,8 @@ def _leaks(
         .where(F.col("similarity") >= min_similarity)
         .groupBy(*KEY, "item_id")
         .agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best"))
-        .select(*KEY, F.struct("item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word")).alias("leak"))
+        .withColumn("first_word", -F.col("best.earliness"))
+        .select(*KEY, F.struct("item_id", "best.similarity", "first_word").alias("leak"))
     )
     return leaks.groupBy(KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
 
@@ -156,8 +161,10 @@ def _with_similarity(pairs: DataFrame, shingle_words: int) -> DataFrame:
     def weight(some: Column) -> Column:
         return F.aggregate(some, F.lit(0.0), lambda total, shingle: total + F.length(shingle))
 
-    sets = pairs.withColumn("passage", F.split("passage", " ")).withColumns({"a": shingles("passage"), "b": shingles("words")})
-    return sets.withColumn("similarity", weight(F.array_intersect("a", "b")) / weight(F.array_union("a", "b")))
+    split = pairs.withColumn("passage", F.split("passage", " "))
+    sets = split.withColumns({"found": shingles("passage"), "wanted": shingles("words")})
+    common, either = F.array_intersect("found", "wanted"), F.array_union("found", "wanted")
+    return sets.withColumn("similarity", weight(common) / weight(either))
 
 
 def _word_hash(offset: int) -> str:

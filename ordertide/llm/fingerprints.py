@@ -69,8 +69,10 @@ def _seeded_hash(seed: int) -> Callable[[Column], Column]:
 
 def _lane_sums(hashes: Column) -> Column:
     def lane_sum(lane: Column) -> Column:
-        zero = F.lit(0).cast("long")
-        return F.aggregate(hashes, zero, lambda total, it: total + F.shiftright(F.xxhash64(it, lane), 64 - _PARAGRAPH_BITS))
+        def add(total: Column, paragraph: Column) -> Column:
+            return total + F.shiftright(F.xxhash64(paragraph, lane), 64 - _PARAGRAPH_BITS)
+
+        return F.aggregate(hashes, F.lit(0).cast("long"), add)
 
     return F.transform(F.sequence(F.lit(1), F.lit(LANES // 2)), lane_sum)
 

@@ -55,7 +55,8 @@ def link_near_duplicates(
     found = _components(keyed(docs), _threshold(min_similarity), shingle_words, count_links, tile_shingles)
 
     def results(document: Column) -> dict[str, Column]:
-        columns = {"n_shingles": document["n_shingles"], "component_id": F.nullif(document["first"]["id"], F.lit(LAST_ID))}
+        component_id = F.nullif(document["first"]["id"], F.lit(LAST_ID))
+        columns = {"n_shingles": document["n_shingles"], "component_id": component_id}
         return columns | ({"n_links": document["n_links"]} if count_links else {})
 
     return annotate(docs, found, results)
@@ -160,7 +161,8 @@ def _meetings(nodes: DataFrame, tile_shingles: int) -> DataFrame:
     one meeting, and its texts travel once.
     """
     shared_share = (F.octet_length("shingles") / F.col("n_shingles")).alias("shared_share")
-    visits = nodes.select("node", "n_shingles", shared_share, F.array_min("homes").alias("least"), F.explode("homes").alias("home"))
+    homes = F.array_min("homes").alias("least"), F.explode("homes").alias("home")
+    visits = nodes.select("node", "n_shingles", shared_share, *homes)
     merged = materialize(visits.groupBy("home").agg(F.min("least").alias("meeting")))
     members = materialize(
         visits.join(merged, "home")

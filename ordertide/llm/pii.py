@@ -41,7 +41,9 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-sum((F.col(name) * weight for name, weight in self.weights.items()), of_kind)))
 
 
-def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None, min_probability: float = 0.6) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, classifier: SpanClassifier | None = None, min_probability: float = 0.6
+) -> DataFrame:
     """Add `spans`: each document's personal data as (`kind`, `start`, `end`, `is_base`, `probability`).
 
     Positions are code points with exclusive ends, ordered by start and then kind. Well-formed emails, IP addresses,
@@ -80,7 +82,10 @@ def span_candidates(docs: DataFrame) -> DataFrame:
     """Every match of every kind: its document's key, `kind`, `start`, `end`, `is_base`, and its votes and traits."""
     text = F.col("text")
     hinted = keyed(docs).withColumns({f"has_{name}": hint for name, hint in hints(text).items()})
-    values = {kind.name: F.when(F.col(f"has_{kind.hint}"), F.regexp_extract_all(text, F.lit(kind.pattern), 0)) for kind in KINDS}
+    values = {
+        kind.name: F.when(F.col(f"has_{kind.hint}"), F.regexp_extract_all(text, F.lit(kind.pattern), 0))
+        for kind in KINDS
+    }
     # The text between the matches gives their positions and their context.
     searches = (
         F.struct(
@@ -109,10 +114,11 @@ def span_candidates(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     end = F.sum("advance").over(Window.partitionBy(*KEY, "rank").orderBy("number"))
+    start = F.col("end") - F.length("value")
     is_base = (F.col("rank") < len(BASE_KINDS)) & F.col("is_well_formed")
     features = (value.alias(name) for name, value in (labelers() | shapes()).items())
     return matches.withColumns({"end": end, "is_well_formed": is_well_formed()}).select(
-        *KEY, "kind", "rank", (F.col("end") - F.length("value")).alias("start"), "end", is_base.alias("is_base"), *features
+        *KEY, "kind", "rank", start.alias("start"), "end", is_base.alias("is_base"), *features
     )
 
 
@@ -129,7 +135,9 @@ def fit_span_classifier(candidates: DataFrame) -> SpanClassifier:
     prior = np.append(_log_odds(reliabilities), np.zeros(len(traits) + len(kinds)))
     weights = _fit_logistic(features, beliefs, counts, prior).tolist()
     return SpanClassifier(
-        dict(zip(voters, reliabilities.tolist())), dict(zip(voters + traits, weights)), dict(zip(kinds, weights[-len(kinds) :]))
+        reliabilities=dict(zip(voters, reliabilities.tolist())),
+        weights=dict(zip(voters + traits, weights)),
+        kind_weights=dict(zip(kinds, weights[-len(kinds) :])),
     )
 
 

@@ -65,13 +65,16 @@ CUES = {
 LEARNT_KINDS = (
     Kind("local_phone", "digit", r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"),
     Kind("national_id", "digit", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
-    Kind("birth_date", "digit", r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?!\w)"),
+    Kind("birth_date", "digit", r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?!\w)"),
     Kind("iban", "digit", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[0-9]{1,3})?(?!\w)"),
     Kind("address", "digit", r"(?<![\w.-])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}+"),
     Kind(
         "name",
         "any",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!(?<!\p{{L}})(?iu:{TITLES}|{OPENERS}))(?: \p{{Lu}}\p{{Ll}}++){{1,2}}+",
+        # Two or three capitalised words, of which the first is no title or greeting.
+        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?= \p{Lu})"
+        rf"(?<!(?<!\p{{L}})(?iu:{TITLES}|{OPENERS}))"
+        r"(?: \p{Lu}\p{Ll}++){1,2}+",
     ),
 )
 KINDS = BASE_KINDS + LEARNT_KINDS

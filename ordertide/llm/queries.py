@@ -59,8 +59,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learnt from two thirds of the labels so that the rest can measure it."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     marked = mark_toxic(read_table(spark, folder), read_table(spark, folder, "labels").where(~held_out))
-    predicted = (F.col("score") >= SURELY_TOXIC).cast("int")
-    return marked.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected")
+    predicted = (F.col("score") >= SURELY_TOXIC).cast("int").alias("predicted")
+    return marked.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected")
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = find_personal_data(read_table(spark, folder)).withColumn("base", F.filter("spans", lambda it: it["is_base"]))
+    base = F.filter("spans", lambda span: span["is_base"])
+    found = find_personal_data(read_table(spark, folder)).withColumn("base", base)
     return found.select(
         "doc_id",
         *(count(kind.name) for kind in BASE_KINDS),

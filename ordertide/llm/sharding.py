@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.functions.numbers import summed
 from ordertide.llm.corpus import annotate_by, stored, unused_name, whole_text
 from ordertide.operators.joins import lookup
 from ordertide.sources.scratch import materialize
@@ -90,12 +91,13 @@ def _split_buckets(sizes: DataFrame, max_bytes: int) -> DataFrame:
 def _bucket_of_each_cell(sizes: DataFrame, top: int, max_bytes: int) -> DataFrame:
     """For each cell, the widest `bucket` of depth `top` or more around it that needs no split; null if all do."""
     cells = sizes.groupBy("cell").agg(
-        F.count("*").alias("n_docs"), F.sum("n_bytes").alias("n_bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
+        F.count("*").alias("n_docs"), *summed("n_bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
     )
     levels = cells.withColumn("depth", F.explode(F.sequence(F.lit(top), F.lit(top + _BITS_PER_PASS))))
     around = Window.partitionBy("depth", "prefix")
     totals = {name: F.sum(name).over(around) for name in ("n_docs", "n_bytes")}
     totals["is_one_key"] = F.min("low").over(around) == F.max("high").over(around)
-    bucket = F.when((F.col("n_bytes") <= max_bytes) | F.col("is_one_key"), F.struct("depth", "prefix", "n_docs", "n_bytes"))
-    summed = levels.withColumn("prefix", _prefix(F.col("low"), F.col("depth"))).withColumns(totals)
-    return summed.groupBy("cell").agg(F.min(bucket).alias("bucket"))
+    needs_no_split = (F.col("n_bytes") <= max_bytes) | F.col("is_one_key")
+    bucket = F.when(needs_no_split, F.struct("depth", "prefix", "n_docs", "n_bytes"))
+    measured = levels.withColumn("prefix", _prefix(F.col("low"), F.col("depth"))).withColumns(totals)
+    return measured.groupBy("cell").agg(F.min(bucket).alias("bucket"))

@@ -166,7 +166,8 @@ def _maximal_matches(
     passage_begin, passage_end = theirs.bounds[passage_of_seed], theirs.bounds[passage_of_seed + 1]
     origin = passage_begin - starts_at[passage_of_seed]
     following = np.searchsorted(mismatches, origin + seed_at)
-    begin, end = np.maximum(mismatches[following - 1] + 1, passage_begin), np.minimum(mismatches[following], passage_end)
+    begin = np.maximum(mismatches[following - 1] + 1, passage_begin)
+    end = np.minimum(mismatches[following], passage_end)
     return begin - origin, end - origin
 
 

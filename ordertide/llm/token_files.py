@@ -23,17 +23,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordertide.llm.arrays import ranges
-from ordertide.llm.corpus import whole_text
+from ordertide.llm.corpus import keyed
 from ordertide.llm.texts import chunks, per_text
 from ordertide.operators.ordered import running
 from ordertide.sources import files
+from ordertide.sources.jsonl import task_file_system
 from ordertide.sources.scratch import materialize, short_lived_scratch
 
 _TOKENS_PER_BATCH = 2**19
@@ -85,7 +85,7 @@ def write_token_files(
         word_by_word=word_by_word,
     )
     order = F.col("doc_id").asc_nulls_last(), F.col("variant")
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumn("variant", F.xxhash64("text"))
+    texts = keyed(docs, F.col("doc_id").cast("long")).drop("id")
     with short_lived_scratch(spark):
         written = materialize(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _FILES))
         placed = running(written, [], ["part"], sums={"start": F.col("n_tokens")})
@@ -173,7 +173,8 @@ class _Encoder:
         self._ids = np.append(self._ids, ids)
 
     def _forget_words(self) -> None:
-        self._words, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, self.id_type), np.zeros(1, np.int64)
+        self._words = pa.array([], pa.string())
+        self._ids, self._bounds = np.empty(0, self.id_type), np.zeros(1, np.int64)
 
 
 def _write_part(
@@ -191,7 +192,7 @@ def _write_part(
     name = f"{part:06d}-{uuid.uuid4().hex}.arrows"
     batch_tokens = max(_TOKENS_PER_BATCH // length, 1) * length
     waiting, n_docs, n_tokens = np.empty(0, encoder.id_type), 0, 0
-    system, path = _file_system(folder)
+    system, path = task_file_system(folder)
     with (
         system.open_output_stream(f"{path}/sequences/{name}") as sequence_file,
         system.open_output_stream(f"{path}/documents/{name}") as document_file,
@@ -207,17 +208,19 @@ def _write_part(
                 sequences.write_batch(_sequences(waiting[:batch_tokens], length))
                 waiting = waiting[batch_tokens:]
         sequences.write_batch(_sequences(waiting, length))
-    yield pa.record_batch({"part": pa.array([part], pa.int32()), "name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
+    entry = {"part": pa.array([part], pa.int32()), "name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]}
+    yield pa.record_batch(entry)
 
 
 def _sequences(ids: np.ndarray, length: int) -> pa.RecordBatch:
     padded = np.pad(ids, (0, -len(ids) % length))
     columns = {"input_ids": padded, "attention_mask": np.arange(len(padded)) < len(ids)}
-    return pa.record_batch({name: pa.FixedSizeListArray.from_arrays(pa.array(it), length) for name, it in columns.items()})
+    lists = [pa.FixedSizeListArray.from_arrays(pa.array(values), length) for values in columns.values()]
+    return pa.record_batch(lists, names=list(columns))
 
 
 def _read_parts(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, path = _file_system(folder)
+    system, path = task_file_system(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with (
             system.open_input_stream(f"{path}/sequences/{entry['name']}") as sequence_file,
@@ -231,8 +234,3 @@ def _read_parts(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
                 ids = pa.ListArray.from_arrays(bounds, pa.array(waiting[: bounds[-1]]))
                 yield documents.add_column(1, "start", pa.array(start + bounds[:-1])).append_column("ids", ids)
                 waiting, start = waiting[bounds[-1] :], start + bounds[-1]
-
-
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop address."""
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

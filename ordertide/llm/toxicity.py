@@ -20,7 +20,7 @@ _STEPS = 100
 
 
 def mark_toxic(docs: DataFrame, labels: DataFrame, network: TextCnn | None = None, min_examples: int = 20) -> DataFrame:
-    """Add each document's `score` (0 to 1), the `threshold` of its `lang`, and whether it is `rejected` for reaching it.
+    """Add each document's `score` (0 to 1), the `threshold` of its `lang`, and `rejected` if it reaches that.
 
     `labels` has a `doc_id` and `toxic` (0 or 1). They calibrate the thresholds, and train the `network` if none is
     given. Labels with a null in them are ignored, and of conflicting ones the toxic wins. A score depends on the text
@@ -33,11 +33,17 @@ def mark_toxic(docs: DataFrame, labels: DataFrame, network: TextCnn | None = Non
     pooled = thresholds.where("lang IS NULL").first()
     fallback = F.lit(pooled.threshold if pooled else 1.0)
     scored = annotate(docs, scores.groupBy(KEY).agg(F.max("score").alias("score")), lambda it: {"score": it["score"]})
-    judged = annotate_by(scored, {"lang": F.col("lang")}, thresholds, lambda it: {"threshold": F.coalesce(it["threshold"], fallback)})
+
+    def own_threshold(language: Column) -> dict[str, Column]:
+        return {"threshold": F.coalesce(language["threshold"], fallback)}
+
+    judged = annotate_by(scored, {"lang": F.col("lang")}, thresholds, own_threshold)
     return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max_bytes: int = 2**24, seed: int = 0) -> TextCnn:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max_bytes: int = 2**24, seed: int = 0
+) -> TextCnn:
     """Train on a hash-random sample of whole labelled texts: at most `max_docs`, and `max_bytes` in all."""
     texts = keyed(docs.where(F.col("doc_id").isNotNull()))
     sizes = texts.select(*KEY, F.octet_length("text").alias("n_bytes")).where(F.col("n_bytes") <= max_bytes).distinct()
@@ -49,7 +55,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max_b
         .withColumn("bytes_so_far", F.sum("n_bytes").over(Window.orderBy(order)))
         .where(F.col("bytes_so_far") <= max_bytes)
     )
-    sample = texts.join(F.broadcast(chosen), KEY).dropDuplicates(KEY).toArrow().sort_by([(name, "ascending") for name in KEY])
+    sample = texts.join(F.broadcast(chosen), KEY).dropDuplicates(KEY).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in KEY])
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), seed)
 
 
@@ -73,7 +80,8 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = 20) -> DataFrame
     step = F.least(F.floor(F.col("score") * _STEPS), F.lit(_STEPS - 1)).alias("step")
     cells = scored.groupBy(F.col("lang").cast("string").alias("lang"), step, "toxic").count()
     scopes = F.array_distinct(F.array("lang", F.lit(None)))
-    trials = cells.withColumn("lang", F.explode(scopes)).withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_STEPS - 1))))
+    cuts = F.sequence(F.lit(1), F.lit(_STEPS - 1))
+    trials = cells.withColumn("lang", F.explode(scopes)).withColumn("cut", F.explode(cuts))
 
     def rows_where(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))

@@ -69,5 +69,10 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    found = [(kind, *it.span()) for kind, (form, check) in rules.items() for it in re.finditer(form, text or "") if check(it[0])]
+    found = [
+        (kind, *it.span())
+        for kind, (form, check) in rules.items()
+        for it in re.finditer(form, text or "")
+        if check(it[0])
+    ]
     return sorted(found, key=lambda span: span[1])

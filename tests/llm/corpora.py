@@ -13,7 +13,8 @@ CLASHING = ["id", "variant", "block", "key", "name", "words", "hash", "row", "co
 def documents(spark: SparkSession, rows: list[tuple], *others: str) -> DataFrame:
     """Rows of `doc_id`, `text` and further text columns, over several partitions."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()} | dict.fromkeys(others, pa.string()))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).repartition(3)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table).repartition(3)
 
 
 def with_clashing_columns(docs: DataFrame, *results: str) -> DataFrame:
@@ -53,7 +54,9 @@ def overlapping(seed: int) -> list[tuple[int | None, str | None]]:
     long = prose(chance, 30_000)
     texts += [long, edited(chance, long, 20), ["la"] * 3000, ["la"] * 700, ["to", "and", "fro"] * 400, passage * 3]
     spaced = [chance.choice([" ", " ", " ", "\n", " \t "]).join(words) for words in texts]
-    spaced += [None, None, "", " \n\r\x0b\x0c", "one", "ONE", "two words", "two  words ", "nul\0\0", "x" * 70_000, "x" * 90]
-    spaced += ["no break here " * 30, "😀 " * 60, "😀 " * 55 + "end", " ".join(popular).upper()]
+    spaced += [None, None, "", " \n\r\x0b\x0c", "one", "ONE", "two words", "two  words ", "nul\0\0"]
+    spaced += ["x" * 70_000, "x" * 90]
+    spaced += ["no\u00a0break\u2003here " * 30, "😀 " * 60, "😀 " * 55 + "end", " ".join(popular).upper()]
     rows = list(zip(chance.sample(range(-50, 5000), len(spaced)), spaced))
-    return [*rows, rows[0], rows[30], rows[30], (rows[1][0], rows[2][1]), (None, rows[3][1]), (None, None), (2**62, rows[4][1])]
+    odd_ids = [(rows[1][0], rows[2][1]), (None, rows[3][1]), (None, None), (2**62, rows[4][1])]
+    return [*rows, rows[0], rows[30], rows[30], *odd_ids]

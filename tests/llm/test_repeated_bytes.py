@@ -13,7 +13,8 @@ from ordertide.llm.suffix_array import common_prefixes, merge_order, sort_suffix
 from tests.llm.brute_force import removed_masks, spans_of
 from tests.llm.corpora import assert_passed_through, documents, overlapping, with_clashing_columns
 
-repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abababababab", b"\0" * 9]), min_size=1).map(b"".join)
+fragments = st.sampled_from([b"\0", b"a", b"\xff", b"abababababab", b"\0" * 9])
+repetitive_bytes = st.lists(fragments, min_size=1).map(b"".join)
 
 
 @settings(deadline=None)

@@ -10,7 +10,8 @@ from tests.llm.corpora import assert_passed_through, documents, overlapping, pro
 
 
 def assert_like_brute_force(spark, rows, width):
-    found = remove_repeated_passages(with_clashing_columns(documents(spark, rows), "repeats", "n_words"), width).collect()
+    docs = with_clashing_columns(documents(spark, rows), "repeats", "n_words")
+    found = remove_repeated_passages(docs, width).collect()
     masks = dict(zip(rows, removed_masks([(doc_id, tuple(words_of(text))) for doc_id, text in rows], width)))
     assert len(found) == len(rows)
     assert_passed_through(found)
