@@ -42,7 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("text") == F.col("row.text"), F.col("row.n_chars")).otherwise(n_chars))
+        is_cut = F.col("text") != F.col("row.text")
+        row = row.withField("n_chars", F.when(is_cut, n_chars).otherwise(F.col("row.n_chars")))
     return mixed.select(row.alias("row")).select("row.*")
 
 
