@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertide.cli import options
 from ordertide.cli.feeds import LIVE_TABLES
 from ordertide.cli.options import LAKE, TOPIC, Command, Option
-from ordertide.jobs.serving import ask, register_lake
+from ordertide.jobs.serving import ask, read_table, register_lake
 from ordertide.models import demand, sales_forecast
 from ordertide.plans.catalog import named_queries
 from ordertide.reports import customers, dashboard, delivery, lateness, products, quality, recovery, sales, topic
@@ -36,6 +36,8 @@ REPORTS = {
     "product_demand": (demand.forecast_demand, "silver"),
     "forecast_baselines": (sales_forecast.backtest_baselines, "silver"),
     "status_funnel": (delivery.status_funnel, "bronze"),
+    "open_backlog": (delivery.open_backlog, "bronze"),
+    "delivery_curve": (delivery.delivery_curve, "bronze"),
     "bronze_quality": (quality.bronze_quality, "bronze"),
     "layer_reconciliation": (quality.reconcile_layers, "bronze"),
     "duplicate_conflicts": (quality.duplicate_conflicts, "bronze"),
@@ -60,7 +62,8 @@ def sql(spark: SparkSession, arguments: Namespace) -> None:
 def report(spark: SparkSession, arguments: Namespace) -> None:
     """Run a report over a lake's tables."""
     lake, (compute, *tables) = options.lake(spark, arguments), REPORTS[arguments.name]
-    _deliver(compute(*(lake.table(name).read() for name in tables)), arguments)
+    labels = options.status_labels(compute, arguments)
+    _deliver(compute(*(read_table(lake, name) for name in tables), **labels), arguments)
 
 
 def inspect_topic(spark: SparkSession, arguments: Namespace) -> None:
@@ -103,7 +106,7 @@ _OUTPUT = Option("--output", "a new folder for the whole result as Parquet (defa
 
 COMMANDS = (
     Command(sql, [Option("question", "a SELECT statement"), *LAKE, _OUTPUT]),
-    Command(report, [_one_of(REPORTS), *LAKE, _OUTPUT]),
+    Command(report, [_one_of(REPORTS), *LAKE, options.STATUSES, _OUTPUT]),
     Command(inspect_topic, [_one_of(TOPIC_REPORTS), *TOPIC, _OUTPUT]),
     Command(query, [_one_of(named_queries()), Option("--data", "the shop's data folder", required=True), _OUTPUT]),
 )

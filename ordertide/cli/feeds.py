@@ -13,11 +13,15 @@ from ordertide.jobs.serving import refresh_dashboard
 from ordertide.operators.bronze import parse_raw_orders
 from ordertide.operators.gold import ALLOWED_DELAY
 from ordertide.sources.archive import MAX_RECORDS, Archive
+from ordertide.sources.lake import TABLE_FORMATS
+from ordertide.sources.tables import Table
 from ordertide.streaming import customers, sales
 from ordertide.streaming.archive import FLUSH_SECONDS, archive_jsonl, archiving
+from ordertide.streaming.corrections import follow_corrections
 from ordertide.streaming.dead_letters import rescue_orders, route_messages
 from ordertide.streaming.dedup import drop_retries
 from ordertide.streaming.forecast import forecast_live
+from ordertide.streaming.handover import hand_over, orders_too_late
 from ordertide.streaming.layers import (
     Windowing,
     aggregate_gold,
@@ -75,6 +79,13 @@ def gold(spark: SparkSession, arguments: Namespace) -> None:
     StreamGroup(aggregate_gold(orders, table, arguments.trigger, _windowing(arguments))).wait()
 
 
+def cutover(spark: SparkSession, arguments: Namespace) -> None:
+    """Prepare a silver and a gold that hold rows but no stream's progress for drain and serve to carry on."""
+    lake = options.lake(spark, arguments)
+    hand_over(lake.silver, lake.gold, arguments.window, arguments.delay)
+    print(f"{orders_too_late(lake.silver, lake.gold)} orders have come too late for gold since the cutover")
+
+
 def drain(spark: SparkSession, arguments: Namespace) -> None:
     """Carry the waiting messages through bronze, silver and gold, then stop."""
     drain_layers(options.messages(spark, arguments), options.lake(spark, arguments), _windowing(arguments))
@@ -96,7 +107,8 @@ def dashboard(spark: SparkSession, arguments: Namespace) -> None:
 def archive(spark: SparkSession, arguments: Namespace) -> None:
     """Stream the topic into JSON Lines files."""
     topic = options.topic(spark, arguments)
-    target = Archive(spark, arguments.folder, arguments.checkpoint, arguments.max_records, arguments.in_arrival_order)
+    layout = arguments.max_records, arguments.in_arrival_order, _index(spark, arguments)
+    target = Archive(spark, arguments.folder, arguments.checkpoint, *layout)
     if arguments.follow:
         with archiving(topic, target, arguments.flush_seconds) as query:
             StreamGroup(query).wait()
@@ -104,6 +116,13 @@ def archive(spark: SparkSession, arguments: Namespace) -> None:
         StreamGroup(archive_jsonl(topic.read_stream(), target)).wait()
 
 
+def fetch(spark: SparkSession, arguments: Namespace) -> None:
+    """Print the archived messages of one order, found through the archive's index."""
+    found = Archive(spark, arguments.folder, index=_index(spark, arguments)).fetch(arguments.order_id)
+    for row in found.select("line").toLocalIterator():
+        print(row.line)
+
+
 def validate(spark: SparkSession, arguments: Namespace) -> None:
     """Stream the topic into the lake's accepted and dead_letters tables."""
     lake, messages = options.lake(spark, arguments), options.messages(spark, arguments)
@@ -133,13 +152,26 @@ def category_sales(spark: SparkSession, arguments: Namespace) -> None:
 def live(spark: SparkSession, arguments: Namespace) -> None:
     """Keep one of the lake's live tables up to date from its layers."""
     lake, (job, layer) = options.lake(spark, arguments), LIVE_TABLES[arguments.name]
-    StreamGroup(job(lake.table(layer).read_stream(), lake.table(arguments.name), arguments.trigger)).wait()
+    rows, labels = lake.table(layer).read_stream(), options.status_labels(job, arguments)
+    StreamGroup(job(rows, lake.table(arguments.name), arguments.trigger, **labels)).wait()
+
+
+def corrections(spark: SparkSession, arguments: Namespace) -> None:
+    """Keep net_gold, which follows amended, cancelled and returned orders, up to date from bronze."""
+    lake, labels = options.lake(spark, arguments), options.status_labels(follow_corrections, arguments)
+    tables = lake.table("order_versions"), lake.table("net_gold")
+    StreamGroup(follow_corrections(lake.bronze.read_stream(), *tables, arguments.trigger, **labels)).wait()
 
 
 def forecast(spark: SparkSession, arguments: Namespace) -> None:
     """Follow a gold table of one-minute windows with a forecast of each province's coming minutes."""
     lake = options.lake(spark, arguments)
-    StreamGroup(forecast_live(lake.gold, lake.table("forecasts"), arguments.trigger)).wait()
+    tables = lake.table("sales_profile"), lake.table("forecasts")
+    StreamGroup(forecast_live(lake.gold.read_stream(), *tables, arguments.trigger)).wait()
+
+
+def _index(spark: SparkSession, arguments: Namespace) -> Table | None:
+    return TABLE_FORMATS[arguments.format](spark, arguments.index) if arguments.index else None
 
 
 def _windowing(arguments: Namespace) -> Windowing:
@@ -167,8 +199,12 @@ _WINDOWING = (
     Option("--delay", "how long after its end a window takes late orders", default=ALLOWED_DELAY),
     Option("--max-lead", "keep orders dated over so many minutes ahead out of gold", type=options.minutes),
 )
+_ARCHIVE = Option("--folder", "the archive's folder", required=True)
+_FETCHING = (Option("order_id", "the order to find"), Option("--index", "the archive's index table", required=True))
 _ARCHIVING = (
-    Option("--folder", "the archive's folder", required=True),
+    _ARCHIVE,
+    Option("--index", "a table in which to note every message's file and line"),
+    options.FORMAT,
     Option("--max-records", "the most lines in a file", type=int, default=MAX_RECORDS),
     Option("--in-arrival-order", "sort each batch, for an exact replay", action="store_true"),
     Option("--follow", "keep running until stopped", action="store_true"),
@@ -180,14 +216,17 @@ COMMANDS = (
     Command(bronze, [*_LATEST_TOPIC, *TABLE, TRIGGER, Option("--raw", "keep payloads unparsed", action="store_true")]),
     Command(silver, [Option("--bronze", "the table to read", required=True), *TABLE, TRIGGER]),
     Command(gold, [Option("--silver", "the table to read", required=True), *TABLE, TRIGGER, *_WINDOWING]),
+    Command(cutover, [*LAKE, *_WINDOWING[:2]]),
     Command(drain, [*_LATEST_TOPIC, *LAKE, *_WINDOWING]),
     Command(serve, [*_LATEST_TOPIC, *LAKE, _INTERVAL, *_WINDOWING]),
     Command(dashboard, [*LAKE, Option("--topic", "a topic to drain first"), *_LATEST_TOPIC[1:]]),
     Command(archive, [*TOPIC, options.starting_offsets("earliest"), *_ARCHIVING, CHECKPOINT]),
+    Command(fetch, [*_FETCHING, _ARCHIVE, options.FORMAT]),
     Command(validate, [*_LATEST_TOPIC, *LAKE, TRIGGER]),
     Command(rescue, [*LAKE, TRIGGER]),
     Command(dedup, [_ORDERS, *TABLE, TRIGGER, _HORIZON]),
     Command(category_sales, [_ORDERS, *_DIMENSIONS, *TABLE, TRIGGER]),
-    Command(live, [Option("name", "the table to keep", choices=list(LIVE_TABLES)), *LAKE, TRIGGER]),
+    Command(live, [Option("name", "the table to keep", choices=list(LIVE_TABLES)), *LAKE, TRIGGER, options.STATUSES]),
+    Command(corrections, [*LAKE, TRIGGER, options.STATUSES]),
     Command(forecast, [*LAKE, TRIGGER]),
 )

@@ -22,12 +22,13 @@ def forecast_week(spark: SparkSession, arguments: Namespace) -> None:
 
 def assess_risks(spark: SparkSession, arguments: Namespace) -> None:
     """Learn from settled orders how likely each open order is to be cancelled or returned."""
-    lake = options.lake(spark, arguments)
+    lake, labels = options.lake(spark, arguments), options.status_labels(failure_risk.settled_orders, arguments)
     if arguments.backtest:
         stored = lake.folder("risks_backtest_model"), lake.table("risks_backtest"), lake.table("risks_log_loss")
-        failure_risk.assess_last_week(lake.silver.read(), *stored)
+        failure_risk.assess_last_week(lake.silver.read(), *stored, **labels)
     else:
-        lake.table("risks").replace(failure_risk.assess_open_orders(lake.silver.read(), lake.folder("risk_model")))
+        risks = failure_risk.assess_open_orders(lake.silver.read(), lake.folder("risk_model"), **labels)
+        lake.table("risks").replace(risks)
 
 
 def recommend(spark: SparkSession, arguments: Namespace) -> None:
@@ -51,7 +52,7 @@ _BACKTEST = Option("--backtest", "hold out the newest week, and store a score be
 
 COMMANDS = (
     Command(forecast_week, [*LAKE, _BACKTEST]),
-    Command(assess_risks, [*LAKE, _BACKTEST]),
+    Command(assess_risks, [*LAKE, _BACKTEST, options.STATUSES]),
     Command(recommend, [*LAKE, _BACKTEST]),
     Command(segment, LAKE),
 )

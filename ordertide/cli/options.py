@@ -1,5 +1,6 @@
 """Options that several subcommands share, and the objects that they stand for."""
 
+import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordertide.operators.gold import WINDOW
-from ordertide.schemas import field_types, record
+from ordertide.schemas import StatusLabels, field_types, record
 from ordertide.sources import files
 from ordertide.sources.dimensions import read_dimension
 from ordertide.sources.lake import TABLE_FORMATS, Lake
@@ -49,6 +50,9 @@ FORMAT = Option("--format", "how tables are stored", choices=list(TABLE_FORMATS)
 CHECKPOINT = Option("--checkpoint", "where the stream saves its progress (default: inside its output)")
 TRIGGER = Option("--trigger", f"'{DRAIN}' to stop when nothing waits, or an interval like '60 seconds'", default=DRAIN)
 WINDOW_SIZE = Option("--window", "the length of a gold window", default=WINDOW)
+STATUSES = Option(
+    "--status", "the labels of a status, like cancelled=void,annulled", type=setting, action="append", default=[]
+)
 TABLE = (Option("--table", "the table to write", required=True), CHECKPOINT, FORMAT)
 LAKE = (
     Option("--lake", "the root folder of the tables", required=True),
@@ -93,6 +97,12 @@ def lake(spark: SparkSession, arguments: Namespace) -> Lake:
     return Lake(spark, arguments.lake, arguments.format, arguments.checkpoints)
 
 
+def status_labels(job: Callable, arguments: Namespace) -> dict[str, StatusLabels]:
+    """The `STATUSES` option as a keyword argument, if the job takes one."""
+    labels = StatusLabels(**{status: names.split(",") for status, names in arguments.status})
+    return {"statuses": labels} if "statuses" in inspect.signature(job).parameters else {}
+
+
 def source(spark: SparkSession, path: str, schema: StructType) -> Table | ParquetFiles:
     """The table at a path, in whichever format it was written, or else plain Parquet of the given schema."""
     return _stored_table(spark, path) or ParquetFiles(spark, path, schema)

@@ -11,7 +11,7 @@ from ordertide import schemas
 from ordertide.cli import options
 from ordertide.cli.options import LAKE, Command, Option
 from ordertide.functions.times import utc_midnight
-from ordertide.jobs import archive, dimensions, merge, rebuild
+from ordertide.jobs import archive, dimensions, erasure, merge, rebuild, retention, warehouse
 from ordertide.sources.archive import Archive
 from ordertide.sources.lake import Lake
 from ordertide.sources.lines import read_lines
@@ -74,6 +74,29 @@ def rebuild_gold(spark: SparkSession, arguments: Namespace) -> None:
     rebuild.rebuild_gold(lake.silver.read(), target.gold, arguments.window)
 
 
+def retain_gold(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge gold's older minutes into hours, and the oldest into days."""
+    lake, target = _source_and_target(spark, arguments)
+    retention.retain_gold(target.gold, arguments.minute_days, arguments.hour_days, merge.read_gold(lake.gold))
+
+
+def star_schema(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish silver as a fact table with customer, product and place dimensions."""
+    lake, target = _source_and_target(spark, arguments)
+    warehouse.publish_star_schema(*(lake.table(name).read() for name in ("silver", "customers", "products")), target)
+
+
+def erase(spark: SparkSession, arguments: Namespace) -> None:
+    """Erase customers from the lake's customers, bronze, silver and archive_lines."""
+    lake = options.lake(spark, arguments)
+    stores = erasure.Stores(lake.table("customers"), lake.bronze, lake.silver, lake.table("archive_lines"))
+    stores.archive.create(schemas.TEXT_LINE)
+    outcome = erasure.erase_customers(spark.read.text(arguments.requests).toDF("customer_id"), stores)
+    lake.table("unreadable_archive_lines").replace(outcome.unreadable_lines)
+    for folder in outcome.earlier_copies:
+        print(f"still to be expired: {folder}")
+
+
 def backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Append the archived orders that bronze lacks."""
     archive.backfill_bronze(Archive(spark, arguments.archive).lines(), options.lake(spark, arguments).bronze)
@@ -81,7 +104,8 @@ def backfill(spark: SparkSession, arguments: Namespace) -> None:
 
 def replay(spark: SparkSession, arguments: Namespace) -> None:
     """Recover all three layers from the archive."""
-    archive.replay_archive(Archive(spark, arguments.archive).lines(), options.lake(spark, arguments))
+    stored = Archive(spark, arguments.archive)
+    archive.replay_archive(stored.lines(), options.lake(spark, arguments), stored.gaps())
 
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
@@ -102,6 +126,10 @@ _INTO = Option("--into", "another lake to write to; needed where a stream feeds
 _SINCE = Option("--since", "check only from this UTC date on, like 2025-01-31", type=date.fromisoformat)
 _EXPORT = Option("--export", "a CSV file with a header, or a folder of them", required=True)
 _ARCHIVE = Option("--archive", "a folder of JSON Lines files", required=True)
+_TIERS = (
+    Option("--minute-days", "for how many days minutes are kept", type=int, default=retention.MINUTE_DAYS),
+    Option("--hour-days", "for how many days hours are kept", type=int, default=retention.HOUR_DAYS),
+)
 _COMPACTING = (
     Option("--folder", "where to write", required=True),
     Option("--file-bytes", "the size to aim for", type=int, default=archive.FILE_BYTES),
@@ -116,6 +144,9 @@ COMMANDS = (
     Command(merge_statuses, LAKE),
     Command(rebuild_silver, [*LAKE, _INTO]),
     Command(rebuild_gold, [*LAKE, _INTO, options.WINDOW_SIZE]),
+    Command(retain_gold, [*LAKE, _INTO, *_TIERS]),
+    Command(star_schema, [*LAKE, _INTO]),
+    Command(erase, [Option("--requests", "text files with one customer id per line", required=True), *LAKE]),
     Command(backfill, [_ARCHIVE, *LAKE]),
     Command(replay, [_ARCHIVE, *LAKE]),
     Command(compact, [_ARCHIVE, *_COMPACTING]),

@@ -42,7 +42,7 @@ def format_iso_time(instant: Column | str) -> Column:
     return F.concat(F.replace(utc_text(instant), F.lit(" "), F.lit("T")), fraction, F.lit("+00:00"))
 
 
-def floor_time(instant: Column | str, seconds: int) -> Column:
+def floor_time(instant: Column | str, seconds: Column | int) -> Column:
     """The start of the epoch-aligned period of this length that holds the instant."""
     elapsed = F.unix_seconds(instant)
     return F.timestamp_seconds(elapsed - F.pmod(elapsed, seconds))

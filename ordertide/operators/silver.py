@@ -1,6 +1,7 @@
 """Silver: one typed row per order, with the geography that sales are reported by."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,12 @@ def with_order_date(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_date", utc_date("timestamp"))
 
 
+def is_dated_ahead(max_lead: timedelta) -> Column:
+    """Whether an order claims to be placed more than this after it arrived. Never null."""
+    lead = F.unix_micros("timestamp") - F.unix_micros("ingested_at")
+    return F.coalesce(lead > max_lead // timedelta(microseconds=1), F.lit(False))
+
+
 def all_present(names: Sequence[str] = PROVINCE) -> Column:
     """Whether none of the columns is null. Empty text and NaN are present."""
     return reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in names))

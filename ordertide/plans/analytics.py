@@ -35,7 +35,17 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivery status follows which, how often and after how long."""
-    return delivery.status_funnel(Shop(spark, data_dir).bronze.read())
+    return delivery.status_funnel(Shop(spark, data_dir).updates.read())
+
+
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders, worth how much, waited to be shipped or delivered in each region at the end of every hour."""
+    return delivery.open_backlog(Shop(spark, data_dir).updates.read())
+
+
+def delivery_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province, the estimated share of orders that is delivered within each number of hours."""
+    return delivery.delivery_curve(Shop(spark, data_dir).updates.read())
 
 
 def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,19 @@
 """The order feed end to end: publishing, the three layers and the archive."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.payloads import string_field
+from ordertide.functions.times import MINUTE, add_seconds
 from ordertide.jobs import publish
 from ordertide.jobs.archive import replay_archive
 from ordertide.operators.bronze import parse_raw_orders
 from ordertide.operators.enrich import decode_orders
+from ordertide.operators.gold import windowed_sales
+from ordertide.operators.totals import overall
 from ordertide.schemas import ORDER_FIELDS
 from ordertide.sources.archive import BUSY_TOPIC_RECORDS, Archive
 from ordertide.sources.lake import Lake
@@ -15,8 +21,14 @@ from ordertide.sources.shop import Shop
 from ordertide.sources.topic import FolderTopic
 from ordertide.streaming import layers
 from ordertide.streaming.archive import archive_jsonl
+from ordertide.streaming.corrections import follow_corrections
 from ordertide.streaming.dead_letters import rescue_orders, route_messages
-from ordertide.streaming.replay import rehearse_restart
+from ordertide.streaming.guarded import run_guarded
+from ordertide.streaming.handover import hand_over, orders_too_late
+from ordertide.streaming.replay import Deliveries, rehearse_restart
+from ordertide.streaming.runner import BACK_TO_BACK, DRAIN, StreamGroup
+
+log = logging.getLogger(__name__)
 
 
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +92,34 @@ def live_layers_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read()
 
 
+def backfill_to_live_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold as a backfill leaves them, hand them over to the streams, and drain bronze into them."""
+    shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
+    history = shop.silver.read()
+    watermark = add_seconds(overall(history, F.max("timestamp")), -MINUTE)
+    lake.silver.replace(history)
+    lake.gold.replace(windowed_sales(history).where(F.col("window_end") <= watermark))
+    hand_over(lake.silver, lake.gold)
+    StreamGroup.chain(layers.start_from_bronze(shop.bronze.read_stream(), lake), DRAIN)
+    log.info("%d orders came too late for gold", orders_too_late(lake.silver, lake.gold))
+    return lake.gold.read()
+
+
+def future_order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A report on each weekly delivery through silver and gold, with the orders dated ahead held back."""
+    deliveries = Deliveries.weekly(Shop(spark, data_dir).updates.read())
+    return run_guarded(deliveries.stream, map(date.fromisoformat, deliveries), Lake.scratch(spark))
+
+
+def order_corrections_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold over weekly deliveries of order updates, counting each order's newest version unless the order failed."""
+    deliveries, lake = Deliveries.weekly(Shop(spark, data_dir).updates.read()), Lake.scratch(spark)
+    with StreamGroup(follow_corrections(deliveries.stream, lake.silver, lake.gold, BACK_TO_BACK)) as stream:
+        for _ in deliveries:
+            stream.catch_up()
+    return lake.gold.read()
+
+
 def topic_to_raw_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into raw bronze: every payload as text, with its broker metadata."""
     raw = Lake.scratch(spark).table("raw_bronze")
@@ -104,12 +144,20 @@ def topic_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read().select("valid", order_id.alias("order_id"), "line")
 
 
+def archive_message_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into JSON Lines files, and return the index from every message to its file and line."""
+    lake = Lake.scratch(spark)
+    archive = Archive(spark, lake.folder("archive"), index=lake.table("archive_index"))
+    archive_jsonl(Shop(spark, data_dir).topic.read_stream(), archive).awaitTermination()
+    return archive.index.read().drop("batch")
+
+
 def topic_archive_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: archive the topic as JSON Lines files, then rebuild gold from those files alone."""
     lake = Lake.scratch(spark)
     archive = Archive(spark, lake.folder("archive"), max_records=BUSY_TOPIC_RECORDS, in_arrival_order=True)
     archive_jsonl(Shop(spark, data_dir).topic.read_stream(), archive).awaitTermination()
-    replay_archive(archive.lines(), lake)
+    replay_archive(archive.lines(), lake, archive.gaps())
     return lake.gold.read()
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.jobs import archive, dimensions, merge, rebuild
+from ordertide.functions.text import fold
+from ordertide.jobs import archive, dimensions, erasure, merge, rebuild, retention, warehouse
 from ordertide.operators.gold import GOLD_INPUTS, windowed_sales
 from ordertide.reports import recovery
 from ordertide.schemas import ORDER_FIELDS
@@ -70,10 +71,11 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store gold and correct only the windows that newly arrived orders fall in."""
-    shop, gold = Shop(spark, data_dir), Lake.scratch(spark).gold
-    gold.replace(windowed_sales(shop.silver.read()))
-    return merge.repair_gold(shop.bronze.read(), shop.silver.read(), gold)
+    """Store silver and gold, and correct only the windows that newly arrived orders fall in."""
+    shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
+    lake.silver.replace(shop.silver.read())
+    lake.gold.replace(windowed_sales(shop.silver.read()))
+    return merge.merge_orders(shop.bronze.read(), lake.silver, lake.gold)
 
 
 def gold_late_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +85,31 @@ def gold_late_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.reconcile_gold(silver, gold)
 
 
+def gold_tiered_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold and merge its minutes into hours after a week, and into days after four."""
+    gold = Lake.scratch(spark).gold
+    gold.replace(windowed_sales(Shop(spark, data_dir).silver.read()))
+    retention.retain_gold(gold)
+    return gold.read()
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver as a fact table with customer, product and place dimensions, and read them back joined."""
+    shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
+    warehouse.publish_star_schema(shop.silver.read(), shop.customers.read(), shop.products.read(), lake)
+    return warehouse.read_sales(lake)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tables and the archive, erase the customers with an address at mail.invalid, and list what is left."""
+    shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
+    stores = erasure.Stores(*map(lake.table, erasure.Stores._fields))
+    for name, table in stores._asdict().items():
+        table.replace(getattr(shop, name).read())
+    requests = shop.customers.read().where(fold("email").endswith("@mail.invalid"))
+    return erasure.customer_references(stores, erasure.erase_customers(requests, stores))
+
+
 def archive_backfill_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze and append the archived orders that it missed; the result is the appended rows."""
     shop, bronze = Shop(spark, data_dir), Lake.scratch(spark).bronze

@@ -1,6 +1,6 @@
 WITH entries AS (
     SELECT order_id, ingest_seq, delivery_status, epoch_us(ingested_at) AS entered
-    FROM bronze_orders WHERE order_id IS NOT NULL AND delivery_status IS NOT NULL
+    FROM order_updates WHERE order_id IS NOT NULL AND delivery_status IS NOT NULL
     QUALIFY delivery_status IS DISTINCT FROM lag(delivery_status) OVER (PARTITION BY order_id ORDER BY ingest_seq)
 ),
 stays AS (

@@ -1,9 +1,20 @@
 """How orders move through their delivery statuses."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.functions.numbers import is_finite, summed
+from ordertide.functions.text import fold, is_labelled
+from ordertide.functions.times import DAY, HOUR
+from ordertide.operators.joins import lookup
+from ordertide.operators.keyed import last_per_key
+from ordertide.operators.silver import all_present, apply_defaults, recompute_total, require_fields
 from ordertide.operators.status import status_log, status_reports
+from ordertide.operators.totals import overall
+from ordertide.schemas import ENGLISH_STATUSES, PROVINCE, StatusLabels
+from ordertide.sources.scratch import materialize
 
 
 def status_funnel(bronze: DataFrame) -> DataFrame:
@@ -26,3 +37,81 @@ def status_funnel(bronze: DataFrame) -> DataFrame:
     return stays.groupBy("from_status", "to_status").agg(
         F.count("*").alias("stays"), F.avg(seconds).alias("mean_seconds"), F.max(seconds).alias("max_seconds")
     )
+
+
+def open_backlog(bronze: DataFrame, statuses: StatusLabels = ENGLISH_STATUSES) -> DataFrame:
+    """At the end of every hour of the dates with messages: the open orders and their worth, by region and status.
+
+    An order's state lasts for a span of hours. Spans are cut into blocks of 1, 2, 4... hours, and a snapshot adds
+    up the few blocks around it. So an order that stays open for years is not copied to every hour, and nothing
+    is ever subtracted, which would leave rounding errors behind.
+    """
+    reports = recompute_total(apply_defaults(require_fields(bronze, ["order_id", "delivery_status"])))
+    days = materialize(reports.select(F.floor(F.unix_seconds("ingested_at") / DAY).alias("day")).distinct())
+    first_day, last_day = days.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
+    first_hour, n_hours = 24 * first_day, 24 * (last_day - first_day + 1)
+    levels = F.explode(F.sequence(F.lit(0), F.lit(n_hours.bit_length())))
+    group, sums = ["region", "delivery_status"], summed("open_orders", "open_sales")
+
+    states = reports.select(
+        "order_id",
+        "ingested_at",
+        "ingest_seq",
+        "region",
+        fold("delivery_status").alias("delivery_status"),
+        (F.floor(F.unix_seconds("ingested_at") / HOUR) - first_hour).alias("hour"),
+        F.when(is_finite("total_amount"), F.col("total_amount")).otherwise(0.0).alias("open_sales"),
+    )
+    spans = (
+        last_per_key(states, ["order_id", "hour"], ["ingested_at", "ingest_seq"])
+        .withColumn("until", F.lead("hour", 1, n_hours).over(Window.partitionBy("order_id").orderBy("hour")))
+        .where(is_labelled("delivery_status", statuses.open))
+        .groupBy(*group, "hour", "until")
+        .agg(F.count("*").alias("open_orders"), *summed("open_sales"))
+    )
+    cut = spans.withColumn("level", levels).withColumn("block", F.explode(_blocks_of_span()))
+    blocks = cut.groupBy(*group, "level", "block").agg(*sums)
+    hours = F.sequence(F.expr("shiftleft(block, level)"), F.expr("shiftleft(block + 1, level) - 1"))
+    snapshots = blocks.withColumn("hour", F.explode(hours)).groupBy("hour", *group).agg(*sums)
+    on_dates = lookup(snapshots.withColumn("day", F.expr("hour div 24") + first_day), days, ["day"], "left_semi")
+    snapshot_at = F.timestamp_seconds((F.col("hour") + first_hour + 1) * HOUR).alias("snapshot_at")
+    return on_dates.select(snapshot_at, *group, "open_orders", "open_sales")
+
+
+def delivery_curve(bronze: DataFrame, statuses: StatusLabels = ENGLISH_STATUSES) -> DataFrame:
+    """Per province, the share of orders delivered within each number of hours: the Kaplan-Meier estimate.
+
+    Orders count from their first message, if that says pending. One that failed or is still under way counts as waiting
+    for as long as it was seen to wait, where a plain average would leave out exactly the slowest deliveries.
+    """
+    reports, status = require_fields(bronze, ["order_id", "delivery_status"]), F.col("delivery_status")
+
+    def first_report(labels: Sequence[str], *others: str) -> Column:
+        return F.struct("ingested_at", "ingest_seq", is_labelled(status, labels).alias("matches"), *others)
+
+    orders = reports.groupBy("order_id").agg(
+        F.min(first_report(statuses.pending, *PROVINCE)).alias("start"),
+        F.min(F.when(is_labelled(status, statuses.settled), first_report(statuses.delivered))).alias("end"),
+    )
+    ended_at = F.coalesce("end.ingested_at", overall(reports, F.max("ingested_at")))
+    wait_hours = F.floor((F.unix_micros(ended_at) - F.unix_micros("ingested_at")) / (HOUR * 1_000_000))
+    waits = (
+        orders.select("start.*", "end")
+        .where(F.col("matches") & all_present())
+        .withColumn("wait_hours", wait_hours)
+        .groupBy(*PROVINCE, "wait_hours")
+        .agg(F.count("*").alias("orders"), F.count_if("end.matches").alias("deliveries"))
+    )
+    province = Window.partitionBy(*PROVINCE)
+    at_risk = waits.withColumn("at_risk", F.sum("orders").over(province.orderBy(F.desc("wait_hours"))))
+    undelivered = F.product(1 - F.col("deliveries") / F.col("at_risk")).over(province.orderBy("wait_hours"))
+    return at_risk.where(F.col("deliveries") > 0).select(
+        *PROVINCE, "wait_hours", "at_risk", "deliveries", (1 - undelivered).alias("delivered_share")
+    )
+
+
+def _blocks_of_span() -> Column:
+    """The blocks of 2^`level` hours that lie within the span while the block of twice the size around them does not."""
+    first, end = F.expr("shiftright(hour - 1, level) + 1"), F.expr("shiftright(until, level)")
+    edges = F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1))
+    return F.when(first < end, F.array_compact(edges))

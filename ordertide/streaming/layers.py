@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.functions.times import add_seconds
 from ordertide.operators.bronze import parse_orders, raw_bronze
-from ordertide.operators.gold import ALLOWED_DELAY, WINDOW, windowed_sales
-from ordertide.operators.silver import admit
+from ordertide.operators.gold import ALLOWED_DELAY, GOLD_INPUTS, WINDOW, windowed_sales
+from ordertide.operators.silver import admit, is_dated_ahead, with_order_date
 from ordertide.sources.lake import Lake
 from ordertide.sources.tables import Table
 from ordertide.streaming.dedup import deduplicate
+from ordertide.streaming.handover import cutover_of, known_ids
+from ordertide.streaming.progress import HELD_ORDERS
 from ordertide.streaming.runner import DRAIN, EVERY_MINUTE, StreamGroup, append_stream
 
 
@@ -23,7 +24,8 @@ class Windowing:
     """The `size` of gold's windows, and the `delay` after their end for which they take late orders.
 
     One order from a clock that runs ahead closes every window before it. With `max_lead`, orders
-    dated more than that after their arrival are passed over, and left to `reconcile_gold`.
+    dated more than that after their arrival are held back: each batch reports how many, the
+    layers list them in `held_orders`, and `reconcile_gold` adds them once their window has closed.
     """
 
     size: str = WINDOW
@@ -47,7 +49,12 @@ def ingest_raw_bronze(messages: DataFrame, table: Table, trigger: str = DRAIN) -
 def refine_silver(bronze: DataFrame, table: Table, trigger: str = DRAIN) -> StreamingQuery:
     """Append to silver what `clean_orders` would keep, however far apart an order's copies arrive."""
     _require_progress(table)
-    return deduplicate(bronze, table, ["order_id"], "ingest_seq", trigger, finish=admit)
+    is_laid_out_by_date = table.exists() and "order_date" in table.schema().names
+
+    def finish(first_copies: DataFrame) -> DataFrame:
+        return with_order_date(admit(first_copies)) if is_laid_out_by_date else admit(first_copies)
+
+    return deduplicate(bronze, table, ["order_id"], "ingest_seq", trigger, finish, known_ids(table))
 
 
 def aggregate_gold(
@@ -55,16 +62,17 @@ def aggregate_gold(
 ) -> StreamingQuery:
     """Append each window of sales to gold once, when it closes."""
     _require_progress(table)
+    if cutover := cutover_of(table):
+        silver = silver.where(cutover.is_open())
     if windowing.max_lead is not None:
-        latest_credible = add_seconds("ingested_at", int(windowing.max_lead.total_seconds()))
-        silver = silver.where(F.col("timestamp") <= latest_credible)
+        is_held = is_dated_ahead(windowing.max_lead)
+        silver = silver.select("ingested_at", *GOLD_INPUTS).observe(HELD_ORDERS, F.count_if(is_held)).where(~is_held)
     return append_stream(windowed_sales(silver, windowing.size, delay=windowing.delay), table, trigger)
 
 
 def drain_layers(messages: DataFrame, lake: Lake, windowing: Windowing = BY_MINUTE) -> None:
     """Carry the waiting messages through each layer in turn. A layer that fails ends the run."""
-    for layer in _start_each(messages, lake, DRAIN, windowing):
-        layer.awaitTermination()
+    StreamGroup.chain(_start_each(messages, lake, DRAIN, windowing), DRAIN)
 
 
 def serve_layers(
@@ -73,24 +81,26 @@ def serve_layers(
     """Start all three layers side by side. They run until the returned group is stopped."""
     if interval == DRAIN:
         raise ValueError("layers that drain must wait for each other: use drain_layers")
-    group = StreamGroup()
-    try:
-        for layer in _start_each(messages, lake, interval, windowing):
-            group.add(layer)
-    except BaseException:
-        group.stop()
-        raise
-    return group
+    return StreamGroup.chain(_start_each(messages, lake, interval, windowing), interval)
+
+
+def start_from_bronze(
+    bronze: DataFrame, lake: Lake, trigger: str = DRAIN, windowing: Windowing = BY_MINUTE
+) -> Iterator[StreamingQuery]:
+    """For `StreamGroup.chain`: start silver, then gold, and with a `max_lead` the table of `held_orders`."""
+    yield refine_silver(bronze, lake.silver, trigger)
+    yield aggregate_gold(lake.silver.read_stream(), lake.gold, trigger, windowing)
+    if windowing.max_lead is not None:
+        held = lake.silver.read_stream().where(is_dated_ahead(windowing.max_lead))
+        yield append_stream(held, lake.table(HELD_ORDERS), trigger)
 
 
 def _start_each(messages: DataFrame, lake: Lake, trigger: str, windowing: Windowing) -> Iterator[StreamingQuery]:
-    """Start one layer at a time, each reading the stored table of the one before."""
     yield ingest_bronze(messages, lake.bronze, trigger)
-    yield refine_silver(lake.bronze.read_stream(), lake.silver, trigger)
-    yield aggregate_gold(lake.silver.read_stream(), lake.gold, trigger, windowing)
+    yield from start_from_bronze(lake.bronze.read_stream(), lake, trigger, windowing)
 
 
 def _require_progress(table: Table) -> None:
     """Without its checkpoint a layer would start over, and add every order that it holds a second time."""
     if table.exists() and not table.is_fed_by_stream() and not table.read().isEmpty():
-        raise ValueError(f"{table.path} has rows but no progress in {table.checkpoint_location}: use a new table")
+        raise ValueError(f"{table.path} has rows but no progress in {table.checkpoint_location}: hand it over first")

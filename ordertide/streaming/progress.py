@@ -12,6 +12,9 @@ from pyspark.sql.streaming.listener import (
 
 log = logging.getLogger(__name__)
 
+# The name under which gold counts the orders that it holds back.
+HELD_ORDERS = "held_orders"
+
 
 def dropped_late_data(batch: StreamingQueryProgress) -> bool:
     """Whether the batch dropped anything as late. Spark counts partial sums there, so it cannot tell how much."""
@@ -25,6 +28,8 @@ def describe(batch: StreamingQueryProgress) -> str:
         facts.append(f"{sum(state.memoryUsedBytes for state in batch.stateOperators) / 2**20:.1f} MiB of state")
     if "watermark" in batch.eventTime:
         facts.append(f"watermark {batch.eventTime['watermark']}")
+    if HELD_ORDERS in batch.observedMetrics:
+        facts.append(f"{batch.observedMetrics[HELD_ORDERS][0]} orders held back")
     if dropped_late_data(batch):
         facts.append("late orders were dropped")
     return f"{batch.name}, batch {batch.batchId}: {', '.join(facts)}"

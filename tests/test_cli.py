@@ -1,5 +1,6 @@
 """The command line, from CSV files and bare orders to the dashboard and back from the archive."""
 
+import json
 import shlex
 from concurrent.futures import ThreadPoolExecutor
 
@@ -71,9 +72,11 @@ def test_every_live_table_follows_a_streamed_lake(ordertide, shop_lake):
         ordertide,
         *(f"live {name} --lake ~/shop" for name in LIVE_TABLES),
         "forecast --lake ~/shop",
+        "corrections --lake ~/shop --status cancelled=void,annulled",
         "dedup --orders ~/orders.parquet --table ~/shop/orders --horizon 5",
         f"category-sales --orders ~/orders.parquet {dimensions} --table ~/shop/category_sales",
     )
+    assert values(shop_lake.table("net_gold").read(), "total_sales") == [200, 400]
     assert values(shop_lake.table("sliding_sales").read(), "total_sales") == [400, 400]
     assert values(shop_lake.table("category_sales").read(), "category", "total_sales") == [("phones", 400)]
     assert [shop_lake.table(name).read().count() for name in ("status_log", "orders", "forecasts")] == [3, 3, 15]
@@ -138,6 +141,32 @@ def test_recovery_from_the_archive(spark, home, ordertide):
     assert values(lake.table("statuses").read(), "delivery_status") == ["pending"] * 3
 
 
+def test_an_order_is_fetched_through_the_index(ordertide, capsys):
+    ordertide(
+        "archive --topic ~/topic --folder ~/indexed --index ~/index", "fetch o20 --folder ~/indexed --index ~/index"
+    )
+    assert json.loads(capsys.readouterr().out)["order_id"] == "o20"
+
+
+def test_a_rebuilt_lake_is_published_erased_from_and_handed_over(spark, home, ordertide, shop_lake, capsys):
+    (home / "requests.txt").write_text("c1\n")
+    lake = Lake(spark, str(home / "copy"))
+    lake.bronze.replace(shop_lake.bronze.read())
+    ordertide(
+        "star-schema --lake ~/shop --into ~/copy",
+        "retain-gold --lake ~/shop --into ~/retained --minute-days 0",
+        "load-customers --export ~/customers.csv --lake ~/copy",
+        "rebuild-silver --lake ~/copy",
+        "erase --requests ~/requests.txt --lake ~/copy",
+        "cutover --lake ~/copy",
+        "drain --topic ~/topic --lake ~/copy",
+    )
+    assert values(lake.table("fact_sales").read(), "customer_key") == [1] * 3
+    assert values(Lake(spark, str(home / "retained")).gold.read(), "grain", "total_sales") == [("hour", 400)]
+    assert (values(lake.silver.read(), "customer_id"), values(lake.gold.read(), "total_sales")) == ([None] * 3, [400])
+    assert capsys.readouterr().out.startswith("0 orders have come too late")
+
+
 def test_the_list_describes_each_name(spark, capsys):
     run(spark, ["list"])
     assert "query sales_trend\n    Total sales per minute.\n" in capsys.readouterr().out

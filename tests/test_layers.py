@@ -7,14 +7,14 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from ordertide.jobs.merge import reconcile_gold
+from ordertide.jobs.merge import corrections_of, read_gold, reconcile_gold
 from ordertide.jobs.rebuild import rebuild_gold
 from ordertide.jobs.serving import ask, register_views
 from ordertide.operators.bronze import parse_orders
 from ordertide.operators.gold import windowed_sales
 from ordertide.operators.silver import clean_orders, parse_event_time
 from ordertide.reports import dashboard
-from ordertide.schemas import BRONZE, MESSAGE, SILVER
+from ordertide.schemas import BRONZE, GOLD_KEY, MESSAGE, SILVER
 from ordertide.streaming.layers import Windowing, aggregate_gold, drain_layers, refine_silver, serve_layers
 from ordertide.streaming.progress import describe
 from ordertide.streaming.replay import Deliveries, replay_gold
@@ -126,13 +126,20 @@ def test_reconciling_restores_dropped_orders_and_the_stream_carries_on(spark, la
     assert reconcile() == [("north", 200), ("south", 100)]
     assert "late orders" not in stream(silver_row(5, 140), silver_row(6, 240))
     assert reconcile() == []
-    assert values(lake.gold.read(), "window_start", "total_sales") == [(at(0), 100), (at(0), 200), (at(120), 200)]
+    assert values(read_gold(lake.gold), "window_start", "total_sales") == [(at(0), 100), (at(0), 200), (at(120), 200)]
+    stream(silver_row(7, 40))
+    assert reconcile() == [("north", 300)]
+    assert values(corrections_of(lake.gold).read(), "region", "total_sales") == [("north", 300), ("south", 100)]
+    with pytest.raises(ValueError, match="a stream appends"):
+        lake.gold.upsert(read_gold(lake.gold), GOLD_KEY)
 
 
 def test_a_clock_that_runs_ahead_closes_no_window_if_its_lead_is_limited(spark, lake, tmp_path):
     orders = [silver_row(10, 10), silver_row(11, 86_400), silver_row(100, 130)]
     stream = Inbox(spark, tmp_path, SILVER).add(*orders)
-    aggregate_gold(stream, lake.gold, windowing=Windowing(max_lead=timedelta(minutes=5))).awaitTermination()
+    query = aggregate_gold(stream, lake.gold, windowing=Windowing(max_lead=timedelta(minutes=5)))
+    query.awaitTermination()
+    assert "1 orders held back" in describe(query.recentProgress[0])
     assert values(lake.gold.read(), "window_start") == [at(0)]
 
 

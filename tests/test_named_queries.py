@@ -219,3 +219,60 @@ def test_every_customer_gets_five_products_that_are_new_to_them(results, name):
     for customer, products in owned.items():
         assert set(offered[customer]) <= catalogue - products
         assert sorted(offered[customer].values()) == list(range(1, min(5, len(catalogue - products)) + 1))
+
+
+@query("archive_message_index")
+def test_every_valid_message_has_one_line_in_a_file_without_gaps(results, name):
+    def is_valid(payload):
+        try:
+            return bool([json.loads((payload or b"").decode())])
+        except ValueError:
+            return False
+
+    sent = [
+        (row["msg_partition"], row["msg_offset"])
+        for row in results.source("order_messages")
+        if is_valid(row["msg_value"])
+    ]
+    assert sorted((row["msg_partition"], row["msg_offset"]) for row in results.rows(name)) == sorted(sent)
+    lines = defaultdict(list)
+    for row in sorted(results.rows(name), key=lambda row: (row["msg_partition"], row["msg_offset"])):
+        lines[row["file_name"]].append(row["line_no"])
+    assert all(numbers == list(range(1, min(len(numbers), 100) + 1)) for numbers in lines.values())
+
+
+@query("sales_star_schema")
+def test_every_sale_resolves_to_the_first_records_of_its_ids(results, name):
+    def first_records(table, key):
+        return {row[key]: row for row in sorted(results.source(table, key), key=lambda row: -row["line_no"])}
+
+    customers, products = first_records("dim_customers", "customer_id"), first_records("dim_products", "product_id")
+    orders, facts = {row["ingest_seq"]: row for row in results.source("order_history")}, results.rows(name)
+    assert sorted(fact["ingest_seq"] for fact in facts) == sorted(orders)
+    for fact in facts:
+        order, product = orders[fact["ingest_seq"]], products.get(fact["product_id"], {})
+        assert all(fact[column] == order[column] for column in ("customer_id", "product_id", "region", "city_province"))
+        assert fact["home_province"] == customers.get(order["customer_id"], {}).get("city_province")
+        assert (fact["product_name"], fact["list_price"]) == (product.get("product_name"), product.get("price"))
+    identities = {"customer": ["customer_id"], "product": ["product_id"], "place": ["region", "city_province"]}
+    for dimension, identity in identities.items():
+        members = {(fact[f"{dimension}_key"], tuple(fact[column] for column in identity)) for fact in facts}
+        assert len(members) == len(dict(members).keys() - {None}) == len({member for _, member in members})
+
+
+@query("customer_erasure")
+def test_requested_customers_are_gone_and_all_else_stays(results, name):
+    customers = results.source("dim_customers")
+    asking = [row for row in customers if (row["email"] or "").lower().strip(" ").endswith("@mail.invalid")]
+    gone = {row["customer_id"] for row in asking} - {None}
+    expected = [
+        ("customers", None, row["line_no"], row["customer_id"]) for row in customers if row["customer_id"] not in gone
+    ]
+    for store, table in {"bronze": "bronze_orders", "silver": "order_history"}.items():
+        expected += [(store, None, row["ingest_seq"], row["customer_id"]) for row in results.source(table)]
+    for row in results.source("archive_lines"):
+        sent = json.loads(row["line"])
+        who = sent.get("customer_id") if isinstance(sent, dict) else None
+        expected.append(("archive", row["file_name"], row["line_no"], who if isinstance(who, str) else None))
+    after = Counter((*place, None if who in gone else who, who in gone) for *place, who in expected)
+    assert Counter(tuple(row.values()) for row in results.rows(name)) == after
