@@ -20,12 +20,15 @@ POOLED = 3
 SLOTS = 2**18
 # A word's stems are its first few bytes, and what is left of it without an ending.
 _STEM_BYTES, _ENDING_BYTES = (4, 6), 2
+_FEATURES_PER_WORD = len(_STEM_BYTES) + 2
 _REACH = max(WIDTHS)
+_GAP = max(_REACH - 1, POOLED)
 # The embedding row of padding and of unknown words, which stays zero.
 _BLANK = SLOTS
 _POSITIONS_AT_ONCE = 2**16
-_STEPS, _BATCH = 400, 16
-_LEARNING_RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.03, 0.02, 0.1
+_STEPS, _BATCH = 500, 16
+_LEARNING_RATE, _EMBEDDING_RATE = 0.03, 0.02
+_WORDS_PER_SWAP, _MOST_SWAPS = 20, 8
 # About this many words or stems are expected to mark the class on their own.
 _EXPECTED_MARKERS = 10
 _SKETCH = 16
@@ -81,18 +84,24 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
     examples, labels = _without_near_copies(texts, labels)
     network = TextCnn(*_first_embeddings(examples, labels), random)
     examples = [network.rows(features) for features in examples]
+    all_words = np.concatenate([np.full((1, _FEATURES_PER_WORD), _BLANK, np.int32), *examples])
     dense = [network.filters, network.output, network.bias]
     means, squares = ([np.zeros_like(weights) for weights in dense] for _ in range(2))
     for step in range(1, _STEPS + 1 if examples else 0):
         batch = random.integers(len(examples), size=_BATCH)
-        rows, starts = _spaced(np.concatenate([examples[one] for one in batch]), [len(examples[one]) for one in batch])
-        rows[random.random(len(rows)) < _WORD_DROPOUT] = _BLANK
+        counts = np.array([len(examples[one]) for one in batch])
+        rows, starts = _spaced(np.concatenate([examples[one] for one in batch]), counts)
+        # Words that only happen to be absent from the other class would look decisive without this noise.
+        noisy = owners(np.minimum(counts // _WORDS_PER_SWAP, _MOST_SWAPS))
+        swapped = starts[noisy] + _GAP + random.integers(counts[noisy])
+        rows[swapped] = random.choice(all_words, len(swapped))
         gradients = _backpropagate(network, rows, starts, labels[batch])
         # Adam for the dense weights; the embeddings take plain gradient steps, so that rare words move little.
+        rate = _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS)
         for weights, gradient, mean, square in zip(dense, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            weights -= _LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
+            weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
     return network
 
 
@@ -124,12 +133,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([words.hashes(), *map(scramble, [*stems, unended])], axis=1), words.counts
 
 
-def _spaced(rows: np.ndarray, counts: np.ndarray | list[int]) -> tuple[np.ndarray, np.ndarray]:
+def _spaced(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows with blanks around every text, so that no filter sees two texts, and where each text starts."""
-    gap = max(_REACH - 1, POOLED)
-    spaced = np.full((len(rows) + gap * (len(counts) + 1), rows.shape[1]), _BLANK, np.int32)
-    spaced[np.arange(len(rows)) + gap * (owners(counts) + 1)] = rows
-    return spaced, np.cumsum(counts) - counts + gap * np.arange(len(counts))
+    spaced = np.full((len(rows) + _GAP * (len(counts) + 1), rows.shape[1]), _BLANK, np.int32)
+    spaced[np.arange(len(rows)) + _GAP * (owners(counts) + 1)] = rows
+    return spaced, np.cumsum(counts) - counts + _GAP * np.arange(len(counts))
 
 
 def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -150,7 +158,7 @@ def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.n
 
 
 def _first_embeddings(examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tags and starting vectors, whose first dimension is the probability that a feature marks the class by itself.
+    """Tags and starting vectors, whose first dimension says how surely a feature marks the class by itself.
 
     Max pooling passes gradients to few words, so from a random start it would need very many labels to find these.
     """
@@ -172,7 +180,8 @@ def _first_embeddings(examples: list[np.ndarray], labels: np.ndarray) -> tuple[n
     tags, embeddings = np.zeros(SLOTS, np.uint64), np.zeros((SLOTS + 1, DIMENSIONS), np.float32)
     tags[slots] = features[by_merit[best]]
     embeddings[slots] = np.random.default_rng(0).normal(0, 0.002, (len(slots), DIMENSIONS))
-    embeddings[slots, 0] = is_marker[by_merit[best]]
+    # Raised to a power, because a long text holds many doubtful markers by chance.
+    embeddings[slots, 0] = is_marker[by_merit[best]] ** 4
     return tags, embeddings
 
 
