@@ -115,6 +115,7 @@ def labelers() -> dict[str, Column]:
         "gazetteer_mailbox": _vote(value.rlike(rf"@({MAIL_PROVIDERS})\."), value.rlike(f"^({ROLE_MAILBOXES})@")),
         "context_cue": _vote(cued | (_is("name") & introduced)),
         "context_impersonal": _vote(against=before.rlike(rf"\b({IMPERSONAL_CUES})\W{{1,3}}(no\W+|number\W+)?$")),
+        "context_numbered": _vote(against=before.rlike(r"(\bno\.|\bnr\.?|#) ?$")),
         "context_unit": _vote(against=after.rlike(rf"^ ?({UNITS})(?!\p{{L}})")),
     }
 
