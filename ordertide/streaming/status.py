@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType
 
 from ordertide.functions.text import is_labelled
 from ordertide.operators.gold import ALLOWED_DELAY
 from ordertide.operators.joins import lookup
 from ordertide.operators.silver import require_fields
 from ordertide.operators.status import status_log, status_reports
-from ordertide.schemas import ENGLISH_STATUSES, StatusLabels
+from ordertide.schemas import ENGLISH_STATUSES, StatusLabels, record
 from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import Load, Table
 from ordertide.streaming.runner import DRAIN, StreamGroup, append_stream, start_batches
 
-_STATE = "status string, change_no long"
-_CARRIED = "order_id string, batch_no long, earlier_status string, first_change_no long"
+_STATE = record(status=StringType(), change_no=LongType())
+_CARRIED = record(order_id=StringType(), batch_no=LongType(), earlier_status=StringType(), first_change_no=LongType())
 
 
 def log_statuses(bronze: DataFrame, log: Table, trigger: str = DRAIN) -> StreamGroup:
@@ -105,7 +106,7 @@ def _carried(summaries: DataFrame) -> DataFrame:
             status, change_no = last, change_no + n_changes
         state.update((status, change_no))
         if carried:
-            yield pd.DataFrame(carried)
+            yield pd.DataFrame(carried, columns=_CARRIED.names)
 
     orders = summaries.select("batch_no", "order_id", "to_status", "last_status", "change_no").groupBy("order_id")
     return orders.applyInPandasWithState(carry, _CARRIED, _STATE, "append", GroupStateTimeout.NoTimeout)
