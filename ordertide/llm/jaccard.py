@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.arrays import distinct, scramble, window_hashes
 from ordertide.llm.census import SharedFingerprints, map_with_census
-from ordertide.llm.corpus import KEY, LAST_ID, annotate, keyed, stored, unused_name
+from ordertide.llm.corpus import KEY, LAST_ID, annotate, document_key, keyed, stored, unused_name
 from ordertide.llm.divide_skip import InvertedIndex
 from ordertide.llm.texts import Bytes, Words, chunks, elements, numbers, per_text
 from ordertide.operators.components import connected_components
@@ -68,9 +68,9 @@ def drop_near_duplicates(docs: DataFrame, min_similarity: float = 0.75, shingle_
     Of repeated rows one stays. Null and wordless texts resemble nothing, so each stays, once per id.
     """
     found = _components(keyed(docs), _threshold(min_similarity), shingle_words, False, TILE_SHINGLES)
-    first = unused_name()
-    marked = annotate(docs, found.where(F.col("first") == F.struct(*KEY)), lambda document: {first: document["first"]})
-    return marked.where(F.col(first).isNotNull()).dropDuplicates([first]).drop(first)
+    key = {unused_name(): value for value in document_key().values()}
+    firsts = found.where(F.col("first") == F.struct(*KEY)).select(*KEY).toDF(*key)
+    return docs.withColumns(key).join(firsts, list(key), "left_semi").dropDuplicates(list(key)).drop(*key)
 
 
 def _threshold(min_similarity: float) -> Fraction:
