@@ -34,10 +34,10 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, weights_in_turn(5, 2, 1), scale=1.5, max_epochs=2)
 
 
-def standard_token_files(docs: DataFrame) -> DataFrame:
-    """Write token files, and list from them each document's place, length and checksum."""
+def standard_token_files(docs: DataFrame, output: str | None = None) -> DataFrame:
+    """Write token files to `output` or to scratch space, and list from them each document's place, length and checksum."""
     spark = docs.sparkSession
-    folder = scratch_folder(spark, "tokens")
+    folder = output or scratch_folder(spark, "tokens")
     write_token_files(docs, folder, tokenizer_file(TOKENIZER), END_ID, word_by_word=True)
     written = read_token_files(spark, folder)
     return written.select("doc_id", "start", "n_tokens", ids_crc32(F.col("ids")).alias("ids_crc32"))
