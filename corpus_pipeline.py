@@ -5,6 +5,8 @@ All but the last return the columns that they were given. The operators in `orde
 ties and repeated rows; an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ from ordertide.llm.jaccard import drop_near_duplicates
 from ordertide.llm.mixing import repeat_as_planned
 from ordertide.llm.queries import read_table, standard_mix, standard_token_files
 from ordertide.llm.toxicity import mark_toxic
-from ordertide.sources.scratch import materialize
+from ordertide.session import build_session
+from ordertide.sources.scratch import materialize, short_lived_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reach their language's toxicity threshold. Null and empty texts score as harmless."""
+    """Drop the documents that reach their language's toxicity threshold. A null text is scored as an empty one."""
     marked = mark_toxic(_with_whole_row(docs, "lang"), read_table(spark, sf_dir, "labels"))
     return marked.where(~F.col("rejected")).select("row.*")
 
@@ -47,9 +50,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.select(row.alias("row")).select("row.*")
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write token files, and return from them the `doc_id`, `start`, `n_tokens` and `ids_crc32` of every row."""
-    return standard_token_files(docs)
+    return standard_token_files(docs, output)
 
 
 STAGES = [
@@ -61,14 +64,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages, storing what each returns under `spark.checkpoint.dir`."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the folder's `documents` through all stages, storing what each returns under `spark.checkpoint.dir`.
+
+    The token files go there too, unless `output` names a new folder for them.
+    """
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(write_tokens(spark, docs, sf_dir, output))
+
+
+def main() -> None:
+    """Run the pipeline from the command line or spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    with build_session() as spark, short_lived_scratch(spark):
+        run(spark, arguments.data, arguments.output).agg(F.count("*").alias("documents"), F.sum("n_tokens")).show()
 
 
 def _with_whole_row(docs: DataFrame, *others: str) -> DataFrame:
     """The columns that an operator reads, and beside them the `row`, where none of its results can replace anything."""
     return docs.select("doc_id", "text", *others, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
