@@ -35,7 +35,7 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 
 def standard_token_files(docs: DataFrame, output: str | None = None) -> DataFrame:
-    """Write token files to `output` or to scratch space, and list from them each document's place, length and checksum."""
+    """Write token files to `output` or scratch space; list from them each document's place, length and checksum."""
     spark = docs.sparkSession
     folder = output or scratch_folder(spark, "tokens")
     write_token_files(docs, folder, tokenizer_file(TOKENIZER), END_ID, word_by_word=True)

@@ -63,7 +63,8 @@ def test_a_budget_beyond_all_capacity_takes_every_allowed_epoch(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "empty"), (2, " \n", "empty"), (None, "\tx\u00a0y " * 100_000, "long"), *[(3, "a b c d", "same")] * 3]
+    long = "\tx\u00a0y " * 100_000
+    rows = [(1, None, "empty"), (2, " \n", "empty"), (None, long, "long"), *[(3, "a b c d", "same")] * 3]
     planned = plan_mix(documents(spark, rows, "source"), {"empty": 5, "long": 150_001, "same": 19}, total_words=150_020)
     assert {(row.source, row.size, row.taken) for row in planned.collect()} == {
         ("empty", 0, 0),
