@@ -90,10 +90,12 @@ def erase(spark: SparkSession, arguments: Namespace) -> None:
     """Erase customers from the lake's customers, bronze, silver and archive_lines."""
     lake = options.lake(spark, arguments)
     stores = erasure.Stores(lake.table("customers"), lake.bronze, lake.silver, lake.table("archive_lines"))
+    if arguments.archive and not stores.archive.exists():
+        stores.archive.replace(Archive(spark, arguments.archive).lines())
     stores.archive.create(schemas.TEXT_LINE)
     outcome = erasure.erase_customers(spark.read.text(arguments.requests).toDF("customer_id"), stores)
     lake.table("unreadable_archive_lines").replace(outcome.unreadable_lines)
-    for folder in outcome.earlier_copies:
+    for folder in filter(None, [*outcome.earlier_copies, arguments.archive]):
         print(f"still to be expired: {folder}")
 
 
@@ -126,6 +128,10 @@ _INTO = Option("--into", "another lake to write to; needed where a stream feeds
 _SINCE = Option("--since", "check only from this UTC date on, like 2025-01-31", type=date.fromisoformat)
 _EXPORT = Option("--export", "a CSV file with a header, or a folder of them", required=True)
 _ARCHIVE = Option("--archive", "a folder of JSON Lines files", required=True)
+_ERASING = (
+    Option("--requests", "text files with one customer id per line", required=True),
+    Option("--archive", "a folder of JSON Lines files from which to fill archive_lines first"),
+)
 _TIERS = (
     Option("--minute-days", "for how many days minutes are kept", type=int, default=retention.MINUTE_DAYS),
     Option("--hour-days", "for how many days hours are kept", type=int, default=retention.HOUR_DAYS),
@@ -146,7 +152,7 @@ COMMANDS = (
     Command(rebuild_gold, [*LAKE, _INTO, options.WINDOW_SIZE]),
     Command(retain_gold, [*LAKE, _INTO, *_TIERS]),
     Command(star_schema, [*LAKE, _INTO]),
-    Command(erase, [Option("--requests", "text files with one customer id per line", required=True), *LAKE]),
+    Command(erase, [*_ERASING, *LAKE]),
     Command(backfill, [_ARCHIVE, *LAKE]),
     Command(replay, [_ARCHIVE, *LAKE]),
     Command(compact, [_ARCHIVE, *_COMPACTING]),

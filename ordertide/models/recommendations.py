@@ -42,6 +42,8 @@ class Recommender:
         ranked = running(sales, [], [F.desc("order_count"), "product_id"], sums={"position": F.lit(1)})
         prior = PRIOR_PURCHASES * F.col("order_count") / overall(self._purchases, F.sum("order_count"))
         self._best_sellers = materialize(ranked.select(_everyone(), "position", "product_id", prior.alias("score")))
+        # Every later table of products or of customers has as many rows as the first, so each kind is measured once.
+        self._few_products, self._few_customers = fits_broadcast(self._best_sellers), None
 
     def tastes(self, passes: int = PASSES) -> DataFrame:
         """Each customer's `taste`, and the number of different products they have bought as `purchases`."""
@@ -49,20 +51,20 @@ class Recommender:
         # sellers, which everybody buys and which would otherwise draw everybody into one taste.
         lot = F.pmod(F.xxhash64("product_id"), 2**20) / F.sqrt("score")
         products = self._best_sellers.select("product_id", F.col("position").alias("taste"), lot.alias("weight"))
-        few_products = fits_broadcast(products)
-        customers = self._adopt("customer_id", products, "product_id", few_products)
-        few_customers = fits_broadcast(customers)
+        customers = self._adopt("customer_id", products, "product_id", self._few_products)
+        few_customers = self._few_customers = fits_broadcast(customers)
         for _ in range(passes - 1):
             products = self._adopt("product_id", customers.withColumn("weight", F.lit(1)), "customer_id", few_customers)
-            customers = self._adopt("customer_id", products, "product_id", few_products)
+            customers = self._adopt("customer_id", products, "product_id", self._few_products)
         return customers.drop("weight")
 
     def recommend(self, places: int = PLACES) -> DataFrame:
         """Each customer's best products that are new to them, numbered in `rank_no`."""
         members = self.tastes()
-        buyers = lookup(self._purchases, members, ["customer_id"]).groupBy("taste", "product_id").count()
+        purchases = lookup(self._purchases, members, ["customer_id"], small=self._few_customers)
+        buyers = purchases.groupBy("taste", "product_id").count()
         priors = self._best_sellers.select("product_id", "score")
-        scored = lookup(buyers, priors, ["product_id"], typical_rows=self._purchases)
+        scored = lookup(buyers, priors, ["product_id"], typical_rows=self._purchases, small=self._few_products)
         scored = scored.select("taste", "product_id", (F.col("count") + F.col("score")).alias("score"))
         lists = running(scored, ["taste"], [F.desc("score"), "product_id"], sums={"position": F.lit(1)})
         readers = members.withColumn("taste", F.explode(F.array("taste", _everyone())))

@@ -220,6 +220,8 @@ class ParquetTable(Table):
         return [folder for folder in earlier if not files.withdraw(self.spark, folder)]
 
     def _replace(self, rows: DataFrame, partition_by: Sequence[str], check: Check | None = None) -> None:
+        if not partition_by and self.exists():
+            partition_by = [name for name in self._layout(self._current())[1] if name in rows.columns]
         with self._next_version(rows.schema, partition_by) as version:
             self._write(rows, version, f"{version}/rows/{_FIRST_LOAD}")
             if check:

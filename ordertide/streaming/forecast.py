@@ -23,6 +23,7 @@ def forecast_live(
         if origin is not None:
             profile.replace(learn_minutes(closed, profile.read() if profile.exists() else None))
             forecasts.append(forecast_minutes(profile.read(), origin, minutes), load)
+            profile.discard_earlier_copies()
 
     forecasts.create(FORECAST)
     return start_batches(gold, write, forecasts.checkpoint_location, trigger)

@@ -13,12 +13,25 @@ from ordertide.jobs.serving import ask, register_views
 from ordertide.operators.bronze import parse_orders
 from ordertide.operators.gold import windowed_sales
 from ordertide.operators.silver import clean_orders, parse_event_time
+from ordertide.plans.layers import requests_to_gold
 from ordertide.reports import dashboard
-from ordertide.schemas import BRONZE, GOLD_KEY, MESSAGE, SILVER
+from ordertide.schemas import BRONZE, CUSTOMER_DIMENSION, GOLD_KEY, MESSAGE, ORDER_REQUEST, PRODUCT_DIMENSION, SILVER
 from ordertide.streaming.layers import Windowing, aggregate_gold, drain_layers, refine_silver, serve_layers
 from ordertide.streaming.progress import describe
 from ordertide.streaming.replay import Deliveries, replay_gold
-from tests.builders import FailsAfterWriting, Inbox, at, bronze_row, frame, message, order, silver_row, values
+from tests.builders import (
+    FailsAfterWriting,
+    Inbox,
+    at,
+    bronze_row,
+    frame,
+    message,
+    order,
+    silver_row,
+    values,
+    write_parquet,
+)
+from tests.odd_shop import write_empty_shop
 
 SOUTH = {"region": "south", "city_province": "Cần Thơ"}
 CENTRE = {"region": "central", "city_province": "Đà Nẵng"}
@@ -71,6 +84,18 @@ def test_the_average_is_over_orders_and_not_over_gold_rows(silver):
     assert values(dashboard.kpis(windowed_sales(silver))) == [(1_400_000, 8, 3)]
 
 
+def test_bare_orders_are_priced_placed_and_summed(spark, tmp_path):
+    folder = write_empty_shop(tmp_path)
+    placed = [("a", 10, "c", "p", 2), ("a", 10, "c", "p", 2), ("b", 20, "c", "new", None), ("c", 30, "nobody", "p", 1)]
+    requests = [
+        (order_id, at(when), *rest, "cash", None) for order_id, when, *rest in [*placed, ("d", 120, "c", "p", 1)]
+    ]
+    write_parquet(tmp_path / "order_requests.parquet", ORDER_REQUEST, requests)
+    write_parquet(tmp_path / "dim_customers.parquet", CUSTOMER_DIMENSION, [{"line_no": 1, "customer_id": "c"} | SOUTH])
+    write_parquet(tmp_path / "dim_products.parquet", PRODUCT_DIMENSION, [(2, "p", "", "", 9), (1, "p", "", "", 70)])
+    assert values(requests_to_gold(spark, folder)) == [(at(0), at(60), *SOUTH.values(), 140, 3)]
+
+
 def test_strict_parsing_fails_on_an_unreadable_time(spark):
     bronze = frame(spark, BRONZE, [bronze_row(1, "a", timestamp="soon")])
     with pytest.raises(PySparkException, match="unreadable order time: soon"):
