@@ -25,6 +25,7 @@ from ordertide.sources.scratch import materialize
 # Odd, so that no vote is tied.
 _WINDOW_SIZES = (1, 3, 5, 9, 15, 25, 41, 63)
 _LONGEST_STRIDE = 4
+_LONGEST_ITEM = 256
 # An item is sure to be examined wherever this share of its words appears in a row.
 _INTACT_SHARE = 0.85
 
@@ -40,10 +41,11 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """Mark the documents that quote an item (`item_id`, `text`) of the benchmark.
 
-    Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing. A shingle weighs
+    Words are runs of letters and digits in upper case, so case, spacing and punctuation hide nothing. A shingle weighs
     as much as it has characters, which discounts runs of short, common words; a text with fewer words than a shingle is
     one shingle. Adds `contaminated` and `leaks`: for each item with a passage of at least `min_similarity`, its
-    `item_id`, and the `similarity` and `first_word` of its best passage, the first of those that tie.
+    `item_id`, and the `similarity` and `first_word` of its best passage, the first of those that tie. An item of
+    over 256 words is searched in even parts, and quoting any one of them counts.
 
     Documents and items without words, null ones included, match nothing, and an empty benchmark marks nothing. Repeated
     items are reported once, and ids may be null on either side. About `portion_words` words of the benchmark are
@@ -123,22 +125,31 @@ def _leaks(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+    return F.regexp_extract_all(F.upper(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
 
 
 def _in_portions(benchmark: DataFrame, portion_words: int) -> DataFrame:
-    """The distinct items that have words, each with a unique number, `item`, and the number of its `portion`."""
-    items = benchmark.select("item_id", _words().alias("words")).distinct().withColumn("n_words", F.size("words"))
-    summed = running(items.where("n_words > 0"), [], ["item_id", "words"], sums={"item": F.col("n_words")})
+    """The items that have words, long ones in even parts, each with a unique number, `item`, and its `portion`."""
+    whole = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
+    n_parts = F.ceil(F.size("words") / _LONGEST_ITEM)
+    begin, end = (F.floor((F.col("part") + edge) * F.size("words") / n_parts) for edge in (0, 1))
+    items = (
+        whole.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        .select("item_id", F.slice("words", begin + 1, end - begin).alias("words"), (end - begin).alias("n_words"))
+        .distinct()
+    )
+    summed = running(items, [], ["item_id", "words"], sums={"item": F.col("n_words")})
     return materialize(summed.withColumn("portion", F.expr(f"(item - n_words) div {portion_words}")))
 
 
 def _candidate_passages(windows: DataFrame, items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
     """The words of a document that face an item, wherever two of their windows are within `radius` bits."""
-    index = simhash_windows(items, sizes, 1).select(
+    # An item that repeats itself needs each fingerprint only where it first occurs.
+    fingerprints = simhash_windows(items, sizes, 1).groupBy("item", "n_words", "size", "simhash")
+    index = fingerprints.agg(F.min("at").alias("item_at")).select(
         F.explode(hamming_blocks(F.col("simhash"), F.col("size"), radius)).alias("block"),
         F.col("simhash").alias("item_simhash"),
-        F.col("at").alias("item_at"),
+        "item_at",
         "item",
         "n_words",
     )

@@ -37,7 +37,7 @@ def test_fingerprints_within_the_radius_share_a_block(spark, radius):
 @pytest.mark.parametrize(("lengths", "portion_words"), [((14, 23, 59, 200), 100), ((3, 7), 50_000)])
 def test_quotations_are_found_at_every_offset_and_in_any_dress(big_data_spark, lengths, portion_words):
     chance = random.Random(2)
-    items = {length: [word.replace("ß", "s") for word in prose(chance, length)] for length in lengths}
+    items = {length: prose(chance, length) for length in lengths}
     rows, expected = [(-number, " ".join(prose(chance, 300))) for number in range(1, 30)], {}
     for item_id, item in items.items():
         rows.append((-100 - item_id, " ".join(item[: len(item) // 2])))
@@ -62,7 +62,7 @@ def test_an_edited_quotation_is_weighed_by_its_shingles(spark):
 def test_odd_rows_on_both_sides(spark):
     item = " ".join(prose(random.Random(3), 20))
     rows = [(1, None), (2, ""), (None, item), *[(3, f"{item} {item}")] * 2, (3, "clean"), (4, "la " * 200_000 + item)]
-    known = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, " ?! ")])
+    known = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, " ?! "), (4, "ha " * 50_000)])
     docs = with_clashing_columns(documents(spark, rows), "leaks")
     found = find_benchmark_leaks(docs, with_clashing_columns(known)).collect()
     starts = {item: 0, rows[3][1]: 0, rows[6][1]: 200_000}
@@ -71,6 +71,13 @@ def test_odd_rows_on_both_sides(spark):
     assert_passed_through(found)
 
 
+def test_a_chapter_of_a_very_long_item_is_a_leak(spark):
+    item = prose(random.Random(4), 20_000)
+    rows = [(1, " ".join(item)), (2, " ".join(item[9000:9600])), (3, " ".join(item[:40]))]
+    found = find_benchmark_leaks(documents(spark, rows), benchmark(spark, [(7, " ".join(item))]))
+    assert dict(found.select("doc_id", "leaks.similarity").collect()) == {1: [1.0], 2: [1.0], 3: []}
+
+
 def test_empty_tables(spark):
     assert find_benchmark_leaks(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
     assert not find_benchmark_leaks(documents(spark, [(1, "a b")]), benchmark(spark, [])).first().contaminated
