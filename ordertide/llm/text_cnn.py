@@ -69,8 +69,8 @@ class TextCnn:
         return np.where(self.tags.take(slots) == features, slots, np.int32(_BLANK))
 
     def embed(self, rows: np.ndarray) -> np.ndarray:
-        """The vector of each word, given the rows of its features."""
-        return sum(self.embeddings.take(column, axis=0) for column in rows.T)
+        """The vector of each word, given the rows of its features. It saturates, so one telling stem is enough."""
+        return np.clip(sum(self.embeddings.take(column, axis=0) for column in rows.T), -1, 1)
 
     def convolve(self, vectors: np.ndarray) -> np.ndarray:
         """Every filter's response at every position but the last few, as filters by positions."""
@@ -118,6 +118,7 @@ def _backpropagate(network: TextCnn, rows: np.ndarray, starts: np.ndarray, label
     # Axes: offset in the window, text, filter, rank of the response, dimension.
     windows = winners + np.arange(_REACH)[:, None, None, None]
     at_words = np.einsum("tfr,ofd->otfrd", at_winners, network.filters).astype(np.float32)
+    at_words *= np.abs(vectors[windows]) < 1
     np.subtract.at(network.embeddings, rows[windows], _EMBEDDING_RATE * at_words[..., None, :])
     network.embeddings[_BLANK] = 0
     at_filters = np.einsum("tfr,otfrd->ofd", at_winners, vectors[windows]) * network.within_width
