@@ -15,7 +15,7 @@ from ordertide.llm.pii_rules import BASE_KINDS
 from ordertide.llm.repeated_bytes import remove_repeated_bytes
 from ordertide.llm.sharding import write_shards
 from ordertide.llm.substrings import remove_repeated_passages
-from ordertide.llm.token_files import ids_crc32, read_token_files, tokenizer_file, write_token_files
+from ordertide.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from ordertide.llm.toxicity import mark_toxic
 from ordertide.sources.scratch import scratch_folder
 
@@ -39,8 +39,7 @@ def standard_token_files(docs: DataFrame, output: str | None = None) -> DataFram
     spark = docs.sparkSession
     folder = output or scratch_folder(spark, "tokens")
     write_token_files(docs, folder, tokenizer_file(TOKENIZER), END_ID, word_by_word=True)
-    written = read_token_files(spark, folder)
-    return written.select("doc_id", "start", "n_tokens", ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return read_token_files(spark, folder, with_ids=False)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

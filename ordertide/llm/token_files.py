@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -39,9 +39,10 @@ from ordertide.sources.scratch import materialize, short_lived_scratch
 _TOKENS_PER_BATCH = 2**19
 _ENCODE_BYTES = 2**22
 _REMEMBERED_WORDS = 2**20
-_STRINGS_PER_CALL_BYTES = 2**16
+_BYTES_PER_CALL, _WORDS_PER_CALL = 2**16, 256
+_MARK = "`"
 _FILES = "part int, name string, n_docs long, n_tokens long"
-_DOCUMENTS = "doc_id long, start long, n_tokens long, ids array<int>"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -98,23 +99,15 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_FILES}, start long").parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each written document's `doc_id`, `start` (the tokens of all documents before it), `n_tokens` and `ids`."""
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """Each written document's `doc_id`, `start` (the tokens of all documents before it), `n_tokens` and `ids`.
+
+    `ids_crc32` is the CRC-32 of the ids as little-endian unsigned 32-bit integers, by which copies can be compared.
+    """
     manifest = read_manifest(spark, folder)
+    read = partial(_read_parts, folder=files.qualified(spark, folder), with_ids=with_ids)
     one_per_task = manifest.repartitionById(max(manifest.count(), 1), "part")
-    return one_per_task.mapInArrow(partial(_read_parts, folder=files.qualified(spark, folder)), _DOCUMENTS)
-
-
-def ids_crc32(ids: Column) -> Column:
-    """The CRC-32 of a list of ids as little-endian unsigned 32-bit integers, for checking copies of a corpus."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        bounds = lists.offsets.to_numpy()
-        documents = per_text(lists.flatten().to_numpy().astype("<u4"), bounds - bounds[0])
-        return pa.array([zlib.crc32(document) for document in documents], pa.int64())
-
-    return checksum(ids)
+    return one_per_task.mapInArrow(read, f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS)
 
 
 class SequenceFile:
@@ -141,11 +134,13 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.uint16 if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else np.uint32
+        mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self._mark_id = mark_ids[0] if len(mark_ids) == 1 else -1
         self._forget_words()
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.empty(0, self.id_type)], []
-        for rows in chunks([pa.record_batch({"text": texts})], _STRINGS_PER_CALL_BYTES):
+        for rows in chunks([pa.record_batch({"text": texts})], _BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(rows["text"].to_pylist(), add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
             counts += map(len, lists)
@@ -167,10 +162,21 @@ class _Encoder:
         return self._ids[ranges(self._bounds[word], counts)], np.diff(ids_before[split.offsets.to_numpy()])
 
     def _remember(self, words: pa.Array) -> None:
-        ids, counts = self.whole(words)
-        self._words = pa.concat_arrays([self._words, words])
-        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(counts))
-        self._ids = np.append(self._ids, ids)
+        encoded = [self._together(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
+        if encoded:
+            ids, counts = map(np.concatenate, zip(*encoded))
+            self._words = pa.concat_arrays([self._words, words])
+            self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(counts))
+            self._ids = np.append(self._ids, ids)
+
+    def _together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """`whole` for words, through one text with a mark after each, since most of a call's cost is per text."""
+        marked = f" {_MARK} ".join([*words.to_pylist(), ""])
+        ids = np.array(self._tokenizer.encode_batch_fast([marked], add_special_tokens=False)[0].ids, self.id_type)
+        is_mark = ids == self._mark_id
+        if is_mark.sum() != len(words):
+            return self.whole(words)
+        return ids[~is_mark], np.diff(np.flatnonzero(is_mark), prepend=-1) - 1
 
     def _forget_words(self) -> None:
         self._words = pa.array([], pa.string())
@@ -219,7 +225,7 @@ def _sequences(ids: np.ndarray, length: int) -> pa.RecordBatch:
     return pa.record_batch(lists, names=list(columns))
 
 
-def _read_parts(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _read_parts(batches: Iterator[pa.RecordBatch], folder: str, with_ids: bool) -> Iterator[pa.RecordBatch]:
     system, path = task_file_system(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with (
@@ -231,6 +237,8 @@ def _read_parts(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
                 bounds = np.append(0, np.cumsum(documents["n_tokens"]))
                 while len(waiting) < bounds[-1]:
                     waiting = np.append(waiting, sequences.read_next_batch()["input_ids"].flatten().cast(pa.int32()))
-                ids = pa.ListArray.from_arrays(bounds, pa.array(waiting[: bounds[-1]]))
-                yield documents.add_column(1, "start", pa.array(start + bounds[:-1])).append_column("ids", ids)
+                ids = waiting[: bounds[-1]]
+                checksums = pa.array(map(zlib.crc32, per_text(ids.astype("<u4"), bounds)), pa.int64())
+                rows = documents.add_column(1, "start", start + bounds[:-1]).append_column("ids_crc32", checksums)
+                yield rows.append_column("ids", pa.ListArray.from_arrays(bounds, ids)) if with_ids else rows
                 waiting, start = waiting[bounds[-1] :], start + bounds[-1]

@@ -5,14 +5,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordertide.llm.token_files import SequenceFile, ids_crc32, read_token_files, tokenizer_file, write_token_files
+from ordertide.llm.token_files import SequenceFile, read_token_files, tokenizer_file, write_token_files
 from tests.llm.brute_force import rank
 from tests.llm.corpora import documents, overlapping, with_clashing_columns
 
-AWKWARD = ["it's 12 o'clock # ", "e\u0301 \u0301e ΟΔΟΣ İ", "a\x1cb\x85c\u2028d", "x<|endoftext|>y <|startoftext|>"]
+AWKWARD = ["it's 12 o'clock # ` `a`", "e\u0301 \u0301e ΟΔΟΣ İ", "a\x1cb\x85c\u2028d", "x<|endoftext|>y <|startoftext|>"]
 
 
 @pytest.mark.parametrize(("name", "word_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
@@ -20,8 +19,7 @@ def test_what_is_read_back_is_what_the_tokenizer_gives(big_data_spark, tmp_path,
     rows = [*overlapping(4), *enumerate(AWKWARD, 6000)]
     docs, folder = with_clashing_columns(documents(big_data_spark, rows), "n_tokens"), str(tmp_path / "my tokens")
     manifest = write_token_files(docs, folder, tokenizer_file(name), 2, sequence_length=100, word_by_word=word_by_word)
-    written = read_token_files(big_data_spark, folder)
-    found = written.withColumn("crc", ids_crc32(F.col("ids"))).orderBy("start").collect()
+    found = read_token_files(big_data_spark, folder).orderBy("start").collect()
 
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     expected = [
@@ -30,7 +28,7 @@ def test_what_is_read_back_is_what_the_tokenizer_gives(big_data_spark, tmp_path,
     assert sorted((rank(row.doc_id), row.ids) for row in found) == sorted(expected)
     assert [rank(row.doc_id) for row in found] == sorted(rank(doc_id) for doc_id, _ in rows)
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])[:-1]]
-    assert all(row.crc == zlib.crc32(np.array(row.ids, "<u4")) for row in found)
+    assert all(row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4")) for row in found)
 
     parts = [SequenceFile(f"{folder}/sequences/{entry.name}") for entry in manifest.orderBy("part").collect()]
     sequences = [part[number] for part in parts for number in range(len(part))]
