@@ -24,8 +24,8 @@ from ordertide.sources.scratch import materialize
 
 BLOCK_BYTES = 8 * 2**20
 PARCELS = "receiver int, sender int, records binary"
-_HOMES_PER_BLOCK = 256
-_TALLY = np.dtype([("key", "<u4"), ("count", "<u4"), ("home", "u1")])
+_HOMES_PER_BLOCK = 2**16
+_TALLY = np.dtype([("key", "<u4"), ("count", "<u4"), ("home", "<u2")])
 _ANSWER = np.dtype([("key", "<u4"), ("count", "<i8"), ("home", "<i8")])
 
 Fingerprinter = Callable[[pa.Array], list[np.ndarray]]
@@ -124,10 +124,11 @@ def _slots(fingerprints: np.ndarray, n_ranges: int) -> np.ndarray:
 
 def _tally(block: pa.Table, fingerprints: Fingerprinter, n_blocks: int) -> pa.Table:
     sets = [found for rows in chunks(block.to_batches()) for found in fingerprints(rows["text"])]
-    homes = np.repeat(np.arange(len(sets), dtype=np.uint64) % _HOMES_PER_BLOCK, [len(found) for found in sets])
-    entries = np.sort(_slots(np.concatenate(sets), n_blocks) * _HOMES_PER_BLOCK + homes)
-    begins, ends = runs(entries // _HOMES_PER_BLOCK)
-    slots, homes = np.divmod(entries[begins], _HOMES_PER_BLOCK)
+    homes = np.repeat(np.arange(len(sets)).astype(np.uint16), [len(found) for found in sets])
+    slots = _slots(np.concatenate(sets), n_blocks)
+    order = np.argsort(slots)
+    begins, ends = runs(slots[order])
+    slots, homes = slots[order[begins]], np.minimum.reduceat(homes[order], begins)
     records = np.rec.fromarrays([slots, ends - begins, homes], dtype=_TALLY)
     return make_parcels(records, slots >> 32, block["block"][0].as_py())
 

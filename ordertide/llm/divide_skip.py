@@ -1,8 +1,11 @@
 """T-occurrence search over the inverted lists of one tile of documents.
 
-Li, Lu and Lu, "Efficient merging and filtering algorithms for approximate string searches" (2008). Near copies make
-lists that are equal, or nearly full. Equal lists are kept once and counted with a weight, and a nearly full list is
-kept as the documents that it lacks.
+DivideSkip (Li, Lu and Lu, "Efficient merging and filtering algorithms for approximate string searches", 2008) sets a
+query's longest lists aside, merges the short ones on a heap, and probes the long ones only for what the merge leaves.
+
+Groups of near copies would make every list long, so lists are compressed. Equal lists are kept once and counted with a
+weight. Like sets get neighbouring numbers, so that a list is a few runs of numbers, and the heap advances by blocks of
+numbers, which in a small tile are single sets.
 """
 
 import heapq
@@ -12,76 +15,79 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from ordertide.llm.arrays import find, owners, ranges, runs, scramble
+from ordertide.llm.arrays import distinct, find, owners, ranges, runs, scramble
 
 # The paper's measured cost of a probe against that of a merge step, which sets how many lists count as long.
 _PROBE_COST = 0.0085
-_SHORTEST_FULL_LIST = 16
+_MOST_BLOCKS = 16
 
 
 class InvertedIndex:
-    """For each token, the numbers of the sets that hold it."""
+    """For each token, the sets that hold it. Every set is a non-empty array of distinct tokens in ascending order."""
 
     def __init__(self, sets: Sequence[np.ndarray]):
-        self._n_sets = len(sets)
-        tokens = np.concatenate(sets)
+        self._set_of_number = np.array(sorted(range(len(sets)), key=lambda one: sets[one][:8].tolist()))
+        numbered = [sets[one] for one in self._set_of_number]
+        tokens = np.concatenate(numbered)
         order = np.argsort(tokens, kind="stable")
-        holders = owners(np.array([len(one) for one in sets]))[order]
+        holders = owners(np.array([len(one) for one in numbered]))[order]
         begins, ends = runs(tokens[order])
         self._tokens = tokens[order[begins]]
         signatures = np.add.reduceat(scramble(np.arange(len(sets)))[holders], begins)
         _, kept, self._list_of_token = np.unique(signatures, return_index=True, return_inverse=True)
-
         self._lengths = (ends - begins)[kept]
-        self._is_full = self._lengths > max(len(sets) / 2, _SHORTEST_FULL_LIST)
         lists, holders = owners(self._lengths), holders[ranges(begins[kept], self._lengths)]
-        full_lists, in_full = np.flatnonzero(self._is_full), self._is_full[lists]
-        lacks = np.ones((len(full_lists), len(sets)), bool)
-        lacks[np.searchsorted(full_lists, lists[in_full]), holders[in_full]] = False
-        row, absent = np.nonzero(lacks)
-        # All lists in one sorted array, as list number * number of sets + set number.
-        self._entries = np.sort(np.append((lists * len(sets) + holders)[~in_full], full_lists[row] * len(sets) + absent))
-        self._members = self._entries % len(sets)
-        self._bounds = np.searchsorted(self._entries, np.arange(len(kept) + 1) * len(sets))
+
+        # Where each run begins and ends, for all lists in one sorted array: list * stride + number.
+        self._stride = len(sets) + 1
+        entries = lists * self._stride + holders
+        begins, ends = runs(entries - np.arange(len(entries)))
+        self._edges = np.stack([entries[begins], entries[ends - 1] + 1], axis=1).ravel()
+        self._edge_numbers = self._edges % self._stride
+        self._first_edge = np.searchsorted(self._edges, np.arange(len(kept) + 1) * self._stride)
+
+        self._block_size = math.ceil(len(sets) / _MOST_BLOCKS)
+        blocks = distinct(lists * _MOST_BLOCKS + holders // self._block_size)
+        self._blocks = (blocks % _MOST_BLOCKS).tolist()
+        self._first_block = np.searchsorted(blocks, np.arange(len(kept) + 1) * _MOST_BLOCKS).tolist()
 
     def search(self, tokens: np.ndarray, required: int) -> tuple[np.ndarray, np.ndarray]:
         """The sets that hold at least `required` (1 or more) of these distinct tokens, and how many each holds."""
-        lists, weights = np.unique(self._list_of_token[find(self._tokens, tokens)[1]], return_counts=True)
-        longest_first = np.argsort(-self._lengths[lists], kind="stable")
-        lists, weights = lists[longest_first], weights[longest_first]
-        long_weight = min(required - 1, required / (_PROBE_COST * math.log2(self._n_sets) + 1))
-        is_long = (np.cumsum(weights) <= long_weight) | self._is_full[lists]
-        still_required = required - weights[is_long].sum()
-        if still_required > 0:
-            short = [self._members[self._bounds[one] : self._bounds[one + 1]].tolist() for one in lists[~is_long]]
-            candidates, overlaps = merge_skip(short, weights[~is_long].tolist(), still_required)
-            overlaps += self._probe(candidates, lists[is_long], weights[is_long])
-        else:
-            candidates = np.arange(self._n_sets)
-            overlaps = self._probe(candidates, lists, weights)
-        return candidates[overlaps >= required], overlaps[overlaps >= required]
+        weights = np.bincount(self._list_of_token[find(self._tokens, tokens)[1]])
+        lists = np.flatnonzero(weights)
+        lists = lists[np.argsort(-self._lengths[lists], kind="stable")]
+        long_weight = min(required - 1, required / (_PROBE_COST * math.log2(self._stride) + 1))
+        long, short = np.split(lists, [np.searchsorted(np.cumsum(weights[lists]), long_weight, side="right")])
+        from_short = required - int(weights[long].sum())
+
+        by_block = [self._blocks[self._first_block[one] : self._first_block[one + 1]] for one in short.tolist()]
+        firsts = self._block_size * np.array(merge_skip(by_block, weights[short].tolist(), from_short), np.int64)
+        candidates = ranges(firsts, np.minimum(len(self._set_of_number) - firsts, self._block_size))
+        overlaps = self._probe(candidates, short, weights[short])
+        candidates, overlaps = candidates[overlaps >= from_short], overlaps[overlaps >= from_short]
+        overlaps += self._probe(candidates, long, weights[long])
+        return self._set_of_number[candidates[overlaps >= required]], overlaps[overlaps >= required]
 
     def _probe(self, candidates: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The weight of the lists that hold each candidate, by binary search from whichever side is smaller."""
-        is_full = self._is_full[lists]
-        signed, sizes = np.where(is_full, -weights, weights), self._bounds[lists + 1] - self._bounds[lists]
-        if len(candidates) * len(lists) < sizes.sum():
-            listed = signed @ find(self._entries, lists[:, None] * self._n_sets + candidates)[0]
-        else:
-            is_candidate, places = find(candidates, self._members[ranges(self._bounds[lists], sizes)])
-            listed = np.bincount(places, np.repeat(signed, sizes)[is_candidate], len(candidates)).astype(np.int64)
-        return weights[is_full].sum() + listed
+        sizes = self._first_edge[lists + 1] - self._first_edge[lists]
+        if len(candidates) * len(lists) <= sizes.sum():
+            return weights @ (np.searchsorted(self._edges, lists[:, None] * self._stride + candidates, "right") % 2)
+        places = np.searchsorted(candidates, self._edge_numbers[ranges(self._first_edge[lists], sizes)])
+        run_weights = np.repeat(weights, sizes // 2)
+        opened, closed = (np.bincount(places[side::2], run_weights, len(candidates) + 1) for side in (0, 1))
+        return np.cumsum(opened - closed)[:-1].astype(np.int64)
 
 
-def merge_skip(lists: Sequence[list[int]], weights: Sequence[int], required: int) -> tuple[np.ndarray, np.ndarray]:
-    """The values whose sorted lists weigh at least `required` together, and that weight.
+def merge_skip(lists: Sequence[list[int]], weights: Sequence[int], required: int) -> list[int]:
+    """The values whose sorted lists weigh at least `required` together.
 
     Lists leave the heap until they weigh enough. No value before the last one's head can qualify, so they all skip
     ahead to it.
     """
     heap = [(values[0], number) for number, values in enumerate(lists) if values]
     heapq.heapify(heap)
-    found, totals = [], []
+    found = []
     while heap:
         least = head = heap[0][0]
         popped, weight = [], 0
@@ -93,10 +99,9 @@ def merge_skip(lists: Sequence[list[int]], weights: Sequence[int], required: int
             break
         if head == least:
             found.append(head)
-            totals.append(weight)
             head += 1
         for number in popped:
             place = bisect_left(lists[number], head)
             if place < len(lists[number]):
                 heapq.heappush(heap, (lists[number][place], number))
-    return np.array(found, np.int64), np.array(totals, np.int64)
+    return found

@@ -29,6 +29,7 @@ from ordertide.operators.components import connected_components
 from ordertide.sources.scratch import materialize
 
 TILE_SHINGLES = 1_000_000
+_NODES_PER_SLICE = 1000
 _PROFILES = "id long, variant long, n_shingles long, digest binary, shingles binary, homes array<long>"
 _LINKS = "meeting long, node long, other long, n_links long"
 
@@ -175,7 +176,8 @@ def _meetings(nodes: DataFrame, tile_shingles: int) -> DataFrame:
 
 
 def _slice_counts(members: DataFrame, tile_shingles: int, name: str) -> DataFrame:
-    slices = F.least(F.ceil(F.sum("n_shingles") / tile_shingles), F.count("*"))
+    needed = F.greatest(F.sum("n_shingles") / tile_shingles, F.count("*") / _NODES_PER_SLICE)
+    slices = F.least(F.ceil(needed), F.count("*"))
     return materialize(members.groupBy("meeting").agg(slices.alias(name)))
 
 

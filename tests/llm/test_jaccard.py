@@ -13,8 +13,8 @@ from tests.llm.corpora import assert_passed_through, documents, overlapping, wit
 
 
 def test_merge_skip_weighs_its_lists():
-    values, totals = merge_skip([[1, 3, 5, 9], [3, 4, 9], [2, 9], []], [1, 2, 1, 5], 3)
-    assert (values.tolist(), totals.tolist()) == ([3, 9], [3, 4])
+    lists, weights = [[1, 3, 5, 9], [3, 4, 9], [2, 9], []], [1, 2, 1, 5]
+    assert [merge_skip(lists, weights, required) for required in (3, 4, 5)] == [[3, 9], [9], []]
 
 
 @pytest.mark.parametrize("n_sets", [1, 6, 80])
