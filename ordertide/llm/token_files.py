@@ -23,12 +23,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordertide.llm.arrays import ranges
+from ordertide.llm.arrays import find, ranges
 from ordertide.llm.corpus import keyed
 from ordertide.llm.texts import chunks, per_text
 from ordertide.operators.ordered import running
@@ -38,7 +39,7 @@ from ordertide.sources.scratch import materialize, short_lived_scratch
 
 _TOKENS_PER_BATCH = 2**19
 _ENCODE_BYTES = 2**22
-_REMEMBERED_WORDS = 2**20
+_REMEMBERED_BYTES = 2**25
 _BYTES_PER_CALL, _WORDS_PER_CALL = 2**16, 256
 _MARK = "`"
 _FILES = "part int, name string, n_docs long, n_tokens long"
@@ -74,13 +75,13 @@ def write_token_files(
         raise ValueError("sequence_length must be positive, and end_id not negative")
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     for part in ("sequences", "documents"):
         files.make_folder(spark, f"{folder}/{part}")
     write = partial(
         _write_part,
         folder=files.qualified(spark, folder),
-        definition=definition,
+        shared=shared,
         end_id=end_id,
         length=sequence_length,
         word_by_word=word_by_word,
@@ -148,26 +149,37 @@ class _Encoder:
         return np.concatenate(ids), np.array(counts, np.int64)
 
     def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > _REMEMBERED_WORDS:
+        if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget_words()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._remember(words.dictionary.filter(is_new))
-        word = places[words.indices.to_numpy()]
-        counts = np.diff(self._bounds)[word]
+        word = self._places(words.dictionary)[words.indices.to_numpy()]
+        counts = self._bounds[word + 1] - self._bounds[word]
         ids_before = np.append(0, np.cumsum(counts))
         return self._ids[ranges(self._bounds[word], counts)], np.diff(ids_before[split.offsets.to_numpy()])
 
-    def _remember(self, words: pa.Array) -> None:
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, after encoding those that were not."""
+        hashes = hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+        order = np.argsort(hashes)
+        words, hashes, places = words.take(order), hashes[order], np.empty_like(order)
+        is_known, found = find(self._hashes, hashes)
+        places[order[is_known]] = found = self._place_of_hash[found]
+        is_known[is_known.copy()] = np.asarray(pc.equal(self._words.take(found), words.filter(is_known)))
+        if not is_known.all():
+            places[order[~is_known]] = self._remember(words.filter(~is_known), hashes[~is_known])
+        return places
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
         encoded = [self._together(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
-        if encoded:
-            ids, counts = map(np.concatenate, zip(*encoded))
-            self._words = pa.concat_arrays([self._words, words])
-            self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(counts))
-            self._ids = np.append(self._ids, ids)
+        ids, counts = map(np.concatenate, zip(*encoded))
+        places, gaps = len(self._words) + np.arange(len(words)), np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, gaps, hashes)
+        self._place_of_hash = np.insert(self._place_of_hash, gaps, places)
+        self._words = pa.concat_arrays([self._words, words])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(counts))
+        self._ids = np.append(self._ids, ids)
+        return places
 
     def _together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """`whole` for words, through one text with a mark after each, since most of a call's cost is per text."""
@@ -180,11 +192,12 @@ class _Encoder:
 
     def _forget_words(self) -> None:
         self._words = pa.array([], pa.string())
+        self._hashes, self._place_of_hash = np.empty(0, np.uint64), np.empty(0, np.int32)
         self._ids, self._bounds = np.empty(0, self.id_type), np.zeros(1, np.int64)
 
 
 def _write_part(
-    batches: Iterator[pa.RecordBatch], folder: str, definition: Broadcast, end_id: int, length: int, word_by_word: bool
+    batches: Iterator[pa.RecordBatch], folder: str, shared: Broadcast, end_id: int, length: int, word_by_word: bool
 ) -> Iterator[pa.RecordBatch]:
     pending = chunks(batches, _ENCODE_BYTES)
     first = next(pending, None)
@@ -192,7 +205,9 @@ def _write_part(
         return
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = _Encoder(definition.value, end_id)
+    # A Python worker keeps a broadcast from task to task, and with it the words that it has already encoded.
+    # The encoder is put back only at the end, so a task that is interrupted cannot leave it half updated.
+    encoder = shared.value.pop("encoder", None) or _Encoder(shared.value["definition"], end_id)
     encode = encoder.word_by_word if word_by_word else encoder.whole
     part = TaskContext.get().partitionId()
     name = f"{part:06d}-{uuid.uuid4().hex}.arrows"
@@ -214,6 +229,7 @@ def _write_part(
                 sequences.write_batch(_sequences(waiting[:batch_tokens], length))
                 waiting = waiting[batch_tokens:]
         sequences.write_batch(_sequences(waiting, length))
+    shared.value["encoder"] = encoder
     entry = {"part": pa.array([part], pa.int32()), "name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]}
     yield pa.record_batch(entry)
 
