@@ -5,11 +5,13 @@ training never saw still get their stem's meaning. Filters of several widths sli
 greatest responses, and a logistic unit weighs those.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ordertide.llm.arrays import distinct, owners, runs, scramble, window_hashes
+from ordertide.llm.arrays import distinct, owners, scramble, window_hashes
 from ordertide.llm.texts import Words, chunk_rows, per_text
 
 WIDTHS = (1, 2, 3)
@@ -81,10 +83,10 @@ class TextCnn:
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
     """Fit a network to labels of 0 and 1. Near copies count once; without any text, every score is one half."""
     random = np.random.default_rng(seed)
-    examples, labels = _without_near_copies(texts, labels)
-    network = TextCnn(*_first_embeddings(examples, labels), random)
-    examples = [network.rows(features) for features in examples]
-    all_words = np.concatenate([np.full((1, _FEATURES_PER_WORD), _BLANK, np.int32), *examples])
+    is_original = _without_near_copies(texts, labels)
+    texts, labels = texts.filter(is_original), labels[is_original]
+    network = TextCnn(*_first_embeddings(texts, labels), random)
+    all_words, examples = _examples(network, texts)
     dense = [network.filters, network.output, network.bias]
     means, squares = ([np.zeros_like(weights) for weights in dense] for _ in range(2))
     for step in range(1, _STEPS + 1 if examples else 0):
@@ -141,35 +143,60 @@ def _spaced(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return spaced, np.cumsum(counts) - counts + _GAP * np.arange(len(counts))
 
 
-def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each text's features, but for texts whose least trigram hashes have mostly been seen with the same label.
+def _features_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Hashing is cheap and hashes are large, so each step of training computes them afresh instead of keeping them."""
+    for rows in chunk_rows(texts):
+        features, counts = _features(texts[rows])
+        yield from per_text(features, np.append(0, np.cumsum(counts)))
+
+
+def _examples(network: TextCnn, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The embedding rows of a blank and then of all words, and each text's part of them."""
+    bounds = np.cumsum([1, *map(len, _features_by_text(texts))])
+    all_words = np.full((bounds[-1], _FEATURES_PER_WORD), _BLANK, np.int32)
+    examples = per_text(all_words, bounds)
+    for example, features in zip(examples, _features_by_text(texts)):
+        example[:] = network.rows(features)
+    return all_words, examples
+
+
+def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Which texts to keep: not those whose least trigram hashes have mostly been seen with the same label.
 
     Copies would make every rare word of one text look like a marker of its class.
     """
-    examples, kept_labels, seen = [], [], (set(), set())
-    for rows in chunk_rows(texts):
-        features, counts = _features(texts[rows])
-        for words, label in zip(per_text(features, np.append(0, np.cumsum(counts))), labels[rows]):
-            sketch = set(distinct(window_hashes(words[:, 0], 3))[:_SKETCH].tolist())
-            if 2 * len(sketch & seen[label]) <= len(sketch):
-                examples.append(words)
-                kept_labels.append(label)
-            seen[label].update(sketch)
-    return examples, np.array(kept_labels, np.int64)
+    is_original, seen = [], (set(), set())
+    for words, label in zip(_features_by_text(texts), labels):
+        sketch = set(distinct(window_hashes(words[:, 0], 3))[:_SKETCH].tolist())
+        is_original.append(2 * len(sketch & seen[label]) <= len(sketch))
+        seen[label].update(sketch)
+    return np.array(is_original, bool)
+
+
+def _sorted_features(texts: pa.Array) -> np.ndarray:
+    """Every feature, once for each text that has it."""
+    gathered = bytearray()
+    for features in _features_by_text(texts):
+        gathered += distinct(features.ravel()).tobytes()
+    held = np.frombuffer(gathered, np.uint64)
+    held.sort()
+    return held
+
+
+def _occurrences(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ordered, wanted, side="right") - np.searchsorted(ordered, wanted)
 
 
-def _first_embeddings(examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _first_embeddings(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tags and starting vectors, whose first dimension says how surely a feature marks the class by itself.
 
     Max pooling passes gradients to few words, so from a random start it would need very many labels to find these.
     """
-    held = [distinct(features.ravel()) for features in examples]
-    nothing = np.empty(0, np.uint64)
-    everywhere = np.sort(np.concatenate([nothing, *held]))
-    in_class = np.sort(np.concatenate([nothing, *(features for features, label in zip(held, labels) if label)]))
-    begins, ends = runs(everywhere)
-    features, n_texts = everywhere[begins][ends - begins > 1], (ends - begins)[ends - begins > 1]
-    n_in_class = np.searchsorted(in_class, features, side="right") - np.searchsorted(in_class, features)
+    everywhere = _sorted_features(texts)
+    is_repeat = everywhere[1:] == everywhere[:-1]
+    features = everywhere[1:][is_repeat & np.diff(is_repeat, prepend=False)]
+    n_texts = _occurrences(everywhere, features)
+    n_in_class = _occurrences(_sorted_features(texts.filter(labels == 1)), features)
 
     usual = (labels.sum() + 1) / (len(labels) + 2)
     marked = 1 - 0.05 * (1 - usual)
