@@ -6,6 +6,8 @@ ties and repeated rows; an empty table passes through every stage.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,9 @@ from ordertide.llm.mixing import repeat_as_planned
 from ordertide.llm.queries import read_table, standard_mix, standard_token_files
 from ordertide.llm.toxicity import mark_toxic
 from ordertide.session import build_session
-from ordertide.sources.scratch import materialize, short_lived_scratch
+from ordertide.sources.scratch import scratch_folder, short_lived_scratch, stored
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,12 +71,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Take the folder's `documents` through all stages, storing what each returns under `spark.checkpoint.dir`.
 
-    The token files go there too, unless `output` names a new folder for them.
+    A stage's rows are freed once the next has stored its own, so at most two copies of the corpus lie there at a time,
+    and none after a failure. The token files stay there, unless `output` names a new folder for them.
     """
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return materialize(write_tokens(spark, docs, sf_dir, output))
+    *preparation, last = (stage for _, stage in STAGES)
+    write = partial(last, output=output or scratch_folder(spark, "tokens"))
+    return _after_stages(read_table(spark, sf_dir), [*preparation, write], sf_dir)
 
 
 def main() -> None:
@@ -85,6 +89,13 @@ def main() -> None:
         run(spark, arguments.data, arguments.output).agg(F.count("*").alias("documents"), F.sum("n_tokens")).show()
 
 
+@stored
+def _after_stages(docs: DataFrame, stages: Sequence[Stage], sf_dir: str) -> DataFrame:
+    """The last stage's result. That of the stage before is one of its steps, and is freed with them."""
+    *earlier, last = stages
+    return last(docs.sparkSession, _after_stages(docs, earlier, sf_dir) if earlier else docs, sf_dir)
+
+
 def _with_whole_row(docs: DataFrame, *others: str) -> DataFrame:
     """The columns that an operator reads, and beside them the `row`, where none of its results can replace anything."""
     return docs.select("doc_id", "text", *others, F.struct("*").alias("row"))
