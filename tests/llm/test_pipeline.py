@@ -2,11 +2,14 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from ordertide.llm.token_files import read_token_files
 from ordertide.sources.scratch import materialize
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
@@ -66,3 +69,42 @@ def test_every_row_of_the_mix_is_written(outputs):
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []
+
+
+def stored_copies(spark):
+    """The scratch folders that hold rows with a `witness` column."""
+    parts = Path(spark.conf.get("spark.checkpoint.dir")).rglob("rows-*/part-*.parquet")
+    return {part.parent for part in parts if "witness" in pq.read_schema(part).names}
+
+
+def test_a_stage_finds_only_its_own_input_stored_and_the_token_files_outlive_the_run(spark, tmp_path, monkeypatch):
+    copies_at_start = []
+
+    def count_copies(spark, docs, folder):
+        copies_at_start.append(len(stored_copies(spark)))
+        return docs.withColumn("witness", F.lit(True))
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [*[("count", count_copies)] * 4, STAGES[-1]])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_tokens = set(scratch.glob("tokens-*"))
+    result = run(spark, write_tables(spark, tmp_path, [(7, "one two", "en", "a")], [], [])).collect()
+    [tokens] = set(scratch.glob("tokens-*")) - earlier_tokens
+    assert copies_at_start == [0, 1, 1, 1]
+    assert stored_copies(spark) == set()
+    assert [(row.doc_id, row.start, row.n_tokens) for row in result] == [(7, 0, 3)]
+    assert read_token_files(spark, str(tokens), with_ids=False).collect() == result
+
+
+def test_a_failed_run_leaves_no_copy_of_the_corpus_and_keeps_its_input(spark, tmp_path, monkeypatch):
+    def mark(spark, docs, folder):
+        return docs.withColumn("witness", F.lit(True))
+
+    def fail(spark, docs, folder):
+        raise RuntimeError("stage failed")
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("mark", mark), ("fail", fail), STAGES[-1]])
+    folder = write_tables(spark, tmp_path, [(7, "one two", "en", "a")], [], [])
+    with pytest.raises(RuntimeError, match="stage failed"):
+        run(spark, folder)
+    assert stored_copies(spark) == set()
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 1
