@@ -3,33 +3,30 @@
 import dataclasses
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType
 
 from ordertide.functions.text import is_labelled
 from ordertide.operators.gold import ALLOWED_DELAY
 from ordertide.operators.joins import lookup
 from ordertide.operators.silver import require_fields
 from ordertide.operators.status import status_log, status_reports
-from ordertide.schemas import ENGLISH_STATUSES, StatusLabels, record
+from ordertide.schemas import ENGLISH_STATUSES, StatusLabels
 from ordertide.sources.scratch import materialize
 from ordertide.sources.tables import Load, Table
 from ordertide.streaming.runner import DRAIN, StreamGroup, append_stream, start_batches
 
-_STATE = record(status=StringType(), change_no=LongType())
-_CARRIED = record(order_id=StringType(), batch_no=LongType(), earlier_status=StringType(), first_change_no=LongType())
+_SUMMARY = ["batch_no", "to_status", "last_status", "change_no"]
 
 
 def log_statuses(bronze: DataFrame, log: Table, trigger: str = DRAIN) -> StreamGroup:
     """Append each order's first status and every later change to a log; see `status_changes`.
 
     One stream collapses each batch to its changes, over many tasks even for an order stuck in a retry loop, and sums
-    them up in one row per order. A second passes only those summaries through the state store, which holds a status and
-    a count per order for ever, and numbers the changes on from there. No batch reads the rows of earlier ones.
+    them up in one row per order. A second gathers only those summaries in the state store, and numbers the changes on
+    from there. An order is remembered for ever, by two statuses and a count for each batch in which it was heard of.
+    No batch reads the rows of earlier ones, or the state of orders other than its own.
     """
     reports = status_reports(bronze)
     no_entries = status_log(log.spark.createDataFrame([], reports.schema).limit(0))
@@ -45,8 +42,8 @@ def log_statuses(bronze: DataFrame, log: Table, trigger: str = DRAIN) -> StreamG
         yield start_batches(reports, collapse, collapsed.checkpoint_location, trigger)
         rows = collapsed.read_stream()
         is_summary = F.col("last_status").isNotNull()
-        together = rows.where(~is_summary).unionByName(_carried(rows.where(is_summary)), allowMissingColumns=True)
-        yield start_batches(together, number, log.checkpoint_location, trigger)
+        together = rows.where(~is_summary).unionByName(_histories(rows.where(is_summary)), allowMissingColumns=True)
+        yield start_batches(together, number, log.checkpoint_location, trigger, output_mode="update")
 
     log.create(no_entries.schema)
     collapsed.create(_with_summaries(no_entries, 0).schema)
@@ -93,30 +90,26 @@ def _with_summaries(entries: DataFrame, batch_no: int) -> DataFrame:
     return entries.unionByName(summaries, allowMissingColumns=True).withColumn("batch_no", F.lit(batch_no).cast("long"))
 
 
-def _carried(summaries: DataFrame) -> DataFrame:
-    """For each batch of an order that was known before it: the status until then, and its first entry's number."""
+def _histories(summaries: DataFrame) -> DataFrame:
+    """The summaries so far, as `history`, of each order that has been heard of in more than one batch."""
+    # A built-in aggregate, because a state function in Python costs a call and a data frame for every order.
+    orders = summaries.groupBy("order_id").agg(F.collect_list(F.struct(*_SUMMARY)).alias("history"))
+    return orders.where(F.size("history") > 1)
 
-    def carry(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        status, change_no = state.getOption or (None, 0)
-        carried = []
-        for batch_no, _, first, last, n_changes in sorted(row for part in parts for row in part.to_numpy().tolist()):
-            if status is not None:
-                change_no += first != status
-                carried.append((*key, batch_no, status, change_no))
-            status, change_no = last, change_no + n_changes
-        state.update((status, change_no))
-        if carried:
-            yield pd.DataFrame(carried, columns=_CARRIED.names)
 
-    orders = summaries.select("batch_no", "order_id", "to_status", "last_status", "change_no").groupBy("order_id")
-    return orders.applyInPandasWithState(carry, _CARRIED, _STATE, "append", GroupStateTimeout.NoTimeout)
+def _carried(histories: DataFrame) -> DataFrame:
+    """For each batch of an order that was known before it: the status until then, and its first entry's number."""
+    batches = Window.partitionBy("order_id").orderBy("batch_no")
+    before = {"earlier_status": F.lag("last_status").over(batches), "earlier_changes": F.lag("change_no").over(batches)}
+    later = histories.select("order_id", F.inline("history")).withColumns(before).dropna(subset="earlier_status")
+    changes = F.col("earlier_changes") + (F.col("to_status") != F.col("earlier_status")).cast("long")
+    return later.select("order_id", "batch_no", "earlier_status", F.sum(changes).over(batches).alias("first_change_no"))
 
 
 def _numbered_on(batch: DataFrame) -> DataFrame:
-    is_carried = F.col("earlier_status").isNotNull()
-    key, from_before = ["order_id", "batch_no"], ["earlier_status", "first_change_no"]
-    carried = batch.where(is_carried).select(*key, *from_before)
-    entries = lookup(batch.where(~is_carried).drop(*from_before), carried, key)
+    is_history = F.col("history").isNotNull()
+    carried = _carried(batch.where(is_history))
+    entries = lookup(batch.where(~is_history).drop("history"), carried, ["order_id", "batch_no"])
     continued = {
         "change_no": F.col("change_no") + F.zeroifnull("first_change_no"),
         "from_status": F.coalesce("from_status", "earlier_status"),

@@ -178,6 +178,38 @@ def test_the_status_log_forgets_nothing_and_rereads_nothing(spark, lake, tmp_pat
     ]
 
 
+def test_the_status_log_calls_no_python_for_each_order(spark, lake, tmp_path, capsys):
+    streams = log_statuses(Inbox(spark, tmp_path, BRONZE).add(bronze_row(0, "a")), lake.table("status_log"))
+    for query in streams.queries:
+        query.explain()
+    plans = capsys.readouterr().out
+    assert "StateStoreSave" in plans and not any(word in plans for word in ("Pandas", "Python", "PySpark"))
+
+
+def test_the_status_log_numbers_on_through_a_replay_and_batches_that_piled_up(spark, lake, tmp_path):
+    inbox, log = Inbox(spark, tmp_path, BRONZE), lake.table("status_log")
+    file_by_file = spark.readStream.schema(BRONZE).option("maxFilesPerTrigger", 1).parquet(str(inbox.folder))
+
+    def send(first_seq, *statuses):
+        inbox.add(*(bronze_row(seq, "a", delivery_status=status) for seq, status in enumerate(statuses, first_seq)))
+
+    send(0, "pending", "shipping")
+    with pytest.raises(StreamingQueryException, match="the job was lost"):
+        log_statuses(file_by_file, FailsAfterWriting(spark, log.path))
+    send(2, "shipping")
+    send(3, "pending", "pending", "PENDING")
+    log_statuses(file_by_file, log).wait()
+    send(6, "PENDING", "delivered")
+    log_statuses(file_by_file, log).wait()
+    assert values(log.read(), "ingest_seq", "change_no", "from_status", "to_status") == [
+        (0, 0, None, "pending"),
+        (1, 1, "pending", "shipping"),
+        (3, 2, "shipping", "pending"),
+        (5, 3, "pending", "PENDING"),
+        (7, 4, "PENDING", "delivered"),
+    ]
+
+
 def test_orders_of_an_unset_clock_are_not_late_in_the_first_batch(spark, lake, tmp_path):
     rows = [{"order_id": str(year), "timestamp": datetime(year, 1, 1, tzinfo=UTC)} for year in (1969, 1970, 2024)]
     drop_retries(Inbox(spark, tmp_path, ORDER_REQUEST).add(*rows, *rows), lake.table("orders")).awaitTermination()
