@@ -8,16 +8,22 @@ purchase takes part, and no step pairs products or customers, so the work is lin
 A product's score for a customer is the number of its buyers who share their taste, plus a little
 for selling well overall. The top places are exact over the whole catalogue: for a customer with
 n products they lie among the first n + places of their taste's list and of the best sellers.
+
+Customers and products are numbered once, and only the final places get their ids back: the
+purchases are shuffled in every pass, and two ids are several times as large as all else in them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import order_count, summed
 from ordertide.models.holdout import hold_out_last_week
+from ordertide.operators.frequent import hot_keys
 from ordertide.operators.joins import fits_broadcast, lookup
 from ordertide.operators.keyed import top_per_key
-from ordertide.operators.ordered import running
+from ordertide.operators.ordered import MIN_HOT_ROWS, running
 from ordertide.operators.silver import timed
 from ordertide.operators.totals import overall
 from ordertide.sources.scratch import materialize
@@ -29,7 +35,6 @@ PASSES = 3
 # Every taste is credited with this many purchases more, spread like the whole shop's orders.
 PRIOR_PURCHASES = 100
 
-_EVERYONE = 0
 _LIST_PIECE = 1000
 
 
@@ -37,74 +42,86 @@ class Recommender:
     """A model of the orders it is given, which must have a customer and a product."""
 
     def __init__(self, orders: DataFrame):
-        self._purchases = materialize(orders.groupBy("customer_id", "product_id").agg(order_count()))
-        sales = self._purchases.groupBy("product_id").agg(*summed("order_count"))
-        ranked = running(sales, [], [F.desc("order_count"), "product_id"], sums={"position": F.lit(1)})
-        prior = PRIOR_PURCHASES * F.col("order_count") / overall(self._purchases, F.sum("order_count"))
-        self._best_sellers = materialize(ranked.select(_everyone(), "position", "product_id", prior.alias("score")))
+        number = F.monotonically_increasing_id()
+        # Numbered in the order of their ids, so that the numbers break ties as the ids would.
+        sales = orders.groupBy("product_id").agg(order_count()).orderBy("product_id")
+        sales = materialize(sales.withColumn("product", number))
+        self._products = sales.drop("order_count")
+        self._customers = materialize(orders.select("customer_id").distinct().withColumn("customer", number))
         # Every later table of products or of customers has as many rows as the first, so each kind is measured once.
-        self._few_products, self._few_customers = fits_broadcast(self._best_sellers), None
+        self._few_products, self._few_customers = fits_broadcast(sales), fits_broadcast(self._customers)
+
+        ids = orders.select("customer_id", "product_id")
+        bought = lookup(ids, self._products, ["product_id"], small=self._few_products).drop("product_id")
+        bought = lookup(bought, self._customers, ["customer_id"], typical_rows=ids, small=self._few_customers)
+        self._purchases = materialize(bought.select("customer", "product").distinct())
+        self._busy = {side: list(hot_keys(self._purchases, [side], MIN_HOT_ROWS)) for side in ("customer", "product")}
+
+        lots = sales.select("product", "order_count", F.pmod(F.xxhash64("product_id"), 2**20).alias("lot"))
+        ranked = running(lots, [], [F.desc("order_count"), "product"], sums={"position": F.lit(1)})
+        prior = PRIOR_PURCHASES * F.col("order_count") / overall(sales, F.sum("order_count"))
+        self._best_sellers = materialize(ranked.select("position", "product", prior.alias("score"), "lot"))
+        self._unowned_best_sellers: dict[int, DataFrame] = {}
 
     def tastes(self, passes: int = PASSES) -> DataFrame:
         """Each customer's `taste`, and the number of different products they have bought as `purchases`."""
-        # By lot, so that customers who share products tend to agree, and with the odds against best
-        # sellers, which everybody buys and which would otherwise draw everybody into one taste.
-        lot = F.pmod(F.xxhash64("product_id"), 2**20) / F.sqrt("score")
-        products = self._best_sellers.select("product_id", F.col("position").alias("taste"), lot.alias("weight"))
-        customers = self._adopt("customer_id", products, "product_id", self._few_products)
-        few_customers = self._few_customers = fits_broadcast(customers)
-        for _ in range(passes - 1):
-            products = self._adopt("product_id", customers.withColumn("weight", F.lit(1)), "customer_id", few_customers)
-            customers = self._adopt("customer_id", products, "product_id", self._few_products)
-        return customers.drop("weight")
+        return self._members(passes).join(self._customers, "customer").select("customer_id", "taste", "purchases")
 
     def recommend(self, places: int = PLACES) -> DataFrame:
         """Each customer's best products that are new to them, numbered in `rank_no`."""
-        members = self.tastes()
-        purchases = lookup(self._purchases, members, ["customer_id"], small=self._few_customers)
-        buyers = purchases.groupBy("taste", "product_id").count()
-        priors = self._best_sellers.select("product_id", "score")
-        scored = lookup(buyers, priors, ["product_id"], typical_rows=self._purchases, small=self._few_products)
-        scored = scored.select("taste", "product_id", (F.col("count") + F.col("score")).alias("score"))
-        lists = running(scored, ["taste"], [F.desc("score"), "product_id"], sums={"position": F.lit(1)})
-        readers = members.withColumn("taste", F.explode(F.array("taste", _everyone())))
-        return self._best_unowned(readers, materialize(lists.unionByName(self._best_sellers)), places)
+        members = self._members(PASSES)
+        owned = materialize(lookup(self._purchases, members, ["customer"], small=self._few_customers))
+        buyers = owned.groupBy("taste", "product").count()
+        priors = self._best_sellers.select("product", "score")
+        scored = lookup(buyers, priors, ["product"], typical_rows=self._purchases, small=self._few_products)
+        scored = scored.select("taste", "product", (F.col("count") + F.col("score")).alias("score"))
+        lists = materialize(running(scored, ["taste"], [F.desc("score"), "product"], sums={"position": F.lit(1)}))
+        by_taste = _first_unowned(members, owned, lists, ["taste"], places, fits_broadcast(lists))
+        return self._best(by_taste.unionByName(self._new_best_sellers(places)), places)
 
     def recommend_best_sellers(self, places: int = PLACES) -> DataFrame:
         """The baseline: the most ordered products that are new to each customer."""
-        readers = self._purchases.groupBy("customer_id").agg(F.count("*").alias("purchases"), _everyone())
-        return self._best_unowned(readers, self._best_sellers, places)
+        return self._best(self._new_best_sellers(places), places)
+
+    def _members(self, passes: int) -> DataFrame:
+        """The `tastes`, by customer number."""
+        # By lot, so that customers who share products tend to agree, and with the odds against best
+        # sellers, which everybody buys and which would otherwise draw everybody into one taste.
+        lot = F.col("lot") / F.sqrt("score")
+        products = self._best_sellers.select("product", F.col("position").alias("taste"), lot.alias("weight"))
+        customers = self._adopt("customer", products, "product", self._few_products)
+        for _ in range(passes - 1):
+            products = self._adopt("product", customers.withColumn("weight", F.lit(1)), "customer", self._few_customers)
+            customers = self._adopt("customer", products, "product", self._few_products)
+        return customers.drop("weight")
 
     def _adopt(self, adopter: str, voters: DataFrame, voter: str, small: bool) -> DataFrame:
         """Each adopter's weightiest `taste` among its voters. Its own `weight` tells how clear the vote was."""
-        votes = lookup(self._purchases, voters.select(voter, "taste", "weight"), [voter], small=small)
         # Whole numbers add up to the same in any order, so every run finds the same tastes.
-        tallies = votes.groupBy(adopter, "taste").agg(
-            F.sum(F.ceil(F.col("weight") * 1000)).alias("votes"), F.count("*").alias("purchases")
-        )
-        return materialize(
-            tallies.groupBy(adopter).agg(
-                F.max_by("taste", F.struct("votes", F.xxhash64("taste"))).alias("taste"),
-                (F.max("purchases") / (F.sum("purchases") + 1)).alias("weight"),
-                *summed("purchases"),
-            )
-        )
-
-    def _best_unowned(self, readers: DataFrame, lists: DataFrame, places: int) -> DataFrame:
-        """The top places for each customer from the lists that they read, without the products they have."""
-        needed = F.col("purchases") + places
-        # In pieces, so that the long list of a reseller is shared out among tasks.
-        pieces = readers.withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_LIST_PIECE))))
-        positions = F.sequence("first", F.least(needed, F.col("first") + _LIST_PIECE - 1))
-        wanted = pieces.repartition("customer_id", "first").withColumn("position", F.explode(positions))
-        listed = lookup(wanted.select("customer_id", "taste", "position"), lists, ["taste", "position"], "inner")
-
-        key = ["customer_id", "product_id"]
-        owned = self._purchases.select(*key, F.lit(float("inf")).alias("score"))
-        scores = listed.select(*key, "score").unionByName(owned).groupBy(*key).agg(F.max("score").alias("score"))
-        unowned = scores.where(F.col("score") < float("inf"))
-        best = top_per_key(unowned, ["customer_id"], [F.desc("score"), "product_id"], places)
-        return best.select("customer_id", "rank_no", "product_id")
+        ballots = voters.select(voter, "taste", F.ceil(F.col("weight") * 1000).alias("votes"))
+        votes = lookup(self._purchases, ballots, [voter], small=small).drop(voter)
+        # An adopter's votes meet in one shuffle. Only those too many for a task take two, being summed on the way.
+        is_busy = F.xxhash64(adopter).isin(self._busy[adopter])
+        most, busy = votes.where(~is_busy).repartition(adopter), votes.where(is_busy)
+        return materialize(_elect(most, adopter).unionByName(_elect(busy, adopter)))
+
+    def _new_best_sellers(self, places: int) -> DataFrame:
+        """The first best sellers that each customer lacks. Kept, because the model and the baseline both offer them."""
+        if places not in self._unowned_best_sellers:
+            readers = materialize(self._purchases.groupBy("customer").agg(F.count("*").alias("purchases")))
+            owned = materialize(lookup(self._purchases, readers, ["customer"], small=self._few_customers))
+            offers = _first_unowned(readers, owned, self._best_sellers, [], places, self._few_products)
+            self._unowned_best_sellers[places] = materialize(offers)
+        return self._unowned_best_sellers[places]
+
+    def _best(self, offers: DataFrame, places: int) -> DataFrame:
+        """The top places for each customer, by ids. A product on two of their lists has the higher score."""
+        scores = offers.repartition("customer").groupBy("customer", "product").agg(F.max("score").alias("score"))
+        best = top_per_key(scores, ["customer"], [F.desc("score"), "product"], places)
+        # A plain join, since no customer has more than a few places.
+        best = materialize(best.join(self._customers, "customer").select("customer_id", "rank_no", "product"))
+        named = lookup(best, self._products, ["product"], small=self._few_products)
+        return named.select("customer_id", "rank_no", "product_id")
 
 
 def recommend_next(silver: DataFrame, places: int = PLACES) -> DataFrame:
@@ -126,5 +143,34 @@ def recommend_for_last_week(silver: DataFrame, recommendations: Table, scores: T
     scores.replace(hits("model", recommendations.read()).union(hits("best_sellers", model.recommend_best_sellers())))
 
 
-def _everyone() -> Column:
-    return F.lit(_EVERYONE).cast("long").alias("taste")
+def _elect(votes: DataFrame, adopter: str) -> DataFrame:
+    tallies = votes.groupBy(adopter, "taste").agg(*summed("votes"), F.count("*").alias("purchases"))
+    return tallies.groupBy(adopter).agg(
+        F.max_by("taste", F.struct("votes", F.xxhash64("taste"))).alias("taste"),
+        (F.max("purchases") / (F.sum("purchases") + 1)).alias("weight"),
+        *summed("purchases"),
+    )
+
+
+def _first_unowned(
+    readers: DataFrame, owned: DataFrame, lists: DataFrame, list_key: Sequence[str], places: int, small: bool
+) -> DataFrame:
+    """At least the first `places` products on each reader's list that they do not own, with their scores.
+
+    `owned` has a reader's row once for each of their products. Only the few that stand high on the list are gathered,
+    and only the free positions between them are looked up.
+    """
+    needed, position = F.col("purchases") + places, F.col("position")
+    placed = lookup(owned, lists.select(*list_key, "product", "position"), [*list_key, "product"], "inner", small=small)
+    # In pieces, so that the long list of a reseller is shared out among tasks.
+    taken = placed.where(position <= needed).withColumn("first", position - (position - 1) % _LIST_PIECE)
+    pieces = (
+        readers.withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_LIST_PIECE))))
+        .unionByName(taken, allowMissingColumns=True)
+        .groupBy(*readers.columns, "first")
+        .agg(F.collect_list("position").alias("taken"))
+    )
+    free = F.array_except(F.sequence("first", F.least(needed, F.col("first") + _LIST_PIECE - 1)), "taken")
+    wanted = materialize(pieces.select("customer", *list_key, F.explode(F.slice(free, 1, places)).alias("position")))
+    entries = lists.select(*list_key, "position", "product", "score")
+    return lookup(wanted, entries, [*list_key, "position"], "inner", small=small).select("customer", "product", "score")

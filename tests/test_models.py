@@ -1,6 +1,7 @@
 """The models, judged on weeks that they have not seen."""
 
 import math
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -15,6 +16,7 @@ from ordertide.models.minute_forecast import forecast_errors, forecast_minutes,
 from ordertide.models.store import load_model
 from ordertide.operators.gold import windowed_sales
 from ordertide.schemas import SILVER
+from ordertide.sources.scratch import materialize
 from ordertide.sources.shop import Shop
 from ordertide.streaming.forecast import forecast_live
 from tests.builders import FailsAfterWriting, at, frame, records, silver_row, unreadable, values
@@ -144,3 +146,40 @@ def test_a_list_is_short_only_when_the_catalogue_runs_out(spark):
     best_sellers = values(recommendations.Recommender(frame(spark, SILVER, orders)).recommend_best_sellers())
     expected = {"has_most": "fg", "has_one": "bcdef"}
     assert best_sellers == [(who, rank, item) for who, items in expected.items() for rank, item in enumerate(items, 1)]
+
+
+def test_the_recommender_does_not_carry_ids_with_every_purchase(spark, monkeypatch):
+    ids_stored = []
+
+    def watch(rows):
+        written = materialize(rows)
+        ids_stored.extend(written.count() for _, kind in written.dtypes if kind == "string")
+        return written
+
+    monkeypatch.setattr(recommendations, "materialize", watch)
+    bought = [(f"c{who}", f"p{(who + step) % 120}") for who in range(40) for step in range(100)]
+    model = recommendations.Recommender(frame(spark, "customer_id string, product_id string", bought))
+    assert model.recommend().count() == 40 * 5
+    assert 0 < sum(ids_stored) < len(bought) / 4
+
+
+def test_the_top_places_are_exact_with_busy_keys_and_lists_in_pieces(big_data_spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_LIST_PIECE", 7)
+    monkeypatch.setattr(recommendations, "MIN_HOT_ROWS", 1)
+    draw = np.random.default_rng(0)
+    bought = [(f"c{who}", f"p{who % 3 * 10 + item}") for who in range(30) for item in draw.integers(10, size=4)]
+    bought += [("reseller", f"p{item}") for item in range(27)] + [(f"c{who}", "staple") for who in range(25)]
+    model = recommendations.Recommender(frame(big_data_spark, "customer_id string, product_id string", bought))
+
+    owned, sales = defaultdict(set), Counter(item for _, item in bought)
+    for who, item in bought:
+        owned[who].add(item)
+    members = values(model.tastes(), "customer_id", "taste", "purchases")
+    assert [(who, purchases) for who, _, purchases in members] == [(who, len(owned[who])) for who in sorted(owned)]
+
+    buyers, expected = Counter((taste, item) for who, taste, _ in members for item in owned[who]), []
+    priors = {item: recommendations.PRIOR_PURCHASES * count / len(bought) for item, count in sales.items()}
+    for who, taste, _ in members:
+        new = sorted(sales.keys() - owned[who], key=lambda item: (-buyers[taste, item] - priors[item], item))
+        expected += [(who, rank, item) for rank, item in enumerate(new[:5], 1)]
+    assert values(model.recommend()) == expected
