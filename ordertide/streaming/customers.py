@@ -1,6 +1,6 @@
 """Live customer behaviour: who is active, their sessions, and bursts of orders."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,22 +67,41 @@ def order_bursts(
         orders.withColumn("block", arrival_block(orders)),
         f"{2 * span_seconds} seconds",
         ["block"],
-        [F.collect_list(F.struct(*orders.columns)).alias("pack")],
+        [F.col("window").alias("period"), F.collect_list(F.struct(*orders.columns)).alias("pack")],
         slide=f"{span_seconds} seconds",
     )
     judged = F.col("timestamp") >= add_seconds("window_start", span_seconds)
 
     def write(batch: DataFrame, load: Load) -> None:
-        closed = materialize(batch)
-        bursts = _span_totals(closed, span_seconds).where(F.col("recent_orders") >= min_orders)
+        busy = _of_busy_customers(batch, min_orders).select("window_start", *orders.columns)
+        closed = materialize(busy.withColumn("judged", judged))
+        if closed.isEmpty():
+            return
+        bursts = materialize(_span_totals(closed, span_seconds).where(F.col("recent_orders") >= min_orders))
         alerts = lookup(closed.where("judged").select(*order), bursts, ["customer_id", "timestamp"], "inner")
         table.append(alerts.select(*order, "recent_orders", "recent_items"), load)
 
     table.create(orders.select(*order).schema.add("recent_orders", "long").add("recent_items", "long"))
-    released = packs.select("window_start", F.inline("pack")).withColumn("judged", judged)
+    released = packs.select("period", "block", F.inline("pack"))
     return start_batches(released, write, table.checkpoint_location, trigger)
 
 
+def _of_busy_customers(released: DataFrame, min_orders: int) -> DataFrame:
+    """Each window's orders of the customers who have `min_orders` in it. No others can count towards an alert.
+
+    A pack sends only a customer's first `min_orders` orders to be counted. Any more prove the customer
+    busy and stay with their own block, so that a very busy one is not gathered in one task.
+    """
+    # The state is partitioned by period and block, so this takes no shuffle.
+    in_pack = Window.partitionBy("customer_id", "period", "block").orderBy("ingest_seq", "timestamp", "quantity")
+    ranked = released.withColumns(
+        {"window_start": F.col("period.start"), "is_surplus": F.row_number().over(in_pack) > min_orders}
+    )
+    together = Window.partitionBy("customer_id", "window_start", F.when(F.col("is_surplus"), F.col("block")))
+    is_busy = F.col("is_surplus") | (F.count("*").over(together) >= min_orders)
+    return ranked.withColumn("is_busy", is_busy).where("is_busy")
+
+
 def _span_totals(closed: DataFrame, span_seconds: int) -> DataFrame:
     """`recent_orders` and `recent_items` for each customer and instant with a judged order.
 

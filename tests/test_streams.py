@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -150,6 +151,67 @@ def test_one_customers_single_window_is_summed_by_several_tasks(big_data_spark,
     assert values(table.read(), "recent_orders") == list(range(5, 401)) and len(slices) > 4
 
 
+def test_only_busy_customers_orders_are_stored_and_summed(spark, lake, tmp_path, monkeypatch, capsys):
+    kept, shuffles = [], []
+
+    def watch(rows):
+        rows.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange"))
+        written = materialize(rows)
+        kept.append(set(values(written, "customer_id")))
+        return written
+
+    monkeypatch.setattr(customers, "materialize", watch)
+    monkeypatch.setattr(customers, "running", sums := Mock(wraps=ordered.running))
+    quiet = [silver_row(seq, seq, customer_id=f"quiet{seq // 4}") for seq in range(8, 200)]
+    orders = Inbox(spark, tmp_path, SILVER).add(*(silver_row(seq, seq) for seq in range(5)), *quiet)
+    customers.order_bursts(orders, lake.table("bursts")).awaitTermination()
+    assert values(lake.table("bursts").read(), "ingest_seq") == [4]
+    # The first batch closes no window. The second stores its orders, and then their bursts.
+    assert kept == [set(), {"c1"}, {"c1"}]
+    assert shuffles[:2] == [1, 1] and sums.call_count == 1
+
+
+def test_one_customers_single_window_is_counted_by_several_tasks(big_data_spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def watch(rows):
+        written = materialize(rows.withColumn("task", F.spark_partition_id()))
+        if "ingest_seq" in rows.columns:
+            sizes.extend(values(written.groupBy("task").count(), "count"))
+        return written.drop("task")
+
+    monkeypatch.setattr(customers, "materialize", watch)
+    inbox, table = Inbox(big_data_spark, tmp_path, SILVER), Lake(big_data_spark, str(tmp_path)).table("bursts")
+    rows = [*(silver_row(seq * 16, seq / 1000) for seq in range(4000)), silver_row(10**6, 120, customer_id="other")]
+    customers.order_bursts(inbox.add(*rows), table).awaitTermination()
+    assert values(table.read(), "recent_orders") == list(range(5, 4001))
+    assert sum(sizes) == 4000 and max(sizes) < 4000 / 3
+
+
+@pytest.mark.parametrize("min_orders", [1, 5])
+def test_bursts_count_scattered_repeated_and_incomplete_orders(big_data_spark, tmp_path, min_orders):
+    rows = [
+        *(silver_row(seq * 5000, 58 + seq, customer_id="scattered") for seq in range(1, 6)),
+        *(silver_row(seq, 50 + seq % 20, customer_id="packed") for seq in (*range(5, 13), 7000, 9019)),
+        *(silver_row(seq, 30, customer_id="", quantity=None) for seq in range(20, 25)),
+        *(silver_row(30, 30, customer_id="repeated", quantity=quantity) for quantity in (1, 1, 1, 2, 2, None, -3)),
+        *(silver_row(seq, 30, customer_id="one short") for seq in range(40, 44)),
+        silver_row(44, 0, customer_id="one short", timestamp=None),
+        *(silver_row(seq, 30, customer_id=None) for seq in range(50, 56)),
+    ]
+    inbox, table = Inbox(big_data_spark, tmp_path, SILVER), Lake(big_data_spark, str(tmp_path)).table("bursts")
+    customers.order_bursts(inbox.add(*rows, silver_row(60, 600)), table, min_orders=min_orders).awaitTermination()
+
+    considered, expected = [row for row in rows if row["timestamp"] and row["customer_id"] is not None], []
+    for row in considered:
+        who, end, start = row["customer_id"], row["timestamp"], row["timestamp"] - timedelta(seconds=60)
+        span = [other for other in considered if other["customer_id"] == who and start < other["timestamp"] <= end]
+        if len(span) >= min_orders:
+            expected.append((row["ingest_seq"], who, end, len(span), sum(other["quantity"] or 0 for other in span)))
+    assert values(table.read()) == sorted(expected)
+
+
 def test_a_stream_join_is_spread_without_knowing_the_busy_keys(big_data_spark, tmp_path):
     inbox, table = Inbox(big_data_spark, tmp_path, SILVER), Lake(big_data_spark, str(tmp_path)).table("joined")
     names = frame(big_data_spark, "customer_id string, name string", [("c1", "An")])
