customer_erasure: look for busy customers once per store

Symptom: With too many requests to broadcast, customer_erasure read 13.3 million rows for 1.54 million stored ones.
Evidence: Every join began with its own scan for busy keys, three per store and four for the archive, whose lines were parsed four times to find their customer ids.
Fix: Finding and rewriting a table's orders share one such scan, the checks of the written data join distinct ids and need none, and the archive's ids are parsed once before the rewrite and once after it. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 779 -> 708 s, shuffle 0.72 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 243 -> 210 MB; at 6 GB of input CPU 4716 -> 3615 s, shuffle 22.32 -> 21.48 GB, spill 0.00 -> 0.00 GB, read 47.60 -> 35.20 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 440 -> 304 MB; with hot keys, at 1 GB of input CPU 766 -> 756 s, shuffle 0.66 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 210 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.payloads import is_json, null_strings_named, string_field, strings_named
 from ordertide.operators.joins import fits_broadcast, lookup
-from ordertide.sources.scratch import materialize
+from ordertide.sources.scratch import materialize, stored
 from ordertide.sources.tables import CheckFailed, Table
 
 log = logging.getLogger(__name__)
@@ -46,35 +46,42 @@ def erase_customers(requests: DataFrame, stores: Stores) -> Erasure:
     in a copy, and `hand_over` that.
     """
     ids = materialize(requests.select("customer_id").dropna().distinct().withColumn("_is_requested", F.lit(True)))
-    match = partial(lookup, table=ids, keys=["customer_id"], small=fits_broadcast(ids))
+    is_small = fits_broadcast(ids)
+    match = partial(lookup, table=ids, keys=["customer_id"], small=is_small)
 
-    def requested(rows: DataFrame) -> DataFrame:
-        return match(rows, how="left_semi")
+    def holds_requested(rows: DataFrame) -> bool:
+        held = rows.select("customer_id")
+        # Each id is shuffled once, so no rows need to be searched for busy customers.
+        return not match(held if is_small else held.distinct(), how="left_semi", typical_rows=held.limit(0)).isEmpty()
 
+    @stored
     def requested_lines(lines: DataFrame) -> DataFrame:
-        named = strings_named(F.col("line"), "customer_id")
-        mentions = lines.select(*_PLACE, F.posexplode(named).alias("nth", "customer_id"))
-        return requested(mentions).groupBy(_PLACE).agg(F.collect_list("nth").alias("_mentions"))
+        # Without a broadcast the mentions are read twice, which must not parse the lines twice.
+        mentions = _mentions(lines) if is_small else materialize(_mentions(lines))
+        return match(mentions, how="left_semi").groupBy(_PLACE).agg(F.collect_list("nth").alias("_mentions"))
 
-    if not requested(stores.customers.read()).isEmpty():
-        _rewrite(stores.customers, match(stores.customers.read(), how="left_anti"), requested)
+    if holds_requested(stores.customers.read()):
+        _rewrite(stores.customers, match(stores.customers.read(), how="left_anti"), holds_requested)
 
     changed = {}
     for name, table in {"bronze": stores.bronze, "silver": stores.silver}.items():
         orders = table.read()
-        found = materialize(requested(orders).select(*_address(name, F.col("ingest_seq"))))
+        matched = match(orders)
+        found = materialize(matched.where("_is_requested").select(*_address(name, F.col("ingest_seq"))))
         if not found.isEmpty():
             kept_id = F.when(F.col("_is_requested").isNull(), F.col("customer_id"))
-            _rewrite(table, match(orders).withColumn("customer_id", kept_id).select(orders.columns), requested)
+            _rewrite(table, matched.withColumn("customer_id", kept_id).select(orders.columns), holds_requested)
         changed[name] = found
 
     lines = stores.archive.read()
-    found = materialize(requested_lines(lines))
+    found = requested_lines(lines)
     if not found.isEmpty():
         positions = F.col("_mentions")
         erased = F.when(positions.isNotNull(), null_strings_named(F.col("line"), "customer_id", positions))
-        rewritten = lookup(lines, found, _PLACE).withColumn("line", F.coalesce(erased, "line"))
-        _rewrite(stores.archive, rewritten.select(lines.columns), requested_lines)
+        # A place holds one line, so there is no busy place to search for.
+        matched = lookup(lines, found, _PLACE, typical_rows=lines.limit(0))
+        rewritten = matched.withColumn("line", F.coalesce(erased, "line")).select(lines.columns)
+        _rewrite(stores.archive, rewritten, lambda written: holds_requested(_mentions(written)))
     changed["archive"] = found.select(*_address("archive", F.col("line_no"), F.col("file_name")))
 
     unreadable = materialize(stores.archive.read().where(~is_json(F.col("line"))).select(_PLACE))
@@ -98,13 +105,18 @@ def customer_references(stores: Stores, erasure: Erasure) -> DataFrame:
     return marked.drop("_address").fillna({"erased": False})
 
 
+def _mentions(lines: DataFrame) -> DataFrame:
+    """Every `customer_id` that a line holds at any depth, as the `nth` of its place."""
+    return lines.select(*_PLACE, F.posexplode(strings_named(F.col("line"), "customer_id")).alias("nth", "customer_id"))
+
+
 def _address(store: str, position: Column, file_name: Column | None = None) -> list[Column]:
     return [F.lit(store).alias("store"), F.lit(file_name).cast("string").alias("file_name"), position.alias("position")]
 
 
-def _rewrite(table: Table, rows: DataFrame, find_requested: Callable[[DataFrame], DataFrame]) -> None:
+def _rewrite(table: Table, rows: DataFrame, holds_requested: Callable[[DataFrame], bool]) -> None:
     def check(written: DataFrame) -> None:
-        if not find_requested(written).isEmpty():
+        if holds_requested(written):
             raise CheckFailed(f"{table.path} would still hold a customer who asked to be erased")
 
     table.replace(rows, check)

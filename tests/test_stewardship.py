@@ -1,18 +1,22 @@
 """Retention, the star schema and erasure, over several runs. All customers are made up."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordertide.functions.times import DAY, HOUR
-from ordertide.jobs.erasure import Stores, erase_customers
+from ordertide.jobs.erasure import Stores, customer_references, erase_customers
 from ordertide.jobs.retention import retain_gold
 from ordertide.jobs.warehouse import check_keys, publish_star_schema, read_sales
+from ordertide.operators import joins
+from ordertide.operators.frequent import hot_keys
 from ordertide.operators.gold import windowed_sales
 from ordertide.schemas import BRONZE, CUSTOMER_DIMENSION, PRODUCT_DIMENSION, SILVER, TEXT_LINE
-from ordertide.sources.tables import CheckFailed
+from ordertide.sources.lake import Lake
+from ordertide.sources.tables import CheckFailed, ParquetTable
 from tests.builders import at, bronze_row, frame, silver_row, values
 
 # Archive lines before and after customer c1 is erased; None where nothing may change.
@@ -69,3 +73,72 @@ def test_erasure_reaches_every_depth_and_deletes_only_the_copies_of_this_run(spa
     lines = [line for _, line in values(stores.archive.read(), "line_no", "line")]
     assert lines == [new or old for old, new in LINES.items()]
     assert sorted(path.name[-1] for path in Path(lake.root).glob("*/version=*")) == ["0", "2", "2", "2", "2"]
+
+
+def odd_stores(spark, folder):
+    """Stores with null and repeated ids and places, and the requests to erase customer c1 from them."""
+    stores = Stores(*map(Lake(spark, str(folder)).table, Stores._fields))
+    customers = [{"line_no": line_no, "customer_id": who} for line_no, who in enumerate(["c1", "c1", "", None])]
+    stores.customers.replace(frame(spark, CUSTOMER_DIMENSION, customers))
+    orders = [(1, "c1"), (2, None), (3, "c2"), (3, "c2"), (None, "c1")]
+    stores.bronze.replace(frame(spark, BRONZE, [{"ingest_seq": seq, "customer_id": who} for seq, who in orders]))
+    stores.silver.replace(frame(spark, SILVER, [silver_row(1, 0, customer_id="c2"), silver_row(2, 0)]))
+    lines = [("f", 1, '{"customer_id": "c1"}'), (None, 1, '{"customer_id": "c2"}'), ("f", 2, None), ("f", 3, "")]
+    stores.archive.replace(frame(spark, TEXT_LINE, lines))
+    return frame(spark, "customer_id string", [("c1",), ("c1",), (None,)]), stores
+
+
+@pytest.mark.parametrize("session", ["spark", "big_data_spark"])
+def test_erased_rows_are_marked_despite_null_and_repeated_keys(request, session, tmp_path):
+    requests, stores = odd_stores(request.getfixturevalue(session), tmp_path)
+    outcome = erase_customers(requests, stores)
+    assert values(outcome.unreadable_lines) == [("f", 2), ("f", 3)]
+    assert values(customer_references(stores, outcome)) == [
+        ("archive", None, 1, "c2", False),
+        ("archive", "f", 1, None, True),
+        ("archive", "f", 2, None, False),
+        ("archive", "f", 3, None, False),
+        ("bronze", None, None, None, True),
+        ("bronze", None, 1, None, True),
+        ("bronze", None, 2, None, False),
+        ("bronze", None, 3, "c2", False),
+        ("bronze", None, 3, "c2", False),
+        ("customers", None, 2, "", False),
+        ("customers", None, 3, None, False),
+        ("silver", None, 1, "c2", False),
+        ("silver", None, 2, None, True),
+    ]
+
+
+def test_erasure_searches_each_store_for_busy_customers_once(big_data_spark, tmp_path, monkeypatch):
+    requests, stores = odd_stores(big_data_spark, tmp_path)
+    searched = Counter()
+
+    def watch(rows, keys):
+        searched.update(name for name, table in stores._asdict().items() if table.path in str(rows.inputFiles()))
+        return hot_keys(rows, keys)
+
+    monkeypatch.setattr(joins, "hot_keys", watch)
+    erase_customers(requests, stores)
+    # The archive is searched by its parsed mentions and not by its lines.
+    assert searched == {"customers": 1, "bronze": 1, "silver": 1}
+
+
+@pytest.mark.parametrize("name", Stores._fields)
+def test_a_store_that_still_holds_a_requested_id_is_not_published(big_data_spark, tmp_path, name):
+    class WritesItsOldRows(ParquetTable):
+        def replace(self, rows, check=None):
+            super().replace(self.read(), check)
+
+    requests, stores = odd_stores(big_data_spark, tmp_path)
+    faulty = WritesItsOldRows(big_data_spark, getattr(stores, name).path)
+    with pytest.raises(CheckFailed, match=f"{name} would still hold"):
+        erase_customers(requests, stores._replace(**{name: faulty}))
+    assert len(list(Path(faulty.path).glob("version=*"))) == 1
+
+
+def test_a_requested_id_in_a_line_without_a_place_fails_the_check(spark, tmp_path):
+    requests, stores = odd_stores(spark, tmp_path)
+    stores.archive.append(frame(spark, TEXT_LINE, [(None, 2, '{"customer_id": "c1"}')]))
+    with pytest.raises(CheckFailed, match="archive would still hold"):
+        erase_customers(requests, stores)
