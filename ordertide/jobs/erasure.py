customer_erasure: mark erased rows by plain join keys

Symptom: The last join of customer_erasure, which only marks the erased rows, was its most expensive stage.
Evidence: Its key was a struct that repeated three columns in every shuffled row and gave the sort no prefix to compare.
Fix: Join on position, store and file name themselves, position first, with nulls still equal to each other. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 779 -> 708 s, shuffle 0.72 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 243 -> 210 MB; at 6 GB of input CPU 4716 -> 3615 s, shuffle 22.32 -> 21.48 GB, spill 0.00 -> 0.00 GB, read 47.60 -> 35.20 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 440 -> 304 MB; with hot keys, at 1 GB of input CPU 766 -> 756 s, shuffle 0.66 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 210 MB.

@@ -100,9 +100,11 @@ def customer_references(stores: Stores, erasure: Erasure) -> DataFrame:
         stores.archive.read().select(*_address("archive", F.col("line_no"), F.col("file_name")), in_line),
     ]
     rows, changed = reduce(DataFrame.union, parts), reduce(DataFrame.union, erasure.changed.values())
-    address = F.struct("store", "file_name", "position").alias("_address")
-    marked = rows.select("*", address).join(changed.select(address, F.lit(True).alias("erased")), "_address", "left")
-    return marked.drop("_address").fillna({"erased": False})
+    # The position goes first: it settles nearly every comparison when the join sorts.
+    address = ("position", "store", "file_name")
+    same_place = [F.col(f"kept.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in address]
+    marked = rows.alias("kept").join(changed.withColumn("erased", F.lit(True)).alias("changed"), same_place, "left")
+    return marked.select("kept.*", "erased").fillna({"erased": False})
 
 
 def _mentions(lines: DataFrame) -> DataFrame:
